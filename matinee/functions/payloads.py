@@ -1,60 +1,63 @@
 """Strict decoding of JSON objects that never fails a job.
 
-Spark's JSON functions stop reading at the end of the first value and coerce between types, so
-`{"a": 1} junk` would pass and the number 12 would count as a string. Here the text is parsed as
-the first element of an array that must end in a known marker, and members are read as variants,
-which remember their JSON type.
+Spark's JSON parser stops at the end of the first value and turns any value into text on request,
+so `{"a": 1} junk` would pass and the number 12 would count as a string. Here a text is parsed as
+the first element of an array that must end in a marker, and types are checked where in doubt.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matinee.functions.evaluation import once
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARKER = "__end_of_text__"
+_MAY_NOT_BE_A_STRING = r"""(["\[{]|(true|false|-?[0-9][0-9.eE+-]*)\z)"""
 
 
-def json_string(member: Column) -> Column:
-    """A JSON string as it is; null for every other type."""
-    return F.when(F.schema_of_variant(member) == "STRING", member.try_cast("string"))
-
-
-def json_number(member: Column) -> Column:
-    """A JSON number as a double; null for every other type, numeric strings included."""
-    return F.when(~F.schema_of_variant(member).isin("STRING", "BOOLEAN"), member.try_cast("double"))
+class JsonType(NamedTuple):
+    """The Spark type of a member, and a pattern for values that count only as JSON strings."""
 
+    spark_type: str
+    doubtful: str | None = None
 
-def json_id(member: Column) -> Column:
-    """A JSON string as it is, or an integer as its digits; null for every other type."""
-    text = member.try_cast("string")
-    beyond_bigint = text.rlike(r"\A-?[0-9]{19,}\z")
-    return F.when(F.schema_of_variant(member).isin("STRING", "BIGINT") | beyond_bigint, text)
 
+STRING = JsonType("string", rf"\A{_MAY_NOT_BE_A_STRING}")
+STRING_OR_INTEGER = JsonType("string", rf"\A(?!-?[0-9]+\z){_MAY_NOT_BE_A_STRING}")
+NUMBER = JsonType("double")
+STRING_ARRAY = JsonType("array<string>")
 
-def json_strings(member: Column) -> Column:
-    """A JSON array as strings, with order, repeats and nulls kept; null for every other type."""
-    return member.try_cast("array<string>")
 
-
-def with_json_members(
-    rows: DataFrame, column: str, members: Mapping[str, Callable[[Column], Column]]
-) -> DataFrame:
-    """Add `is_object` and one column per member, each read by its function from this module.
+def with_json_members(rows: DataFrame, column: str, members: Mapping[str, JsonType]) -> DataFrame:
+    """Add `is_object` and one column per member, null if it is absent or of another type.
 
     All members are null unless `column` holds exactly one complete JSON object.
     """
-    fields = ", ".join(f"{name}: variant" for name in [*members, _END_MARKER])
-    framed = F.concat(F.lit("["), F.col(column), F.lit(f',{{"{_END_MARKER}":0}}]'))
-    # Filters are not pushed through a generator, so the text is parsed once, not once per use.
-    parse_once = F.explode_outer(F.array(F.from_json(framed, f"array<struct<{fields}>>", _STRICT)))
     parsed = F.col("_parsed")
-    body = F.get(parsed, 0)
-    is_object = body.isNotNull() & F.get(parsed, 1)[_END_MARKER].isNotNull()
-    return rows.withColumn("_parsed", parse_once).select(
+    is_object = F.get(parsed, 0).isNotNull() & F.get(parsed, 1)[_END_MARKER].isNotNull()
+
+    def member(name: str, json_type: JsonType) -> Column:
+        value = F.get(parsed, 0)[name]
+        if json_type.doubtful is None:
+            return F.when(is_object, value)
+        # A variant remembers its JSON type. Only the rare doubtful values pay for a second parse.
+        is_string = F.schema_of_variant(F.get(_parse(column, {name: "variant"}), 0)[name]) == "STRING"
+        return F.when(is_object & F.when(value.rlike(json_type.doubtful), is_string).otherwise(True), value)
+
+    spark_types = {name: json_type.spark_type for name, json_type in members.items()}
+    return rows.withColumn("_parsed", once(_parse(column, spark_types))).select(
         *rows.columns,
         is_object.alias("is_object"),
-        *[F.when(is_object, read(body[name])).alias(name) for name, read in members.items()],
+        *[member(name, json_type).alias(name) for name, json_type in members.items()],
     )
+
+
+def _parse(column: str, spark_types: dict[str, str]) -> Column:
+    fields = ", ".join(f"{name}: {spark_type}" for name, spark_type in spark_types.items())
+    framed = F.concat(F.lit("["), column, F.lit(f',{{"{_END_MARKER}":0}}]'))
+    return F.from_json(framed, f"array<struct<{fields}, {_END_MARKER}: int>>", _STRICT)

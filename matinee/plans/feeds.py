@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.payloads import json_number, json_string, with_json_members
+from matinee.functions.evaluation import once
+from matinee.functions.payloads import NUMBER, STRING, with_json_members
 from matinee.functions.times import parse_event_time
 
 PRICE_FEED = "price"
@@ -13,20 +14,15 @@ TRADE_FEED = "trade"
 
 TICK_SCHEMA = "seq_no bigint, name string, event_ts timestamp, price double"
 
-# The members that payloads can have, and how each is read.
-_MEMBERS = {
-    "event_time": json_string,
-    "name": json_string,
-    "price": json_number,
-    "tx_name": json_string,
-}
+# The members that the feeds' payloads can have.
+_MEMBERS = {"event_time": STRING, "name": STRING, "price": NUMBER, "tx_name": STRING}
 
 
 def decode_payloads(records: DataFrame, *members: str) -> DataFrame:
     """Add `event_time`, the other given members and `event_ts`; each is null if it is unusable."""
     readers = {member: _MEMBERS[member] for member in ("event_time", *members)}
     decoded = with_json_members(records, "payload", readers).drop("is_object")
-    return decoded.withColumn("event_ts", parse_event_time(F.col("event_time")))
+    return decoded.withColumn("event_ts", once(parse_event_time(F.col("event_time"))))
 
 
 def is_tick() -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.payloads import json_id, with_json_members
+from matinee.functions.payloads import STRING_OR_INTEGER, with_json_members
 from matinee.functions.times import DAY, utc_date
 from matinee.operators.joins import balanced_join
 from matinee.plans.actions import PAIR, count_audiences, count_views
@@ -18,7 +18,7 @@ NOT_FOUND = 404
 
 def decode_requests(requests: DataFrame) -> DataFrame:
     """(request_id, requested_at, user_id), retries once; a null user if the payload names none."""
-    decoded = with_json_members(requests, "payload", {"user_id": json_id})
+    decoded = with_json_members(requests, "payload", {"user_id": STRING_OR_INTEGER})
     return decoded.select("request_id", "requested_at", "user_id").distinct()
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.delimited import is_blank, split_fields, split_list
-from matinee.functions.payloads import json_id, json_string, json_strings, with_json_members
+from matinee.functions.payloads import STRING, STRING_ARRAY, STRING_OR_INTEGER, with_json_members
 
 # Layout of a catalogue line: its number of fields, and the positions of those that are used.
 N_FIELDS = 13
@@ -53,7 +53,7 @@ def decode_movies(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def decode_movie_json(lines: DataFrame) -> DataFrame:
     """Movie detail from non-blank JSON lines, with the `line` and whether it is `corrupt`."""
-    members = {"id": json_id, "name": json_string, "actors": json_strings, "movie_type": json_strings}
+    members = {"id": STRING_OR_INTEGER, "name": STRING, "actors": STRING_ARRAY, "movie_type": STRING_ARRAY}
     return with_json_members(non_blank(lines), "line", members).select(
         *MOVIE_COLUMNS, (~F.col("is_object")).alias("corrupt"), "line"
     )
