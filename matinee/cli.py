@@ -17,9 +17,11 @@ from matinee.jobs.incremental_analytics import extend_analytics
 from matinee.jobs.incremental_recommend import extend_recommendations
 from matinee.jobs.movie_detail import build_movie_detail, import_movie_json
 from matinee.jobs.replies import answer_lookups, run_all, show_user
+from matinee.jobs.retention import list_superseded
 from matinee.jobs.user_actions import build_analytics, dry_run, process_actions, sync_store
 from matinee.plans.feeds import both_feeds
 from matinee.queries import all_queries
+from matinee.session import create_session
 from matinee.sources.files import read_movie_detail
 from matinee.sources.keyed import read_store
 from matinee.sources.streams import line_stream, record_stream, request_stream
@@ -41,6 +43,7 @@ JOBS = {
     "lookup": answer_lookups,
     "show-user": show_user,
     "run-all": run_all,
+    "list-superseded": list_superseded,
 }
 
 
@@ -58,6 +61,7 @@ STREAMS = {
     "consume": Stream(delivery.Consumer, record_stream),
     "tail": Stream(delivery.Tail, record_stream, _FEEDS),
     "drop-resends": Stream(delivery.DropResends, record_stream),
+    "shard-load": Stream(delivery.ShardLoad, record_stream, _FEEDS),
     "ingest-prices": Stream(ingest.PriceIngest, record_stream),
     "ingest-trades": Stream(ingest.TradeIngest, record_stream),
     "republish-prices": Stream(ingest.RepublishPrices, record_stream),
@@ -85,16 +89,18 @@ _SIDE_INPUTS = {
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Master, memory and `spark.checkpoint.dir` come from Spark's configuration."""
     options = vars(build_parser().parse_args(argv))
-    run, command = options.pop("run"), options.pop("command")
+    run, command, settings = options.pop("run"), options.pop("command"), dict(options.pop("conf"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("matinee").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(options.get("job_name", command)).getOrCreate()
-    run(spark, **options)
+    run(create_session(options.get("job_name", command), settings), **options)
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="matinee", description=__doc__)
+    parser.add_argument(
+        "--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="a Spark setting"
+    )
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in JOBS.items():
         command = _add_command(commands, name, job)
@@ -158,6 +164,13 @@ def run_query(
         result.write.parquet(output_path)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {text!r}")
+    return key, value
+
+
 def _print_records(group: pa.RecordBatch) -> None:
     print(*group.to_pylist(), sep="\n", flush=True)
 
@@ -177,4 +190,4 @@ def _add_option(command: argparse.ArgumentParser, name: str, default=inspect.Par
     if default is inspect.Parameter.empty:
         command.add_argument(flag, required=True)
     else:
-        command.add_argument(flag, default=default, help="default: %(default)s")
+        command.add_argument(flag, default=default, type=type(default), help="default: %(default)s")

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matinee.jobs.running import check_replaceable, running
-from matinee.operators.joins import balanced_join
-from matinee.operators.ordered import with_position
 from matinee.plans.actions import PAIR
 from matinee.settings import shuffle_partitions
 from matinee.sources.keyed import read_store
@@ -30,13 +28,16 @@ def export_sorted(pairs: DataFrame, path: str) -> None:
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """The exported pairs, with `row_no` counting through the files in name order."""
+    """The exported pairs, with `row_no` counting through the files in name order.
+
+    Only the list of files is put in order and broadcast, and an export has at most 100,000.
+    """
     pairs = spark.read.schema(PAIR_SCHEMA).parquet(path)
     placed = pairs.select(*PAIR, "_metadata.file_name", "_metadata.row_index")
-    files = placed.groupBy("file_name").count()
-    starts = with_position(files, [], ["file_name"], "first_row", weight=F.col("count"))
-    row_no = F.col("first_row") + F.col("row_index")
-    return balanced_join(placed, starts, "file_name").select(*PAIR, row_no.alias("row_no"))
+    n_before = F.sum("count").over(Window.orderBy("file_name")) - F.col("count")
+    starts = placed.groupBy("file_name").count().select("file_name", n_before.alias("n_before"))
+    row_no = F.col("n_before") + F.col("row_index") + 1
+    return placed.join(F.broadcast(starts), "file_name").select(*PAIR, row_no.alias("row_no"))
 
 
 def export_store(spark: SparkSession, job_name: str, store_path: str, output_path: str) -> None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.jobs.running import running
-from matinee.operators.joins import balanced_join
+from matinee.operators.joins import fanout_join
 from matinee.plans.actions import PAIR, decode_actions
 from matinee.plans.movies import FEATURE, is_complete, movie_features
 from matinee.plans.recommend import match_features
@@ -42,7 +42,7 @@ class IncrementalRecommender:
         new_features = self._catalog.missing(movie_features(movies.where(is_complete())))
         links = materialize(self._new_links(new_views, new_features))
         new_tastes, new_offers = self._tastes.missing(links), self._offers.missing(links)
-        new_pairs = self.store.upsert(self._candidates(new_tastes, new_offers))
+        new_pairs = self._store_new(self._candidates(new_tastes, new_offers))
         for table, rows in [
             (self._tastes, new_tastes),
             (self._offers, new_offers),
@@ -53,13 +53,18 @@ class IncrementalRecommender:
                 table.append(rows)
         return new_pairs
 
+    def _store_new(self, pairs: DataFrame) -> DataFrame:
+        if self.store.version == 0:
+            return self.store.upsert(pairs)
+        return self.store.append(self.store.missing(pairs))
+
     def _new_links(self, new_views: DataFrame, new_features: DataFrame) -> DataFrame:
-        links = balanced_join(new_views, self._catalog.read().unionByName(new_features), "item_id")
-        return links.unionByName(balanced_join(self._views.read(), new_features, "item_id"))
+        links = fanout_join(new_views, self._catalog.read().unionByName(new_features), "item_id")
+        return links.unionByName(fanout_join(self._views.read(), new_features, "item_id"))
 
     def _candidates(self, new_tastes: DataFrame, new_offers: DataFrame) -> DataFrame:
         for_new_tastes = match_features(new_tastes, self._offers.read().unionByName(new_offers))
-        for_old_tastes = balanced_join(self._tastes.read(), new_offers, FEATURE)
+        for_old_tastes = fanout_join(self._tastes.read(), new_offers, FEATURE)
         return for_new_tastes.select(*PAIR).unionByName(for_old_tastes.select(*PAIR))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.learning.artifacts import ModelFolder
-from matinee.operators.joins import balanced_join
+from matinee.operators.joins import lookup_join
 from matinee.operators.ordered import list_heads, with_position
 from matinee.plans.facts import CELL, movie_cells
 from matinee.plans.movies import named_elements
@@ -62,7 +62,7 @@ def _habits(cells: DataFrame, min_share: float) -> DataFrame:
     """(actor, movie_type, n_movies, career) for each actor's usual types."""
     careers = cells.groupBy("actor").agg(F.count_distinct("item_id").alias("career"))
     played = cells.groupBy(*CELL).agg(F.count("*").alias("n_movies"))
-    habits = balanced_join(played, careers, "actor")
+    habits = lookup_join(played, careers, "actor")
     return habits.where(F.col("n_movies") / F.col("career") >= min_share)
 
 
@@ -80,7 +80,7 @@ def _cast_votes(casts: DataFrame, cells: DataFrame, habits: DataFrame, min_share
     share = F.col("n_movies") / (F.col("career") - F.col("in_career") + 1)
     best = F.min(F.struct(-F.col("votes"), "movie_type"))
     return (
-        _without_own(balanced_join(voters, habits, "actor"), cells)
+        _without_own(lookup_join(voters, habits, "actor"), cells)
         .where(share >= min_share)
         .groupBy("item_id", "movie_type")
         .agg(F.sum(share.cast("decimal(8, 7)")).cast("double").alias("votes"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.learning.artifacts import HOLDOUT_DAYS, ModelFolder
-from matinee.operators.joins import balanced_join
+from matinee.operators.joins import lookup_join
 from matinee.operators.ordered import list_heads, top_k, with_position
 from matinee.plans.actions import PAIR, decode_actions, hold_out
 from matinee.plans.neighbours import co_watched_movies, neighbour_votes
@@ -28,7 +28,7 @@ def train(views: DataFrame, model: ModelFolder, n_neighbours: int = 20) -> None:
     )
     shares = popularity.select(F.col("item_id").alias("other_id"), "share")
     neighbours = co_watched_movies(views, n_neighbours).select("item_id", "other_id", "similarity")
-    model.save("neighbours", balanced_join(neighbours, shares, "other_id"))
+    model.save("neighbours", lookup_join(neighbours, shares, "other_id"))
 
 
 def popular_unseen(views: DataFrame, model: ModelFolder, k: int) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.learning.artifacts import ModelFolder
-from matinee.operators.joins import balanced_join
+from matinee.operators.joins import lookup_join
 from matinee.operators.kmeans import k_means
 from matinee.plans.movies import TYPE
 from matinee.plans.tastes import TasteIndex, taste_profiles
@@ -24,7 +24,7 @@ def segment_users(
     profiles = taste_profiles(TasteIndex.build(actions, movies, TYPE))
     counts = materialize(profiles.select("user_id", "feature", "n_items"))
     lengths = counts.groupBy("user_id").agg(F.sqrt(F.sum(F.pow("n_items", 2))).alias("length"))
-    vectors = balanced_join(counts, lengths, "user_id").select(
+    vectors = lookup_join(counts, lengths, "user_id").select(
         F.col("user_id").alias("id"),
         F.col("feature").alias("dimension"),
         (F.col("n_items") / F.col("length")).alias("weight"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.operators.joins import balanced_join
+from matinee.operators.joins import lookup_join
 from matinee.sources.scratch import is_empty, materialize, size_of
 
 
@@ -20,7 +20,7 @@ def label_communities(members: DataFrame, min_gain: float = 0.01) -> DataFrame:
     n_seats = size_of(members).n_rows
     labelled = members.withColumn("label", F.col("node"))
     while not is_empty(moves := _best_moves(labelled, n_seats)):
-        moved = balanced_join(labelled, moves, "label", "left")
+        moved = lookup_join(labelled, moves, "label", "left")
         labelled = materialize(moved.select("node", "group", F.coalesce("into", "label").alias("label")))
         if 2 * moves.agg(F.sum("gain")).first()[0] < min_gain * n_seats:
             break
@@ -40,7 +40,7 @@ def _best_moves(labelled: DataFrame, n_seats: int) -> DataFrame:
         .select("own.label", F.col("best.other.label").alias("into"), "best.gain")
     )
     leaving = wishes.select(F.col("label").alias("into"))
-    return materialize(balanced_join(wishes, leaving, "into", "left_anti"))
+    return materialize(lookup_join(wishes, leaving, "into", "left_anti"))
 
 
 def _ties(labelled: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def _ties(labelled: DataFrame) -> DataFrame:
     volumes = labelled.groupBy("label").agg(F.count("*").alias("volume"))
     community = F.struct("volume", F.xxhash64("label").alias("lot"), "label")
     seats = materialize(
-        balanced_join(labelled, volumes, "label")
+        lookup_join(labelled, volumes, "label")
         .groupBy("group", community.alias("community"))
         .agg(F.count("*").alias("seats"))
     )
@@ -60,7 +60,7 @@ def _ties(labelled: DataFrame) -> DataFrame:
     # Decimals add up to the same in any order, so equal gains are equal on every run.
     strength = (F.col("seats") * F.col("leader.seats") / (F.col("size") - 1)).cast("decimal(28, 12)")
     return (
-        balanced_join(seats, leaders, "group")
+        lookup_join(seats, leaders, "group")
         .where(ends[0] != ends[1])
         .select(F.inline(F.array(*both_ways)), strength.alias("strength"))
         .groupBy("own", "other")

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.operators.joins import balanced_join
+from matinee.operators.joins import lookup_join
 from matinee.sources.scratch import is_empty, materialize
 
 
@@ -23,20 +23,20 @@ def connected_components(members: DataFrame) -> DataFrame:
     """
     members = materialize(members)
     hubs = members.groupBy("group").agg(F.min("node").alias("other"))
-    edges = _distinct_edges(balanced_join(members, hubs, "group"), "node", "other")
+    edges = _distinct_edges(lookup_join(members, hubs, "group"), "node", "other")
     passes = []
     while not is_empty(edges):
         teams = materialize(_draw_teams(edges, seed=len(passes)))
         passes.append(teams)
-        half = balanced_join(edges, teams, "node").select(
+        half = lookup_join(edges, teams, "node").select(
             F.col("other").alias("node"), F.col("team").alias("other")
         )
-        edges = _distinct_edges(balanced_join(half, teams, "node"), "team", "other")
+        edges = _distinct_edges(lookup_join(half, teams, "node"), "team", "other")
 
     components = edges.select("node", F.col("other").alias("component"))
     for teams in reversed(passes):
         later = components.withColumnRenamed("node", "team")
-        components = balanced_join(teams, later, "team", "left").select(
+        components = lookup_join(teams, later, "team", "left").select(
             "node", F.coalesce("component", "team").alias("component")
         )
     return components
@@ -53,11 +53,11 @@ def breadth_first(members: DataFrame, sources: DataFrame) -> DataFrame:
     layers = [materialize(sources.select("node", F.lit(0).alias("distance"), no_via.alias("via")))]
     while not is_empty(layers[-1]):
         entered = (
-            balanced_join(members, layers[-1], "node", "left_semi")
+            lookup_join(members, layers[-1], "node", "left_semi")
             .groupBy("group")
             .agg(F.min("node").alias("via"))
         )
-        arrivals = balanced_join(members, entered, "group").select(
+        arrivals = lookup_join(members, entered, "group").select(
             "node", F.lit(len(layers)).alias("distance"), "via"
         )
         layers.append(

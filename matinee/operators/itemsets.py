@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.operators.joins import balanced_join
+from matinee.operators.joins import fanout_join, lookup_join
 from matinee.operators.ordered import top_k
 from matinee.settings import large_group_size
 from matinee.sources.scratch import is_empty, materialize
@@ -24,18 +24,18 @@ def frequent_pairs(members: DataFrame, min_support: int) -> DataFrame:
     """
     members = materialize(members)
     frequent = _supported(members, ["item"], min_support).withColumnRenamed("support", "n_baskets")
-    members = materialize(balanced_join(members, frequent, "item"))
+    members = materialize(lookup_join(members, frequent, "item"))
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
     large = materialize(sizes.where(F.col("size") > large_group_size(members.sparkSession)))
     if is_empty(large):
         return _supported(_pairs(members, members), _PAIR, min_support)
 
-    in_large = balanced_join(members, large, "basket")
+    in_large = lookup_join(members, large, "basket")
     largest = top_k(in_large, ["item"], [F.desc("size"), "basket"], min_support - 1)
     aside = materialize(largest.select("basket", "item"))
     proposers = members.join(aside, ["basket", "item"], "left_anti")
     n_aside = aside.groupBy("item").agg(F.count("*").alias("n_aside"))
-    proposers = balanced_join(proposers, n_aside, "item", "left").fillna(0, "n_aside")
+    proposers = lookup_join(proposers, n_aside, "item", "left").fillna(0, "n_aside")
     proposed = materialize(
         _pairs(proposers, members)
         .groupBy(*_PAIR)
@@ -67,7 +67,7 @@ def frequent_itemsets(members: DataFrame, min_support: int) -> DataFrame:
     while not is_empty(holders):
         siblings = holders.withColumnRenamed("item", "other_item")
         grown = (
-            balanced_join(siblings, holders, ["basket", "prefix"])
+            fanout_join(siblings, holders, ["basket", "prefix"])
             .where(F.col("other_item") < F.col("item"))
             .select("basket", F.array_append("prefix", F.col("other_item")).alias("prefix"), "item")
         )
@@ -75,7 +75,7 @@ def frequent_itemsets(members: DataFrame, min_support: int) -> DataFrame:
         if is_empty(level):
             break
         levels.append(level)
-        holders = materialize(balanced_join(grown, level, ["prefix", "item"], "left_semi"))
+        holders = materialize(lookup_join(grown, level, ["prefix", "item"], "left_semi"))
     items = F.sort_array(F.array_append("prefix", F.col("item")))
     return reduce(DataFrame.unionByName, levels).select(items.alias("items"), "support")
 
@@ -89,7 +89,7 @@ def _pairs(proposers: DataFrame, members: DataFrame) -> DataFrame:
     """Each proposing row with the more frequent items of its basket."""
     others = members.withColumnsRenamed({"item": "other_item", "n_baskets": "other_n_baskets"})
     surplus = F.col("other_n_baskets") - F.col("n_baskets")
-    return balanced_join(proposers, others, "basket", cluster_by="item").where(
+    return fanout_join(proposers, others, "basket", cluster_by="item").where(
         (surplus > 0) | ((surplus == 0) & (F.col("item") < F.col("other_item")))
     )
 
@@ -98,7 +98,7 @@ def _occurrences(starts: DataFrame, pairs: DataFrame, members: DataFrame) -> Dat
     """Each pair with those baskets of its item in `starts` that hold its other item too."""
     held = members.select("basket", F.col("item").alias("other_item"))
     return (
-        balanced_join(starts, pairs, "item")
+        fanout_join(starts, pairs, "item")
         .join(held, ["basket", "other_item"], "left_semi")
         .select("basket", *_PAIR)
     )

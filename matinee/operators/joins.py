@@ -1,8 +1,4 @@
-"""Equi-joins that stay balanced when one key holds much of either side.
-
-Spark's adaptive skew handling looks at input bytes, so it misses keys whose input is small and
-whose output is huge, and it stands back when a side is already partitioned on the key.
-"""
+"""Equi-joins that stay balanced when one key holds much of either side."""
 
 from __future__ import annotations
 
@@ -11,61 +7,86 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.settings import broadcast_limit, shuffle_partitions
-from matinee.sources.scratch import is_empty, materialize, size_of
+from matinee.settings import shuffle_partitions
+from matinee.sources.scratch import fits_broadcast, is_empty, materialize
 
-_JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 _CELLS_PER_PARTITION = 4
 
 
-def balanced_join(
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """`rows.join(lookup, on, how)` for a `lookup` that has one row per key, or only a few.
+
+    A key's work is then proportional to its input, so Spark's adaptive skew handling can split a
+    hot key over many tasks. It stands back, though, if the join shares its shuffle with a grouping
+    on the same key before or after it. A null-safe comparison gets a shuffle of its own.
+    """
+    keys = _key_list(on)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), keys, how)
+    theirs = {key: f"_lookup_{key}" for key in keys}
+    same_key = [F.col(key).eqNullSafe(F.col(theirs[key])) for key in keys]
+    joined = rows.join(lookup.dropna(subset=keys).withColumnsRenamed(theirs), same_key, how)
+    return joined.select(*keys, *[name for name in joined.columns if name not in (*keys, *theirs.values())])
+
+
+def fanout_join(
     rows: DataFrame,
-    lookup: DataFrame,
+    partners: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
     cluster_by: str | None = None,
 ) -> DataFrame:
-    """`rows.join(lookup, on, how)`: broadcast if `lookup` measures small, else salted.
+    """`rows.join(partners, on, how)` for keys that may have many rows on both sides.
+
+    Spark's skew handling looks at input bytes, so it misses a key whose input is small and whose
+    output is huge. Here `partners` is broadcast if it measures small; otherwise hot keys are salted.
 
     `cluster_by` names the column of `rows` by which the result is grouped next. A broadcast join
     then partitions the rows on it before they multiply, so the larger result is never shuffled.
-    The rows must be distinct on it and `on`: no group's result is then larger than `lookup`.
+    The rows must be distinct on it and `on`: no group's result is then larger than `partners`.
     """
-    if how not in _JOIN_TYPES:
-        raise ValueError(f"how must be one of {_JOIN_TYPES}, not {how!r}")
-    keys = [on] if isinstance(on, str) else list(on)
-    spark = rows.sparkSession
-    lookup = materialize(lookup)
-    if size_of(lookup).n_bytes > broadcast_limit(spark):
-        return _salted_join(materialize(rows), lookup, keys, how)
+    if how not in ("inner", "left"):
+        raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
+    keys = _key_list(on)
+    partners = materialize(partners)
+    if not fits_broadcast(partners):
+        return _salted_join(materialize(rows), partners, keys, how)
     if cluster_by:
-        rows = rows.repartition(shuffle_partitions(spark), cluster_by)
-    return rows.join(F.broadcast(lookup), keys, how)
+        rows = rows.repartition(shuffle_partitions(rows.sparkSession), cluster_by)
+    return rows.join(F.broadcast(partners), keys, how)
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+def _key_list(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)
+
+
+def _salted_join(rows: DataFrame, partners: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Shuffle join in which each hot key is cut into a grid of cells.
 
     Each side is dealt out along its own axis and copied along the other, so two matching rows
     meet in exactly one cell. Rows are dealt by their position in the stored files: this parts
     identical rows too, and a task that is run again deals the same way.
     """
-    grid = materialize(_hot_key_grid(rows, lookup, keys, split_lookup=how in ("inner", "left")))
+    grid = materialize(_hot_key_grid(rows, partners, keys))
     if is_empty(grid):
-        return rows.join(lookup, keys, how)
+        return _shuffle_join(rows, partners, keys, how)
     left = _place_on_grid(rows, grid, keys, own="_row", other="_column")
-    right = _place_on_grid(lookup, grid, keys, own="_column", other="_row")
+    right = _place_on_grid(partners, grid, keys, own="_column", other="_row")
     right = right.drop("_row_count", "_column_count").withColumn("_matched", F.lit(True))
-    joined = left.join(right, [*keys, "_row", "_column"], how)
+    joined = _shuffle_join(left, right, [*keys, "_row", "_column"], how)
     if how == "left":
-        # A key whose lookup side is split has matches, even if one of its cells has none.
+        # A key whose partners are split has matches, even if one of its cells has none.
         joined = joined.where(F.col("_matched") | (F.col("_column_count") == 1))
     return joined.drop("_row", "_column", "_row_count", "_column_count", "_matched")
 
 
-def _hot_key_grid(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], split_lookup: bool
-) -> DataFrame:
+def _shuffle_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join in a fixed number of tasks. Spark would choose their number by the small input."""
+    n_tasks = shuffle_partitions(left.sparkSession)
+    return left.repartition(n_tasks, *keys).join(right.repartition(n_tasks, *keys).hint("merge"), keys, how)
+
+
+def _hot_key_grid(rows: DataFrame, partners: DataFrame, keys: list[str]) -> DataFrame:
     """Grid shapes for the keys that exceed one cell's share of all the work.
 
     There are fewer such keys than cells, whatever the data, so the result may be broadcast.
@@ -73,7 +94,7 @@ def _hot_key_grid(
     n_cells = _CELLS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     n_left, n_right, cells = F.col("_n_left"), F.col("_n_right"), F.col("_cells")
     sides = rows.select(*keys, F.lit(True).alias("_left")).unionByName(
-        lookup.select(*keys, F.lit(False).alias("_left"))
+        partners.select(*keys, F.lit(False).alias("_left"))
     )
     work = (
         sides.groupBy(*keys)
@@ -84,8 +105,8 @@ def _hot_key_grid(
         .withColumn("_work", (n_left + 1) * n_right)
     )
     total = work.select(F.sum("_work")).scalar()
-    square_cells = F.greatest(F.ceil(F.sqrt(cells * n_left / n_right)), F.lit(1))
-    row_count = F.least(square_cells, cells) if split_lookup else cells
+    rows_if_square = F.greatest(F.ceil(F.sqrt(cells * n_left / n_right)), F.lit(1))
+    row_count = F.least(rows_if_square, cells)
     return (
         work.withColumn("_cells", F.ceil(F.col("_work") * n_cells / total))
         .where(cells > 1)
@@ -97,9 +118,7 @@ def _hot_key_grid(
     )
 
 
-def _place_on_grid(
-    side: DataFrame, grid: DataFrame, keys: list[str], own: str, other: str
-) -> DataFrame:
+def _place_on_grid(side: DataFrame, grid: DataFrame, keys: list[str], own: str, other: str) -> DataFrame:
     same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
     return (
         side.withColumn("_position", F.monotonically_increasing_id())

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.operators.joins import balanced_join
+from matinee.operators.joins import lookup_join
 from matinee.operators.ordered import first_k
 from matinee.sources.scratch import materialize
 
@@ -68,7 +68,7 @@ def _centres(vectors: DataFrame, assigned: DataFrame, sizes: dict[int, int], k:
     """(dimension, centre), where `centre` holds that dimension's entry of all k centres."""
     sums = [F.sum(F.when(F.col("cluster") == c, F.col("weight")).otherwise(0.0)) for c in range(k)]
     means = [total / sizes.get(cluster, 1) for cluster, total in enumerate(sums)]
-    labelled = balanced_join(vectors, assigned, "id")
+    labelled = lookup_join(vectors, assigned, "id")
     return labelled.groupBy("dimension").agg(F.array(*means).alias("centre"))
 
 
@@ -84,7 +84,7 @@ def _distances(vectors: DataFrame, centres: DataFrame, sizes: dict[int, int], k:
         F.sqrt(F.greatest(square, F.lit(0.0))) if cluster in sizes else F.lit(None).cast("double")
         for cluster, square in enumerate(squares)
     ]
-    products = balanced_join(vectors, centres, "dimension")
+    products = lookup_join(vectors, centres, "dimension")
     return products.groupBy("id").agg(F.array(*distances).alias("distances"))
 
 

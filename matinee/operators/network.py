@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.operators.joins import balanced_join
+from matinee.operators.joins import fanout_join, lookup_join
 from matinee.operators.sets import large_groups, set_fingerprint
 from matinee.sources.scratch import is_empty, materialize
 
@@ -26,13 +26,13 @@ class Network:
         if is_empty(large):
             self._edges = materialize(_edges(members))
             return
-        in_large = balanced_join(members, large, "group", "left_semi")
+        in_large = lookup_join(members, large, "group", "left_semi")
         crowds = materialize(in_large.groupBy("node").agg(set_fingerprint("group").alias("crowd")))
-        crowd_groups = balanced_join(in_large, crowds, "node").select("crowd", "group").distinct()
+        crowd_groups = lookup_join(in_large, crowds, "node").select("crowd", "group").distinct()
         self._crowds, self._crowd_links = crowds, materialize(_sharing_a_group(crowd_groups, "crowd"))
-        in_small = balanced_join(members, large, "group", "left_anti")
-        edges = _edges(balanced_join(in_small, crowds, "node", "left"))
-        own_edges = balanced_join(edges, self._crowd_links, ["crowd", "other_crowd"], "left_anti")
+        in_small = lookup_join(members, large, "group", "left_anti")
+        edges = _edges(lookup_join(in_small, crowds, "node", "left"))
+        own_edges = lookup_join(edges, self._crowd_links, ["crowd", "other_crowd"], "left_anti")
         self._edges = materialize(own_edges.select("node", "other_node"))
 
     @cached_property
@@ -45,7 +45,7 @@ class Network:
     def sum_of_neighbours(self, values: DataFrame) -> DataFrame:
         """For each node with neighbours, the sum of their `value` in the rows (node, value)."""
         values = materialize(values)
-        sent = balanced_join(self._edges, values, "node")
+        sent = lookup_join(self._edges, values, "node")
         received = sent.select(F.col("other_node").alias("node"), "value")
         if self._crowds is not None:
             received = received.unionByName(self._from_crowds(values))
@@ -53,10 +53,10 @@ class Network:
 
     def _from_crowds(self, values: DataFrame) -> DataFrame:
         own = self._crowds.join(values, "node")
-        sent = balanced_join(self._crowd_links, _sum(own, "crowd"), "crowd")
+        sent = lookup_join(self._crowd_links, _sum(own, "crowd"), "crowd")
         nearby = _sum(sent, "other_crowd").toDF("crowd", "nearby")
         others = F.col("nearby") - F.col("value")
-        return balanced_join(own, nearby, "crowd").select("node", others.alias("value"))
+        return lookup_join(own, nearby, "crowd").select("node", others.alias("value"))
 
 
 def page_rank(network: Network, iterations: int, damping: float) -> DataFrame:
@@ -83,7 +83,7 @@ def _sharing_a_group(members: DataFrame, member: str) -> DataFrame:
     """Distinct pairs of rows with the same group; the second's columns start with `other_`."""
     members = materialize(members)
     others = members.withColumnsRenamed({c: f"other_{c}" for c in members.columns if c != "group"})
-    pairs = balanced_join(others, members, "group", cluster_by=f"other_{member}")
+    pairs = fanout_join(others, members, "group", cluster_by=f"other_{member}")
     return pairs.drop("group").distinct()
 
 

@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matinee.operators.joins import balanced_join
+from matinee.operators.joins import fanout_join
 from matinee.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -100,7 +100,7 @@ def list_heads(readers: DataFrame, entries: DataFrame, keys: Sequence[str]) -> D
     pages = F.sequence(F.lit(1), F.length(F.bin("depth")))
     paged = entries.withColumn("_page", F.length(F.bin("position")))
     return (
-        balanced_join(readers.withColumn("_page", F.explode(pages)), paged, [*keys, "_page"])
+        fanout_join(readers.withColumn("_page", F.explode(pages)), paged, [*keys, "_page"])
         .where(F.col("position") <= F.col("depth"))
         .drop("_page")
     )

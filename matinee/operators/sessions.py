@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.functions.times import period_number
-from matinee.operators.joins import balanced_join
+from matinee.operators.joins import lookup_join
 from matinee.sources.scratch import materialize
 
 
@@ -43,7 +43,7 @@ def sessionize(spans: DataFrame, key: str, subject: str, gap_seconds: int) -> Da
         )
     )
     return (
-        balanced_join(pieces.drop("started_at", "ended_at"), periods, [key, "period"])
+        lookup_join(pieces.drop("started_at", "ended_at"), periods, [key, "period"])
         .groupBy(key, subject, "started_at", "ended_at")
         .agg(F.sum("n_events").alias("n_events"))
     )

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matinee.operators.joins import balanced_join
+from matinee.operators.joins import fanout_join, lookup_join
 from matinee.operators.ordered import top_k
 from matinee.operators.sets import large_groups
 from matinee.sources.scratch import is_empty, materialize
@@ -30,11 +30,11 @@ def most_similar(members: DataFrame, k: int) -> DataFrame:
     sizes = members.groupBy("id").agg(F.count("*").alias("size"))
     common = large_groups(members, ["element"])
     if is_empty(common):
-        postings = materialize(balanced_join(members, sizes, "id"))
+        postings = materialize(lookup_join(members, sizes, "id"))
         return _best(_count_shared(_pair_up(postings, postings, ["element"]), F.lit(0)), k)
 
     flagged = common.withColumn("is_common", F.lit(True))
-    members = materialize(balanced_join(members, flagged, "element", "left").fillna(False))
+    members = materialize(lookup_join(members, flagged, "element", "left").fillna(False))
     sets = materialize(_with_tags(sizes, members.where("is_common")))
     tags_shared = F.size(F.array_intersect("tags", "other_tags"))
     direct = _best(_count_shared(_untagged_pairs(members, sets), tags_shared), k)
@@ -53,10 +53,10 @@ def similar_pairs(members: DataFrame, threshold: float, min_size: int = 1) -> Da
     """
     members = materialize(members)
     holders = members.groupBy("element").agg(F.count("*").alias("n_holders"))
-    postings = materialize(balanced_join(members, holders, "element"))
+    postings = materialize(lookup_join(members, holders, "element"))
     sets = _prefix_cutoffs(postings, threshold).where(F.col("size") >= min_size)
     prefixes = materialize(
-        balanced_join(postings.where(F.col("n_holders") > 1), sets, "id")
+        lookup_join(postings.where(F.col("n_holders") > 1), sets, "id")
         .where(F.col("n_holders") <= F.col("cutoff"))
         .drop("n_holders")
     )
@@ -72,7 +72,7 @@ def similar_pairs(members: DataFrame, threshold: float, min_size: int = 1) -> Da
         .drop("n_shared")
     )
     return (
-        balanced_join(members, candidates, "id")
+        fanout_join(members, candidates, "id")
         .join(members.withColumnRenamed("id", "other_id"), ["other_id", "element"], "left_semi")
         .transform(_count_shared, F.lit(0))
         .select("id", "other_id", _jaccard().alias("similarity"))
@@ -88,7 +88,7 @@ def _pair_up(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
     """Rows of different sets that agree in `on`; the right side's columns start with `other_`."""
     others = right.withColumnsRenamed({c: f"other_{c}" for c in right.columns if c not in on})
     return (
-        balanced_join(left, others, on, cluster_by="id")
+        fanout_join(left, others, on, cluster_by="id")
         .where(F.col("id") != F.col("other_id"))
         .withColumn("both_sizes", F.col("size") + F.col("other_size"))
     )
@@ -119,7 +119,7 @@ def _with_tags(sizes: DataFrame, common_members: DataFrame) -> DataFrame:
 def _untagged_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
     """One row per two sets and shared element, unless both hold that element as a tag."""
     is_tag = F.col("is_common") & (F.size("tags") > 0)
-    postings = materialize(balanced_join(members, sets, "id").withColumn("is_tag", is_tag))
+    postings = materialize(lookup_join(members, sets, "id").withColumn("is_tag", is_tag))
     meets_tags = F.col("is_common") & ~F.col("is_tag")
     partners = F.when(meets_tags, F.lit([False, True])).otherwise(F.lit([False]))
     probes = postings.withColumn("is_tag", F.explode(partners))

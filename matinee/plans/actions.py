@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.delimited import first_field, has_more_fields, is_blank, other_fields
+from matinee.functions.evaluation import once
 from matinee.functions.times import parse_unix_seconds
 
 PAIR = ["user_id", "item_id"]
@@ -45,16 +46,12 @@ def decode_actions(lines: DataFrame) -> DataFrame:
 
 
 def decode_timed_actions(lines: DataFrame) -> DataFrame:
-    """(user_id, item_id, acted_at) for each line whose third field is a time in seconds."""
-    line = F.col("line")
-    rest = other_fields(line)
+    """(user_id, item_id, acted_at) where the third field is a time in seconds; other columns are kept."""
+    rest = other_fields(F.col("line"))
+    time = F.when(has_more_fields(rest), first_field(other_fields(rest)))
     return (
-        lines.where(has_more_fields(line) & has_more_fields(rest))
-        .select(
-            _user(line).alias("user_id"),
-            _item(line).alias("item_id"),
-            parse_unix_seconds(first_field(other_fields(rest))).alias("acted_at"),
-        )
+        decode_actions(lines.withColumn("acted_at", once(time)))
+        .withColumn("acted_at", once(parse_unix_seconds(F.col("acted_at"))))
         .where(F.col("acted_at").isNotNull())
     )
 

@@ -5,16 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matinee.functions.delimited import (
-    first_field,
-    has_more_fields,
-    is_blank,
-    other_fields,
-    split_fields,
-)
-from matinee.operators.joins import balanced_join
-from matinee.plans.actions import PAIR
+from matinee.functions.delimited import first_field, has_more_fields, is_blank, other_fields, split_fields
+from matinee.functions.times import utc_date
+from matinee.operators.joins import lookup_join
+from matinee.plans.actions import PAIR, count_views
 from matinee.plans.movies import N_FIELDS, is_complete, movie_columns
+from matinee.sources.scratch import materialize
 
 
 def catalog_audit(lines: DataFrame) -> DataFrame:
@@ -78,10 +74,36 @@ def unusable_movies(actions: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
+def delivery_delays(timed_actions: DataFrame) -> DataFrame:
+    """Per day of action, how many actions landed how many days later, and the share in by then."""
+    day = Window.partitionBy("action_date")
+    landed = F.sum("n_actions").over(day.orderBy("days_late"))
+    return (
+        timed_actions.withColumn("action_date", utc_date("acted_at"))
+        .groupBy("action_date", F.date_diff("file_date", "action_date").alias("days_late"))
+        .agg(F.count("*").alias("n_actions"))
+        .withColumn("landed_share", landed / F.sum("n_actions").over(day))
+    )
+
+
+def suspected_crawlers(actions: DataFrame, min_ratio: float = 5.0) -> DataFrame:
+    """Users who touch at least `min_ratio` times as many movies as the median user.
+
+    The exact median keeps one counter per distinct number of movies: at most sqrt(2 * views).
+    """
+    users = materialize(
+        count_views(actions)
+        .groupBy("user_id")
+        .agg(F.count("*").alias("n_items"), F.sum("n_actions").alias("n_actions"))
+    )
+    ratio = F.col("n_items") / users.select(F.median("n_items")).scalar()
+    return users.withColumn("times_median", ratio).where(F.col("times_median") >= min_ratio)
+
+
 def store_audit(store: DataFrame, actions: DataFrame, movies: DataFrame) -> DataFrame:
     """Per user of the store, the pairs that point to withdrawn or already watched movies."""
     known = movies.select(F.col("id").alias("item_id"), F.lit(True).alias("is_known")).distinct()
-    stored = balanced_join(store, known, "item_id", "left").withColumn("is_stored", F.lit(True))
+    stored = lookup_join(store, known, "item_id", "left").withColumn("is_stored", F.lit(True))
     seen = actions.select(*PAIR, F.lit(True).alias("is_seen"))
     flags = ["is_stored", "is_known", "is_seen"]
     return (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions.delimited import first_field
 from matinee.functions.text import fold_spelling
-from matinee.operators.joins import balanced_join
+from matinee.operators.joins import lookup_join
 from matinee.plans.movies import FEATURE, decode_movies, feature_lists, movie_features, non_blank
 from matinee.sources.scratch import materialize
 
@@ -68,9 +68,27 @@ def spelling_variants(movies: DataFrame) -> DataFrame:
         )
         .where(F.col("n_spellings") > 1)
     )
-    variants = balanced_join(spellings, groups, ["kind", "folded"])
+    variants = lookup_join(spellings, groups, ["kind", "folded"])
     return variants.select("kind", "spelling", "n_movies", "preferred")
 
 
+def supplier_conflicts(own: DataFrame, supplied: DataFrame) -> DataFrame:
+    """For movies that both sources describe, the actors and types that only one of them lists."""
+    own = own.withColumn("source", F.lit("catalog"))
+    supplied = supplied.withColumn("source", F.lit("supplier"))
+    # A source that lists nothing for a movie still gets a row, so that it counts as describing it.
+    listings = materialize(
+        own.unionByName(supplied)
+        .select("id", "source", feature_lists())
+        .select("id", "source", "kind", F.explode_outer("features").alias("feature"))
+        .groupBy("id", *FEATURE)
+        .agg(F.min("source").alias("first"), F.max("source").alias("last"))
+    )
+    in_both = listings.groupBy("id").agg((F.min("first") != F.max("last")).alias("in_both")).where("in_both")
+    one_sided = listings.where(F.col("feature").isNotNull() & (F.col("first") == F.col("last")))
+    conflicts = lookup_join(one_sided, in_both, "id", "left_semi")
+    return conflicts.select("id", *FEATURE, F.col("first").alias("listed_by"))
+
+
 def _line_id() -> Column:
     return first_field(F.col("line")).alias("id")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matinee.operators.communities import label_communities
 from matinee.operators.components import breadth_first
-from matinee.operators.joins import balanced_join
+from matinee.operators.joins import fanout_join, lookup_join
 from matinee.operators.network import Network, page_rank
 from matinee.operators.sets import set_fingerprint
 from matinee.plans.actions import PAIR
@@ -25,7 +25,7 @@ def costar_pairs(actions: DataFrame, movies: DataFrame) -> DataFrame:
     """
     casts = materialize(named_elements(movies, "actors", "actor_b"))
     duos = materialize(
-        balanced_join(
+        fanout_join(
             casts.withColumnRenamed("actor_b", "actor_a"), casts, "item_id", cluster_by="actor_a"
         ).where(F.col("actor_a") < F.col("actor_b"))
     )
@@ -35,13 +35,13 @@ def costar_pairs(actions: DataFrame, movies: DataFrame) -> DataFrame:
         )
     )
     examples = records.groupBy("movie_set").agg(F.min(F.struct(*_DUO)).alias("duo"))
-    set_movies = balanced_join(duos, examples.select("movie_set", "duo.*"), _DUO).drop(*_DUO)
+    set_movies = lookup_join(duos, examples.select("movie_set", "duo.*"), _DUO).drop(*_DUO)
     audiences = (
-        balanced_join(actions.select(*PAIR).distinct(), set_movies, "item_id", cluster_by="user_id")
+        fanout_join(actions.select(*PAIR).distinct(), set_movies, "item_id", cluster_by="user_id")
         .groupBy("movie_set")
         .agg(F.count_distinct("user_id").alias("n_users"))
     )
-    counted = balanced_join(records, audiences, "movie_set", "left")
+    counted = lookup_join(records, audiences, "movie_set", "left")
     return counted.select(*_DUO, "n_movies", F.coalesce("n_users", F.lit(0)).alias("n_users"))
 
 
@@ -69,7 +69,7 @@ def communities(movies: DataFrame) -> DataFrame:
     named = labels.groupBy("label").agg(
         F.min("node").alias("community_id"), F.count("*").alias("community_size")
     )
-    return balanced_join(labels, named, "label").select(
+    return lookup_join(labels, named, "label").select(
         F.col("node").alias("actor"), "community_id", "community_size"
     )
 

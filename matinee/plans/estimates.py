@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matinee.operators.joins import balanced_join
+from matinee.operators.joins import lookup_join
 from matinee.plans.movies import FEATURE, is_complete, movie_features
 from matinee.plans.recommend import match_features
 from matinee.plans.tastes import TasteIndex
@@ -18,7 +18,7 @@ def feature_audience(actions: DataFrame, movies: DataFrame) -> DataFrame:
     """Distinct users per actor and type. Movies' sketches are merged; no action is joined."""
     audiences = actions.groupBy("item_id").agg(_sketch("user_id"))
     return (
-        balanced_join(movie_features(movies.where(is_complete())), audiences, "item_id")
+        lookup_join(movie_features(movies.where(is_complete())), audiences, "item_id")
         .groupBy(*FEATURE)
         .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_users"))
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.operators.joins import balanced_join
+from matinee.operators.joins import fanout_join, lookup_join
 from matinee.operators.ordered import top_k
 from matinee.plans.actions import PAIR, count_audiences, count_views
 from matinee.plans.movies import is_complete
@@ -21,7 +21,7 @@ _GRAINS = ["actor_type", "actor", "type", "all"]
 def attach_movies(actions: DataFrame, movies: DataFrame) -> DataFrame:
     """Each action with every row of its movie; null detail if the movie is unknown."""
     detail = movies.withColumnRenamed("id", "item_id")
-    joined = balanced_join(actions.select(*PAIR), detail, "item_id", "left")
+    joined = fanout_join(actions.select(*PAIR), detail, "item_id", "left")
     return joined.select(*PAIR, "name", "actors", "movie_type")
 
 
@@ -32,7 +32,7 @@ def expand_facts(actions: DataFrame, movies: DataFrame) -> DataFrame:
     """
     lists = movies.where(is_complete()).select(F.col("id").alias("item_id"), "actors", "movie_type")
     return (
-        balanced_join(actions.select(*PAIR), lists, "item_id")
+        fanout_join(actions.select(*PAIR), lists, "item_id")
         .withColumn("actor", F.explode("actors"))
         .withColumn("movie_type", F.explode("movie_type"))
         .select(*PAIR, *CELL)
@@ -52,7 +52,7 @@ def movie_cells(movies: DataFrame) -> DataFrame:
 def count_facts(views: DataFrame, cells: DataFrame, keys: list[str]) -> DataFrame:
     """Each user's `n_facts` per value of `keys`, by multiplying counts instead of listing facts."""
     return (
-        balanced_join(views, cells, "item_id", cluster_by="user_id")
+        fanout_join(views, cells, "item_id", cluster_by="user_id")
         .groupBy("user_id", *keys)
         .agg(F.sum(F.col("n_actions") * F.col("facts_per_action")).alias("n_facts"))
     )
@@ -75,7 +75,7 @@ def actor_type_cube(actions: DataFrame, movies: DataFrame) -> DataFrame:
         )
     )
     users = count_facts(views, cells, keys).select(*keys, "n_facts", F.lit(1).alias("n_users"))
-    watched = balanced_join(cells, count_audiences(views), "item_id", "left_semi")
+    watched = lookup_join(cells, count_audiences(views), "item_id", "left_semi")
     items = watched.select(*keys, F.lit(1).alias("n_items"))
     total_of_nothing = actions.sparkSession.range(1).select(F.lit(_GRAINS[-1]).alias("grain"))
     counts = ["n_facts", "n_users", "n_items"]

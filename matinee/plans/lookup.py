@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions.payloads import STRING_OR_INTEGER, with_json_members
 from matinee.functions.times import DAY, utc_date
-from matinee.operators.joins import balanced_join
+from matinee.operators.joins import fanout_join, lookup_join
 from matinee.plans.actions import PAIR, count_audiences, count_views
 from matinee.sources.scratch import materialize
 
@@ -39,11 +39,11 @@ def answer_users(asked: DataFrame, store: DataFrame) -> DataFrame:
     """
     asked = materialize(asked)
     lists = (
-        balanced_join(store, asked.select("user_id").distinct(), "user_id", "left_semi")
+        lookup_join(store, asked.select("user_id").distinct(), "user_id", "left_semi")
         .groupBy("user_id")
         .agg(F.sort_array(F.collect_list("item_id")).alias("item_ids"))
     )
-    return balanced_join(asked, lists, "user_id", "left").select(
+    return fanout_join(asked, lists, "user_id", "left").select(
         *asked.columns,
         F.when(F.col("item_ids").isNotNull(), FOUND).otherwise(NOT_FOUND).alias("status_code"),
         F.coalesce("item_ids", F.array()).alias("item_ids"),
@@ -90,11 +90,11 @@ def conversion(requests: DataFrame, store: DataFrame, timed_actions: DataFrame)
         )
     )
     asked = decode_requests(requests).withColumn("request_date", utc_date("requested_at"))
-    served = balanced_join(asked, stored_counts(store), "user_id", "left")
+    served = lookup_join(asked, stored_counts(store), "user_id", "left")
     wait = F.unix_micros("first_tomorrow") - F.unix_micros("requested_at")
     converted = (F.col("last_today") > F.col("requested_at")) | (wait <= DAY * 1_000_000)
     return (
-        balanced_join(served, uptake, day, "left")
+        lookup_join(served, uptake, day, "left")
         .groupBy("request_date")
         .agg(
             F.count("*").alias("n_requests"),

@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.operators.joins import balanced_join
+from matinee.operators.joins import lookup_join
 from matinee.operators.ordered import first_k, list_heads, top_k, with_position
 from matinee.operators.sets import large_groups, set_fingerprint
 from matinee.plans.actions import PAIR, count_audiences
@@ -43,7 +43,7 @@ def users_per_item(index: TasteIndex) -> DataFrame:
     n_users = F.count("*").alias("n_recommended")
     if shelves is None:
         return recommended_pairs(index).groupBy("item_id").agg(n_users)
-    by_shelf = balanced_join(shelves.items, shelves.users.groupBy("shelf").agg(n_users), "shelf")
+    by_shelf = lookup_join(shelves.items, shelves.users.groupBy("shelf").agg(n_users), "shelf")
     others = shelves.listed.where(F.col("shelf_score").isNull()).groupBy("item_id").agg(n_users)
     return (
         others.unionByName(by_shelf.drop("shelf"))
@@ -119,29 +119,29 @@ def _shelve(index: TasteIndex) -> _Shelves | None:
     if is_empty(common):
         return None
     user_features = materialize(index.user_features())
-    on_shelves = balanced_join(index.item_features, common, FEATURE, "left_semi")
+    on_shelves = lookup_join(index.item_features, common, FEATURE, "left_semi")
     items = materialize(on_shelves.groupBy("item_id").agg(set_fingerprint(*FEATURE).alias("shelf")))
-    labels = balanced_join(on_shelves, items, "item_id").select("shelf", *FEATURE).distinct()
+    labels = lookup_join(on_shelves, items, "item_id").select("shelf", *FEATURE).distinct()
     users = materialize(
         match_features(user_features, labels)
         .groupBy("user_id", "shelf")
         .agg(F.count("*").alias("shelf_score"))
     )
-    rare = balanced_join(index.item_features, common, FEATURE, "left_anti")
+    rare = lookup_join(index.item_features, common, FEATURE, "left_anti")
     rare_pairs = (
-        match_features(user_features, balanced_join(rare, items, "item_id", "left"))
+        match_features(user_features, lookup_join(rare, items, "item_id", "left"))
         .groupBy(*PAIR, "shelf")
         .agg(F.count("*").alias("rare_score"))
     )
     score = F.col("rare_score") + F.coalesce("shelf_score", F.lit(0))
-    listed = balanced_join(rare_pairs, users, ["user_id", "shelf"], "left")
+    listed = lookup_join(rare_pairs, users, ["user_id", "shelf"], "left")
     return _Shelves(items, users, listed.select(*PAIR, score.alias("score"), "shelf_score"))
 
 
 def _contenders(index: TasteIndex, shelves: _Shelves, k: int) -> DataFrame:
     """The listed pairs, and as much of each shelf as holds a user's first `k` unseen movies."""
     in_order = with_position(shelves.items, ["shelf"], ["item_id"], "position")
-    seen = balanced_join(index.views, shelves.items, "item_id").groupBy("user_id", "shelf").count()
+    seen = lookup_join(index.views, shelves.items, "item_id").groupBy("user_id", "shelf").count()
     readers = shelves.users.join(seen, ["user_id", "shelf"], "left").withColumn(
         "depth", F.coalesce("count", F.lit(0)) + k
     )

@@ -11,7 +11,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.operators.joins import balanced_join
+from matinee.operators.joins import fanout_join, lookup_join
 from matinee.plans.actions import PAIR
 from matinee.plans.movies import ACTOR, FEATURE, TYPE, movie_features
 from matinee.plans.tastes import TasteIndex
@@ -20,7 +20,7 @@ from matinee.sources.scratch import materialize
 
 def match_features(user_features: DataFrame, item_features: DataFrame) -> DataFrame:
     """One row per user, item and feature that they share."""
-    return balanced_join(user_features, item_features, FEATURE, cluster_by="user_id")
+    return fanout_join(user_features, item_features, FEATURE, cluster_by="user_id")
 
 
 def count_shared(user_features: DataFrame, item_features: DataFrame) -> DataFrame:
@@ -47,14 +47,14 @@ def unseen(pairs: DataFrame, views: DataFrame) -> DataFrame:
 def unmatched_users(index: TasteIndex) -> DataFrame:
     """(user_id, null) for each user who met a null actor or type, which can match nothing."""
     nameless = index.item_features.where(F.col("feature").isNull()).select("item_id")
-    users = balanced_join(index.views, nameless, "item_id", "left_semi").select("user_id").distinct()
+    users = lookup_join(index.views, nameless, "item_id", "left_semi").select("user_id").distinct()
     return users.withColumn("item_id", F.lit(None).cast("string"))
 
 
 def without_common_features(index: TasteIndex, max_items: int) -> TasteIndex:
     """The index without the actors and types that have more than `max_items` movies."""
     common = index.feature_sizes().where(F.col("n_items") > max_items)
-    rare = balanced_join(index.item_features, common, FEATURE, "left_anti")
+    rare = lookup_join(index.item_features, common, FEATURE, "left_anti")
     return replace(index, item_features=materialize(rare))
 
 
@@ -79,5 +79,5 @@ def reasons(index: TasteIndex) -> DataFrame:
 def cold_movie_audience(index: TasteIndex, movies: DataFrame) -> DataFrame:
     """Users who share features with a movie that nobody acted on, incomplete lines included."""
     watched = index.views.select("item_id").distinct()
-    cold = balanced_join(movie_features(movies), watched, "item_id", "left_anti")
+    cold = lookup_join(movie_features(movies), watched, "item_id", "left_anti")
     return count_shared(index.user_features(), cold).select("item_id", "user_id", "score")

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.operators.joins import balanced_join
+from matinee.operators.joins import fanout_join, lookup_join
 from matinee.plans.actions import count_views
 from matinee.plans.movies import ACTOR, FEATURE, TYPE, is_complete, movie_features
 from matinee.sources.scratch import materialize
@@ -32,11 +32,11 @@ class TasteIndex:
         if kind is not None:
             features = features.where(F.col("kind") == kind)
         watched = views.select("item_id").distinct()
-        return cls(views, materialize(balanced_join(features, watched, "item_id", "left_semi")))
+        return cls(views, materialize(lookup_join(features, watched, "item_id", "left_semi")))
 
     def links(self) -> DataFrame:
         """One row per user, item that they acted on, and feature of that item."""
-        return balanced_join(self.views, self.item_features, "item_id", cluster_by="user_id")
+        return fanout_join(self.views, self.item_features, "item_id", cluster_by="user_id")
 
     def user_features(self) -> DataFrame:
         """Distinct (user_id, kind, feature)."""
@@ -45,7 +45,7 @@ class TasteIndex:
     def usable_views(self) -> DataFrame:
         """The views that give facts."""
         items = self.item_features.select("item_id").distinct()
-        return balanced_join(self.views, items, "item_id", "left_semi")
+        return lookup_join(self.views, items, "item_id", "left_semi")
 
     def feature_sizes(self) -> DataFrame:
         """(kind, feature, n_items)."""

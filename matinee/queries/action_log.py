@@ -9,7 +9,15 @@ from matinee.jobs.incremental_analytics import IncrementalAnalytics
 from matinee.jobs.movie_detail import build_movie_detail
 from matinee.jobs.user_actions import archive_actions, build_analytics
 from matinee.plans import audits, facts
-from matinee.queries.inputs import ACTIONS, FACTS, MOVIES, NOT_BLANK, read_actions, read_movies
+from matinee.queries.inputs import (
+    ACTIONS,
+    FACTS,
+    MOVIES,
+    NOT_BLANK,
+    read_actions,
+    read_movies,
+    read_timed_actions,
+)
 from matinee.queries.replay import Landing
 from matinee.sources.files import read_facts
 from matinee.sources.scratch import scratch_path
@@ -118,6 +126,34 @@ GROUP BY item_id
 """
 
 
+def action_delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each day's actions land, which tells how long that day's reports keep changing."""
+    return audits.delivery_delays(read_timed_actions(spark, data_dir))
+
+
+ACTION_DELIVERY_DELAYS_SQL = f"""
+WITH {ACTIONS}
+SELECT *, sum(n_actions) OVER (PARTITION BY action_date ORDER BY days_late)
+          / sum(n_actions) OVER (PARTITION BY action_date) AS landed_share
+FROM (SELECT CAST(acted_at AS DATE) AS action_date, CAST(file_date - action_date AS INT) AS days_late,
+             count(*) AS n_actions
+      FROM actions WHERE acted_at IS NOT NULL GROUP BY ALL)
+"""
+
+
+def suspected_crawlers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that touch far more movies than a person does, and so distort recommendations."""
+    return audits.suspected_crawlers(read_actions(spark, data_dir))
+
+
+SUSPECTED_CRAWLERS_SQL = f"""
+WITH {ACTIONS}
+SELECT *, n_items / median(n_items) OVER () AS times_median
+FROM (SELECT user_id, count(DISTINCT item_id) AS n_items, count(*) AS n_actions FROM actions GROUP BY ALL)
+QUALIFY times_median >= 5
+"""
+
+
 def actor_type_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts, users and movies by actor, by type, by both and in total."""
     return facts.actor_type_cube(read_actions(spark, data_dir), read_movies(spark, data_dir))

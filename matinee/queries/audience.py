@@ -125,6 +125,25 @@ GROUP BY user_id, session_no
 """
 
 
+def watched_next(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each movie, the five that its viewers most often turn to next, for an 'up next' shelf."""
+    return audience.watched_next(read_timed_actions(spark, data_dir))
+
+
+WATCHED_NEXT_SQL = f"""
+WITH {ACTIONS},
+steps AS (
+    SELECT item_id, lead(item_id) OVER (PARTITION BY user_id ORDER BY min(acted_at), item_id) AS next_id
+    FROM actions WHERE acted_at IS NOT NULL GROUP BY user_id, item_id
+)
+SELECT item_id,
+       CAST(row_number() OVER (PARTITION BY item_id ORDER BY n_users DESC, next_id) AS INT) AS rank_no,
+       next_id, n_users
+FROM (SELECT item_id, next_id, count(*) AS n_users FROM steps WHERE next_id IS NOT NULL GROUP BY ALL)
+QUALIFY rank_no <= 5
+"""
+
+
 def frequent_movie_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sets of movies that at least twenty users have all acted on."""
     return audience.frequent_movie_sets(read_actions(spark, data_dir))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from matinee.jobs.catalog import MovieCatalog
 from matinee.jobs.movie_detail import build_movie_detail, import_movie_json
 from matinee.plans import audits, catalog, movies
-from matinee.queries.inputs import JSON_MOVIES, MOVIES, NOT_BLANK, read_movies
+from matinee.queries.inputs import JSON_MOVIES, MOVIES, NOT_BLANK, read_movies, read_supplied_movies
 from matinee.queries.replay import Landing
 from matinee.sources.files import read_lines, read_movie_detail
 from matinee.sources.scratch import scratch_path
@@ -124,3 +124,20 @@ FROM (SELECT kind, feature AS spelling, count(*) AS n_movies FROM movie_features
 WINDOW alike AS (PARTITION BY kind, nfc_normalize(lower(trim(spelling, ' '))))
 QUALIFY count(*) OVER alike > 1
 """
+
+
+def supplier_catalog_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the catalogue and the second supplier disagree about a movie's actors or types."""
+    return catalog.supplier_conflicts(read_movies(spark, data_dir), read_supplied_movies(spark, data_dir))
+
+
+SUPPLIER_CATALOG_CONFLICTS_SQL = f"""
+WITH {MOVIES}, {JSON_MOVIES},
+supplied AS (
+    SELECT id, 'actor' AS kind, unnest(actors) AS feature FROM json_movies
+    UNION SELECT id, 'type', unnest(movie_type) FROM json_movies
+)
+FROM (SELECT *, 'catalog' AS listed_by FROM (FROM movie_features EXCEPT FROM supplied)
+      UNION ALL SELECT *, 'supplier' FROM (FROM supplied EXCEPT FROM movie_features))
+WHERE feature IS NOT NULL AND id IN (SELECT id FROM movies INTERSECT SELECT id FROM json_movies)
+"""

@@ -7,11 +7,12 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matinee.operators.delivery import Receiver
 from matinee.plans.feeds import both_feeds
 from matinee.queries.inputs import FEEDS
 from matinee.queries.replay import Landing, replay
 from matinee.sources.scratch import scratch_path
-from matinee.streaming.delivery import Consumer, DropResends, Tail
+from matinee.streaming.delivery import Consumer, DropResends, ShardLoad, Tail
 from matinee.streaming.ingest import PriceIngest, RepublishPrices, TradeIngest
 from matinee.streaming.prices import LatestPrice, MovingAverage, PriceBars, PriceJumps
 from matinee.streaming.trades import TradeCounts, TradePriceMatch, TraderSessions
@@ -19,25 +20,19 @@ from matinee.streaming.trades import TradeCounts, TradePriceMatch, TraderSession
 _ATTACHED_AT = datetime(2024, 3, 6, tzinfo=UTC)
 
 
-def price_stream_consumer(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_stream_consumer(spark: SparkSession, data_dir: str, receiver: Receiver | None = None) -> DataFrame:
     """Deliver every price record exactly once, in groups of at most 100, across a restart.
 
-    The consumer starts on an empty stream, and is stopped while the second delivery is waiting.
+    The consumer starts on an empty stream, and is stopped after one file while others are waiting.
     """
     prices = Landing(spark, data_dir, "price_records")
-    consumer = Consumer(spark, scratch_path(spark, "consumer"))
-    first, second = prices.halves()
+    consumer = Consumer(spark, scratch_path(spark, "consumer"), receiver or (lambda group: None))
     consumer.drain(prices.stream())
-    prices.land(first)
-    (query,) = consumer.start(prices.stream(), every="1 day")
-    try:
-        while query.lastProgress is None and not query.awaitTermination(0.02):
-            pass
-        prices.land(second)
-    finally:
-        query.stop()
+    for half in prices.halves():
+        prices.land(half)
+    consumer.step(prices.stream(files_per_batch=1))
     consumer.drain(prices.stream())
-    return consumer.result().drop("group_id")
+    return consumer.result()
 
 
 PRICE_STREAM_CONSUMER_SQL = f"""
@@ -107,6 +102,19 @@ FROM records WHERE feed = 'price' GROUP BY partition_key, payload
 """
 
 
+def stream_shard_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and bytes per feed, shard and minute of arrival, to spot shards that run hot."""
+    return replay(spark, data_dir, ShardLoad, "price_records", "trade_records")
+
+
+STREAM_SHARD_LOAD_SQL = f"""
+WITH {FEEDS}
+SELECT feed, shard_id, date_trunc('minute', arrived_at) AS window_start, count(*) AS n_records,
+       CAST(sum(strlen(partition_key) + strlen(payload)) AS BIGINT) AS n_bytes
+FROM records GROUP BY feed, shard_id, window_start
+"""
+
+
 def stream_latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's current price, which late ticks never set back."""
     return replay(spark, data_dir, LatestPrice, "price_records")

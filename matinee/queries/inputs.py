@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matinee.plans.actions import decode_actions, decode_timed_actions
 from matinee.plans.feeds import both_feeds
-from matinee.plans.movies import decode_movies
+from matinee.plans.movies import MOVIE_COLUMNS, decode_movie_json, decode_movies
 from matinee.plans.tastes import TasteIndex
 from matinee.sources.tables import read_table
 
@@ -43,6 +43,13 @@ movie_features AS (
     UNION SELECT id, 'type', unnest(movie_type) FROM movies
 )"""
 
+
+def read_supplied_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movie detail for every intact JSON line of the second supplier."""
+    decoded = decode_movie_json(read_table(spark, data_dir, "movie_json_lines"))
+    return decoded.where("NOT corrupt").select(*MOVIE_COLUMNS)
+
+
 JSON_MOVIES = f"""
 json_movies AS (
     SELECT {member_sql("id", "VARCHAR", "BIGINT", "UBIGINT")} AS id,
@@ -60,7 +67,7 @@ def read_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_timed_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(user_id, item_id, acted_at) for every line of the action log with a usable time."""
+    """(user_id, item_id, file_date, acted_at) for every line of the action log with a usable time."""
     return decode_timed_actions(read_table(spark, data_dir, "action_lines"))
 
 

@@ -11,7 +11,7 @@ from matinee.jobs.movie_detail import build_movie_detail
 from matinee.jobs.user_actions import process_actions
 from matinee.plans import audits, estimates, reach, recommend, tastes
 from matinee.plans.actions import decode_actions, hold_out
-from matinee.plans.movies import ACTOR, MOVIE_COLUMNS, TYPE, decode_movie_json, decode_movies
+from matinee.plans.movies import ACTOR, TYPE, decode_movies
 from matinee.queries.inputs import (
     ACTIONS,
     FACTS,
@@ -21,6 +21,7 @@ from matinee.queries.inputs import (
     read_actions,
     read_index,
     read_movies,
+    read_supplied_movies,
 )
 from matinee.queries.replay import Landing
 from matinee.sources.keyed import KeyedSet, recommendation_store
@@ -92,8 +93,7 @@ WITH {FACTS} SELECT DISTINCT user_id, item_id FROM matches WHERE kind = 'type'
 
 def recommend_with_json_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommendations over both suppliers' movies, stored; a null feature gives a null item."""
-    supplied = decode_movie_json(read_table(spark, data_dir, "movie_json_lines"))
-    movies = read_movies(spark, data_dir).union(supplied.where("NOT corrupt").select(*MOVIE_COLUMNS))
+    movies = read_movies(spark, data_dir).unionByName(read_supplied_movies(spark, data_dir))
     index = tastes.TasteIndex.build(read_actions(spark, data_dir), movies)
     store = recommendation_store(spark, scratch_path(spark, "store"))
     store.overwrite(recommend.recommended_pairs(index))

@@ -46,13 +46,15 @@ class Landing:
             rows.write.mode("append").parquet(self.path)
         return self.path
 
-    def stream(self) -> DataFrame:
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The folder as a stream."""
-        return _STREAMS[self._table][1](self._rows.sparkSession, self.path)
+        _, reader = _STREAMS[self._table]
+        return reader(self._rows.sparkSession, self.path, files_per_batch)
 
     def halves(self) -> tuple[Column, Column]:
         """Conditions for the rows of the first and the second half of the table's time span."""
-        second = F.unix_seconds(F.col(_STREAMS[self._table][0]).cast("timestamp"))
+        arrival, _ = _STREAMS[self._table]
+        second = F.unix_seconds(F.col(arrival).cast("timestamp"))
         middle = self._rows.agg((F.min(second) + F.max(second)) / 2).first()[0] or 0
         return second <= middle, second > middle
 

@@ -5,15 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.settings import broadcast_limit
-from matinee.sources.scratch import is_empty, materialize, size_of
+from matinee.sources.scratch import fits_broadcast, is_empty, materialize
 from matinee.sources.tables import PAIR_SCHEMA
 from matinee.sources.versioned import VersionedTable
 
+INSERT = "insert"
+DELETE = "delete"
+
 
 class KeyedSet(VersionedTable):
     """A table that holds no row twice and no row with a null."""
 
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Write only the rows that are new, and return them. Stored rows all stay."""
+        return self.append(self._as_keys(rows).join(self.read(), self.schema.names, "left_anti"))
+
     def missing(self, rows: DataFrame) -> DataFrame:
         """The distinct rows that the table lacks, materialized.
 
@@ -24,33 +30,27 @@ class KeyedSet(VersionedTable):
         if self.version == 0 or is_empty(rows):
             return rows
         stored = self.read()
-        if size_of(rows).n_bytes <= broadcast_limit(self.spark):
+        if fits_broadcast(rows):
             stored = stored.join(F.broadcast(rows), keys, "left_semi")
         return materialize(rows.join(stored, keys, "left_anti"))
 
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Write only the rows that are new, and return them. Stored rows all stay."""
-        new = self.missing(rows)
-        if self.version == 0 or not is_empty(new):
-            self.append(new)
-        return new
-
     def sync(self, rows: DataFrame) -> DataFrame:
         """Make the table hold exactly the rows, in one step. Returns the inserts and deletes."""
         keys = self.schema.names
         stored = self.read()
-        wanted = self._as_keys(rows).withColumn("wanted", F.lit(True))
-        changes = materialize(
-            wanted.join(stored.withColumn("stored", F.lit(True)), keys, "full")
-            .where(F.col("wanted").isNull() | F.col("stored").isNull())
-            .select(*keys, F.when(F.col("wanted"), "insert").otherwise("delete").alias("change_type"))
-        )
-        if self.version == 0 or not is_empty(changes):
-            inserts = changes.where(F.col("change_type") == "insert").select(*keys)
-            deletes = changes.where(F.col("change_type") == "delete")
+        changes = materialize(_differences(stored, self._as_keys(rows)))
+        inserts = changes.where(F.col("change_type") == INSERT).select(*keys)
+        deletes = changes.where(F.col("change_type") == DELETE)
+        if deletes.isEmpty():
+            self.append(inserts)
+        else:
             self.overwrite(stored.join(deletes, keys, "left_anti").unionByName(inserts))
         return changes
 
+    def changes_between(self, older: int, newer: int) -> DataFrame:
+        """The inserts and deletes that lead from one version to another. Shared folders are not read."""
+        return _differences(*self.rewritten_between(older, newer))
+
     def _as_keys(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names).dropna().distinct()
 
@@ -60,9 +60,24 @@ def recommendation_store(spark: SparkSession, path: str) -> KeyedSet:
     return KeyedSet(spark, path, PAIR_SCHEMA)
 
 
-def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """The store's pairs. A missing store is an error, not a reason to answer everyone with 404."""
+def existing_store(spark: SparkSession, path: str) -> KeyedSet:
+    """The store, for reading. A missing one is an error, not a reason to answer everyone with 404."""
     store = recommendation_store(spark, path)
     if store.version == 0:
         raise FileNotFoundError(f"no recommendation store at {path}")
-    return store.read()
+    return store
+
+
+def read_store(spark: SparkSession, path: str) -> DataFrame:
+    """The pairs of an existing store."""
+    return existing_store(spark, path).read()
+
+
+def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows that only one of two sets holds, with their `change_type`."""
+    return (
+        new.withColumn("is_new", F.lit(True))
+        .join(old.withColumn("is_old", F.lit(True)), new.columns, "full")
+        .where(F.col("is_new").isNull() | F.col("is_old").isNull())
+        .select(*new.columns, F.when(F.col("is_new"), INSERT).otherwise(DELETE).alias("change_type"))
+    )

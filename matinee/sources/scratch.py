@@ -1,7 +1,7 @@
 """Intermediate results as tables in the cluster's checkpoint folder.
 
 A written table outlives any executor, cuts the lineage of iterative jobs, and replaces the
-planner's size guesses by a measurement, on which every broadcast in this library depends.
+planner's size guesses by a measurement, on which a decision to broadcast can rest.
 """
 
 from __future__ import annotations
@@ -14,14 +14,14 @@ from contextvars import ContextVar
 from typing import NamedTuple
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from matinee.settings import broadcast_limit
 from matinee.sources.storage import TemporaryFolder
 
 _VALUE_OVERHEAD = 16
-_VARIABLE_WIDTH = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
 
 
 class Size(NamedTuple):
@@ -73,9 +73,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
     seen = Observation()
-    measured = rows.observe(
-        seen, F.count("*").alias("n_rows"), F.sum(_row_bytes(rows.schema)).alias("n_bytes")
-    )
+    row_bytes = " + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in rows.schema)
+    measured = rows.observe(seen, F.expr("count(*) AS n_rows"), F.expr(f"sum({row_bytes}) AS n_bytes"))
     measured.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     table = spark.read.schema(rows.schema).parquet(path)
     metrics = seen.get
@@ -93,6 +92,11 @@ def is_empty(table: DataFrame) -> bool:
     return size_of(table).n_rows == 0
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are a result of `materialize` that measured small enough to broadcast."""
+    return rows in _sizes and size_of(rows).n_bytes <= broadcast_limit(rows.sparkSession)
+
+
 def _application_folder(spark: SparkSession) -> TemporaryFolder:
     parent = checkpoint_dir(spark)
     key = (spark.sparkContext.applicationId, parent)
@@ -102,10 +106,16 @@ def _application_folder(spark: SparkSession) -> TemporaryFolder:
     return _application_folders[key]
 
 
-def _row_bytes(schema: T.StructType) -> Column:
-    lengths = [
-        f"coalesce(octet_length(cast(`{field.name}` AS string)), 0)"
-        for field in schema
-        if isinstance(field.dataType, _VARIABLE_WIDTH)
-    ]
-    return F.expr(" + ".join([f"{_VALUE_OVERHEAD * len(schema)}L", *lengths]))
+def _bytes_sql(value: str, data_type: T.DataType) -> str:
+    """SQL for about how many bytes a value takes in memory."""
+    if isinstance(data_type, (T.StringType, T.BinaryType)):
+        content = f"octet_length({value})"
+    elif isinstance(data_type, T.StructType):
+        content = " + ".join(_bytes_sql(f"{value}.`{field.name}`", field.dataType) for field in data_type)
+    elif isinstance(data_type, T.ArrayType):
+        content = f"aggregate({value}, 0L, (total, x) -> total + {_bytes_sql('x', data_type.elementType)})"
+    elif isinstance(data_type, T.MapType):
+        content = f"octet_length(cast({value} AS string))"
+    else:
+        content = "0"
+    return f"{_VALUE_OVERHEAD}L + coalesce({content}, 0)"

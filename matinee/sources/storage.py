@@ -30,6 +30,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._location))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def n_bytes(self) -> int:
+        """The size of all files in the folder and below it."""
+        return self._fs.getContentSummary(self._location).getLength()
+
     def has(self, name: str) -> bool:
         """Whether the folder holds an entry of that name."""
         return self._fs.exists(self._child(name))

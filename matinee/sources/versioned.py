@@ -10,9 +10,10 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Collection
+from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,9 +21,21 @@ from matinee.sources.scratch import materialize
 from matinee.sources.storage import Folder
 
 _WHOLE_TABLE = ""
-_APPENDS_BEFORE_COMPACTION = 32
+# A partition with more folders than this has its newest ones folded into one.
+_MAX_FOLDERS = 32
 
-Folders = dict[str, list[str]]
+
+class Version(NamedTuple):
+    """One state of a table: the data folders of each partition, oldest first."""
+
+    number: int
+    batch_id: int | None
+    folders: dict[str, list[str]]
+
+    def folders_of(self, partitions: Collection[str] | None = None) -> set[str]:
+        """The folders of the given partitions, or of all."""
+        names = self.folders if partitions is None else partitions
+        return {folder for name in names for folder in self.folders.get(name, [])}
 
 
 class VersionedTable:
@@ -33,45 +46,28 @@ class VersionedTable:
     taken that batch, which makes the replay of a micro-batch harmless.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: Column | None = None
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Column | None = None):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self._partition = None if partition_by is None else partition_by.cast("string")
         self._versions = Folder(spark, f"{path}/versions")
-        self._latest = {"number": 0, "batch_id": None, "folders": {}}
-        if names := self._versions.names():
-            self._latest = json.loads(self._versions.read_text(names[-1]))
+        names = self._versions.names()
+        self._latest = self._load(int(names[-1].removesuffix(".json")) if names else 0)
 
     @property
     def version(self) -> int:
         """How many changes the table has taken."""
-        return self._current()["number"]
-
-    @property
-    def last_batch(self) -> int | None:
-        """The latest `batch_id` under which the table was changed."""
-        return self._current()["batch_id"]
-
-    def has_batch(self, batch_id: int | None) -> bool:
-        """Whether the table already holds the changes of that batch."""
-        last = self.last_batch
-        return batch_id is not None and last is not None and batch_id <= last
+        return self._current().number
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of the given partitions or of all. Later changes do not affect them."""
-        paths = [
-            f"{self.path}/{folder}"
-            for partition, folders in self._current()["folders"].items()
-            if partitions is None or partition in partitions
-            for folder in folders
-        ]
-        if not paths:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(1).select(*nulls).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.names)
+        return self._read(self._current().folders_of(partitions))
+
+    def rewritten_between(self, older: int, newer: int) -> tuple[DataFrame, DataFrame]:
+        """The rows in the folders that only the older version has, and in those of only the newer."""
+        before, after = self._load(older).folders_of(), self._load(newer).folders_of()
+        return self._read(before - after), self._read(after - before)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions into which the rows fall."""
@@ -79,30 +75,29 @@ class VersionedTable:
             return {_WHOLE_TABLE}
         return {row[0] for row in rows.select(self._partition).distinct().collect()}
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add the rows, and fold partitions that have grown into many small folders."""
-        if self.has_batch(batch_id):
-            return
-        folders = self._commit(rows, replaced=(), batch_id=batch_id)
-        crowded = [name for name in folders if len(folders[name]) > _APPENDS_BEFORE_COMPACTION]
-        if crowded:
-            self.overwrite(self.read(crowded), crowded)
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Add the rows, and return what was added as it is stored."""
+        before = self._current()
+        if _has_batch(before, batch_id):
+            return self._read([])
+        written = self._write(rows)
+        if written or before.number == 0:
+            self._publish(before, before.folders, written, batch_id)
+            self._compact()
+        return self._read(written.values())
 
     def overwrite(
-        self,
-        rows: DataFrame,
-        partitions: Collection[str] | None = None,
-        batch_id: int | None = None,
+        self, rows: DataFrame, partitions: Collection[str] | None = None, batch_id: int | None = None
     ) -> None:
         """Put the rows in the place of the given partitions, or of the whole table."""
-        if not self.has_batch(batch_id):
-            self._commit(rows, replaced=partitions, batch_id=batch_id)
+        before = self._current()
+        if not _has_batch(before, batch_id):
+            replaced = before.folders if partitions is None else partitions
+            kept = {name: folders for name, folders in before.folders.items() if name not in replaced}
+            self._publish(before, kept, self._write(rows), batch_id)
 
     def merge(
-        self,
-        rows: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        batch_id: int | None = None,
+        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None
     ) -> set[str]:
         """Upsert the rows, and return the partitions they touch.
 
@@ -113,51 +108,74 @@ class VersionedTable:
         self.overwrite(combine(self.read(touched).unionByName(new)), touched, batch_id)
         return touched
 
-    def superseded_folders(self) -> list[str]:
-        """Data folders that the current version does not use, for a retention policy to clear."""
-        folders = self._current()["folders"].values()
-        in_use = {folder.split("/")[1] for partition in folders for folder in partition}
-        written = Folder(self.spark, f"{self.path}/data").names()
-        return [f"{self.path}/data/{name}" for name in written if name not in in_use]
-
-    def _current(self) -> dict:
-        while self._versions.has(name := _version_name(self._latest["number"] + 1)):
-            self._latest = json.loads(self._versions.read_text(name))
+    def _current(self) -> Version:
+        while self._versions.has(_file_name(self._latest.number + 1)):
+            self._latest = self._load(self._latest.number + 1)
         return self._latest
 
-    def _commit(
-        self, rows: DataFrame, replaced: Collection[str] | None, batch_id: int | None
-    ) -> Folders:
-        before = self._current()
-        folders = {
-            partition: list(kept)
-            for partition, kept in before["folders"].items()
-            if replaced is not None and partition not in replaced
-        }
-        for partition, folder in self._write(rows).items():
-            folders.setdefault(partition, []).append(folder)
-        after = {
-            "number": before["number"] + 1,
-            "batch_id": before["batch_id"] if batch_id is None else batch_id,
-            "folders": folders,
-        }
-        self._versions.publish(_version_name(after["number"]), json.dumps(after, indent=1))
-        self._latest = after
-        return folders
+    def _load(self, number: int) -> Version:
+        if number == 0:
+            return Version(0, None, {})
+        return Version(**json.loads(self._versions.read_text(_file_name(number))))
+
+    def _read(self, folders: Collection[str]) -> DataFrame:
+        if not folders:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+            return self.spark.range(1).select(*nulls).limit(0)
+        paths = [f"{self.path}/{folder}" for folder in sorted(folders)]
+        return self.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.names)
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
+        """Write the rows where no reader looks yet. Returns the folder of each partition with rows."""
         folder = f"data/{uuid.uuid4().hex}"
         path = f"{self.path}/{folder}"
         rows = rows.select(*self.schema.names).to(self.schema)
         if self._partition is None:
-            rows.write.parquet(path)
-            return {_WHOLE_TABLE: folder}
+            written = Observation()
+            rows.observe(written, F.count("*").alias("n_rows")).write.parquet(path)
+            return {_WHOLE_TABLE: folder} if written.get["n_rows"] else {}
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
         by_partition = rows.withColumn("part", self._partition).hint("rebalance", "part")
         by_partition.write.partitionBy("part").parquet(path)
         names = Folder(self.spark, path).names()
         return {unquote(name.removeprefix("part=")): f"{folder}/{name}" for name in names}
 
+    def _publish(
+        self, before: Version, kept: dict[str, list[str]], written: dict[str, str], batch_id: int | None
+    ) -> None:
+        folders = kept | {name: [*kept.get(name, []), folder] for name, folder in written.items()}
+        after = Version(before.number + 1, before.batch_id if batch_id is None else batch_id, folders)
+        self._versions.publish(_file_name(after.number), json.dumps(after._asdict(), indent=1))
+        self._latest = after
+
+    def _compact(self) -> None:
+        """Fold small appends together. A folder larger than all newer ones together is left alone."""
+        for name, folders in self._current().folders.items():
+            if len(folders) <= _MAX_FOLDERS:
+                continue
+            sizes = [Folder(self.spark, f"{self.path}/{folder}").n_bytes() for folder in folders]
+            n_kept = 0
+            while n_kept < len(folders) - 2 and sizes[n_kept] > sum(sizes[n_kept + 1 :]):
+                n_kept += 1
+            before = self._current()
+            folded = self._write(self._read(folders[n_kept:]))
+            self._publish(before, before.folders | {name: folders[:n_kept]}, folded, None)
+
+
+def superseded_folders(spark: SparkSession, path: str, n_versions: int = 1) -> list[str]:
+    """The data folders of a table that its last `n_versions` do not use, for a retention policy."""
+    versions = Folder(spark, f"{path}/versions")
+    in_use = {
+        folder.split("/")[1]
+        for name in versions.names()[-n_versions:]
+        for folder in Version(**json.loads(versions.read_text(name))).folders_of()
+    }
+    return [f"{path}/data/{name}" for name in Folder(spark, f"{path}/data").names() if name not in in_use]
+
+
+def _has_batch(version: Version, batch_id: int | None) -> bool:
+    return batch_id is not None and version.batch_id is not None and batch_id <= version.batch_id
+
 
-def _version_name(number: int) -> str:
+def _file_name(number: int) -> str:
     return f"{number:012d}.json"

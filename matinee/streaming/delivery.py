@@ -2,59 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from matinee.functions.times import utc_date
+from matinee.operators.delivery import Receiver, deliver
 from matinee.sources.storage import Folder
 from matinee.sources.tables import RECORD_SCHEMA
 from matinee.streaming.job import StreamJob, TableJob
 
-Receiver = Callable[[pa.RecordBatch], None]
-
 
 class Consumer(StreamJob):
     """Hand every record to a receiver in small groups, and keep what was delivered in a table.
 
-    The receiver runs in the executors' tasks. The table gets each record exactly once, with the
-    `group_id` it went out in. A task that fails is run again, so a receiver that has effects
-    elsewhere should key them on `seq_no`.
+    The receiver runs in the executors' tasks, and the table gets each record exactly once. A task
+    that fails is run again, so a receiver that has effects elsewhere should key them on `seq_no`.
     """
 
-    _SCHEMA = f"{RECORD_SCHEMA}, group_id bigint"
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        receiver: Receiver | None = None,
-        group_size: int = 100,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, receiver: Receiver, group_size: int = 100):
         super().__init__(spark, folder)
         self._receiver = receiver
         self._group_size = group_size
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        receiver, group_size = self._receiver, self._group_size
-
-        def deliver(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                group_ids = []
-                for offset in range(0, batch.num_rows, group_size):
-                    group = batch.slice(offset, group_size)
-                    if receiver is not None:
-                        receiver(group)
-                    group_ids += [group["seq_no"][0].as_py()] * group.num_rows
-                yield batch.append_column("group_id", pa.array(group_ids, pa.int64()))
-
-        records = stream.select("seq_no", "shard_id", "partition_key", "arrived_at", "payload")
-        return {"delivered": self.file_sink(records.mapInArrow(deliver, self._SCHEMA), "delivered")}
+        return {"delivered": self.file_sink(deliver(stream, self._receiver, self._group_size), "delivered")}
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(self._SCHEMA).parquet(f"{self.folder}/delivered")
+        return self.spark.read.schema(RECORD_SCHEMA).parquet(f"{self.folder}/delivered")
 
 
 class Tail(TableJob):
@@ -104,6 +79,42 @@ class DropResends(TableJob):
         return self._records.read()
 
 
+class ShardLoad(TableJob):
+    """Count the records and bytes that each shard of both feeds takes per minute.
+
+    A producer with one constant key loads a single shard; this shows it before the shard is full.
+    The stream itself stamps the arrival times, so here a watermark can close old minutes. Records
+    whose files land more than `max_lag` behind the newest are not counted.
+    """
+
+    _MINUTE = ("feed", "shard_id", "window_start")
+
+    def __init__(self, spark: SparkSession, folder: str, max_lag: str = "1 day"):
+        super().__init__(spark, folder)
+        self._max_lag = max_lag
+        schema = "feed string, shard_id string, window_start timestamp, n_records bigint, n_bytes bigint"
+        self._minutes = self.table("minutes", schema, utc_date("window_start"))
+
+    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        n_bytes = F.octet_length("partition_key") + F.octet_length("payload")
+        totals = (
+            stream.withWatermark("arrived_at", self._max_lag)
+            .groupBy("feed", "shard_id", F.window("arrived_at", "1 minute"))
+            .agg(F.count("*").alias("n_records"), F.sum(n_bytes).alias("n_bytes"))
+            .withColumn("window_start", F.col("window.start"))
+        )
+        return {name: writer.outputMode("update") for name, writer in super().writers(totals).items()}
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self._minutes.merge(batch, self._latest_totals, batch_id)
+
+    def result(self) -> DataFrame:
+        return self._minutes.read()
+
+    def _latest_totals(self, totals: DataFrame) -> DataFrame:
+        return totals.groupBy(*self._MINUTE).agg(*[F.max(c).alias(c) for c in ("n_records", "n_bytes")])
+
+
 def _first_copies(records: DataFrame) -> DataFrame:
     return records.groupBy("partition_key", "payload").agg(
         F.min("seq_no").alias("seq_no"),

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -10,6 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from matinee.sources.scratch import scratch_scope
 from matinee.sources.versioned import VersionedTable
 
+_POLL_SECONDS = 0.02
+
 
 class StreamJob(ABC):
     """A job that keeps its position and its output in `folder`, and resumes from there."""
@@ -36,13 +40,16 @@ class StreamJob(ABC):
 
     def drain(self, stream: DataFrame) -> None:
         """Process all that the stream holds now, then stop."""
-        queries = self.start(stream)
-        try:
+        with _stopping(self.start(stream)) as queries:
             for query in queries:
                 query.awaitTermination()
-        finally:
+
+    def step(self, stream: DataFrame) -> None:
+        """Process one batch and stop, leaving the rest of the stream to the next start."""
+        with _stopping(self.start(stream, every="365 days")) as queries:
             for query in queries:
-                query.stop()
+                while query.lastProgress is None and not query.awaitTermination(_POLL_SECONDS):
+                    continue
 
     def checkpoint(self, name: str) -> str:
         """Where the sink of that name keeps its position."""
@@ -76,3 +83,12 @@ class TableJob(StreamJob):
     def _apply_and_clean_up(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.spark):
             self.apply(batch, batch_id)
+
+
+@contextmanager
+def _stopping(queries: list[StreamingQuery]) -> Iterator[list[StreamingQuery]]:
+    try:
+        yield queries
+    finally:
+        for query in queries:
+            query.stop()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.times import HOUR, period_start, utc_date
-from matinee.operators.joins import balanced_join
+from matinee.operators.joins import lookup_join
 from matinee.plans.lookup import decode_requests, stored_counts
 from matinee.sources.scratch import materialize
 from matinee.streaming.job import TableJob
@@ -34,8 +34,8 @@ class LookupHitRate(TableJob):
         requests = materialize(decode_requests(batch))
         seen = self._seen.read(self._seen.partitions_of(requests))
         new = materialize(requests.join(seen, "request_id", "left_anti"))
-        asked_for = balanced_join(self._store, new.select("user_id").distinct(), "user_id", "left_semi")
-        gains = balanced_join(new, stored_counts(asked_for), "user_id", "left").select(
+        asked_for = lookup_join(self._store, new.select("user_id").distinct(), "user_id", "left_semi")
+        gains = lookup_join(new, stored_counts(asked_for), "user_id", "left").select(
             period_start("requested_at", HOUR).alias("hour_start"),
             F.lit(1).alias("n_requests"),
             F.col("n_items").isNotNull().cast("int").alias("n_found"),

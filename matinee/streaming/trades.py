@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.times import MINUTE, period_number, period_start, shifted, utc_date
-from matinee.operators.joins import balanced_join
+from matinee.operators.joins import fanout_join
 from matinee.operators.sessions import session_totals, sessionize
 from matinee.plans.feeds import PRICE_FEED, decode_events, decode_payloads, is_trade, valid_trades
 from matinee.sources.scratch import materialize
@@ -145,7 +145,7 @@ class TradePriceMatch(TableJob):
         """Join on time slots as long as a trade's reach, of which it touches at most two."""
         width = 2 * self._max_seconds + 1
         slots = F.sequence(*[period_number(end, width) for end in self._reach("trade_ts")])
-        nearby = balanced_join(
+        nearby = fanout_join(
             trades.withColumn("slot", F.explode(slots)),
             ticks.withColumn("slot", period_number("price_ts", width)),
             ["name", "slot"],
