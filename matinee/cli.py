@@ -5,8 +5,9 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from typing import NamedTuple, get_type_hints
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +17,13 @@ from matinee.jobs.export import export_store
 from matinee.jobs.incremental_analytics import extend_analytics
 from matinee.jobs.incremental_recommend import extend_recommendations
 from matinee.jobs.movie_detail import build_movie_detail, import_movie_json
+from matinee.jobs.publish import publish_store
 from matinee.jobs.replies import answer_lookups, run_all, show_user
 from matinee.jobs.retention import list_superseded
 from matinee.jobs.user_actions import build_analytics, dry_run, process_actions, sync_store
+from matinee.operators.delivery import Receiver
 from matinee.plans.feeds import both_feeds
-from matinee.queries import all_queries
+from matinee.queries import Query, all_queries
 from matinee.session import create_session
 from matinee.sources.files import read_movie_detail
 from matinee.sources.keyed import read_store
@@ -39,6 +42,7 @@ JOBS = {
     "extend-recommendations": extend_recommendations,
     "sync-store": sync_store,
     "export-store": export_store,
+    "publish-store": publish_store,
     "dry-run": dry_run,
     "lookup": answer_lookups,
     "show-user": show_user,
@@ -85,6 +89,9 @@ _SIDE_INPUTS = {
     "store": ("store_path", read_store),
 }
 
+# How the text of an option becomes the value of a parameter of each type.
+_PARSERS = {str: str, int: int, int | None: int, float | None: float, Receiver: pkgutil.resolve_name}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Master, memory and `spark.checkpoint.dir` come from Spark's configuration."""
@@ -107,7 +114,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(run=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             default = name if parameter.name == "job_name" else parameter.default
-            _add_option(command, parameter.name, default)
+            _add_option(command, parameter.name, get_type_hints(job)[parameter.name], default)
 
     streams = _add_command(commands, "stream", run_stream).add_subparsers(required=True, metavar="JOB")
     for name, stream in STREAMS.items():
@@ -116,15 +123,19 @@ def build_parser() -> argparse.ArgumentParser:
         sides = [option for option, _ in _side_inputs(stream.job).values()]
         for option in [*stream.inputs, *sides, "output_path"]:
             _add_option(command, option)
+        if stream.job is delivery.Consumer:
+            _add_option(command, "receiver", Receiver, default="matinee.cli:print_records")
         command.add_argument("--every", help="keep running, with a batch this often: '1 minute'")
         command.add_argument("--files-per-batch", type=int, help="take at most so many files at once")
 
-    command = _add_command(commands, "query", run_query)
-    command.set_defaults(run=run_query)
-    command.add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
-    command.add_argument("--data-dir", required=True, help="folder of the archived tables")
-    command.add_argument("--output-path", help="new Parquet folder; without it, rows are printed")
-    command.add_argument("--model-path", help="where a query that learns keeps its model")
+    queries = _add_command(commands, "query", run_query).add_subparsers(required=True, metavar="NAME")
+    for name, query in all_queries().items():
+        command = _add_command(queries, name, query)
+        command.set_defaults(run=run_query, query=query)
+        command.add_argument("--data-dir", required=True, help="folder of the archived tables")
+        command.add_argument("--output-path", help="new Parquet folder; without it, rows are printed")
+        if "model_path" in inspect.signature(query).parameters:
+            command.add_argument("--model-path", help="where to keep the model and its quality figures")
     return parser
 
 
@@ -134,12 +145,13 @@ def run_stream(
     output_path: str,
     every: str | None,
     files_per_batch: int | None,
+    receiver: Receiver | None = None,
     **paths: str,
 ) -> None:
     """Run a streaming job until it has caught up, or for ever with --every."""
     extras = {name: read(spark, paths[option]) for name, (option, read) in _side_inputs(stream.job).items()}
-    if stream.job is delivery.Consumer:
-        extras["receiver"] = _print_records
+    if receiver is not None:
+        extras["receiver"] = receiver
     job = stream.job(spark, output_path, **extras)
     sources = [stream.reader(spark, paths[option], files_per_batch) for option in stream.inputs]
     source = both_feeds(*sources) if stream.inputs == _FEEDS else sources[0]
@@ -151,19 +163,21 @@ def run_stream(
 
 
 def run_query(
-    spark: SparkSession, name: str, data_dir: str, output_path: str | None, model_path: str | None
+    spark: SparkSession, query: Query, data_dir: str, output_path: str | None, **options: str | None
 ) -> None:
     """Run a named query over a folder of archived tables."""
-    query = all_queries()[name]
-    if model_path and "model_path" not in inspect.signature(query).parameters:
-        raise SystemExit(f"{name} learns no model, so --model-path does not apply")
-    result = query(spark, data_dir, model_path) if model_path else query(spark, data_dir)
+    result = query(spark, data_dir, **options)
     if output_path is None:
         result.show(truncate=80)
     else:
         result.write.parquet(output_path)
 
 
+def print_records(group: pa.RecordBatch) -> None:
+    """A receiver that prints each record to its executor's output."""
+    print(*group.to_pylist(), sep="\n", flush=True)
+
+
 def _setting(text: str) -> tuple[str, str]:
     key, separator, value = text.partition("=")
     if not separator:
@@ -171,10 +185,6 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
-def _print_records(group: pa.RecordBatch) -> None:
-    print(*group.to_pylist(), sep="\n", flush=True)
-
-
 def _side_inputs(job: type[StreamJob]) -> dict[str, tuple[str, Callable[..., DataFrame]]]:
     parameters = inspect.signature(job).parameters
     return {name: side for name, side in _SIDE_INPUTS.items() if name in parameters}
@@ -182,12 +192,16 @@ def _side_inputs(job: type[StreamJob]) -> dict[str, tuple[str, Callable[..., Dat
 
 def _add_command(commands, name: str, target: Callable) -> argparse.ArgumentParser:
     text = inspect.getdoc(target)
-    return commands.add_parser(name, help=text.splitlines()[0], description=text)
+    return commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
 
 
-def _add_option(command: argparse.ArgumentParser, name: str, default=inspect.Parameter.empty) -> None:
-    flag = f"--{name.replace('_', '-')}"
-    if default is inspect.Parameter.empty:
-        command.add_argument(flag, required=True)
-    else:
-        command.add_argument(flag, default=default, type=type(default), help="default: %(default)s")
+def _add_option(
+    command: argparse.ArgumentParser, name: str, kind: object = str, default: object = inspect.Parameter.empty
+) -> None:
+    is_required = default is inspect.Parameter.empty
+    command.add_argument(
+        f"--{name.replace('_', '-')}",
+        type=_PARSERS[kind],
+        metavar="MODULE:FUNCTION" if kind == Receiver else None,
+        **({"required": True} if is_required else {"default": default, "help": "default: %(default)s"}),
+    )

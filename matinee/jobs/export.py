@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from matinee.jobs.running import check_replaceable, running
 from matinee.plans.actions import PAIR
 from matinee.settings import shuffle_partitions
+from matinee.sources.files import replacing
 from matinee.sources.keyed import read_store
 from matinee.sources.scratch import materialize
 from matinee.sources.tables import PAIR_SCHEMA
@@ -24,7 +25,7 @@ def export_sorted(pairs: DataFrame, path: str) -> None:
     n_files = min(shuffle_partitions(pairs.sparkSession), _MAX_FILES)
     # Finding the ranges takes a pass of its own, which would otherwise compute the pairs twice.
     ranges = materialize(pairs.select(*PAIR)).repartitionByRange(n_files, *PAIR)
-    ranges.sortWithinPartitions(*PAIR).write.mode("overwrite").parquet(path)
+    replacing(ranges.sortWithinPartitions(*PAIR), path).parquet(path)
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:

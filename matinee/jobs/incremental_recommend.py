@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.jobs.running import running
-from matinee.operators.joins import fanout_join
-from matinee.plans.actions import PAIR, decode_actions
+from matinee.operators.joins import fanout_join, lookup_join
+from matinee.plans.actions import decode_actions
 from matinee.plans.movies import FEATURE, is_complete, movie_features
-from matinee.plans.recommend import match_features
 from matinee.sources.files import read_lines, read_movie_detail
 from matinee.sources.keyed import KeyedSet, recommendation_store
 from matinee.sources.scratch import is_empty, materialize
@@ -40,9 +39,9 @@ class IncrementalRecommender:
         """
         new_views = self._views.missing(actions)
         new_features = self._catalog.missing(movie_features(movies.where(is_complete())))
-        links = materialize(self._new_links(new_views, new_features))
+        links = materialize(_join_gains(self._views, new_views, self._catalog, new_features, ["item_id"]))
         new_tastes, new_offers = self._tastes.missing(links), self._offers.missing(links)
-        new_pairs = self._store_new(self._candidates(new_tastes, new_offers))
+        new_pairs = self._store_new(_join_gains(self._tastes, new_tastes, self._offers, new_offers, FEATURE))
         for table, rows in [
             (self._tastes, new_tastes),
             (self._offers, new_offers),
@@ -58,15 +57,6 @@ class IncrementalRecommender:
             return self.store.upsert(pairs)
         return self.store.append(self.store.missing(pairs))
 
-    def _new_links(self, new_views: DataFrame, new_features: DataFrame) -> DataFrame:
-        links = fanout_join(new_views, self._catalog.read().unionByName(new_features), "item_id")
-        return links.unionByName(fanout_join(self._views.read(), new_features, "item_id"))
-
-    def _candidates(self, new_tastes: DataFrame, new_offers: DataFrame) -> DataFrame:
-        for_new_tastes = match_features(new_tastes, self._offers.read().unionByName(new_offers))
-        for_old_tastes = fanout_join(self._tastes.read(), new_offers, FEATURE)
-        return for_new_tastes.select(*PAIR).unionByName(for_old_tastes.select(*PAIR))
-
 
 def extend_recommendations(
     spark: SparkSession, job_name: str, actions_path: str, movie_detail_path: str, output_path: str
@@ -76,3 +66,21 @@ def extend_recommendations(
         actions = decode_actions(read_lines(spark, actions_path))
         movies = read_movie_detail(spark, movie_detail_path)
         IncrementalRecommender(spark, output_path).add(actions, movies)
+
+
+def _join_gains(
+    users: KeyedSet, new_users: DataFrame, items: KeyedSet, new_items: DataFrame, keys: list[str]
+) -> DataFrame:
+    """What the join of a user table with an item table gains when both get new rows.
+
+    Stored rows are only scanned for the keys of the other side's new rows.
+    """
+
+    def stored_for(table: KeyedSet, new: DataFrame) -> DataFrame:
+        return lookup_join(table.read(), new.select(*keys).distinct(), keys, "left_semi")
+
+    partners = stored_for(items, new_users).unionByName(new_items) if items.version else new_items
+    gains = fanout_join(new_users, partners, keys, cluster_by="user_id")
+    if users.version == 0 or is_empty(new_items):
+        return gains
+    return gains.unionByName(fanout_join(stored_for(users, new_items), new_items, keys, cluster_by="user_id"))

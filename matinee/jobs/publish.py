@@ -21,8 +21,9 @@ def publish_store(
     n_writers: int | None = None,
     group_size: int = 25,
 ) -> int:
-    """Send the rows (user_id, item_id, change_type) since the last finished run; return their number.
+    """Send the store's changes since the last finished run to a receiver, and return their number.
 
+    The receiver gets rows (user_id, item_id, change_type), in groups of at most `group_size`.
     `n_writers` tasks, by default one per core, share the write budget `rows_per_second`. They are
     dealt pairs, not users, so a user with very many pairs holds up no writer. A stopped run sends
     its changes again before any newer ones, and to repeat an insert or a delete does no harm.

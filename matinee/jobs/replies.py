@@ -12,6 +12,7 @@ from matinee.jobs.movie_detail import build_movie_detail
 from matinee.jobs.running import check_replaceable, running
 from matinee.jobs.user_actions import process_actions
 from matinee.plans.lookup import answer_requests, answer_users
+from matinee.sources.files import replacing
 from matinee.sources.keyed import read_store
 from matinee.sources.storage import Folder
 from matinee.sources.tables import REQUEST_SCHEMA
@@ -27,7 +28,7 @@ def answer_lookups(
     with running(spark, job_name):
         requests = spark.read.schema(REQUEST_SCHEMA).parquet(requests_path)
         replies = answer_requests(requests, read_store(spark, store_path))
-        replies.write.mode("overwrite").parquet(replies_path)
+        replacing(replies, replies_path).parquet(replies_path)
 
 
 def show_user(spark: SparkSession, user_id: str, store_path: str) -> None:

@@ -10,7 +10,7 @@ from matinee.plans.facts import FACT_COLUMNS, expand_facts
 from matinee.plans.reach import preview
 from matinee.plans.recommend import recommended_pairs
 from matinee.plans.tastes import TasteIndex
-from matinee.sources.files import read_lines, read_movie_detail, write_json_lines, write_lines
+from matinee.sources.files import read_lines, read_movie_detail, replacing, write_json_lines, write_lines
 from matinee.sources.keyed import recommendation_store
 from matinee.sources.scratch import materialize
 
@@ -32,9 +32,9 @@ def archive_actions(lines: DataFrame, table_path: str, quarantine_path: str) ->
     spark = lines.sparkSession
     check_replaceable(spark, [table_path, quarantine_path], [])
     decoded = decode_action_lines(lines)
-    accepted(decoded).write.mode("overwrite").parquet(table_path)
+    replacing(accepted(decoded), table_path).parquet(table_path)
     rejects = decoded.dropna(subset="rejected_line").drop("user_id", "item_id")
-    rejects.write.mode("overwrite").parquet(quarantine_path)
+    replacing(rejects, quarantine_path).parquet(quarantine_path)
     return spark.read.schema(decoded.schema).parquet(table_path, quarantine_path)
 
 

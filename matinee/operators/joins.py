@@ -56,6 +56,17 @@ def fanout_join(
     return rows.join(F.broadcast(partners), keys, how)
 
 
+def absent_from(batch: DataFrame, history: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """The rows of `batch` whose key `history` lacks. Both have one row per key.
+
+    A batch that measures small first filters the history, which is then scanned but not shuffled.
+    """
+    keys, batch = _key_list(on), materialize(batch)
+    if fits_broadcast(batch):
+        history = history.join(F.broadcast(batch), keys, "left_semi")
+    return batch.join(history, keys, "left_anti")
+
+
 def _key_list(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 

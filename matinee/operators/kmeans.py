@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators.joins import lookup_join
@@ -33,23 +33,21 @@ def k_means(vectors: DataFrame, k: int, max_misplaced: float = 0.03) -> Clusteri
     """
     vectors = materialize(vectors)
     assigned = materialize(_by_main_dimension(vectors, k))
+    sizes = assigned.agg(_sizes("cluster", k)).first()[0]
     while True:
-        sizes = dict(assigned.groupBy("cluster").count().collect())
-        centres = materialize(_centres(vectors, assigned, sizes, k))
-        placed = materialize(_distances(vectors, centres, sizes, k).join(assigned, "id"))
-        members = placed.withColumn("distance", F.get("distances", "cluster"))
-        nearest = F.array_min("distances")
-        is_misplaced = F.col("distance") - nearest > _NO_DISTANCE
-        n_misplaced, n_off_centre = members.agg(
-            F.count_if(is_misplaced), F.count_if(F.col("distance") > _NO_DISTANCE)
+        centres = materialize(_centres(vectors, assigned, sizes))
+        members = materialize(_with_nearest(assigned.join(_distances(vectors, centres, sizes), "id")))
+        n_misplaced, n_off_centre, next_sizes = members.agg(
+            F.count_if(F.col("nearest") != F.col("cluster")),
+            F.count_if(F.col("distance") > _NO_DISTANCE),
+            _sizes("nearest", k),
         ).first()
-        vacant = [cluster for cluster in range(k) if cluster not in sizes]
+        vacant = [cluster for cluster, size in enumerate(sizes) if size == 0]
         if vacant and n_off_centre:
             assigned = materialize(_refill(members, vacant))
-        elif n_misplaced > max_misplaced * sum(sizes.values()):
-            best = (F.array_position("distances", nearest) - 1).cast("int")
-            cluster = F.when(is_misplaced, best).otherwise(F.col("cluster"))
-            assigned = materialize(members.select("id", cluster.alias("cluster")))
+            sizes = assigned.agg(_sizes("cluster", k)).first()[0]
+        elif n_misplaced > max_misplaced * sum(sizes):
+            assigned, sizes = members.select("id", F.col("nearest").alias("cluster")), next_sizes
         else:
             entries = centres.select(F.posexplode("centre").alias("cluster", "weight"), "dimension")
             return Clustering(
@@ -58,36 +56,49 @@ def k_means(vectors: DataFrame, k: int, max_misplaced: float = 0.03) -> Clusteri
             )
 
 
+def _sizes(column: str, k: int) -> Column:
+    return F.array(*[F.count_if(F.col(column) == cluster) for cluster in range(k)])
+
+
 def _by_main_dimension(vectors: DataFrame, k: int) -> DataFrame:
     """A first division that keeps vectors with the same greatest entry together."""
     main = F.max(F.struct("weight", F.xxhash64("dimension").alias("lot")))
     return vectors.groupBy("id").agg(F.pmod(main["lot"], F.lit(k)).cast("int").alias("cluster"))
 
 
-def _centres(vectors: DataFrame, assigned: DataFrame, sizes: dict[int, int], k: int) -> DataFrame:
-    """(dimension, centre), where `centre` holds that dimension's entry of all k centres."""
-    sums = [F.sum(F.when(F.col("cluster") == c, F.col("weight")).otherwise(0.0)) for c in range(k)]
-    means = [total / sizes.get(cluster, 1) for cluster, total in enumerate(sums)]
-    labelled = lookup_join(vectors, assigned, "id")
-    return labelled.groupBy("dimension").agg(F.array(*means).alias("centre"))
+def _centres(vectors: DataFrame, assigned: DataFrame, sizes: list[int]) -> DataFrame:
+    """(dimension, centre), where `centre` holds that dimension's entry of all centres."""
+    means = [
+        F.sum(F.when(F.col("cluster") == cluster, F.col("weight")).otherwise(0.0)) / max(size, 1)
+        for cluster, size in enumerate(sizes)
+    ]
+    return lookup_join(vectors, assigned, "id").groupBy("dimension").agg(F.array(*means).alias("centre"))
 
 
-def _distances(vectors: DataFrame, centres: DataFrame, sizes: dict[int, int], k: int) -> DataFrame:
-    """(id, distances) to the k centres; null for a cluster without members."""
-    entries = [F.col("centre")[cluster] for cluster in range(k)]
+def _distances(vectors: DataFrame, centres: DataFrame, sizes: list[int]) -> DataFrame:
+    """(id, distances) to all centres; null for a cluster without members."""
+    entries = [F.col("centre")[cluster] for cluster in range(len(sizes))]
     squared_lengths = centres.agg(*[F.sum(entry * entry) for entry in entries]).first()
     squares = [
         1 - 2 * F.sum(F.col("weight") * entry) + F.lit(length)
         for entry, length in zip(entries, squared_lengths)
     ]
     distances = [
-        F.sqrt(F.greatest(square, F.lit(0.0))) if cluster in sizes else F.lit(None).cast("double")
-        for cluster, square in enumerate(squares)
+        F.sqrt(F.greatest(square, F.lit(0.0))) if size else F.lit(None).cast("double")
+        for square, size in zip(squares, sizes)
     ]
     products = lookup_join(vectors, centres, "dimension")
     return products.groupBy("id").agg(F.array(*distances).alias("distances"))
 
 
+def _with_nearest(placed: DataFrame) -> DataFrame:
+    """(id, cluster, distance, nearest). A vector leaves its cluster only for one that is nearer."""
+    own, least = F.get("distances", "cluster"), F.array_min("distances")
+    best = (F.array_position("distances", least) - 1).cast("int")
+    nearest = F.when(own - least > _NO_DISTANCE, best).otherwise(F.col("cluster"))
+    return placed.select("id", "cluster", own.alias("distance"), nearest.alias("nearest"))
+
+
 def _refill(members: DataFrame, vacant: list[int]) -> DataFrame:
     """Move the vectors that are farthest from their centres into the empty clusters."""
     off_centre = members.where(F.col("distance") > _NO_DISTANCE).select("id", "distance")

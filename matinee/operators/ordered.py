@@ -51,7 +51,8 @@ def with_preceding(
 
     It is null where no earlier row has a value. The rows are cut into ranges of about equal size,
     so a large group spans many tasks. Each range is scanned by itself, and what the earlier
-    ranges add up to is carried into it.
+    ranges add up to is carried into it. Finding the ranges takes a pass of its own, so rows that
+    are costly to compute should come materialized.
     """
     ranged = materialize(
         rows.withColumn("_value", value)

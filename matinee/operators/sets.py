@@ -18,6 +18,6 @@ def set_fingerprint(*member: str) -> Column:
 
 
 def large_groups(members: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys of the groups that are too large to be paired up, materialized."""
-    limit = large_group_size(members.sparkSession)
-    return materialize(members.groupBy(*keys).count().where(F.col("count") > limit).select(*keys))
+    """The keys and `n_members` of the groups that are too large to be paired up, materialized."""
+    sizes = members.groupBy(*keys).agg(F.count("*").alias("n_members"))
+    return materialize(sizes.where(F.col("n_members") > large_group_size(members.sparkSession)))

@@ -13,7 +13,7 @@ from matinee.operators.ordered import top_k
 from matinee.operators.sets import large_groups
 from matinee.sources.scratch import is_empty, materialize
 
-# A set with this many common elements is indexed under their 63 combinations.
+# A set with this many tags is indexed under their 63 combinations.
 _MAX_TAGS = 6
 _SLACK = 1e-9
 
@@ -21,10 +21,10 @@ _SLACK = 1e-9
 def most_similar(members: DataFrame, k: int) -> DataFrame:
     """Each set's `k` most similar others: (id, rank_no, other_id, n_shared, similarity).
 
-    Ties go to the lesser id. Sets that share a rare element are compared directly. Among the sets
-    that share only a given combination of common elements with one, the smallest are the most
-    similar, so the `k + 1` smallest holders of each combination stand for all of them. A set
-    with too many common elements to list their combinations is compared directly as well.
+    Ties go to the lesser id. A set's few commonest elements are its *tags*. Among the sets that
+    share nothing but a given combination of tags with one, the smallest are the most similar, so
+    the `k + 1` smallest holders of each combination stand for all of them. Only sets that share
+    some other element are compared directly.
     """
     members = materialize(members)
     sizes = members.groupBy("id").agg(F.count("*").alias("size"))
@@ -33,9 +33,7 @@ def most_similar(members: DataFrame, k: int) -> DataFrame:
         postings = materialize(lookup_join(members, sizes, "id"))
         return _best(_count_shared(_pair_up(postings, postings, ["element"]), F.lit(0)), k)
 
-    flagged = common.withColumn("is_common", F.lit(True))
-    members = materialize(lookup_join(members, flagged, "element", "left").fillna(False))
-    sets = materialize(_with_tags(sizes, members.where("is_common")))
+    sets = materialize(_with_tags(sizes, lookup_join(members, common, "element")))
     tags_shared = F.size(F.array_intersect("tags", "other_tags"))
     direct = _best(_count_shared(_untagged_pairs(members, sets), tags_shared), k)
     by_tags = _tagged_pairs(sets, k).withColumn("n_shared", tags_shared)
@@ -106,22 +104,19 @@ def _best(counts: DataFrame, k: int) -> DataFrame:
 
 
 def _with_tags(sizes: DataFrame, common_members: DataFrame) -> DataFrame:
-    """Add `tags`: all the set's common elements if they are few, else none of them."""
     tags = (
-        top_k(common_members, ["id"], ["element"], _MAX_TAGS + 1)
+        top_k(common_members, ["id"], [F.desc("n_members"), "element"], _MAX_TAGS)
         .groupBy("id")
         .agg(F.sort_array(F.collect_list("element")).alias("tags"))
-        .where(F.size("tags") <= _MAX_TAGS)
     )
     return sizes.join(tags, "id", "left").withColumn("tags", F.coalesce("tags", F.array()))
 
 
 def _untagged_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
     """One row per two sets and shared element, unless both hold that element as a tag."""
-    is_tag = F.col("is_common") & (F.size("tags") > 0)
+    is_tag = F.array_contains("tags", F.col("element"))
     postings = materialize(lookup_join(members, sets, "id").withColumn("is_tag", is_tag))
-    meets_tags = F.col("is_common") & ~F.col("is_tag")
-    partners = F.when(meets_tags, F.lit([False, True])).otherwise(F.lit([False]))
+    partners = F.when(F.col("is_tag"), F.lit([False])).otherwise(F.lit([False, True]))
     probes = postings.withColumn("is_tag", F.explode(partners))
     return _pair_up(probes, postings, ["element", "is_tag"])
 

@@ -24,7 +24,7 @@ def decode_requests(requests: DataFrame) -> DataFrame:
 
 def stored_counts(store: DataFrame) -> DataFrame:
     """(user_id, n_items): how many movies the store holds for each user."""
-    return store.groupBy("user_id").agg(F.count("*").alias("n_items"))
+    return store.groupBy("user_id").agg(F.count_distinct("item_id").alias("n_items"))
 
 
 def answer_requests(requests: DataFrame, store: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def answer_users(asked: DataFrame, store: DataFrame) -> DataFrame:
     lists = (
         lookup_join(store, asked.select("user_id").distinct(), "user_id", "left_semi")
         .groupBy("user_id")
-        .agg(F.sort_array(F.collect_list("item_id")).alias("item_ids"))
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
     return fanout_join(asked, lists, "user_id", "left").select(
         *asked.columns,
@@ -90,7 +90,8 @@ def conversion(requests: DataFrame, store: DataFrame, timed_actions: DataFrame)
         )
     )
     asked = decode_requests(requests).withColumn("request_date", utc_date("requested_at"))
-    served = lookup_join(asked, stored_counts(store), "user_id", "left")
+    known = store.select("user_id", F.lit(True).alias("is_served")).distinct()
+    served = lookup_join(asked, known, "user_id", "left")
     wait = F.unix_micros("first_tomorrow") - F.unix_micros("requested_at")
     converted = (F.col("last_today") > F.col("requested_at")) | (wait <= DAY * 1_000_000)
     return (
@@ -98,7 +99,7 @@ def conversion(requests: DataFrame, store: DataFrame, timed_actions: DataFrame)
         .groupBy("request_date")
         .agg(
             F.count("*").alias("n_requests"),
-            F.count("n_items").alias("n_served"),
+            F.count_if("is_served").alias("n_served"),
             F.count_if(converted).alias("n_converted"),
         )
         .withColumn("conversion", F.try_divide("n_converted", "n_served"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from matinee.functions.times import HOUR, period_start, utc_date
 from matinee.operators.ordered import with_preceding
 from matinee.plans.feeds import decode_payloads
+from matinee.sources.scratch import materialize
 
 _QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
@@ -18,8 +19,8 @@ def price_trades(trades: DataFrame, ticks: DataFrame) -> DataFrame:
     Trades and ticks are laid on one time line, ticks first, and the last tick is carried forward.
     No trade is ever compared with a tick, so a busy stock costs no more than its rows.
     """
-    is_trade = F.col("tx_name").isNotNull()
-    timeline = ticks.unionByName(trades, allowMissingColumns=True).withColumn("is_trade", is_trade)
+    timeline = materialize(ticks.unionByName(trades, allowMissingColumns=True))
+    timeline = timeline.withColumn("is_trade", F.col("tx_name").isNotNull())
     tick = F.when(~F.col("is_trade"), F.struct("event_ts", "seq_no", "price"))
     return (
         with_preceding(timeline, ["name"], ["event_ts", "is_trade", "seq_no"], F.max, tick, "tick")
@@ -48,7 +49,7 @@ def daily_turnover(priced_trades: DataFrame) -> DataFrame:
 def feed_health(records: DataFrame) -> DataFrame:
     """Volume, unusable times, disorder and delay per feed, shard and hour of arrival."""
     shard = ["feed", "shard_id"]
-    timed = decode_payloads(records).select(*shard, "seq_no", "arrived_at", "event_ts")
+    timed = materialize(decode_payloads(records).select(*shard, "seq_no", "arrived_at", "event_ts"))
     delay = F.unix_seconds("arrived_at") - F.unix_seconds("event_ts")
     return (
         with_preceding(timed, shard, ["seq_no"], F.max, F.col("event_ts"), "latest_before")

@@ -109,6 +109,8 @@ def facts_sql(actions: str = "actions", movies: str = "movies", prefix: str = ""
 
 FACTS = f"{MOVIES}, {ACTIONS}, {facts_sql()}"
 
+STORE = "store AS (SELECT DISTINCT user_id, item_id FROM stored_recs)"
+
 REQUESTS = f"""
 requests AS (
     SELECT DISTINCT request_id, make_timestamp(epoch_us(requested_at)) AS requested_at,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matinee.jobs.replies import run_all
 from matinee.plans import lookup
-from matinee.queries.inputs import ACTIONS, FACTS, REQUESTS, read_actions, read_timed_actions
+from matinee.queries.inputs import ACTIONS, FACTS, REQUESTS, STORE, read_actions, read_timed_actions
 from matinee.queries.replay import Landing
 from matinee.sources.scratch import scratch_path
 from matinee.sources.tables import read_table, table_path
@@ -21,9 +21,9 @@ def recommend_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RECOMMEND_LOOKUP_SQL = f"""
-WITH {REQUESTS}
+WITH {REQUESTS}, {STORE}
 SELECT request_id, user_id, {_STATUS}, coalesce(items, []) AS item_ids
-FROM requests LEFT JOIN {_LISTS.format("stored_recs")} USING (user_id)
+FROM requests LEFT JOIN {_LISTS.format("store")} USING (user_id)
 """
 
 
@@ -55,11 +55,11 @@ def lookup_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LOOKUP_WITH_FALLBACK_SQL = f"""
-WITH {ACTIONS}, {REQUESTS},
+WITH {ACTIONS}, {REQUESTS}, {STORE},
 popular AS (SELECT item_id, count(*) AS n FROM views GROUP BY ALL ORDER BY n DESC, item_id LIMIT 10)
 SELECT request_id, CASE WHEN items IS NULL THEN 'popular' ELSE 'stored' END AS origin,
        coalesce(items, (SELECT list(item_id ORDER BY n DESC, item_id) FROM popular), []) AS item_ids
-FROM requests LEFT JOIN {_LISTS.format("stored_recs")} USING (user_id)
+FROM requests LEFT JOIN {_LISTS.format("store")} USING (user_id)
 """
 
 

@@ -17,6 +17,7 @@ from matinee.queries.inputs import (
     FACTS,
     JSON_MOVIES,
     MOVIES,
+    STORE,
     facts_sql,
     read_actions,
     read_index,
@@ -96,7 +97,7 @@ def recommend_with_json_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     movies = read_movies(spark, data_dir).unionByName(read_supplied_movies(spark, data_dir))
     index = tastes.TasteIndex.build(read_actions(spark, data_dir), movies)
     store = recommendation_store(spark, scratch_path(spark, "store"))
-    store.overwrite(recommend.recommended_pairs(index))
+    store.upsert(recommend.recommended_pairs(index))
     return store.read().unionByName(recommend.unmatched_users(index))
 
 
@@ -163,11 +164,11 @@ def stored_recs_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STORED_RECS_AUDIT_SQL = f"""
-WITH {MOVIES}, {ACTIONS}
+WITH {MOVIES}, {ACTIONS}, {STORE}
 SELECT s.user_id, count(*) AS n_stored,
        count(*) FILTER (s.item_id NOT IN (SELECT id FROM movies)) AS n_unknown,
        count(v.item_id) AS n_seen, s.user_id IN (SELECT user_id FROM views) AS has_actions
-FROM stored_recs s LEFT JOIN views v ON s.user_id = v.user_id AND s.item_id = v.item_id
+FROM store s LEFT JOIN views v ON s.user_id = v.user_id AND s.item_id = v.item_id
 GROUP BY s.user_id
 """
 
@@ -309,5 +310,5 @@ def approx_recommend_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _restored_store(spark: SparkSession, data_dir: str) -> KeyedSet:
     store = recommendation_store(spark, scratch_path(spark, "store"))
-    store.overwrite(read_table(spark, data_dir, "stored_recs"))
+    store.upsert(read_table(spark, data_dir, "stored_recs"))
     return store

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.plans.feeds import both_feeds
-from matinee.sources.files import write_lines
 from matinee.sources.scratch import scratch_path
 from matinee.sources.storage import Folder
 from matinee.sources.streams import line_stream, record_stream, request_stream
@@ -41,7 +40,7 @@ class Landing:
         """Add files with the chosen rows, or with all. Returns the folder."""
         rows = self._rows if which is None else self._rows.where(which)
         if "line" in rows.columns:
-            write_lines(rows, self.path, mode="append")
+            rows.select("line").write.mode("append").text(self.path)
         else:
             rows.write.mode("append").parquet(self.path)
         return self.path

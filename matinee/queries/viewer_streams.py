@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matinee.queries.inputs import ACTIONS, FACTS, REQUESTS, read_movies
+from matinee.queries.inputs import ACTIONS, FACTS, REQUESTS, STORE, read_movies
 from matinee.queries.replay import replay
 from matinee.sources.tables import read_table
 from matinee.streaming.actions import ActionAnalytics, HotMovies, RecommendUpsert, TrendingMovies
@@ -60,9 +60,9 @@ def stream_lookup_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_LOOKUP_HIT_RATE_SQL = f"""
-WITH {REQUESTS}
+WITH {REQUESTS}, {STORE}
 SELECT date_trunc('hour', requested_at) AS hour_start, count(*) AS n_requests, count(n) AS n_found,
        CAST(coalesce(sum(n), 0) AS BIGINT) AS n_items, count(n) / count(*) AS hit_rate
-FROM requests LEFT JOIN (SELECT user_id, count(*) AS n FROM stored_recs GROUP BY ALL) USING (user_id)
+FROM requests LEFT JOIN (SELECT user_id, count(*) AS n FROM store GROUP BY ALL) USING (user_id)
 GROUP BY hour_start
 """

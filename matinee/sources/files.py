@@ -2,24 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from matinee.sources.storage import Folder
 from matinee.sources.tables import FACT_SCHEMA, MOVIE_SCHEMA
 
 
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that may replace an earlier output at the path, but refuses any other content."""
+    foreign = [name for name in Folder(rows.sparkSession, path).names() if not name.startswith("part-")]
+    if foreign:
+        raise FileExistsError(f"will not replace {path}: it holds {foreign[0]}, which is no job's output")
+    return rows.write.mode("overwrite")
+
+
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """One row per line of the text files, in the column `line`."""
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
-def write_lines(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write the column `line` as text files. A null becomes an empty line."""
-    lines.select("line").write.mode(mode).text(path)
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Replace the folder by text files of the column `line`."""
+    replacing(lines.select("line"), path).text(path)
 
 
 def write_json_lines(rows: DataFrame, path: str) -> None:
     """Replace the folder by the rows, one JSON object per line, so a rerun doubles nothing."""
-    rows.write.mode("overwrite").json(path)
+    replacing(rows, path).json(path)
 
 
 def read_movie_detail(spark: SparkSession, path: str) -> DataFrame:

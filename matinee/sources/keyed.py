@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.sources.scratch import fits_broadcast, is_empty, materialize
+from matinee.operators.joins import absent_from
+from matinee.sources.scratch import is_empty, materialize
 from matinee.sources.tables import PAIR_SCHEMA
 from matinee.sources.versioned import VersionedTable
 
@@ -21,18 +22,11 @@ class KeyedSet(VersionedTable):
         return self.append(self._as_keys(rows).join(self.read(), self.schema.names, "left_anti"))
 
     def missing(self, rows: DataFrame) -> DataFrame:
-        """The distinct rows that the table lacks, materialized.
-
-        A small batch first filters the table, which is then scanned but not shuffled.
-        """
-        keys = self.schema.names
+        """The distinct rows of a batch that the table lacks, materialized."""
         rows = materialize(self._as_keys(rows))
         if self.version == 0 or is_empty(rows):
             return rows
-        stored = self.read()
-        if fits_broadcast(rows):
-            stored = stored.join(F.broadcast(rows), keys, "left_semi")
-        return materialize(rows.join(stored, keys, "left_anti"))
+        return materialize(absent_from(rows, self.read(), self.schema.names))
 
     def sync(self, rows: DataFrame) -> DataFrame:
         """Make the table hold exactly the rows, in one step. Returns the inserts and deletes."""

@@ -81,7 +81,7 @@ class VersionedTable:
         if _has_batch(before, batch_id):
             return self._read([])
         written = self._write(rows)
-        if written or before.number == 0:
+        if written or batch_id is not None or before.number == 0:
             self._publish(before, before.folders, written, batch_id)
             self._compact()
         return self._read(written.values())

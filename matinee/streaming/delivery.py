@@ -8,10 +8,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from matinee.functions.times import utc_date
 from matinee.operators.delivery import Receiver, deliver
+from matinee.operators.joins import lookup_join
+from matinee.sources.scratch import materialize
 from matinee.sources.storage import Folder
 from matinee.sources.tables import RECORD_SCHEMA
 from matinee.streaming.job import StreamJob, TableJob
 
+_CONTENT = ["partition_key", "payload"]
+
 
 class Consumer(StreamJob):
     """Hand every record to a receiver in small groups, and keep what was delivered in a table.
@@ -60,23 +64,30 @@ class DropResends(TableJob):
     """Keep the first of all records with the same producer and payload, and count the copies.
 
     Copies may arrive any time apart. But equal payloads mention the same date, so partitioning on
-    that date brings them together while a batch still touches only a few partitions.
+    that date brings them together, and a batch looks into only a few partitions. Nothing is
+    rewritten: copies of a record from an earlier batch go to a small table of their own.
     """
 
+    _SCHEMA = "seq_no bigint, partition_key string, payload string, arrived_at timestamp, n_copies bigint"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = (
-            "seq_no bigint, partition_key string, payload string, arrived_at timestamp, "
-            "n_copies bigint"
-        )
         date = F.regexp_extract("payload", r"[0-9]{4}-[0-9]{2}-[0-9]{2}", 0).try_cast("date")
-        self._records = self.table("records", schema, F.coalesce(date.cast("string"), F.lit("none")))
+        self._records = self.table("records", self._SCHEMA, F.coalesce(date.cast("string"), F.lit("none")))
+        self._resends = self.table("resends", self._SCHEMA)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._records.merge(batch.withColumn("n_copies", F.lit(1)), _first_copies, batch_id)
+        records = materialize(_first_copies(batch.withColumn("n_copies", F.lit(1))))
+        stored = self._records.read(self._records.partitions_of(records))
+        known = materialize(lookup_join(stored.select(*_CONTENT), records, _CONTENT, "left_semi"))
+        # Resends come first: once the records are stored, a replay would take them all for copies.
+        self._resends.append(lookup_join(records, known, _CONTENT, "left_semi"), batch_id)
+        self._records.append(lookup_join(records, known, _CONTENT, "left_anti"), batch_id)
 
     def result(self) -> DataFrame:
-        return self._records.read()
+        records, resends = self._records.read(), _first_copies(self._resends.read())
+        resent = _first_copies(records.join(resends, _CONTENT, "left_semi").unionByName(resends))
+        return records.join(resends, _CONTENT, "left_anti").unionByName(resent).select(*records.columns)
 
 
 class ShardLoad(TableJob):
@@ -116,7 +127,7 @@ class ShardLoad(TableJob):
 
 
 def _first_copies(records: DataFrame) -> DataFrame:
-    return records.groupBy("partition_key", "payload").agg(
+    return records.groupBy(*_CONTENT).agg(
         F.min("seq_no").alias("seq_no"),
         F.min_by("arrived_at", "seq_no").alias("arrived_at"),
         F.sum("n_copies").alias("n_copies"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.times import HOUR, period_start, utc_date
-from matinee.operators.joins import lookup_join
+from matinee.operators.joins import absent_from, lookup_join
 from matinee.plans.lookup import decode_requests, stored_counts
 from matinee.sources.scratch import materialize
 from matinee.streaming.job import TableJob
@@ -33,7 +33,7 @@ class LookupHitRate(TableJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         requests = materialize(decode_requests(batch))
         seen = self._seen.read(self._seen.partitions_of(requests))
-        new = materialize(requests.join(seen, "request_id", "left_anti"))
+        new = materialize(absent_from(requests, seen, "request_id"))
         asked_for = lookup_join(self._store, new.select("user_id").distinct(), "user_id", "left_semi")
         gains = lookup_join(new, stored_counts(asked_for), "user_id", "left").select(
             period_start("requested_at", HOUR).alias("hour_start"),

@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matinee.functions.times import MINUTE, period_start, utc_date
+from matinee.operators.joins import lookup_join
 from matinee.operators.ordered import with_preceding
 from matinee.plans.feeds import TICK_SCHEMA, valid_ticks
 from matinee.sources.scratch import materialize
 from matinee.streaming.job import TableJob
 
 _TICK = "struct<event_ts: timestamp, seq_no: bigint, price: double>"
+_STOCK_DAY = ["name", "day"]
 _OVERNIGHT = "overnight"
 
 
@@ -111,53 +113,59 @@ class LatestPrice(TableJob):
 class PriceJumps(TableJob):
     """Keep an alert for each tick whose price is far from that of the tick before.
 
-    A late tick can add or withdraw alerts, so the days it touches are scanned again. A day's
-    first tick is compared with the last of the stock's previous day, however long ago, in a small
-    table of days; those alerts have a partition of their own.
+    A late tick can add or withdraw alerts, so a stock's day is judged again from its earliest new
+    tick on. A day's first tick is compared with the last of the stock's previous day, however long
+    ago, in a small table of days; those alerts have a partition of their own.
     """
 
     def __init__(self, spark: SparkSession, folder: str, low: float = 0.95, high: float = 1.05):
         super().__init__(spark, folder)
         self._is_jump = (F.col("price_ratio") < low) | (F.col("price_ratio") > high)
-        day = utc_date("event_ts")
-        self._ticks = self.table("ticks", TICK_SCHEMA, day)
+        self._ticks = self.table("ticks", f"name string, day date, tick {_TICK}", F.col("day"))
         self._days = self.table("days", f"name string, day date, first_tick {_TICK}, last_tick {_TICK}")
+        is_same_day = utc_date("before.event_ts") == F.col("day")
         self._alerts = self.table(
             "alerts",
-            f"{TICK_SCHEMA}, previous_price double, price_ratio double, is_overnight boolean",
-            F.when(F.col("is_overnight"), _OVERNIGHT).otherwise(day.cast("string")),
+            f"name string, day date, tick {_TICK}, before {_TICK}, price_ratio double",
+            F.when(is_same_day, F.col("day").cast("string")).otherwise(_OVERNIGHT),
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        ticks = materialize(valid_ticks(batch))
-        touched = self._ticks.partitions_of(ticks)
+        ticks = materialize(
+            valid_ticks(batch).select("name", utc_date("event_ts").alias("day"), _tick().alias("tick"))
+        )
+        first_and_last = [F.min("tick").alias("first_tick"), F.max("tick").alias("last_tick")]
+        ends = materialize(ticks.groupBy(*_STOCK_DAY).agg(*first_and_last))
+        touched = self._ticks.partitions_of(ends)
         self._ticks.append(ticks, batch_id)
-        day = utc_date("event_ts").alias("day")
-        ends = ticks.select("name", day, _tick().alias("first_tick"), _tick().alias("last_tick"))
-        days = self._days.read().unionByName(ends).groupBy("name", "day").agg(*_first_and_last())
-        self._days.overwrite(days, batch_id=batch_id)
-
-        in_days = self._ticks.read(touched).select("name", day, _tick().alias("tick"))
-        daytime = with_preceding(in_days, ["name", "day"], ["tick"], F.max, F.col("tick"), "before")
-        overnight = self._days.read().select(
-            "name",
-            F.col("first_tick").alias("tick"),
-            F.lag("last_tick").over(Window.partitionBy("name").orderBy("day")).alias("before"),
+        self._days.merge(ends, lambda days: days.groupBy(*_STOCK_DAY).agg(*_first_and_last()), batch_id)
+
+        stored = lookup_join(self._alerts.read(touched), ends, _STOCK_DAY, "left")
+        settled = stored.where(F.col("first_tick").isNull() | _precedes_batch())
+        steps = (
+            settled.select(*_STOCK_DAY, "tick", "before")
+            .unionByName(self._reopened_steps(ends, touched))
+            .unionByName(self._overnight_steps())
+            .withColumn("price_ratio", F.col("tick.price") / F.col("before.price"))
         )
-        alerts = self._jumps(daytime, False).unionByName(self._jumps(overnight, True))
-        self._alerts.overwrite(alerts, touched | {_OVERNIGHT}, batch_id)
+        self._alerts.overwrite(steps.where(self._is_jump), touched | {_OVERNIGHT}, batch_id)
 
     def result(self) -> DataFrame:
-        return self._alerts.read().drop("is_overnight")
+        previous_price = F.col("before.price").alias("previous_price")
+        return self._alerts.read().select(
+            "tick.seq_no", "name", "tick.event_ts", "tick.price", previous_price, "price_ratio"
+        )
 
-    def _jumps(self, steps: DataFrame, is_overnight: bool) -> DataFrame:
-        return steps.select(
-            "name",
-            "tick.*",
-            F.col("before.price").alias("previous_price"),
-            (F.col("tick.price") / F.col("before.price")).alias("price_ratio"),
-            F.lit(is_overnight).alias("is_overnight"),
-        ).where(self._is_jump)
+    def _reopened_steps(self, ends: DataFrame, touched: set[str]) -> DataFrame:
+        """Each tick from the batch's first of that stock and day on, with the tick `before` it."""
+        ticks = lookup_join(self._ticks.read(touched), ends, _STOCK_DAY)
+        anchors = ticks.where(_precedes_batch()).groupBy(*_STOCK_DAY).agg(F.max("tick").alias("tick"))
+        reopened = materialize(ticks.where(~_precedes_batch()).select(*anchors.columns).union(anchors))
+        return with_preceding(reopened, _STOCK_DAY, ["tick"], F.max, F.col("tick"), "before")
+
+    def _overnight_steps(self) -> DataFrame:
+        before = F.lag("last_tick").over(Window.partitionBy("name").orderBy("day")).alias("before")
+        return self._days.read().select(*_STOCK_DAY, F.col("first_tick").alias("tick"), before)
 
 
 def _tick() -> Column:
@@ -167,3 +175,7 @@ def _tick() -> Column:
 
 def _first_and_last() -> list[Column]:
     return [F.min("first_tick").alias("first_tick"), F.max("last_tick").alias("last_tick")]
+
+
+def _precedes_batch() -> Column:
+    return F.col("tick") < F.col("first_tick")

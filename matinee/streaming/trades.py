@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.times import MINUTE, period_number, period_start, shifted, utc_date
-from matinee.operators.joins import fanout_join
+from matinee.operators.joins import fanout_join, lookup_join
 from matinee.operators.sessions import session_totals, sessionize
 from matinee.plans.feeds import PRICE_FEED, decode_events, decode_payloads, is_trade, valid_trades
 from matinee.sources.scratch import materialize
@@ -119,8 +119,7 @@ class TradePriceMatch(TableJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         decoded = decode_events(batch).withColumn("batch_id", F.lit(batch_id))
         new = materialize(decoded.select(*self._events.schema.names))
-        nearby = self._events.read(_days_of(new, *self._reach("event_ts")))
-        old = nearby.where(F.col("batch_id") < batch_id)
+        old = materialize(self._stored_near(new).where(F.col("batch_id") < batch_id))
         prompt = self._pairs(_trades(new), _ticks(old.unionByName(new)))
         found = prompt.select("trade_seq", "price_seq", "price_ts", "price")
         of_new_trades = _trades(new).join(found, "trade_seq", "left")
@@ -141,13 +140,24 @@ class TradePriceMatch(TableJob):
     def _reach(self, time: str) -> list[Column]:
         return [shifted(time, -self._max_seconds), shifted(time, self._max_seconds)]
 
+    def _slot(self, time: Column | str) -> Column:
+        """Time slots are as long as an event's reach, so that it touches at most two."""
+        return period_number(time, 2 * self._max_seconds + 1)
+
+    def _slots_in_reach(self, time: str) -> Column:
+        return F.explode(F.sequence(*[self._slot(end) for end in self._reach(time)]))
+
+    def _stored_near(self, new: DataFrame) -> DataFrame:
+        """The stored events in the slots that the new ones reach."""
+        slots = new.select("name", self._slots_in_reach("event_ts").alias("slot")).distinct()
+        stored = self._events.read(_days_of(new, *self._reach("event_ts")))
+        slotted = stored.withColumn("slot", self._slot("event_ts"))
+        return lookup_join(slotted, slots, ["name", "slot"], "left_semi").drop("slot")
+
     def _pairs(self, trades: DataFrame, ticks: DataFrame) -> DataFrame:
-        """Join on time slots as long as a trade's reach, of which it touches at most two."""
-        width = 2 * self._max_seconds + 1
-        slots = F.sequence(*[period_number(end, width) for end in self._reach("trade_ts")])
         nearby = fanout_join(
-            trades.withColumn("slot", F.explode(slots)),
-            ticks.withColumn("slot", period_number("price_ts", width)),
+            trades.withColumn("slot", self._slots_in_reach("trade_ts")),
+            ticks.withColumn("slot", self._slot("price_ts")),
             ["name", "slot"],
         )
         return nearby.where(F.col("price_ts").between(*self._reach("trade_ts"))).drop("slot")

@@ -97,7 +97,7 @@ _MOVIE_JSON_LINES = [
 ]
 
 _STORED_RECS = [
-    *[("42", item) for item in ("9", "10", "", "gone", TILDE, CLAPPER)],
+    *[("42", item) for item in ("9", "9", "10", "", "gone", "gone", TILDE, CLAPPER)],
     ("", "9"),
     ("None", "9"),
     ("u1", "9"),

@@ -61,6 +61,14 @@ def test_a_job_refuses_to_replace_a_folder_that_holds_its_input(spark, tmp_path,
     assert read_lines(spark, catalog).count() == len(CATALOG)
 
 
+def test_a_job_refuses_to_replace_what_no_job_wrote(spark, tmp_path, catalog):
+    notes = tmp_path / "home" / "notes.txt"
+    for target in (write_file(notes, "keep me"), str(notes)):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            build_movie_detail(spark, "detail", catalog, target)
+    assert notes.read_text() == "keep me\n"
+
+
 def test_corrupt_json_goes_to_quarantine_and_an_empty_folder_gives_no_movies(spark, tmp_path):
     outputs = f"{tmp_path}/detail", f"{tmp_path}/quarantine"
     # The cut-off line is made up for the test.

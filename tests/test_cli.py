@@ -1,14 +1,18 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
 import pytest
 
 from matinee import cli
+from matinee.queries import all_queries
 from matinee.sources.tables import RECORD_SCHEMA
 from matinee.streaming.prices import LatestPrice
 from tests.support import assert_rows, at, frame, movie_line, write_file
 
+README = Path(__file__).parents[1] / "README.md"
+
 
 @pytest.fixture
 def run(spark, monkeypatch, capsys):
@@ -33,6 +37,8 @@ def test_from_raw_files_to_one_users_reply(spark, tmp_path, run):
     assert reply == {"user_id": "u", "status_code": 200, "item_ids": ["1", "2"]}
     run("export-store", store_path=store, output_path=tmp_path / "export")
     assert spark.read.parquet(f"{tmp_path}/export").count() == 4
+    run("publish-store", store_path=store, progress_path=tmp_path, receiver="builtins:len", n_writers=1)
+    assert (tmp_path / "sent" / "1").exists()
     assert run("list-superseded", table_path=store, keep_versions=1) == ""
 
 
@@ -54,3 +60,13 @@ def test_incomplete_commands_are_refused(run, words):
     with pytest.raises(SystemExit) as refusal:
         run(*words)
     assert refusal.value.code == 2
+
+
+@pytest.mark.parametrize(
+    ("words", "names"), [([], cli.JOBS), (["stream"], cli.STREAMS), (["query"], all_queries())]
+)
+def test_help_and_readme_name_every_command(capsys, words, names):
+    with pytest.raises(SystemExit):
+        cli.main([*words, "--help"])
+    shown, readme = capsys.readouterr().out, README.read_text(encoding="utf-8")
+    assert [name for name in names if name not in shown or f"`{name}`" not in readme] == []
