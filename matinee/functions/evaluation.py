@@ -1,4 +1,4 @@
-"""Control over how often an expression is evaluated."""
+"""Control over how expressions are evaluated."""
 
 from __future__ import annotations
 
@@ -12,3 +12,10 @@ def once(value: Column) -> Column:
     Spark copies a column's expression into the filters that use it, but not out of a generator.
     """
     return F.explode_outer(F.array(value))
+
+
+def stable_sum(share: Column) -> Column:
+    """The sum of shares from 0 to 1, to seven places. Unlike a sum of doubles it is the same in
+    any order of rows, so a ranking by it breaks its ties the same way on every run.
+    """
+    return F.sum(share.cast("decimal(8, 7)")).cast("double")

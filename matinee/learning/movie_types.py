@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matinee.functions.evaluation import stable_sum
 from matinee.learning.artifacts import ModelFolder
 from matinee.operators.joins import lookup_join
 from matinee.operators.ordered import list_heads, with_position
@@ -83,7 +84,7 @@ def _cast_votes(casts: DataFrame, cells: DataFrame, habits: DataFrame, min_share
         _without_own(lookup_join(voters, habits, "actor"), cells)
         .where(share >= min_share)
         .groupBy("item_id", "movie_type")
-        .agg(F.sum(share.cast("decimal(8, 7)")).cast("double").alias("votes"))
+        .agg(stable_sum(share).alias("votes"))
         .groupBy("item_id")
         .agg(best["movie_type"].alias("voted"), F.max("votes").alias("votes"))
     )

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matinee.functions.evaluation import stable_sum
 from matinee.learning.artifacts import HOLDOUT_DAYS, ModelFolder
 from matinee.operators.joins import lookup_join
 from matinee.operators.ordered import list_heads, top_k, with_position
@@ -41,7 +42,7 @@ def popular_unseen(views: DataFrame, model: ModelFolder, k: int) -> DataFrame:
 def recommend(views: DataFrame, popular: DataFrame, model: ModelFolder, k: int) -> DataFrame:
     """Each user's `k` best unseen movies. Of those without votes, only `popular` ones can win."""
     votes = neighbour_votes(views, model.load("neighbours"))
-    voted = votes.groupBy(*PAIR).agg((F.sum("similarity") + F.max("share")).alias("score"))
+    voted = votes.groupBy(*PAIR).agg((stable_sum(F.col("similarity")) + F.max("share")).alias("score"))
     scores = (
         _best(unseen(voted, views), k)
         .drop("rank_no")

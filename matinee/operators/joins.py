@@ -41,8 +41,8 @@ def fanout_join(
     Spark's skew handling looks at input bytes, so it misses a key whose input is small and whose
     output is huge. Here `partners` is broadcast if it measures small; otherwise hot keys are salted.
 
-    `cluster_by` names the column of `rows` by which the result is grouped next. A broadcast join
-    then partitions the rows on it before they multiply, so the larger result is never shuffled.
+    `cluster_by` names the column of `rows` by which the result is grouped next. An inner broadcast
+    join then partitions the rows on it before they multiply, so the larger result is never shuffled.
     The rows must be distinct on it and `on`: no group's result is then larger than `partners`.
     """
     if how not in ("inner", "left"):
@@ -51,7 +51,10 @@ def fanout_join(
     partners = materialize(partners)
     if not fits_broadcast(partners):
         return _salted_join(materialize(rows), partners, keys, how)
-    if cluster_by:
+    if cluster_by and how == "inner":
+        if not fits_broadcast(rows):
+            # Nothing bounds a group's rows without partners, so they go before the shuffle.
+            rows = rows.join(F.broadcast(partners), keys, "left_semi")
         rows = rows.repartition(shuffle_partitions(rows.sparkSession), cluster_by)
     return rows.join(F.broadcast(partners), keys, how)
 

@@ -38,25 +38,26 @@ class Network:
     @cached_property
     def degrees(self) -> DataFrame:
         """(node, degree) for all nodes, materialized."""
-        nodes = materialize(self._members.select("node").distinct().withColumn("value", F.lit(1)))
+        nodes = materialize(self._members.select("node").distinct().withColumn("value", F.lit(0)))
         counted = nodes.select("node").join(self.sum_of_neighbours(nodes), "node", "left")
-        return materialize(counted.select("node", F.coalesce("value", F.lit(0)).alias("degree")))
+        return materialize(counted.select("node", F.coalesce("degree", F.lit(0)).alias("degree")))
 
     def sum_of_neighbours(self, values: DataFrame) -> DataFrame:
-        """For each node with neighbours, the sum of their `value` in the rows (node, value)."""
+        """(node, degree, value) for each node with neighbours, given all nodes' (node, value)."""
         values = materialize(values)
         sent = lookup_join(self._edges, values, "node")
-        received = sent.select(F.col("other_node").alias("node"), "value")
+        received = sent.select(F.col("other_node").alias("node"), F.lit(1).alias("degree"), "value")
         if self._crowds is not None:
             received = received.unionByName(self._from_crowds(values))
-        return _sum(received, "node")
+        return _sums(received, "node")
 
     def _from_crowds(self, values: DataFrame) -> DataFrame:
-        own = self._crowds.join(values, "node")
-        sent = lookup_join(self._crowd_links, _sum(own, "crowd"), "crowd")
-        nearby = _sum(sent, "other_crowd").toDF("crowd", "nearby")
-        others = F.col("nearby") - F.col("value")
-        return lookup_join(own, nearby, "crowd").select("node", others.alias("value"))
+        """A node gets the sums of all crowds linked to its own, less what it put in itself."""
+        own = self._crowds.join(values, "node").withColumn("degree", F.lit(1))
+        sent = lookup_join(self._crowd_links, _sums(own, "crowd"), "crowd")
+        nearby = _sums(sent, "other_crowd").toDF("crowd", "nearby_degree", "nearby_value")
+        others = [(F.col(f"nearby_{name}") - F.col(name)).alias(name) for name in ("degree", "value")]
+        return lookup_join(own, nearby, "crowd").select("node", *others)
 
 
 def page_rank(network: Network, iterations: int, damping: float) -> DataFrame:
@@ -68,14 +69,13 @@ def page_rank(network: Network, iterations: int, damping: float) -> DataFrame:
     nodes = network.degrees
     is_alone = F.col("degree") == 0
     n_nodes, n_alone = nodes.agg(F.greatest(F.count("*"), F.lit(1)), F.count_if(is_alone)).first()
-    linked = nodes.where(~is_alone)
     base = 1 / n_nodes
-    scores = linked.withColumn("score", F.lit(base))
+    scores = nodes.where(~is_alone).withColumn("score", F.lit(base))
     for _ in range(iterations):
         base = (1 - damping + damping * n_alone * base) / n_nodes
         shares = scores.select("node", (F.col("score") / F.col("degree")).alias("value"))
-        scores = network.sum_of_neighbours(shares).join(linked, "node")
-        scores = scores.select("node", "degree", (base + damping * F.col("value")).alias("score"))
+        received = network.sum_of_neighbours(shares)
+        scores = received.select("node", "degree", (base + damping * F.col("value")).alias("score"))
     return scores.unionByName(nodes.where(is_alone).withColumn("score", F.lit(base)))
 
 
@@ -91,5 +91,5 @@ def _edges(members: DataFrame) -> DataFrame:
     return _sharing_a_group(members, "node").where(F.col("node") != F.col("other_node"))
 
 
-def _sum(rows: DataFrame, key: str) -> DataFrame:
-    return rows.groupBy(key).agg(F.sum("value").alias("value"))
+def _sums(rows: DataFrame, key: str) -> DataFrame:
+    return rows.groupBy(key).agg(F.sum("degree").alias("degree"), F.sum("value").alias("value"))

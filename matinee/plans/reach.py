@@ -13,12 +13,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.operators.joins import lookup_join
+from matinee.operators.joins import fanout_join, lookup_join
 from matinee.operators.ordered import first_k, list_heads, top_k, with_position
 from matinee.operators.sets import large_groups, set_fingerprint
 from matinee.plans.actions import PAIR, count_audiences
 from matinee.plans.movies import FEATURE
-from matinee.plans.recommend import match_features, recommended_pairs, scored_pairs, unseen
+from matinee.plans.recommend import recommended_pairs, scored_pairs, unseen
 from matinee.plans.tastes import TasteIndex
 from matinee.sources.scratch import is_empty, materialize
 
@@ -123,13 +123,13 @@ def _shelve(index: TasteIndex) -> _Shelves | None:
     items = materialize(on_shelves.groupBy("item_id").agg(set_fingerprint(*FEATURE).alias("shelf")))
     labels = lookup_join(on_shelves, items, "item_id").select("shelf", *FEATURE).distinct()
     users = materialize(
-        match_features(user_features, labels)
+        fanout_join(user_features, labels, FEATURE, cluster_by="user_id")
         .groupBy("user_id", "shelf")
         .agg(F.count("*").alias("shelf_score"))
     )
     rare = lookup_join(index.item_features, common, FEATURE, "left_anti")
     rare_pairs = (
-        match_features(user_features, lookup_join(rare, items, "item_id", "left"))
+        fanout_join(user_features, lookup_join(rare, items, "item_id", "left"), FEATURE, cluster_by="user_id")
         .groupBy(*PAIR, "shelf")
         .agg(F.count("*").alias("rare_score"))
     )

@@ -19,8 +19,12 @@ from matinee.sources.scratch import materialize
 
 
 def match_features(user_features: DataFrame, item_features: DataFrame) -> DataFrame:
-    """One row per user, item and feature that they share."""
-    return fanout_join(user_features, item_features, FEATURE, cluster_by="user_id")
+    """One row per user, item and feature that they share.
+
+    While the catalogue is small enough to broadcast, rows that come from `TasteIndex.links` are
+    already partitioned by user, and the matches can be grouped into pairs without a shuffle.
+    """
+    return fanout_join(user_features, item_features, FEATURE)
 
 
 def count_shared(user_features: DataFrame, item_features: DataFrame) -> DataFrame:

@@ -45,6 +45,10 @@ class KeyedSet(VersionedTable):
         """The inserts and deletes that lead from one version to another. Shared folders are not read."""
         return _differences(*self.rewritten_between(older, newer))
 
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        # Sorted files compress better, and a search for one key skips nearly all of their pages.
+        return super()._write(rows.sortWithinPartitions(*self.schema.names))
+
     def _as_keys(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names).dropna().distinct()
 

@@ -51,7 +51,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that lasts until the enclosing `scratch_scope` or the application ends."""
     folder = _scope.get() or _application_folder(spark)
-    return f"{folder.path}/{label}-{uuid.uuid4().hex}"
+    return f"{folder.path}/{uuid.uuid4().hex}-{label}"
 
 
 @contextmanager

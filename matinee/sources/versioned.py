@@ -41,7 +41,7 @@ class Version(NamedTuple):
 class VersionedTable:
     """A table whose readers see it before or after a change, never in between.
 
-    With `partition_by`, an expression of few values such as a day, changes rewrite only the
+    With `partition_by`, an expression of few values and no nulls, changes rewrite only the
     partitions they touch. A change made under a `batch_id` is skipped if the table has already
     taken that batch, which makes the replay of a micro-batch harmless.
     """

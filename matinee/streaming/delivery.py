@@ -64,8 +64,8 @@ class DropResends(TableJob):
     """Keep the first of all records with the same producer and payload, and count the copies.
 
     Copies may arrive any time apart. But equal payloads mention the same date, so partitioning on
-    that date brings them together, and a batch looks into only a few partitions. Nothing is
-    rewritten: copies of a record from an earlier batch go to a small table of their own.
+    that date brings them together, and a batch looks into only a few partitions. It rewrites
+    none: copies of a record from an earlier batch go to a small table of their own.
     """
 
     _SCHEMA = "seq_no bigint, partition_key string, payload string, arrived_at timestamp, n_copies bigint"

@@ -13,6 +13,8 @@ from matinee.sources.scratch import scratch_scope
 from matinee.sources.versioned import VersionedTable
 
 _POLL_SECONDS = 0.02
+# The status of a query whose batch is over, or that found nothing to do.
+_IDLE = "Waiting for next trigger"
 
 
 class StreamJob(ABC):
@@ -48,7 +50,7 @@ class StreamJob(ABC):
         """Process one batch and stop, leaving the rest of the stream to the next start."""
         with _stopping(self.start(stream, every="365 days")) as queries:
             for query in queries:
-                while query.lastProgress is None and not query.awaitTermination(_POLL_SECONDS):
+                while query.status["message"] != _IDLE and not query.awaitTermination(_POLL_SECONDS):
                     continue
 
     def checkpoint(self, name: str) -> str:

@@ -60,6 +60,12 @@ def test_fanout_join_spreads_a_hot_key_of_identical_rows_over_tasks(spark, no_br
     assert max(per_task.values()) < sum(per_task.values()) / 3
 
 
+def test_rows_without_partners_are_not_clustered(spark):
+    rows = a_third_on_one_key(spark, 300).toDF("user", "key")
+    plan = executed_plan(fanout_join(rows, rows.where("user = 1").select("key"), "key", cluster_by="user"))
+    assert plan.index("ShuffleQueryStage") < plan.index("LeftSemi")
+
+
 def test_lookup_join_lets_spark_split_a_hot_key_between_two_groupings(spark, no_broadcasts, configure):
     configure(
         {

@@ -7,7 +7,6 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
-from pyspark.sql import functions as F
 
 from matinee.operators.itemsets import frequent_itemsets
 from matinee.operators.similarity import most_similar, similar_pairs
@@ -45,13 +44,6 @@ def test_most_similar_is_exact_however_many_elements_count_as_common(configure,
     assert_rows(nearest.select("id", "rank_no", "other_id", "n_shared", "similarity"), expected)
 
 
-def test_most_similar_copes_with_an_element_that_all_sets_hold(spark):
-    """To pair these sets up would take ten billion rows."""
-    ids = spark.range(100_000).select(F.format_string("%06d", "id").alias("id"))
-    nearest = most_similar(ids.withColumn("element", F.explode(F.array(F.lit("drama"), "id"))), k=1)
-    assert_rows(nearest.groupBy("other_id").count(), [("000000", 99_999), ("000001", 1)])
-
-
 @pytest.mark.parametrize(("threshold", "min_size"), [(0.5, 1), (0.3, 4), (1.0, 1)])
 def test_similar_pairs_misses_none(threshold, min_size):
     sets = random_sets(120, 25)

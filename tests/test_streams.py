@@ -114,8 +114,8 @@ def test_the_consumer_hands_over_every_record_once_in_small_groups(spark, tmp_pa
     consumer = Consumer(spark, f"{tmp_path}/job", inbox.receiver())
     consumer.step(record_stream(spark, str(feed), files_per_batch=1))
     assert delivered(consumer) == list(range(250))
-    for _ in range(2):
-        consumer.drain(record_stream(spark, str(feed)))
+    for restart in (consumer.drain, consumer.drain, consumer.step):
+        restart(record_stream(spark, str(feed)))
     assert delivered(consumer) == list(range(300))
     assert [len(group) for group in inbox.groups()] == [100, 100, 50, 50]
     assert [record["seq_no"] for group in inbox.groups() for record in group] == list(range(300))
