@@ -9,13 +9,16 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+_NEVER_IN_A_PATH = "//\n"
+
 
 class Folder:
     """A folder on shared storage. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
         self._location = self._hadoop_path(path)
         self._fs = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -27,8 +30,11 @@ class Folder:
         """Sorted names of the entries, without the hidden ones that Spark ignores too."""
         if not self._fs.exists(self._location):
             return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._location))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._location))
+        # The listing comes over as one string; a call per entry would take minutes for a large output.
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString(_NEVER_IN_A_PATH)
+        names = (path.rpartition("/")[2] for path in listing.split(_NEVER_IN_A_PATH))
+        return sorted(name for name in names if name and not name.startswith(("_", ".")))
 
     def n_bytes(self) -> int:
         """The size of all files in the folder and below it."""

@@ -54,6 +54,14 @@ def test_sizes_are_measured_before_compression_and_inside_nested_values(spark, c
     assert not fits_broadcast(table)
 
 
+def test_a_listing_keeps_odd_names_and_skips_hidden_ones(spark, tmp_path):
+    assert Folder(spark, str(tmp_path)).names() == Folder(spark, f"{tmp_path}/absent").names() == []
+    names = ["100% [a, b]", "two\nlines"]
+    for name in [*names, "_SUCCESS", ".draft"]:
+        (tmp_path / name).touch()
+    assert Folder(spark, str(tmp_path)).names() == names
+
+
 def test_a_published_file_is_never_replaced(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.publish("marker", "first")
