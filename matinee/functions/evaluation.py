@@ -6,6 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """A column's name in the form in which Spark takes it literally, dots and backticks included."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def once(value: Column) -> Column:
     """The value as a column that is computed once per row, however often it is used.
 

@@ -18,10 +18,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from matinee.functions.evaluation import quoted
 from matinee.settings import broadcast_limit
 from matinee.sources.storage import TemporaryFolder
 
 _VALUE_OVERHEAD = 16
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class Size(NamedTuple):
@@ -31,27 +33,33 @@ class Size(NamedTuple):
     n_bytes: int
 
 
-_sizes: WeakKeyDictionary[DataFrame, Size] = WeakKeyDictionary()
+class _Table(NamedTuple):
+    size: Size
+    folder: TemporaryFolder
+
+
+_tables: WeakKeyDictionary[DataFrame, _Table] = WeakKeyDictionary()
 _application_folders: dict[tuple[str, str], TemporaryFolder] = {}
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder named by `spark.checkpoint.dir`. Only local sessions may lack one."""
+    """The shared folder named by `spark.checkpoint.dir`.
+
+    Only a local session may lack one. It is given the machine's temporary folder and left unchanged.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="matinee-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that lasts until the enclosing `scratch_scope` or the application ends."""
-    folder = _scope.get() or _application_folder(spark)
-    return f"{folder.path}/{uuid.uuid4().hex}-{label}"
+    return f"{_current_folder(spark).path}/{uuid.uuid4().hex}-{label}"
 
 
 @contextmanager
@@ -68,23 +76,31 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, now, and return them as a table. Doing so twice costs nothing."""
-    if rows in _sizes:
+    if rows in _tables:
         return rows
     spark = rows.sparkSession
-    path = scratch_path(spark, "table")
+    folder = TemporaryFolder(spark, _current_folder(spark).path)
     seen = Observation()
-    row_bytes = " + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in rows.schema)
+    row_bytes = " + ".join(_bytes_sql(quoted(field.name), field.dataType) for field in rows.schema)
     measured = rows.observe(seen, F.expr("count(*) AS n_rows"), F.expr(f"sum({row_bytes}) AS n_bytes"))
-    measured.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
-    table = spark.read.schema(rows.schema).parquet(path)
+    writer = measured.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    with _dropping_shuffle_files(spark):
+        writer.parquet(folder.path)
+    table = spark.read.schema(rows.schema).parquet(folder.path)
     metrics = seen.get
-    _sizes[table] = Size(metrics["n_rows"], metrics["n_bytes"] or 0)
+    _tables[table] = _Table(Size(metrics["n_rows"], metrics["n_bytes"] or 0), folder)
     return table
 
 
+def release(*tables: DataFrame) -> None:
+    """Remove the files of results of `materialize` that nothing will read again."""
+    for table in tables:
+        _tables.pop(table).folder.remove()
+
+
 def size_of(table: DataFrame) -> Size:
     """The size of a result of `materialize`, as measured while it was written."""
-    return _sizes[table]
+    return _tables[table].size
 
 
 def is_empty(table: DataFrame) -> bool:
@@ -94,7 +110,22 @@ def is_empty(table: DataFrame) -> bool:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are a result of `materialize` that measured small enough to broadcast."""
-    return rows in _sizes and size_of(rows).n_bytes <= broadcast_limit(rows.sparkSession)
+    return rows in _tables and size_of(rows).n_bytes <= broadcast_limit(rows.sparkSession)
+
+
+@contextmanager
+def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Once a table is written, the shuffles behind it are of no use. Spark would keep them for long."""
+    before = spark.conf.get(_DROP_SHUFFLE_FILES)
+    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_DROP_SHUFFLE_FILES, before)
+
+
+def _current_folder(spark: SparkSession) -> TemporaryFolder:
+    return _scope.get() or _application_folder(spark)
 
 
 def _application_folder(spark: SparkSession) -> TemporaryFolder:
@@ -111,7 +142,10 @@ def _bytes_sql(value: str, data_type: T.DataType) -> str:
     if isinstance(data_type, (T.StringType, T.BinaryType)):
         content = f"octet_length({value})"
     elif isinstance(data_type, T.StructType):
-        content = " + ".join(_bytes_sql(f"{value}.`{field.name}`", field.dataType) for field in data_type)
+        parts = (_bytes_sql(f"{value}.{quoted(field.name)}", field.dataType) for field in data_type)
+        content = " + ".join(parts)
+    elif isinstance(data_type, T.ArrayType) and isinstance(data_type.elementType, T.NumericType):
+        content = f"{_VALUE_OVERHEAD}L * array_size({value})"
     elif isinstance(data_type, T.ArrayType):
         content = f"aggregate({value}, 0L, (total, x) -> total + {_bytes_sql('x', data_type.elementType)})"
     elif isinstance(data_type, T.MapType):

@@ -65,6 +65,8 @@ def large_groups(configure):
 
 @pytest.fixture(scope="session")
 def samples() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the sample archives sf0.001 and sf0.01.", 4)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
