@@ -98,6 +98,12 @@ def window_hashes(hashes: np.ndarray, size: int, span: int = 1) -> np.ndarray:
     return mix(hashes)
 
 
+def lists(rows: np.ndarray, values: pa.Array, n_rows: int, mask: np.ndarray | None = None) -> pa.ListArray:
+    """A list for each row, from values in the order of their rows. It is null where `mask` holds."""
+    offsets = offsets_of(np.bincount(rows, minlength=n_rows)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, values, mask=None if mask is None else pa.array(mask))
+
+
 def slices(column: pa.Array, max_bytes: int) -> Iterator[slice]:
     """Cut a batch of texts into runs of about `max_bytes`, which bounds the arrays made from them."""
     lengths = pc.binary_length(column).fill_null(0).to_numpy()

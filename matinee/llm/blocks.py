@@ -21,6 +21,8 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from matinee.llm.arrays import run_starts
 from matinee.settings import shuffle_partitions
@@ -45,7 +47,9 @@ class Blocks:
 
     def __init__(self, rows: DataFrame, n_bytes: int):
         self.count = _block_count(rows, n_bytes)
-        self._rows = rows.withColumn("block", F.pmod(F.xxhash64(*rows.columns), self.count).cast("int"))
+        self._rows = rows.withColumn("lot", F.xxhash64(*rows.columns)).withColumn(
+            "block", F.pmod("lot", self.count).cast("int")
+        )
 
     @classmethod
     def of_documents(cls, docs: DataFrame) -> Blocks:
@@ -89,20 +93,21 @@ class Blocks:
 
     def map(self, function: Callable[..., pa.Table], schema: str, knowing: tuple[Replies, ...]) -> DataFrame:
         """The tables that `function(rows, *answers)` makes of the blocks."""
-        return self._apply(lambda _, rows, *answers: function(rows, *answers), schema, knowing)
+        types = to_arrow_schema(StructType.fromDDL(schema))
+        return self._apply(lambda _, rows, *answers: function(rows, *answers).cast(types), schema, knowing)
 
     def _apply(self, function: Callable[..., pa.Table], schema: str, knowing: tuple[Replies, ...]) -> DataFrame:
         # All calls group the rows alike, so within one plan Spark shuffles them only once.
         by_block = self._rows.groupBy("block")
         if not knowing:
-            return by_block.applyInArrow(lambda key, rows: function(key[0].as_py(), rows), schema)
+            return by_block.applyInArrow(lambda key, rows: function(key[0].as_py(), _in_order(rows)), schema)
         dtypes = [replies.dtype for replies in knowing]
         numbered = [replies.messages.withColumn("number", F.lit(n)) for n, replies in enumerate(knowing)]
 
         def with_answers(key, rows, messages):
             messages = messages.sort_by("shard")
             answers = [from_messages(messages.filter(pc.field("number") == n), t) for n, t in enumerate(dtypes)]
-            return function(key[0].as_py(), rows, *answers)
+            return function(key[0].as_py(), _in_order(rows), *answers)
 
         inbox = reduce(DataFrame.unionByName, numbered).groupBy("block")
         return by_block.cogroup(inbox).applyInArrow(with_answers, schema)
@@ -136,6 +141,11 @@ def from_messages(messages: pa.Table, dtype: np.dtype) -> np.ndarray:
     return np.concatenate([np.empty(0, dtype), *_unpack(messages["records"], dtype)])
 
 
+def _in_order(rows: pa.Table) -> pa.Table:
+    """A block's rows in the same order in every pass, however the shuffle delivers them."""
+    return rows.sort_by("lot").drop_columns(["lot", "block"])
+
+
 def _block_count(rows: DataFrame, n_bytes: int) -> int:
     """Blocks grow with the root of the data, so that their messages do not shrink to nothing."""
     chosen = rows.sparkSession.conf.get(BLOCK_BYTES, None)

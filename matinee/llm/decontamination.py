@@ -14,8 +14,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.llm.arrays import SPACE, Texts, merge_intervals, offsets_of, owners, ranges, slices
-from matinee.llm.frames import annotate
+from matinee.llm.arrays import SPACE, Texts, lists, merge_intervals, offsets_of, owners, ranges, slices
+from matinee.llm.frames import annotate, pack_rows
 from matinee.llm.wu_manber import PatternSet
 from matinee.operators.ordered import with_position
 from matinee.sources.scratch import materialize, size_of
@@ -60,6 +60,12 @@ def find_contamination(
     return annotate(docs, [F.col("text")], search)
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+    """The rows in which `find_contamination` finds nothing, with just their own columns."""
+    found = find_contamination(pack_rows(docs, F.col("text")), benchmark, **options)
+    return found.where(~F.col("contaminated")).select("row.*")
+
+
 class _WordStream:
     """The words of some texts as one byte string, with exactly one space around each word."""
 
@@ -109,7 +115,7 @@ class _ItemIndex:
         starts, ends = merge_intervals(starts + texts, ends + texts)
         hit_texts = np.searchsorted(origins, starts, "right") - 1
         bounds = [starts - origins[hit_texts], ends - origins[hit_texts]]
-        hits = _lists(hit_texts, pa.StructArray.from_arrays(bounds, ["start", "end"]), n_texts)
+        hits = lists(hit_texts, pa.StructArray.from_arrays(bounds, ["start", "end"]), n_texts)
         columns = [pa.array(stream.counts), hits, self._items_by_text(texts, patterns, n_texts)]
         return pa.StructArray.from_arrays(columns, ["n_words", "hits", "item_ids"])
 
@@ -120,12 +126,7 @@ class _ItemIndex:
         pairs = np.repeat(texts, n_holders) << 32 | self._holders[ranges(firsts, n_holders)]
         texts, items = np.divmod(np.unique(pairs), 1 << 32)
         item_ids = self._item_ids.take(items)
-        return _lists(texts[item_ids.is_valid().to_numpy(zero_copy_only=False)], item_ids.drop_null(), n_texts)
-
-
-def _lists(rows: np.ndarray, values: pa.Array, n_rows: int) -> pa.ListArray:
-    """A list per row, from values in the order of their rows."""
-    return pa.ListArray.from_arrays(offsets_of(np.bincount(rows, minlength=n_rows)).astype(np.int32), values)
+        return lists(texts[item_ids.is_valid().to_numpy(zero_copy_only=False)], item_ids.drop_null(), n_texts)
 
 
 def _parts(benchmark: DataFrame, max_bytes: int) -> list[DataFrame]:

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.evaluation import quoted
+from matinee.operators.joins import lookup_join
+from matinee.sources.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -22,14 +24,35 @@ def word_count() -> Column:
     return F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long")
 
 
+def row_key() -> Column:
+    """What identifies a document even if its id is null or repeated: the id with a digest of the text."""
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("digest"))
+
+
+def pack_rows(docs: DataFrame, *inputs: Column) -> DataFrame:
+    """All of a document's own columns packed into `row`, where no name can clash, beside the `inputs`."""
+    return docs.select(F.struct(*map(quoted, docs.columns)).alias("row"), *inputs)
+
+
+def rows_with_keys(
+    docs: DataFrame, keys: DataFrame, how: str, key: Column | None = None, once: bool = False
+) -> DataFrame:
+    """A `left_semi` or `left_anti` join of the documents' `row_key`, or `key`, with the column `key`.
+
+    With `once`, only one row of each key stays.
+    """
+    keyed = pack_rows(docs, (row_key() if key is None else key).alias("key"))
+    chosen = lookup_join(keyed, materialize(keys.distinct()), "key", how)
+    return (chosen.dropDuplicates(["key"]) if once else chosen).select("row.*")
+
+
 def annotate(docs: DataFrame, inputs: list[Column], derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Add derived columns to the documents without any risk that names clash on the way.
 
     `derive` gets the `inputs`, and all of a document's own columns packed into `row`. It returns
     `row` and the columns to add.
     """
-    packed = F.struct(*map(quoted, docs.columns)).alias("row")
-    derived = derive(docs.select(packed, *inputs))
+    derived = derive(pack_rows(docs, *inputs))
     added = [name for name in derived.columns if name != "row"]
     kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added]
     return derived.select(*kept, *added)

@@ -25,7 +25,7 @@ class RandomnessModel:
 
     @classmethod
     def train(
-        cls, samples: DataFrame, random_smoothing: float = 0.3, ordinary_smoothing: float = 0.1
+        cls, samples: DataFrame, random_smoothing: float = 0.6, ordinary_smoothing: float = 0.1
     ) -> RandomnessModel:
         """Count the steps in labelled rows (value, is_random); rows with a null are left out.
 

@@ -6,22 +6,35 @@ result, a constant beside the query does, for DuckDB, and the tests hold the que
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.llm import secret_scan
+from matinee.llm import personal_data, secret_scan
 from matinee.llm.decontamination import find_contamination
 from matinee.llm.frames import word_count
 from matinee.llm.markov import RandomnessModel
 from matinee.llm.mixing import mix_sources
+from matinee.llm.near_duplicates import near_duplicate_groups
+from matinee.llm.perplexity_filter import judge_by_perplexity
 from matinee.llm.quality_rules import judge_by_rules
+from matinee.llm.repeated_bytes import remove_repeated_bytes
 from matinee.llm.repeated_passages import remove_repeated_passages
 from matinee.llm.spans import count_of, listed
-from matinee.llm.tables import read_benchmark, read_documents
+from matinee.llm.tables import read_benchmark, read_documents, read_trusted_ids
+from matinee.llm.tagger import SpanTagger
 from matinee.llm.token_counts import context_limit_table, length_histogram
 from matinee.sources.scratch import materialize
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, by the patterns and by a tagger trained on the corpus."""
+    docs = read_documents(spark, data_dir)
+    found = personal_data.find_personal_data(docs, SpanTagger.train(personal_data.labelled_excerpts(docs)))
+    return _span_report(found, "personal_data", personal_data.PATTERNS, lambda span: ~span.is_learned)
+
+
 def quality_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic counts, the rules' votes on it, and whether it is kept."""
     judged, _ = judge_by_rules(read_documents(spark, data_dir))
@@ -107,6 +120,50 @@ FROM split LEFT JOIN kept USING (doc_id)
 """
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of each document, where a Jaccard similarity of 0.85 on four-word shingles links two."""
+    return near_duplicate_groups(read_documents(spark, data_dir), shingle=4, threshold=0.85)
+
+
+NEAR_DUPLICATE_COMPONENTS_SQL = r"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+),
+shingles AS (
+    SELECT DISTINCT doc_id,
+           unnest([array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))]) AS run
+    FROM split WHERE len(words) > 0
+),
+sizes AS (SELECT doc_id, count(run) AS n_shingles FROM split LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+links AS (
+    SELECT one, other
+    FROM (SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n_shared
+          FROM shingles a JOIN shingles b USING (run) GROUP BY ALL)
+    JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * n_shared >= 85 * (a.n_shingles + b.n_shingles - n_shared)
+),
+reached AS (
+    SELECT doc_id, doc_id AS one FROM documents UNION SELECT doc_id, other FROM reached JOIN links USING (one)
+)
+SELECT doc_id, n_shingles, min(one) AS component_id, count(*) AS group_size
+FROM reached JOIN sizes USING (doc_id) GROUP BY ALL
+"""
+
+
+def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without all strings of 200 bytes that the corpus has twice."""
+    return remove_repeated_bytes(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def context_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every context limit, the documents that fit and the tokens that survive truncation."""
     return context_limit_table(length_histogram(read_documents(spark, data_dir)))
@@ -116,13 +173,28 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds credentials, of known form or just random enough."""
     docs = read_documents(spark, data_dir)
     found = secret_scan.find_secrets(docs, RandomnessModel.train(secret_scan.labelled_strings(docs)))
-    spans = F.col("secrets")
-    known = F.filter(spans, lambda span: span.kind != secret_scan.RANDOM)
-    counts = [count_of(spans, kind).alias(f"n_{kind}") for kind in secret_scan.PATTERNS]
-    return found.select("doc_id", *counts, F.sha2(listed(known), 256).alias("base_sha256"), listed(spans).alias("spans"))
+    return _span_report(found, "secrets", secret_scan.PATTERNS, lambda span: span.kind != secret_scan.RANDOM)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The draws that fill a budget of the corpus's own size at evened-out source weights."""
     sizes = read_documents(spark, data_dir).select("doc_id", "source", word_count().alias("n_tokens"))
     return mix_sources(materialize(sizes), n_tokens=F.col("n_tokens"))
+
+
+def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of those labelled good, and whether it is kept."""
+    return judge_by_perplexity(read_documents(spark, data_dir), read_trusted_ids(spark, data_dir)).drop("key")
+
+
+def _span_report(
+    found: DataFrame, column: str, kinds: Iterable[str], is_match: Callable[[Column], Column]
+) -> DataFrame:
+    """Counts and a digest of the spans that patterns have matched, and the list of all spans."""
+    matches = F.filter(column, is_match)
+    return found.select(
+        "doc_id",
+        *[count_of(matches, kind).alias(f"n_{kind}") for kind in kinds],
+        F.sha2(listed(matches), 256).alias("base_sha256"),
+        listed(F.col(column)).alias("spans"),
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.evaluation import once
-from matinee.llm.frames import annotate, sample_texts, text_or_empty
+from matinee.llm.frames import annotate, pack_rows, sample_texts, text_or_empty
 from matinee.llm.markov import RandomnessModel
 from matinee.llm.spans import find_matches, let, redact
 
@@ -57,8 +57,15 @@ def find_secrets(
 
 
 def redact_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
-    """The documents with every secret in `text` replaced by its kind, and `secrets` added. Null stays null."""
-    return find_secrets(docs, model).withColumn("text", redact(F.col("text"), F.col("secrets")))
+    """The documents with every secret in `text` replaced by its kind, as in `[HEX]`.
+
+    A null text stays null. If there is a column `n_chars`, it follows the texts that change.
+    """
+    found = find_secrets(pack_rows(docs, F.col("text")), model).withColumn("text", redact(F.col("text"), F.col("secrets")))
+    row = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        row = row.withField("n_chars", F.when(F.size("secrets") > 0, F.length("text")).otherwise(row.n_chars))
+    return found.select(row.alias("row")).select("row.*")
 
 
 def labelled_strings(docs: DataFrame, max_docs: int = 1000) -> DataFrame:
