@@ -7,6 +7,7 @@ the first element of an array that must end in a marker, and types are checked w
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 from matinee.functions.evaluation import once
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARKER = "__end_of_text__"
+# No text can close the array early with a marker of its own, since the name is new in every run.
+_END_MARKER = f"end_{secrets.token_hex(8)}"
 _MAY_NOT_BE_A_STRING = r"""(["\[{]|(true|false|-?[0-9][0-9.eE+-]*)\z)"""
 
 

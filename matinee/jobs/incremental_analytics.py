@@ -6,6 +6,7 @@ import re
 from typing import NamedTuple
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,11 +46,13 @@ class IncrementalAnalytics:
         return run
 
     def next_run(self) -> Run:
-        """What the next run would do."""
-        runs = self._finished.names()
-        taken = {file for run in runs for file in self._finished.read_text(run).splitlines()}
-        landed = read_lines(self._spark, self._actions_path).inputFiles()
-        return Run(len(runs) + 1, sorted(set(landed) - taken))
+        """What the next run would do. The lists of the finished runs are read by Spark, not here."""
+        n_finished = len(self._finished.names())
+        new = read_lines(self._spark, self._actions_path).inputFiles()
+        if n_finished and new:
+            landed = self._spark.createDataFrame(pa.table({"line": new}))
+            new = [row.line for row in landed.subtract(read_lines(self._spark, self._finished.path)).collect()]
+        return Run(n_finished + 1, sorted(new))
 
     def write(self, run: Run, movies: DataFrame) -> None:
         """Write a run's facts and rejected lines, without finishing it."""

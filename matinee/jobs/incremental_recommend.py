@@ -26,10 +26,10 @@ class IncrementalRecommender:
 
     def __init__(self, spark: SparkSession, path: str):
         self.store = recommendation_store(spark, f"{path}/store")
-        self._views = KeyedSet(spark, f"{path}/views", PAIR_SCHEMA)
-        self._catalog = KeyedSet(spark, f"{path}/catalog_features", _ITEM_FEATURES)
-        self._tastes = KeyedSet(spark, f"{path}/user_features", _USER_FEATURES)
-        self._offers = KeyedSet(spark, f"{path}/watched_features", _ITEM_FEATURES)
+        self._views = KeyedSet(spark, f"{path}/views", PAIR_SCHEMA, bucket_by="item_id")
+        self._catalog = KeyedSet(spark, f"{path}/catalog_features", _ITEM_FEATURES, bucket_by="item_id")
+        self._tastes = KeyedSet(spark, f"{path}/user_features", _USER_FEATURES, bucket_by="feature")
+        self._offers = KeyedSet(spark, f"{path}/watched_features", _ITEM_FEATURES, bucket_by="feature")
 
     def add(self, actions: DataFrame, movies: DataFrame) -> DataFrame:
         """Take in further actions and movie rows, and return the pairs that this added.
@@ -73,11 +73,11 @@ def _join_gains(
 ) -> DataFrame:
     """What the join of a user table with an item table gains when both get new rows.
 
-    Stored rows are only scanned for the keys of the other side's new rows.
+    Both are bucketed by the join's key, so only the buckets of the other side's new rows are scanned.
     """
 
     def stored_for(table: KeyedSet, new: DataFrame) -> DataFrame:
-        return lookup_join(table.read(), new.select(*keys).distinct(), keys, "left_semi")
+        return lookup_join(table.near(new), new.select(*keys).distinct(), keys, "left_semi")
 
     partners = stored_for(items, new_users).unionByName(new_items) if items.version else new_items
     gains = fanout_join(new_users, partners, keys, cluster_by="user_id")

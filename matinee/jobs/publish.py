@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterator
+from itertools import islice
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matinee.jobs.running import running
 from matinee.operators.delivery import Receiver, deliver
 from matinee.plans.actions import PAIR
-from matinee.sources.keyed import existing_store
+from matinee.sources.keyed import KeyedSet, existing_store
+from matinee.sources.scratch import materialize
 from matinee.sources.storage import Folder
 
 
@@ -17,31 +22,48 @@ def publish_store(
     store_path: str,
     progress_path: str,
     receiver: Receiver,
-    rows_per_second: float | None = None,
+    capacity: float | None = None,
+    factor: float = 1.5,
     n_writers: int | None = None,
     group_size: int = 25,
+    n_parts: int = 1,
+    max_parts: int | None = None,
 ) -> int:
     """Send the store's changes since the last finished run to a receiver, and return their number.
 
     The receiver gets rows (user_id, item_id, change_type), in groups of at most `group_size`.
-    `n_writers` tasks, by default one per core, share the write budget `rows_per_second`. They are
-    dealt pairs, not users, so a user with very many pairs holds up no writer. A stopped run sends
-    its changes again before any newer ones, and to repeat an insert or a delete does no harm.
+    `n_writers` tasks, by default one per core, share a write budget of `factor` times the
+    service's `capacity` in rows per second. They are dealt pairs, not users, so a user with very
+    many pairs holds up no writer.
+
+    Progress is recorded after each of `n_parts` parts, and `max_parts` stops the run after so many.
+    A stopped run goes on with its first unfinished part before it sends any newer change, and to
+    repeat an insert or a delete does no harm.
     """
     n_writers = n_writers or spark.sparkContext.defaultParallelism
-    rate = rows_per_second and rows_per_second / n_writers
+    rate = capacity and capacity * factor / n_writers
     store = existing_store(spark, store_path)
-    begun, sent = Folder(spark, f"{progress_path}/begun"), Folder(spark, f"{progress_path}/sent")
-    if (version := store.version) > _last_version(begun):
-        begun.publish(str(version), job_name)
     n_changes = 0
     with running(spark, job_name):
-        for name in sorted(set(begun.names()) - set(sent.names()), key=int):
-            changes = store.changes_between(_last_version(sent), int(name)).repartition(n_writers, *PAIR)
-            n_changes += deliver(changes, receiver, group_size, rate).count()
-            sent.publish(name, job_name)
+        for changes, markers, name in islice(_unsent_parts(store, progress_path, n_parts), max_parts):
+            n_changes += deliver(changes.repartition(n_writers, *PAIR), receiver, group_size, rate).count()
+            markers.publish(name, job_name)
     return n_changes
 
 
+def _unsent_parts(store: KeyedSet, progress_path: str, n_parts: int) -> Iterator[tuple[DataFrame, Folder, str]]:
+    """Each part's changes, with the marker that must be published before the next part is asked for."""
+    begun, parts, sent = (Folder(store.spark, f"{progress_path}/{name}") for name in ("begun", "parts", "sent"))
+    if (newest := store.version) > _last_version(begun):
+        begun.publish(str(newest), "")
+    for version in sorted(set(begun.names()) - set(sent.names()), key=int):
+        changes = store.changes_between(_last_version(sent), int(version))
+        changes = materialize(changes) if n_parts > 1 else changes
+        for part in range(1, n_parts + 1):
+            markers, name = (sent, version) if part == n_parts else (parts, f"{version}-{part}-of-{n_parts}")
+            if not markers.has(name):
+                yield changes.where(F.pmod(F.xxhash64(*PAIR), n_parts) == part - 1), markers, name
+
+
 def _last_version(markers: Folder) -> int:
     return max(map(int, markers.names()), default=0)

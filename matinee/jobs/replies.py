@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from matinee.jobs.movie_detail import build_movie_detail
 from matinee.jobs.running import check_replaceable, running
 from matinee.jobs.user_actions import process_actions
-from matinee.plans.lookup import answer_requests, answer_users
+from matinee.plans.lookup import answer_users, decode_requests
 from matinee.sources.files import replacing
-from matinee.sources.keyed import read_store
+from matinee.sources.keyed import existing_store
+from matinee.sources.scratch import materialize
 from matinee.sources.storage import Folder
 from matinee.sources.tables import REQUEST_SCHEMA
 
@@ -27,15 +28,17 @@ def answer_lookups(
     check_replaceable(spark, [replies_path], [requests_path, store_path])
     with running(spark, job_name):
         requests = spark.read.schema(REQUEST_SCHEMA).parquet(requests_path)
-        replies = answer_requests(requests, read_store(spark, store_path))
+        asked = materialize(decode_requests(requests).select("request_id", "user_id"))
+        replies = answer_users(asked, existing_store(spark, store_path).near(asked))
         replacing(replies, replies_path).parquet(replies_path)
 
 
 def show_user(spark: SparkSession, user_id: str, store_path: str) -> None:
     """Print the reply that one user would get, as JSON."""
     user = F.lit(str(user_id))
-    theirs = read_store(spark, store_path).where(F.col("user_id") == user)
-    reply = answer_users(spark.range(1).select(user.alias("user_id")), theirs).first()
+    asked = spark.range(1).select(user.alias("user_id"))
+    theirs = existing_store(spark, store_path).near(asked).where(F.col("user_id") == user)
+    reply = answer_users(asked, theirs).first()
     print(json.dumps(reply.asDict()))
 
 

@@ -1,4 +1,4 @@
-"""Help with clearing old table versions. The jobs themselves never delete stored data."""
+"""Help with clearing old table versions. A job removes only what it has itself written in the same run."""
 
 from __future__ import annotations
 

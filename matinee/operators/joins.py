@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matinee.operators.sets import large_groups
 from matinee.settings import shuffle_partitions
 from matinee.sources.scratch import fits_broadcast, is_empty, materialize
 
@@ -29,6 +30,23 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     return joined.select(*keys, *[name for name in joined.columns if name not in (*keys, *theirs.values())])
 
 
+def catalog_join(rows: DataFrame, catalog: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """`rows.join(catalog, on, how)`, inner or left, for a log that is too large to be copied or counted.
+
+    Only the catalogue is counted. A key with few lines there is a lookup, however hot it is in the
+    log. A key with very many multiplies even a few rows, so its lines are copied to several tasks.
+    """
+    catalog = materialize(catalog)
+    if fits_broadcast(catalog) or is_empty(crowded := large_groups(catalog, [on])):
+        return lookup_join(rows, catalog, on, how)
+    n_tasks = shuffle_partitions(rows.sparkSession)
+    n_ways = F.when(F.col("n_members").isNull(), 1).otherwise(n_tasks)
+    dealt = lookup_join(rows.withColumn("_way", F.xxhash64(*rows.columns, F.spark_partition_id())), crowded, on, "left")
+    copied = lookup_join(catalog, crowded, on, "left").withColumn("_way", F.explode(F.sequence(F.lit(0), n_ways - 1)))
+    sides = dealt.withColumn("_way", F.pmod("_way", n_ways).cast("int")), copied
+    return lookup_join(*[side.drop("n_members") for side in sides], [on, "_way"], how).drop("_way")
+
+
 def fanout_join(
     rows: DataFrame,
     partners: DataFrame,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.operators.joins import fanout_join, lookup_join
+from matinee.operators.joins import catalog_join, fanout_join, lookup_join
 from matinee.operators.ordered import top_k
 from matinee.plans.actions import PAIR, count_audiences, count_views
 from matinee.plans.movies import is_complete
@@ -21,7 +21,7 @@ _GRAINS = ["actor_type", "actor", "type", "all"]
 def attach_movies(actions: DataFrame, movies: DataFrame) -> DataFrame:
     """Each action with every row of its movie; null detail if the movie is unknown."""
     detail = movies.withColumnRenamed("id", "item_id")
-    joined = fanout_join(actions.select(*PAIR), detail, "item_id", "left")
+    joined = catalog_join(actions.select(*PAIR), detail, "item_id", "left")
     return joined.select(*PAIR, "name", "actors", "movie_type")
 
 
@@ -30,13 +30,18 @@ def expand_facts(actions: DataFrame, movies: DataFrame) -> DataFrame:
 
     The lists are unrolled after the join, so the facts themselves are never shuffled.
     """
-    lists = movies.where(is_complete()).select(F.col("id").alias("item_id"), "actors", "movie_type")
-    return (
-        fanout_join(actions.select(*PAIR), lists, "item_id")
-        .withColumn("actor", F.explode("actors"))
-        .withColumn("movie_type", F.explode("movie_type"))
-        .select(*PAIR, *CELL)
-    )
+    return unroll_facts(catalog_join(actions.select(*PAIR), fact_lists(movies), "item_id"))
+
+
+def fact_lists(movies: DataFrame, *keep: str) -> DataFrame:
+    """(item_id, actors, movie_type) and the columns `keep` of the lines that give facts."""
+    return movies.where(is_complete()).select(F.col("id").alias("item_id"), "actors", "movie_type", *keep)
+
+
+def unroll_facts(joined: DataFrame) -> DataFrame:
+    """The facts of actions that have been joined with `fact_lists`."""
+    with_actor = joined.withColumn("actor", F.explode("actors"))
+    return with_actor.withColumn("movie_type", F.explode("movie_type")).select(*PAIR, *CELL)
 
 
 def movie_cells(movies: DataFrame) -> DataFrame:

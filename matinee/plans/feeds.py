@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +28,8 @@ def decode_payloads(records: DataFrame, *members: str) -> DataFrame:
 
 
 def is_tick() -> Column:
-    """Whether a decoded price record names a stock, a real time and a price above zero."""
-    return _is_placed() & F.coalesce(F.col("price") > 0, F.lit(False))
+    """Whether a decoded price record names a stock, a real time and a finite price above zero."""
+    return _is_placed() & F.coalesce((F.col("price") > 0) & (F.col("price") < math.inf), F.lit(False))
 
 
 def is_trade() -> Column:

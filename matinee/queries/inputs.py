@@ -145,7 +145,7 @@ records AS (
 ),
 ticks AS (
     SELECT * FROM records
-    WHERE feed = 'price' AND name IS NOT NULL AND event_ts IS NOT NULL AND price > 0
+    WHERE feed = 'price' AND name IS NOT NULL AND event_ts IS NOT NULL AND price > 0 AND isfinite(price)
 ),
 trades AS (
     SELECT * FROM records

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.matinee.broadcastBytes"
 LARGE_GROUP_SIZE = "spark.matinee.largeGroupSize"
+STORE_BUCKETS = "spark.matinee.storeBuckets"
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -27,3 +28,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
     """Number of tasks over which the session spreads a shuffle."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def store_buckets(spark: SparkSession) -> int:
+    """Number of buckets that a new keyed table gets, and keeps for good."""
+    return int(spark.conf.get(STORE_BUCKETS, None) or max(8, shuffle_partitions(spark) // 8))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.operators.joins import absent_from
+from matinee.settings import store_buckets
 from matinee.sources.scratch import is_empty, materialize
 from matinee.sources.tables import PAIR_SCHEMA
 from matinee.sources.versioned import VersionedTable
@@ -15,10 +16,24 @@ DELETE = "delete"
 
 
 class KeyedSet(VersionedTable):
-    """A table that holds no row twice and no row with a null."""
+    """A table that holds no row twice and no row with a null.
+
+    Rows lie in buckets by the hash of the column `bucket_by`, so a small change or a lookup touches
+    only a few. A bucket that one value makes large is split over several files and tasks.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, bucket_by: str):
+        super().__init__(spark, path, schema)
+        if self._latest.number == 0:
+            self._latest = self._latest._replace(n_buckets=store_buckets(spark))
+        self._bucket_by = bucket_by
+
+    def near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of only those buckets into which the given rows fall."""
+        return self.read(self.partitions_of(rows) if self.version else [])
 
     def upsert(self, rows: DataFrame) -> DataFrame:
-        """Write only the rows that are new, and return them. Stored rows all stay."""
+        """Write only the rows that are new, and return them. For a small batch, `missing` reads less."""
         return self.append(self._as_keys(rows).join(self.read(), self.schema.names, "left_anti"))
 
     def missing(self, rows: DataFrame) -> DataFrame:
@@ -26,28 +41,34 @@ class KeyedSet(VersionedTable):
         rows = materialize(self._as_keys(rows))
         if self.version == 0 or is_empty(rows):
             return rows
-        return materialize(absent_from(rows, self.read(), self.schema.names))
+        return materialize(absent_from(rows, self.near(rows), self.schema.names))
 
     def sync(self, rows: DataFrame) -> DataFrame:
         """Make the table hold exactly the rows, in one step. Returns the inserts and deletes."""
-        keys = self.schema.names
-        stored = self.read()
-        changes = materialize(_differences(stored, self._as_keys(rows)))
-        inserts = changes.where(F.col("change_type") == INSERT).select(*keys)
-        deletes = changes.where(F.col("change_type") == DELETE)
-        if deletes.isEmpty():
-            self.append(inserts)
-        else:
-            self.overwrite(stored.join(deletes, keys, "left_anti").unionByName(inserts))
+        changes = materialize(_differences(self.read(), self._as_keys(rows)))
+        self.change(*[changes.where(F.col("change_type") == kind) for kind in (INSERT, DELETE)])
         return changes
 
+    def change(self, inserts: DataFrame, deletes: DataFrame) -> None:
+        """Add new rows and remove others, in one step. Only buckets that lose a row are rewritten."""
+        keys, shrinking = self.schema.names, self.partitions_of(deletes)
+        if shrinking:
+            staying = self.read(shrinking).join(deletes, keys, "left_anti")
+            self.overwrite(staying.unionByName(inserts.select(*keys)), shrinking)
+        else:
+            self.append(inserts)
+
     def changes_between(self, older: int, newer: int) -> DataFrame:
         """The inserts and deletes that lead from one version to another. Shared folders are not read."""
         return _differences(*self.rewritten_between(older, newer))
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _partition(self) -> Column | None:
+        n_buckets = self._current().n_buckets
+        return None if n_buckets is None else F.pmod(F.xxhash64(self._bucket_by), n_buckets).cast("string")
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
         # Sorted files compress better, and a search for one key skips nearly all of their pages.
-        return super()._write(rows.sortWithinPartitions(*self.schema.names))
+        return rows.sortWithinPartitions(*rows.columns)
 
     def _as_keys(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names).dropna().distinct()
@@ -55,7 +76,7 @@ class KeyedSet(VersionedTable):
 
 def recommendation_store(spark: SparkSession, path: str) -> KeyedSet:
     """The table of (user_id, item_id) pairs from which lookups are answered."""
-    return KeyedSet(spark, path, PAIR_SCHEMA)
+    return KeyedSet(spark, path, PAIR_SCHEMA, bucket_by="user_id")
 
 
 def existing_store(spark: SparkSession, path: str) -> KeyedSet:

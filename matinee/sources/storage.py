@@ -1,12 +1,18 @@
 """Markers and listings on any file system that Spark can reach (HDFS, object stores, local).
 
 PySpark has no file system API of its own, so this is the one module that talks to the JVM.
+
+Readers always see a marker whole. Two writers of the same marker are told apart reliably only where
+a rename refuses to overwrite, as on HDFS. On an object store both may succeed, so there the
+scheduler must see to it that a table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 _NEVER_IN_A_PATH = "//\n"
@@ -22,6 +28,11 @@ class Folder:
         self._location = self._hadoop_path(path)
         self._fs = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, which means the same on every machine."""
+        return self._fs.makeQualified(self._location).toUri().toASCIIString().rstrip("/")
+
     def create(self) -> None:
         """Make the folder and its parents, if they are missing."""
         self._fs.mkdirs(self._location)
@@ -46,7 +57,7 @@ class Folder:
 
     def holds(self, other: Folder) -> bool:
         """Whether `other` is this folder or lies anywhere below it."""
-        return other._uri().startswith(self._uri())
+        return other._full_name().startswith(self._full_name())
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
@@ -70,7 +81,7 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(self._location, name)
 
-    def _uri(self) -> str:
+    def _full_name(self) -> str:
         return self._fs.makeQualified(self._location).toString().rstrip("/") + "/"
 
 
@@ -81,10 +92,16 @@ class TemporaryFolder(Folder):
         super().__init__(spark, f"{parent.rstrip('/')}/matinee-{uuid.uuid4().hex}")
         self.create()
 
-    def remove(self) -> None:
-        """Remove the folder and all that was written into it."""
-        self._fs.delete(self._location, True)
+    def remove(self, name: str | None = None) -> None:
+        """Remove the folder and all that was written into it, or just one of its entries."""
+        self._fs.delete(self._location if name is None else self._child(name), True)
 
     def remove_at_exit(self) -> None:
         """Have the folder removed when the application ends."""
         self._fs.deleteOnExit(self._location)
+
+
+def task_files(uri: str) -> tuple[FileSystem, str]:
+    """The file system and the path of a folder's `uri`, for Python code in a task, which has no JVM."""
+    # Arrow knows Hadoop's S3 schemes by another name.
+    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))

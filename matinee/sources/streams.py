@@ -1,29 +1,83 @@
-"""Landing folders as streams. The jobs take any streaming DataFrame with the same columns."""
+"""Landing folders and other sources as streams. The jobs take any streaming DataFrame with the same columns."""
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
+from matinee.functions.evaluation import quoted
 from matinee.sources.tables import RECORD_SCHEMA, REQUEST_SCHEMA
 
+# Spark would silently pass over a file that is a week older than the newest, as a restored one is.
+_MAX_FILE_AGE = "36500d"
+_BATCH_BYTES_PER_CORE = 64 << 20
+_TEXT_FORMATS = ("json", "csv")
+
+
+@dataclass(frozen=True)
+class FeedSource:
+    """Any of Spark's stream sources as a feed of records.
+
+    `columns` maps a record's column to the source's column or to an SQL expression; one that is not
+    listed has the same name in both. `schema` is for file formats. JSON and CSV need none if the
+    mapping holds only names: those are then read as text, in the order of a record's columns.
+    """
+
+    format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
+    columns: Mapping[str, str] = field(default_factory=dict)
+    schema: str | None = None
+
+    @classmethod
+    def from_json(cls, text: str) -> FeedSource:
+        """A source from a JSON object with the same members."""
+        return cls(**json.loads(text))
+
+    def stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
+        """The source's rows as records."""
+        fields = StructType.fromDDL(RECORD_SCHEMA)
+        if unknown := self.columns.keys() - fields.names:
+            raise ValueError(f"a record has the columns {fields.names}, not {sorted(unknown)}")
+        origins = [self.columns.get(name, name) for name in fields.names]
+        reader = _reader(spark, files_per_batch, self.options).format(self.format)
+        if self.schema is not None:
+            reader = reader.schema(self.schema)
+        elif self.format in _TEXT_FORMATS:
+            origins = [quoted(origin) for origin in origins]
+            reader = reader.schema(", ".join(f"{origin} string" for origin in dict.fromkeys(origins)))
+        elif self.format == "parquet":
+            reader = reader.schema(RECORD_SCHEMA)
+        columns = [F.expr(origin).try_cast(own.dataType).alias(own.name) for origin, own in zip(origins, fields)]
+        return reader.load().select(*columns)
+
 
-def record_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The records of all shards of a feed, from Parquet files as they land."""
-    return _reader(spark, files_per_batch).schema(RECORD_SCHEMA).parquet(path)
+def record_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """The records of all shards of a feed: from a folder of Parquet files, or a `FeedSource` in JSON."""
+    feed = FeedSource.from_json(source) if source.lstrip().startswith("{") else FeedSource(options={"path": source})
+    return feed.stream(spark, files_per_batch)
 
 
 def request_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Lookup requests, from Parquet files as they land."""
-    return _reader(spark, files_per_batch).schema(REQUEST_SCHEMA).parquet(path)
+    return _reader(spark, files_per_batch, {}).schema(REQUEST_SCHEMA).parquet(path)
 
 
 def line_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The lines of text files as they land, in the column `line`."""
-    return _reader(spark, files_per_batch).text(path).withColumnRenamed("value", "line")
+    return _reader(spark, files_per_batch, {}).text(path).withColumnRenamed("value", "line")
 
 
-def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    if files_per_batch is None:
-        return spark.readStream
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+def _reader(spark: SparkSession, files_per_batch: int | None, options: Mapping[str, str]) -> DataStreamReader:
+    """A backlog of files is taken in batches of bounded size, so that a failure repeats only one."""
+    reader = spark.readStream.option("maxFileAge", _MAX_FILE_AGE)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    elif "maxfilespertrigger" not in map(str.lower, options):
+        reader = reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+    return reader.options(**options)

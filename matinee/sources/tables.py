@@ -20,6 +20,7 @@ TABLE_SCHEMAS = {
     "lookup_requests": REQUEST_SCHEMA,
     "price_records": RECORD_SCHEMA,
     "trade_records": RECORD_SCHEMA,
+    "user_deletions": "user_id string, requested_at timestamp",
 }
 
 

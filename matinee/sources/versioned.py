@@ -2,13 +2,13 @@
 
 Spark cannot overwrite a Parquet folder that it reads, and a stopped overwrite leaves nothing.
 So each change goes to a new folder, and a small numbered file then names the folders that make
-up the table. Nothing is ever changed in place or deleted. A table has one writer at a time.
+up the table. Nothing is ever changed in place. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -18,12 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matinee.sources.scratch import materialize
-from matinee.sources.storage import Folder
+from matinee.sources.storage import Folder, TemporaryFolder
 
 _WHOLE_TABLE = ""
 # A partition with more folders than this has its newest ones folded into one.
 _MAX_FOLDERS = 32
 
+# The data folders that this process has written, by table and name. Only these may it remove.
+_own_folders: dict[str, dict[str, TemporaryFolder]] = {}
+
 
 class Version(NamedTuple):
     """One state of a table: the data folders of each partition, oldest first."""
@@ -31,6 +34,7 @@ class Version(NamedTuple):
     number: int
     batch_id: int | None
     folders: dict[str, list[str]]
+    n_buckets: int | None = None
 
     def folders_of(self, partitions: Collection[str] | None = None) -> set[str]:
         """The folders of the given partitions, or of all."""
@@ -50,16 +54,25 @@ class VersionedTable:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
-        self._partition = None if partition_by is None else partition_by.cast("string")
+        self._partition_by = partition_by
         self._versions = Folder(spark, f"{path}/versions")
-        names = self._versions.names()
-        self._latest = self._load(int(names[-1].removesuffix(".json")) if names else 0)
+        self._latest = self._load(_last_number(self._versions))
 
     @property
     def version(self) -> int:
         """How many changes the table has taken."""
         return self._current().number
 
+    @property
+    def last_batch(self) -> int | None:
+        """The id of the last batch that the table has taken, if any."""
+        return self._current().batch_id
+
+    @property
+    def partitions(self) -> list[str]:
+        """The names of the partitions that hold rows."""
+        return list(self._current().folders)
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of the given partitions or of all. Later changes do not affect them."""
         return self._read(self._current().folders_of(partitions))
@@ -71,9 +84,9 @@ class VersionedTable:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions into which the rows fall."""
-        if self._partition is None:
+        if self._partition() is None:
             return {_WHOLE_TABLE}
-        return {row[0] for row in rows.select(self._partition).distinct().collect()}
+        return {row[0] for row in rows.select(self._partition()).distinct().collect()}
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Add the rows, and return what was added as it is stored."""
@@ -103,11 +116,20 @@ class VersionedTable:
 
         `combine` reduces rows to one per key: first the new rows, then those with the stored ones.
         """
-        new = combine(rows) if self._partition is None else materialize(combine(rows))
+        new = combine(rows) if self._partition() is None else materialize(combine(rows))
         touched = self.partitions_of(new)
         self.overwrite(combine(self.read(touched).unionByName(new)), touched, batch_id)
         return touched
 
+    def expire(self, keep_versions: int = 1) -> None:
+        """Remove the data that this process has written and that the last versions do not use.
+
+        What earlier processes have left is not touched; `superseded_folders` lists it.
+        """
+        own = _own_folders.get(self.path, {})
+        for name, part in _unused(self.spark, self.path, list(own), keep_versions):
+            (own[name] if part else own.pop(name)).remove(part)
+
     def _current(self) -> Version:
         while self._versions.has(_file_name(self._latest.number + 1)):
             self._latest = self._load(self._latest.number + 1)
@@ -127,24 +149,38 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write the rows where no reader looks yet. Returns the folder of each partition with rows."""
-        folder = f"data/{uuid.uuid4().hex}"
-        path = f"{self.path}/{folder}"
+        target = TemporaryFolder(self.spark, f"{self.path}/data")
+        name = target.path.rpartition("/")[2]
+        _own_folders.setdefault(self.path, {})[name] = target
         rows = rows.select(*self.schema.names).to(self.schema)
-        if self._partition is None:
+        if self._partition() is None:
             written = Observation()
-            rows.observe(written, F.count("*").alias("n_rows")).write.parquet(path)
-            return {_WHOLE_TABLE: folder} if written.get["n_rows"] else {}
+            counted = self._arranged(rows).observe(written, F.count("*").alias("n_rows"))
+            counted.write.mode("append").parquet(target.path)
+            return {_WHOLE_TABLE: f"data/{name}"} if written.get["n_rows"] else {}
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        by_partition = rows.withColumn("part", self._partition).hint("rebalance", "part")
-        by_partition.write.partitionBy("part").parquet(path)
-        names = Folder(self.spark, path).names()
-        return {unquote(name.removeprefix("part=")): f"{folder}/{name}" for name in names}
+        by_partition = rows.select(self._partition().alias("part"), "*").hint("rebalance", "part")
+        self._arranged(by_partition).write.mode("append").partitionBy("part").parquet(target.path)
+        return {unquote(part.removeprefix("part=")): f"data/{name}/{part}" for part in target.names()}
+
+    def _partition(self) -> Column | None:
+        """The name of a row's partition; None if the table has no partitions."""
+        return None if self._partition_by is None else self._partition_by.cast("string")
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """The rows in the order in which each task should write them."""
+        return rows
+
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        """What takes the place of the rows of several folders when those become one."""
+        return rows
 
     def _publish(
         self, before: Version, kept: dict[str, list[str]], written: dict[str, str], batch_id: int | None
     ) -> None:
         folders = kept | {name: [*kept.get(name, []), folder] for name, folder in written.items()}
-        after = Version(before.number + 1, before.batch_id if batch_id is None else batch_id, folders)
+        batch_id = before.batch_id if batch_id is None else batch_id
+        after = before._replace(number=before.number + 1, batch_id=batch_id, folders=folders)
         self._versions.publish(_file_name(after.number), json.dumps(after._asdict(), indent=1))
         self._latest = after
 
@@ -158,19 +194,70 @@ class VersionedTable:
             while n_kept < len(folders) - 2 and sizes[n_kept] > sum(sizes[n_kept + 1 :]):
                 n_kept += 1
             before = self._current()
-            folded = self._write(self._read(folders[n_kept:]))
+            folded = self._write(self._folded(self._read(folders[n_kept:])))
             self._publish(before, before.folders | {name: folders[:n_kept]}, folded, None)
 
 
+class SummaryTable(VersionedTable):
+    """Aggregates that take in a batch at the cost of the batch, however long their history is.
+
+    A batch's own aggregates are appended. Rows of the same key are put together when the table is
+    read, and for good whenever small folders are folded into one. `combine` reduces rows to one per
+    key, and must give the same result in whatever portions it gets them.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        combine: Callable[[DataFrame], DataFrame],
+        partition_by: Column | None = None,
+    ):
+        super().__init__(spark, path, schema, partition_by)
+        self._combine = combine
+
+    def add(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Take in further rows."""
+        self.append(self._combine(rows), batch_id)
+
+    def totals(self) -> DataFrame:
+        """One row per key."""
+        return self._combine(self.read())
+
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        return self._combine(rows)
+
+
 def superseded_folders(spark: SparkSession, path: str, n_versions: int = 1) -> list[str]:
     """The data folders of a table that its last `n_versions` do not use, for a retention policy."""
+    unused = _unused(spark, path, Folder(spark, f"{path}/data").names(), n_versions)
+    return [f"{path}/data/{name}/{part}" if part else f"{path}/data/{name}" for name, part in unused]
+
+
+def _unused(spark: SparkSession, path: str, names: list[str], n_versions: int) -> list[tuple[str, str | None]]:
+    """Of the named data folders, (name, None) for those not in use, and (name, part) for such parts of others."""
+    if n_versions < 1:
+        raise ValueError(f"at least the current version must be kept, not {n_versions}")
     versions = Folder(spark, f"{path}/versions")
-    in_use = {
-        folder.split("/")[1]
-        for name in versions.names()[-n_versions:]
-        for folder in Version(**json.loads(versions.read_text(name))).folders_of()
-    }
-    return [f"{path}/data/{name}" for name in Folder(spark, f"{path}/data").names() if name not in in_use]
+    last, parts_in_use = _last_number(versions), {}
+    for number in range(max(last - n_versions, 0) + 1, last + 1):
+        for folder in Version(**json.loads(versions.read_text(_file_name(number)))).folders_of():
+            _, name, *part = folder.split("/")
+            parts_in_use.setdefault(name, set()).update(part)
+    unused = [(name, None) for name in names if name not in parts_in_use]
+    for name in filter(parts_in_use.get, names):
+        parts = Folder(spark, f"{path}/data/{name}").names()
+        unused += [(name, part) for part in parts if part not in parts_in_use[name]]
+    return unused
+
+
+def _last_number(versions: Folder) -> int:
+    """Versions are numbered without gaps, so a few probes find the last one without a listing."""
+    beyond = 1
+    while versions.has(_file_name(beyond)):
+        beyond *= 2
+    return bisect_left(range(1, beyond), True, beyond // 2, key=lambda n: not versions.has(_file_name(n)))
 
 
 def _has_batch(version: Version, batch_id: int | None) -> bool:

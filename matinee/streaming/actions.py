@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from matinee.functions.times import HOUR, period_start, utc_date
 from matinee.jobs.incremental_recommend import IncrementalRecommender
-from matinee.jobs.user_actions import screen_actions, write_facts
+from matinee.jobs.user_actions import screen_actions
+from matinee.operators.joins import catalog_join, lookup_join
 from matinee.operators.ordered import first_k, top_k
 from matinee.plans.actions import count_views, decode_actions, decode_timed_actions
-from matinee.plans.facts import CELL, count_facts, movie_cells
+from matinee.plans.facts import CELL, FACT_COLUMNS, count_facts, fact_lists, movie_cells, unroll_facts
+from matinee.sources.files import write_json_lines
 from matinee.sources.keyed import KeyedSet
 from matinee.sources.scratch import materialize
 from matinee.sources.tables import FACT_SCHEMA
@@ -25,26 +27,27 @@ class ActionAnalytics(TableJob):
 
     def __init__(self, spark: SparkSession, folder: str, movies: DataFrame):
         super().__init__(spark, folder)
-        self._movies = movies
-        self._counted = KeyedSet(spark, f"{folder}/counted_users", FACT_SCHEMA)
-        self._totals = self.table(
-            "totals", "actor string, movie_type string, n_facts bigint, n_users bigint"
-        )
+        self._lists, self._cells = materialize(fact_lists(movies)), materialize(movie_cells(movies))
+        self._counted = KeyedSet(spark, f"{folder}/counted_users", FACT_SCHEMA, bucket_by="user_id")
+        self.tables.append(self._counted)
+        schema = "actor string, movie_type string, n_facts bigint, n_users bigint"
+        self._totals = self.summary_table("totals", schema, self._combine)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         actions = screen_actions(batch, f"{self.folder}/quarantine/batch_id={batch_id}")
-        write_facts(actions, self._movies, f"{self.folder}/facts/batch_id={batch_id}")
-        by_user = materialize(count_facts(count_views(actions), movie_cells(self._movies), CELL))
+        facts = unroll_facts(catalog_join(actions, self._lists, "item_id"))
+        write_json_lines(facts.select(*FACT_COLUMNS), f"{self.folder}/facts/batch_id={batch_id}")
+        by_user = materialize(count_facts(count_views(actions), self._cells, CELL))
         newcomers = self._counted.missing(by_user)
         gains = by_user.select(*CELL, "n_facts", F.lit(0).alias("n_users")).unionByName(
             newcomers.select(*CELL, F.lit(0).alias("n_facts"), F.lit(1).alias("n_users"))
         )
         # Totals come first: once the users are stored, a replay would not find them to be new.
-        self._totals.merge(gains, self._combine, batch_id)
+        self._totals.add(gains, batch_id)
         self._counted.append(newcomers, batch_id)
 
     def result(self) -> DataFrame:
-        return self._totals.read()
+        return self._totals.totals()
 
     @staticmethod
     def _combine(totals: DataFrame) -> DataFrame:
@@ -69,28 +72,35 @@ class RecommendUpsert(TableJob):
 
 
 class TrendingMovies(TableJob):
-    """Keep the `k` movies with the most actions in each hour. Late actions correct the lists."""
+    """Keep the `k` movies with the most actions in each hour. Late actions correct the lists.
+
+    Counts only grow, so a movie can enter a list only in a batch that has actions on it. Each batch
+    adds its own leaders, at their new totals, to the lists.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, k: int = 10):
         super().__init__(spark, folder)
         self._k = k
-        day = utc_date("hour_start")
-        self._counts = self.table("counts", "hour_start timestamp, item_id string, n_actions bigint", day)
-        self._lists = self.table(
-            "lists", "hour_start timestamp, rank_no int, item_id string, n_actions bigint", day
-        )
+        schema, day = "hour_start timestamp, item_id string, n_actions bigint", utc_date("hour_start")
+        self._counts = self.summary_table("counts", schema, self._combine, day)
+        self._lists = self.summary_table("lists", schema, self._leaders, day)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         actions = decode_timed_actions(batch).select(
             period_start("acted_at", HOUR).alias("hour_start"), "item_id", F.lit(1).alias("n_actions")
         )
-        touched = self._counts.merge(actions, self._combine, batch_id)
-        order = [F.desc("n_actions"), "item_id"]
-        lists = top_k(self._counts.read(touched), ["hour_start"], order, self._k)
-        self._lists.overwrite(lists, touched, batch_id)
+        new = materialize(self._combine(actions))
+        self._counts.append(new, batch_id)
+        stored = self._counts.read(self._counts.partitions_of(new))
+        changed = lookup_join(stored, new, ["hour_start", "item_id"], "left_semi")
+        self._lists.add(self._combine(changed), batch_id)
 
     def result(self) -> DataFrame:
-        return self._lists.read()
+        return self._lists.totals().select("hour_start", "rank_no", "item_id", "n_actions")
+
+    def _leaders(self, totals: DataFrame) -> DataFrame:
+        latest = totals.groupBy("hour_start", "item_id").agg(F.max("n_actions").alias("n_actions"))
+        return top_k(latest, ["hour_start"], [F.desc("n_actions"), "item_id"], self._k)
 
     @staticmethod
     def _combine(counts: DataFrame) -> DataFrame:

@@ -4,57 +4,67 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from matinee.functions.times import utc_date
+from matinee.functions.times import MINUTE, period_start, utc_date
 from matinee.operators.delivery import Receiver, deliver
 from matinee.operators.joins import lookup_join
 from matinee.sources.scratch import materialize
 from matinee.sources.storage import Folder
 from matinee.sources.tables import RECORD_SCHEMA
-from matinee.streaming.job import StreamJob, TableJob
+from matinee.streaming.job import TableJob
 
 _CONTENT = ["partition_key", "payload"]
 
 
-class Consumer(StreamJob):
+class Consumer(TableJob):
     """Hand every record to a receiver in small groups, and keep what was delivered in a table.
 
-    The receiver runs in the executors' tasks, and the table gets each record exactly once. A task
-    that fails is run again, so a receiver that has effects elsewhere should key them on `seq_no`.
+    The receiver runs in the executors' tasks. A requested stop finishes its batch and repeats
+    nothing. After a failure the table still gets each record once, but the receiver sees that one
+    batch again, so it should be keyed on `seq_no`, as a `KeyedInbox` is.
     """
 
     def __init__(self, spark: SparkSession, folder: str, receiver: Receiver, group_size: int = 100):
         super().__init__(spark, folder)
         self._receiver = receiver
         self._group_size = group_size
+        self._delivered = self.table("delivered", RECORD_SCHEMA)
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"delivered": self.file_sink(deliver(stream, self._receiver, self._group_size), "delivered")}
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self._delivered.append(deliver(batch, self._receiver, self._group_size), batch_id)
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(RECORD_SCHEMA).parquet(f"{self.folder}/delivered")
+        return self._delivered.read()
 
 
 class Tail(TableJob):
-    """Follow both feeds from their newest position: keep only what lands after the first start."""
+    """Follow both feeds from their newest position: keep only what lands after the first start.
+
+    That position is taken once. Spark saves it as the end of batch 0 before anything is skipped.
+    If a first start was stopped even before that, nothing is skipped, so that nothing is lost.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = "feed string, seq_no bigint, shard_id string, arrived_at timestamp, payload string"
         self._delivered = self.table("delivered", schema)
+        self._n_skipped_batches = 0
 
     def start(self, stream: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        markers = Folder(self.spark, self.folder)
+        markers, position = Folder(self.spark, self.folder), Folder(self.spark, self.checkpoint(self.SINK))
         if not markers.has("attached"):
-            # A batch that is never read still moves the checkpoint past its records.
-            skip = stream.writeStream.foreachBatch(lambda *_: None).trigger(availableNow=True)
-            skip.start(checkpointLocation=self.checkpoint(self.SINK)).awaitTermination()
-            markers.publish("attached", "")
+            if not position.names():
+                # Only this trigger makes one batch of the whole backlog, whatever limits the source has.
+                skip = stream.writeStream.foreachBatch(lambda *_: None).trigger(once=True)
+                skip.start(checkpointLocation=position.path).awaitTermination()
+            markers.publish("attached", "1" if position.has("offsets/0") else "0")
+        self._n_skipped_batches = int(markers.read_text("attached") or 0)
         return super().start(stream, every)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._delivered.append(batch, batch_id)
+        if batch_id >= self._n_skipped_batches:
+            self._delivered.append(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self._delivered.read()
@@ -94,36 +104,29 @@ class ShardLoad(TableJob):
     """Count the records and bytes that each shard of both feeds takes per minute.
 
     A producer with one constant key loads a single shard; this shows it before the shard is full.
-    The stream itself stamps the arrival times, so here a watermark can close old minutes. Records
-    whose files land more than `max_lag` behind the newest are not counted.
+    Every record counts, however far its feed lags behind the other.
     """
 
-    _MINUTE = ("feed", "shard_id", "window_start")
-
-    def __init__(self, spark: SparkSession, folder: str, max_lag: str = "1 day"):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._max_lag = max_lag
         schema = "feed string, shard_id string, window_start timestamp, n_records bigint, n_bytes bigint"
-        self._minutes = self.table("minutes", schema, utc_date("window_start"))
-
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        n_bytes = F.octet_length("partition_key") + F.octet_length("payload")
-        totals = (
-            stream.withWatermark("arrived_at", self._max_lag)
-            .groupBy("feed", "shard_id", F.window("arrived_at", "1 minute"))
-            .agg(F.count("*").alias("n_records"), F.sum(n_bytes).alias("n_bytes"))
-            .withColumn("window_start", F.col("window.start"))
-        )
-        return {name: writer.outputMode("update") for name, writer in super().writers(totals).items()}
+        self._minutes = self.summary_table("minutes", schema, self._combine, utc_date("window_start"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._minutes.merge(batch, self._latest_totals, batch_id)
+        loads = {
+            "window_start": period_start("arrived_at", MINUTE),
+            "n_records": F.lit(1),
+            "n_bytes": F.octet_length("partition_key") + F.octet_length("payload"),
+        }
+        self._minutes.add(batch.withColumns(loads), batch_id)
 
     def result(self) -> DataFrame:
-        return self._minutes.read()
+        return self._minutes.totals()
 
-    def _latest_totals(self, totals: DataFrame) -> DataFrame:
-        return totals.groupBy(*self._MINUTE).agg(*[F.max(c).alias(c) for c in ("n_records", "n_bytes")])
+    @staticmethod
+    def _combine(loads: DataFrame) -> DataFrame:
+        by_minute = loads.groupBy("feed", "shard_id", "window_start")
+        return by_minute.agg(*[F.sum(name).alias(name) for name in ("n_records", "n_bytes")])
 
 
 def _first_copies(records: DataFrame) -> DataFrame:

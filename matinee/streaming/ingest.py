@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from matinee.plans.feeds import decode_payloads, is_tick
+from matinee.plans.feeds import PRICE_FEED, TRADE_FEED, both_feeds, decode_payloads, is_tick
+from matinee.sources.tables import RECORD_SCHEMA
 from matinee.streaming.job import StreamJob
 
 OUTGOING_SCHEMA = "seq_no bigint, partition_key string, payload string"
@@ -64,3 +65,19 @@ class RepublishPrices(StreamJob):
 
     def result(self) -> DataFrame:
         return self.spark.read.schema(OUTGOING_SCHEMA).parquet(f"{self.folder}/outgoing")
+
+
+class SourceIngest(StreamJob):
+    """Copy both feeds' records, unchanged, from their sources to folders that the other jobs can follow.
+
+    These are `<folder>/price` and `<folder>/trade`.
+    """
+
+    _FEEDS = (PRICE_FEED, TRADE_FEED)
+
+    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        return {feed: self.file_sink(stream.where(F.col("feed") == feed).drop("feed"), feed) for feed in self._FEEDS}
+
+    def result(self) -> DataFrame:
+        reader = self.spark.read.schema(RECORD_SCHEMA)
+        return both_feeds(*[reader.parquet(f"{self.folder}/{feed}") for feed in self._FEEDS])

@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from threading import Event, Lock
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from matinee.sources.scratch import scratch_scope
-from matinee.sources.versioned import VersionedTable
+from matinee.sources.versioned import SummaryTable, VersionedTable
 
-_POLL_SECONDS = 0.02
-# The status of a query whose batch is over, or that found nothing to do.
-_IDLE = "Waiting for next trigger"
+_POLL_SECONDS = 0.05
+# Readers of a streaming table have so many further versions' time before its files may go.
+_KEPT_VERSIONS = 16
+
+
+class StopRequested(Exception):
+    """Turns a batch away, untouched, that Spark starts after the job was asked to stop."""
 
 
 class StreamJob(ABC):
@@ -23,6 +28,8 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._is_stopping = Event()
+        self._in_batch = Lock()
 
     @abstractmethod
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -40,18 +47,30 @@ class StreamJob(ABC):
             for name, writer in self.writers(stream).items()
         ]
 
+    def run(self, stream: DataFrame, every: str | None = None) -> None:
+        """Start the job, and return when it has ended by itself or after `request_stop`."""
+        queries = self.start(stream, every)
+        try:
+            while not self._is_stopping.is_set():
+                if all([query.awaitTermination(_POLL_SECONDS) for query in queries]):
+                    break
+        except StreamingQueryException as error:
+            if StopRequested.__name__ not in str(error):
+                raise
+        finally:
+            self._is_stopping.set()
+            self._await_batch()
+            for query in queries:
+                query.stop()
+            self._is_stopping.clear()
+
     def drain(self, stream: DataFrame) -> None:
         """Process all that the stream holds now, then stop."""
-        with _stopping(self.start(stream)) as queries:
-            for query in queries:
-                query.awaitTermination()
+        self.run(stream)
 
-    def step(self, stream: DataFrame) -> None:
-        """Process one batch and stop, leaving the rest of the stream to the next start."""
-        with _stopping(self.start(stream, every="365 days")) as queries:
-            for query in queries:
-                while query.status["message"] != _IDLE and not query.awaitTermination(_POLL_SECONDS):
-                    continue
+    def request_stop(self) -> None:
+        """Make `run` return, from any thread. A batch with effects outside Spark is finished first."""
+        self._is_stopping.set()
 
     def checkpoint(self, name: str) -> str:
         """Where the sink of that name keeps its position."""
@@ -61,36 +80,74 @@ class StreamJob(ABC):
         """Append to `<folder>/<name>`. Spark's log of committed files makes this exactly-once."""
         return rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
 
+    def _await_batch(self) -> None:
+        with self._in_batch:
+            return
+
 
 class TableJob(StreamJob):
     """A job that folds each micro-batch into tables.
 
     A watermark would drop late records, and a state store without one grows for ever. So history
-    is kept in tables, mostly partitioned by day, and a batch rewrites only the days it touches.
+    is kept in tables, mostly partitioned by day. A batch only appends to them, in proportion to
+    its own size, and the job removes the files that compaction has since replaced.
     """
 
     SINK = "tables"
 
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.tables: list[VersionedTable] = []
+        self._is_stepping = False
+        self._failure: Exception | None = None
+
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one batch. After a stop at any point, the same call must finish the work."""
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {self.SINK: stream.writeStream.foreachBatch(self._apply_and_clean_up)}
-
-    def table(self, name: str, schema: str, partition_by: Column | None = None) -> VersionedTable:
-        """The job's table `<folder>/<name>`."""
-        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, partition_by)
+        return {self.SINK: stream.writeStream.foreachBatch(self._take)}
 
-    def _apply_and_clean_up(self, batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(self.spark):
-            self.apply(batch, batch_id)
+    def run(self, stream: DataFrame, every: str | None = None) -> None:
+        self._failure = None
+        super().run(stream, every)
+        if self._failure is not None:
+            raise self._failure
 
+    def step(self, stream: DataFrame) -> None:
+        """Process one batch and stop, leaving the rest of the stream to the next start."""
+        self._is_stepping = True
+        try:
+            self.run(stream)
+        finally:
+            self._is_stepping = False
 
-@contextmanager
-def _stopping(queries: list[StreamingQuery]) -> Iterator[list[StreamingQuery]]:
-    try:
-        yield queries
-    finally:
-        for query in queries:
-            query.stop()
+    def table(self, name: str, schema: str, partition_by: Column | None = None) -> VersionedTable:
+        """The job's table `<folder>/<name>`."""
+        self.tables.append(VersionedTable(self.spark, f"{self.folder}/{name}", schema, partition_by))
+        return self.tables[-1]
+
+    def summary_table(
+        self, name: str, schema: str, combine: Callable[[DataFrame], DataFrame], partition_by: Column | None = None
+    ) -> SummaryTable:
+        """The job's table of aggregates `<folder>/<name>`."""
+        table = SummaryTable(self.spark, f"{self.folder}/{name}", schema, combine, partition_by)
+        self.tables.append(table)
+        return table
+
+    def _take(self, batch: DataFrame, batch_id: int) -> None:
+        with self._in_batch:
+            if self._is_stopping.is_set():
+                raise StopRequested
+            try:
+                with scratch_scope(self.spark):
+                    self.apply(batch, batch_id)
+            except Exception as error:
+                # Spark would not report a failure of the batch that a requested stop waits for.
+                self._failure = error
+                raise
+            if (batch_id + 1) % _KEPT_VERSIONS == 0:
+                for table in self.tables:
+                    table.expire(_KEPT_VERSIONS)
+            if self._is_stepping:
+                self.request_stop()

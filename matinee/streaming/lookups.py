@@ -26,9 +26,8 @@ class LookupHitRate(TableJob):
         self._seen = self.table(
             "seen", "request_id bigint, requested_at timestamp", utc_date("requested_at")
         )
-        self._hours = self.table(
-            "hours", "hour_start timestamp, n_requests bigint, n_found bigint, n_items bigint"
-        )
+        schema = "hour_start timestamp, n_requests bigint, n_found bigint, n_items bigint"
+        self._hours = self.summary_table("hours", schema, self._combine)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         requests = materialize(decode_requests(batch))
@@ -42,11 +41,11 @@ class LookupHitRate(TableJob):
             F.coalesce("n_items", F.lit(0)).alias("n_items"),
         )
         # Hours come first: once the requests are stored, a replay would not find them to be new.
-        self._hours.merge(gains, self._combine, batch_id)
+        self._hours.add(gains, batch_id)
         self._seen.append(new, batch_id)
 
     def result(self) -> DataFrame:
-        return self._hours.read().withColumn("hit_rate", F.col("n_found") / F.col("n_requests"))
+        return self._hours.totals().withColumn("hit_rate", F.col("n_found") / F.col("n_requests"))
 
     def _combine(self, hours: DataFrame) -> DataFrame:
         return hours.groupBy("hour_start").agg(*[F.sum(c).alias(c) for c in self._COUNTS])

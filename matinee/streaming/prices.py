@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.times import MINUTE, period_start, utc_date
@@ -14,7 +14,6 @@ from matinee.streaming.job import TableJob
 
 _TICK = "struct<event_ts: timestamp, seq_no: bigint, price: double>"
 _STOCK_DAY = ["name", "day"]
-_OVERNIGHT = "overnight"
 
 
 class PriceBars(TableJob):
@@ -26,7 +25,7 @@ class PriceBars(TableJob):
             f"name string, window_start timestamp, first_tick {_TICK}, last_tick {_TICK}, "
             "high_price double, low_price double, n_ticks bigint"
         )
-        self._bars = self.table("bars", schema, utc_date("window_start"))
+        self._bars = self.summary_table("bars", schema, self._combine, utc_date("window_start"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         bars = valid_ticks(batch).select(
@@ -38,10 +37,10 @@ class PriceBars(TableJob):
             F.col("price").alias("low_price"),
             F.lit(1).alias("n_ticks"),
         )
-        self._bars.merge(bars, self._combine, batch_id)
+        self._bars.add(bars, batch_id)
 
     def result(self) -> DataFrame:
-        return self._bars.read().select(
+        return self._bars.totals().select(
             "name",
             "window_start",
             F.col("first_tick.price").alias("open_price"),
@@ -70,7 +69,7 @@ class MovingAverage(TableJob):
         super().__init__(spark, folder)
         self._window = F.window("event_ts", length, step)
         schema = "name string, window_start timestamp, n_ticks bigint, price_sum double"
-        self._sums = self.table("sums", schema, utc_date("window_start"))
+        self._sums = self.summary_table("sums", schema, self._combine, utc_date("window_start"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         sums = valid_ticks(batch).select(
@@ -79,11 +78,11 @@ class MovingAverage(TableJob):
             F.lit(1).alias("n_ticks"),
             F.col("price").alias("price_sum"),
         )
-        self._sums.merge(sums, self._combine, batch_id)
+        self._sums.add(sums, batch_id)
 
     def result(self) -> DataFrame:
         mean = F.col("price_sum") / F.col("n_ticks")
-        return self._sums.read().select("name", "window_start", "n_ticks", mean.alias("mean_price"))
+        return self._sums.totals().select("name", "window_start", "n_ticks", mean.alias("mean_price"))
 
     @staticmethod
     def _combine(sums: DataFrame) -> DataFrame:
@@ -97,13 +96,13 @@ class LatestPrice(TableJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._prices = self.table("prices", TICK_SCHEMA)
+        self._prices = self.summary_table("prices", TICK_SCHEMA, self._combine)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._prices.merge(valid_ticks(batch), self._combine, batch_id)
+        self._prices.add(valid_ticks(batch), batch_id)
 
     def result(self) -> DataFrame:
-        return self._prices.read().select("name", "price", "event_ts", "seq_no")
+        return self._prices.totals().select("name", "price", "event_ts", "seq_no")
 
     @staticmethod
     def _combine(ticks: DataFrame) -> DataFrame:
@@ -113,59 +112,63 @@ class LatestPrice(TableJob):
 class PriceJumps(TableJob):
     """Keep an alert for each tick whose price is far from that of the tick before.
 
-    A late tick can add or withdraw alerts, so a stock's day is judged again from its earliest new
-    tick on. A day's first tick is compared with the last of the stock's previous day, however long
-    ago, in a small table of days; those alerts have a partition of their own.
+    A new tick makes two steps: its own, and that of the stored tick that now follows it. A tick's
+    predecessor only ever comes closer, so steps are appended, and of several the closest counts.
     """
 
     def __init__(self, spark: SparkSession, folder: str, low: float = 0.95, high: float = 1.05):
         super().__init__(spark, folder)
-        self._is_jump = (F.col("price_ratio") < low) | (F.col("price_ratio") > high)
-        self._ticks = self.table("ticks", f"name string, day date, tick {_TICK}", F.col("day"))
-        self._days = self.table("days", f"name string, day date, first_tick {_TICK}, last_tick {_TICK}")
-        is_same_day = utc_date("before.event_ts") == F.col("day")
-        self._alerts = self.table(
-            "alerts",
-            f"name string, day date, tick {_TICK}, before {_TICK}, price_ratio double",
-            F.when(is_same_day, F.col("day").cast("string")).otherwise(_OVERNIGHT),
-        )
+        self._ratio = F.col("tick.price") / F.col("before.price")
+        self._is_jump = (self._ratio < low) | (self._ratio > high)
+        day, ends = F.col("day"), f"name string, day date, first_tick {_TICK}, last_tick {_TICK}"
+        self._ticks = self.table("ticks", f"name string, day date, tick {_TICK}", day)
+        self._days = self.summary_table("days", ends, _ends_of_days, day)
+        steps = f"name string, tick {_TICK}, before {_TICK}"
+        self._alerts = self.summary_table("alerts", steps, self._closest, utc_date("tick.event_ts"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         ticks = materialize(
             valid_ticks(batch).select("name", utc_date("event_ts").alias("day"), _tick().alias("tick"))
         )
-        first_and_last = [F.min("tick").alias("first_tick"), F.max("tick").alias("last_tick")]
-        ends = materialize(ticks.groupBy(*_STOCK_DAY).agg(*first_and_last))
-        touched = self._ticks.partitions_of(ends)
+        tick = F.col("tick")
+        ends = materialize(_ends_of_days(ticks.withColumns({"first_tick": tick, "last_tick": tick})))
+        stored = self._neighbours(ends).withColumn("is_new", F.lit(False))
+        both = materialize(stored.union(ticks.select("name", "tick", F.lit(True))))
+        steps = with_preceding(both, ["name"], ["tick"], F.max, F.struct("tick", "is_new"), "previous")
+        # A stored tick's new step is kept even if it is no jump, since it may withdraw an alert.
+        is_news = F.when(F.col("is_new"), self._is_jump).otherwise(F.col("previous.is_new"))
+        # Alerts come first: once the ticks are stored, a replay would meet each of them twice.
+        self._alerts.append(steps.withColumn("before", F.col("previous.tick")).where(is_news), batch_id)
+        self._days.append(ends, batch_id)
         self._ticks.append(ticks, batch_id)
-        self._days.merge(ends, lambda days: days.groupBy(*_STOCK_DAY).agg(*_first_and_last()), batch_id)
-
-        stored = lookup_join(self._alerts.read(touched), ends, _STOCK_DAY, "left")
-        settled = stored.where(F.col("first_tick").isNull() | _precedes_batch())
-        steps = (
-            settled.select(*_STOCK_DAY, "tick", "before")
-            .unionByName(self._reopened_steps(ends, touched))
-            .unionByName(self._overnight_steps())
-            .withColumn("price_ratio", F.col("tick.price") / F.col("before.price"))
-        )
-        self._alerts.overwrite(steps.where(self._is_jump), touched | {_OVERNIGHT}, batch_id)
 
     def result(self) -> DataFrame:
-        previous_price = F.col("before.price").alias("previous_price")
-        return self._alerts.read().select(
-            "tick.seq_no", "name", "tick.event_ts", "tick.price", previous_price, "price_ratio"
+        previous_price, ratio = F.col("before.price").alias("previous_price"), self._ratio.alias("price_ratio")
+        alerts = self._alerts.totals().where(self._is_jump)
+        return alerts.select("tick.seq_no", "name", "tick.event_ts", "tick.price", previous_price, ratio)
+
+    def _neighbours(self, ends: DataFrame) -> DataFrame:
+        """Stored (name, tick), among them all that stand next to a new one."""
+        tick, touched = F.col("tick"), self._ticks.partitions_of(ends)
+        same_days = lookup_join(self._ticks.read(touched), ends, _STOCK_DAY)
+        if not touched or not self._ticks.partitions:
+            return same_days.select("name", "tick")
+        nearest = materialize(
+            same_days.groupBy(*_STOCK_DAY).agg(
+                F.max(F.when(tick < F.col("first_tick"), tick)).alias("first_tick"),
+                F.min(F.when(tick > F.col("last_tick"), tick)).alias("last_tick"),
+            )
         )
+        # Earlier days matter only if the batch brings some stock's first tick of a day.
+        opens_a_day = not ends.join(nearest.dropna(subset="first_tick"), _STOCK_DAY, "left_anti").isEmpty()
+        days = self._days.read([day for day in self._days.partitions if opens_a_day or day >= min(touched)])
+        bounds = lookup_join(days, ends.select("name").distinct(), "name", "left_semi").unionByName(nearest)
+        between = same_days.where(tick.between(F.col("first_tick"), F.col("last_tick"))).select("name", "tick")
+        return between.union(bounds.select("name", F.explode(F.array("first_tick", "last_tick")))).dropna().distinct()
 
-    def _reopened_steps(self, ends: DataFrame, touched: set[str]) -> DataFrame:
-        """Each tick from the batch's first of that stock and day on, with the tick `before` it."""
-        ticks = lookup_join(self._ticks.read(touched), ends, _STOCK_DAY)
-        anchors = ticks.where(_precedes_batch()).groupBy(*_STOCK_DAY).agg(F.max("tick").alias("tick"))
-        reopened = materialize(ticks.where(~_precedes_batch()).select(*anchors.columns).union(anchors))
-        return with_preceding(reopened, _STOCK_DAY, ["tick"], F.max, F.col("tick"), "before")
-
-    def _overnight_steps(self) -> DataFrame:
-        before = F.lag("last_tick").over(Window.partitionBy("name").orderBy("day")).alias("before")
-        return self._days.read().select(*_STOCK_DAY, F.col("first_tick").alias("tick"), before)
+    @staticmethod
+    def _closest(steps: DataFrame) -> DataFrame:
+        return steps.groupBy("name", "tick").agg(F.max("before").alias("before"))
 
 
 def _tick() -> Column:
@@ -177,5 +180,5 @@ def _first_and_last() -> list[Column]:
     return [F.min("first_tick").alias("first_tick"), F.max("last_tick").alias("last_tick")]
 
 
-def _precedes_batch() -> Column:
-    return F.col("tick") < F.col("first_tick")
+def _ends_of_days(days: DataFrame) -> DataFrame:
+    return days.groupBy(*_STOCK_DAY).agg(*_first_and_last())

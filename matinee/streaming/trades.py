@@ -13,8 +13,6 @@ from matinee.sources.scratch import materialize
 from matinee.sources.tables import RECORD_SCHEMA
 from matinee.streaming.job import TableJob
 
-_OVERNIGHT = "overnight"
-
 
 class TradeCounts(TableJob):
     """Count trades and traders per stock and minute, and set late and unreadable records aside.
@@ -28,9 +26,8 @@ class TradeCounts(TableJob):
         self._is_late = F.col("arrived_at") > shifted("event_ts", max_delay_seconds)
         self.late = self.table("late", RECORD_SCHEMA)
         self.quarantine = self.table("quarantine", RECORD_SCHEMA)
-        minute, day = "name string, window_start timestamp", utc_date("window_start")
-        self._by_trader = self.table("by_trader", f"{minute}, tx_name string, n_trades bigint", day)
-        self._counts = self.table("counts", f"{minute}, n_trades bigint, n_traders bigint", day)
+        schema = "name string, window_start timestamp, tx_name string, n_trades bigint"
+        self._by_trader = self.summary_table("by_trader", schema, self._combine, utc_date("window_start"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         decoded = materialize(decode_payloads(batch, "name", "tx_name"))
@@ -39,16 +36,11 @@ class TradeCounts(TableJob):
         on_time = decoded.where(is_trade() & ~self._is_late).withColumns(
             {"window_start": period_start("event_ts", MINUTE), "n_trades": F.lit(1)}
         )
-        touched = self._by_trader.merge(on_time, self._combine, batch_id)
-        counts = (
-            self._by_trader.read(touched)
-            .groupBy("name", "window_start")
-            .agg(F.sum("n_trades").alias("n_trades"), F.count("*").alias("n_traders"))
-        )
-        self._counts.overwrite(counts, touched, batch_id)
+        self._by_trader.add(on_time, batch_id)
 
     def result(self) -> DataFrame:
-        return self._counts.read()
+        by_minute = self._by_trader.totals().groupBy("name", "window_start")
+        return by_minute.agg(F.sum("n_trades").alias("n_trades"), F.count("*").alias("n_traders"))
 
     @staticmethod
     def _combine(trades: DataFrame) -> DataFrame:
@@ -59,39 +51,25 @@ class TradeCounts(TableJob):
 class TraderSessions(TableJob):
     """Group each trader's trades into bursts of activity. A late trade may unite two of them.
 
-    A session that trades of only one day can reach lies in that day's partition. The few near
-    midnight share a partition that every batch looks at.
+    A batch stores its own bursts. Those that touch are united when the table is read or compacted.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = 60):
         super().__init__(spark, folder)
-        self._gap_seconds = gap_seconds
-        first_day = utc_date(shifted("started_at", -gap_seconds))
-        last_day = utc_date(shifted("ended_at", gap_seconds))
-        self._sessions = self.table(
+        self._sessions = self.summary_table(
             "sessions",
             "tx_name string, name string, started_at timestamp, ended_at timestamp, n_events bigint",
-            F.when(first_day == last_day, first_day.cast("string")).otherwise(_OVERNIGHT),
+            lambda spans: sessionize(spans, "tx_name", "name", gap_seconds),
+            utc_date("started_at"),
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         time = F.col("event_ts")
-        spans = materialize(
-            valid_trades(batch).select(
-                "tx_name",
-                "name",
-                time.alias("started_at"),
-                time.alias("ended_at"),
-                F.lit(1).alias("n_events"),
-            )
-        )
-        touched = _days_of(spans, F.col("started_at")) | {_OVERNIGHT}
-        spans = self._sessions.read(touched).unionByName(spans)
-        sessions = sessionize(spans, "tx_name", "name", self._gap_seconds)
-        self._sessions.overwrite(sessions, touched, batch_id)
+        spans = valid_trades(batch).withColumns({"started_at": time, "ended_at": time, "n_events": F.lit(1)})
+        self._sessions.add(spans, batch_id)
 
     def result(self) -> DataFrame:
-        return session_totals(self._sessions.read(), "tx_name", "n_trades", "n_stocks")
+        return session_totals(self._sessions.totals(), "tx_name", "n_trades", "n_stocks")
 
 
 class TradePriceMatch(TableJob):

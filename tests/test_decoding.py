@@ -81,6 +81,7 @@ def test_only_one_complete_json_object_is_an_object():
     cut_off = [whole[:end] for end in range(len(whole))]
     others = [f"{whole}{tail}" for tail in (" x", ",", "]", "}", whole, f",{whole}")]
     others += [None, "null", "7", '"a"', f"[{whole}]", "{'a': 'x'}", '{a: "x"}', '{"a": "x",}', '{"d": NaN}']
+    others += [whole + ',{"__end_of_text__":0}] junk']
     decoded = with_json_members(lines(whole, f" {whole}\t", "{}", *cut_off, *others), "line", {"a": STRING})
     objects = [(whole, True, 'x"}'), (f" {whole}\t", True, 'x"}'), ("{}", True, None)]
     assert_rows(decoded, objects + [(text, False, None) for text in cut_off + others])

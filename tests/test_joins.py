@@ -3,8 +3,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from matinee.operators.joins import fanout_join, lookup_join
-from matinee.settings import BROADCAST_BYTES
+from matinee.operators.joins import catalog_join, fanout_join, lookup_join
+from matinee.settings import BROADCAST_BYTES, LARGE_GROUP_SIZE
 from matinee.sources.scratch import materialize
 from tests.support import assert_rows, executed_plan, frame, rows_of
 
@@ -43,6 +43,14 @@ def test_lookup_join_equals_a_nested_loop(how, is_measured):
     assert_rows(joined, nested_loop_join(ROWS, LOOKUP, how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("large_group", [20, 1000])
+def test_catalog_join_equals_a_nested_loop(configure, no_broadcasts, how, large_group):
+    configure({LARGE_GROUP_SIZE: large_group})
+    joined = catalog_join(frame(ROWS, "key string, a int"), frame(PARTNERS, "key string, b int"), "key", how)
+    assert_rows(joined, nested_loop_join(ROWS, PARTNERS, how))
+
+
 def test_fanout_join_refuses_join_types_that_salting_would_break():
     with pytest.raises(ValueError, match="inner"):
         fanout_join(frame(ROWS, "key string, a int"), frame(PARTNERS, "key string, b int"), "key", "full")
@@ -77,3 +85,11 @@ def test_lookup_join_lets_spark_split_a_hot_key_between_two_groupings(spark, no_
     rows = a_third_on_one_key(spark, 30_000)
     joined = lookup_join(rows, rows.groupBy("key").count(), "key")
     assert "skew=true" in executed_plan(joined.groupBy("key").agg(F.max("value"), F.max("count")))
+
+
+def test_catalog_join_spreads_a_key_with_many_lines_over_tasks(spark, no_broadcasts):
+    side = a_third_on_one_key(spark, 1500)
+    joined = catalog_join(side, side.select("key"), "key")
+    per_task = dict(rows_of(joined.groupBy(F.spark_partition_id()).count()))
+    assert sum(per_task.values()) == 500 * 500 + 1000
+    assert max(per_task.values()) < sum(per_task.values()) / 2

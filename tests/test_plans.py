@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from matinee.plans.facts import attach_movies
 from matinee.queries import action_log, catalog, lookups, market, recommendations, steps
+from matinee.queries.inputs import read_actions, read_movies
+from matinee.sources import scratch
 from tests.support import executed_plan
 
 
@@ -36,3 +39,24 @@ def test_recommendations_are_shuffled_before_they_multiply_and_not_after(archive
     plan = executed_plan(archive.run(recommendations.recommend_pairs))
     assert plan.count("ShuffleQueryStage") == 1
     assert plan.rindex("BroadcastHashJoin") < plan.index("ShuffleQueryStage")
+
+
+@pytest.mark.parametrize(("query", "n_copies"), [(action_log.actions_with_movies, 0), (recommendations.user_action_job, 1)])
+def test_the_log_is_not_copied_to_be_joined_with_a_large_catalogue(archive, no_broadcasts, monkeypatch, query, n_copies):
+    n_rows, size = [], scratch.Size
+    monkeypatch.setattr(scratch, "Size", lambda *figures: n_rows.append(figures[0]) or size(*figures))
+    archive.run(query).count()
+    n_lines = archive.table("action_lines").count()
+    assert sum(0.9 * n_lines < n <= n_lines for n in n_rows) == n_copies
+
+
+def test_a_hit_movie_is_spread_over_tasks_in_that_join(larger_archive, no_broadcasts, configure):
+    configure(
+        {
+            "spark.sql.shuffle.partitions": 256,
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+        }
+    )
+    actions = larger_archive.run(read_actions).repartition(8)
+    assert "skew=true" in executed_plan(attach_movies(actions, larger_archive.run(read_movies)))

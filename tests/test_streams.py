@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import json
+import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -14,8 +18,9 @@ from matinee.queries import feed_streams, viewer_streams
 from matinee.queries.action_log import USER_ANALYTICS_JOB_SQL
 from matinee.queries.inputs import FEEDS, NOT_BLANK, read_feeds, read_movies
 from matinee.sources.files import read_facts, read_lines
+from matinee.sources.inbox import KeyedInbox
 from matinee.sources.storage import Folder
-from matinee.sources.streams import record_stream
+from matinee.sources.streams import FeedSource, record_stream
 from matinee.sources.tables import RECORD_SCHEMA
 from matinee.streaming.actions import ActionAnalytics, RecommendUpsert, TrendingMovies
 from matinee.streaming.delivery import Consumer, DropResends, ShardLoad, Tail
@@ -23,7 +28,7 @@ from matinee.streaming.ingest import OUTGOING_SCHEMA, PriceIngest, RepublishPric
 from matinee.streaming.lookups import LookupHitRate
 from matinee.streaming.prices import LatestPrice, MovingAverage, PriceBars, PriceJumps
 from matinee.streaming.trades import TradeCounts, TradePriceMatch, TraderSessions
-from tests.support import Inbox, Stopped, assert_rows, at, definition_of, frame, rows_of, stop
+from tests.support import Inbox, Stopped, arrow_table, assert_rows, at, definition_of, frame, rows_of, stop
 
 
 @pytest.fixture
@@ -98,8 +103,8 @@ def test_every_trade_record_is_counted_late_or_quarantined(archive, rough_run):
     archive.assert_defined_by(job.quarantine.read().select("seq_no", "payload"), skipped)
 
 
-def land(folder, seq_nos, time: str = "05 10:00:00") -> None:
-    records = [(seq_no, f"shard-{seq_no % 2}", "key", at(time), "{}") for seq_no in seq_nos]
+def land(folder, seq_nos, arrival: str = "05 10:00:00") -> None:
+    records = [(seq_no, f"shard-{seq_no % 2}", "key", at(arrival), "{}") for seq_no in seq_nos]
     frame(records, RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(str(folder))
 
 
@@ -154,8 +159,8 @@ def test_a_batch_whose_commit_was_lost_is_not_ingested_twice(spark, tmp_path):
 
 def test_a_minute_of_shard_load_goes_on_across_a_restart(spark, tmp_path):
     job = ShardLoad(spark, f"{tmp_path}/job")
-    for seq_nos, time in [([0, 1, 2], "05 10:00:10"), ([4], "05 10:00:59")]:
-        land(tmp_path / "feed", seq_nos, time)
+    for seq_nos, arrival in [([0, 1, 2], "05 10:00:10"), ([4], "05 10:00:59")]:
+        land(tmp_path / "feed", seq_nos, arrival)
         job.drain(record_stream(spark, f"{tmp_path}/feed").withColumn("feed", F.lit("price")))
     minute = at("05 10:00:00")
     assert_rows(job.result(), [("price", "shard-0", minute, 3, 15), ("price", "shard-1", minute, 1, 5)])
@@ -177,3 +182,133 @@ def test_republished_ticks_can_be_streamed_and_decode_to_their_values(spark, tmp
     skipped = f"WITH {FEEDS} SELECT seq_no, payload FROM price_records ANTI JOIN ticks USING (seq_no)"
     quarantine = spark.read.parquet(f"{job.folder}/quarantine")
     archive.assert_defined_by(quarantine.select("seq_no", "payload"), skipped)
+
+
+def test_a_feed_that_lags_by_days_still_counts_towards_shard_load(spark, tmp_path):
+    job, feeds = ShardLoad(spark, f"{tmp_path}/job"), [tmp_path / "prices", tmp_path / "trades"]
+    feeds[1].mkdir()
+    for feed, seq_nos, arrival in [(0, [0], "08 10:00:00"), (0, [2], "08 10:00:30"), (1, [0, 2, 4], "04 09:00:00")]:
+        land(feeds[feed], seq_nos, arrival)
+        job.drain(both_feeds(*[record_stream(spark, str(path)) for path in feeds]))
+    assert_rows(job.result().select("feed", "n_records"), [("price", 2), ("trade", 3)])
+
+
+def test_a_file_that_is_a_month_older_than_the_newest_is_ingested(spark, tmp_path):
+    job, feed = PriceIngest(spark, f"{tmp_path}/job"), tmp_path / "feed"
+    land(feed, [0])
+    job.drain(record_stream(spark, str(feed)))
+    pq.write_table(arrow_table([(1, "s", "k", at("04 09:00:00"), "{}")], RECORD_SCHEMA), feed / "restored.parquet")
+    os.utime(feed / "restored.parquet", (0, time.time() - 31 * 86_400))
+    job.drain(record_stream(spark, str(feed)))
+    assert delivered(job) == [0, 1]
+
+
+@pytest.mark.parametrize(
+    ("backlog", "lost_logs", "expected"),
+    [
+        ([0, 1], [], [10]),
+        ([], [], [10]),
+        ([0, 1], ["commits"], [10]),
+        ([0, 1], ["commits", "offsets"], [0, 1, 10]),
+    ],
+)
+def test_a_tail_that_is_stopped_while_it_attaches_loses_nothing(spark, tmp_path, monkeypatch, backlog, lost_logs, expected):
+    (tmp_path / "feed").mkdir()
+    for seq_no in backlog:
+        land(tmp_path / "feed", [seq_no])
+    stream = record_stream(spark, f"{tmp_path}/feed", files_per_batch=1).withColumn("feed", F.lit("price"))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Folder, "publish", stop)
+        Tail(spark, f"{tmp_path}/job").drain(stream)
+    # An earlier stop is one after which Spark's later logs have no entry yet.
+    for log in lost_logs:
+        for entry in (tmp_path / "job" / "checkpoints" / Tail.SINK / log).iterdir():
+            entry.unlink()
+    land(tmp_path / "feed", [10])
+    tail = Tail(spark, f"{tmp_path}/job")
+    tail.drain(stream)
+    assert delivered(tail) == expected
+
+
+def test_a_stop_that_is_requested_inside_a_batch_repeats_nothing(spark, tmp_path):
+    feed, inbox = tmp_path / "feed", Inbox(tmp_path / "inbox")
+    land(feed, range(500))
+    land(feed, range(500, 600))
+    receive, stream = inbox.receiver(), record_stream(spark, str(feed), files_per_batch=1)
+    consumer = Consumer(spark, f"{tmp_path}/job", lambda group: (receive(group), time.sleep(0.3)))
+    with ThreadPoolExecutor() as threads:
+        running = threads.submit(consumer.run, stream, "1 second")
+        while not any((tmp_path / "inbox").iterdir()) and not running.done():
+            time.sleep(0.02)
+        consumer.request_stop()
+        running.result()
+    assert delivered(consumer) == list(range(500))
+    consumer.drain(stream)
+    assert [record["seq_no"] for group in inbox.groups() for record in group] == list(range(600))
+
+
+def test_a_failure_inside_a_batch_leaves_each_record_once_in_a_keyed_receiver(spark, tmp_path):
+    land(tmp_path / "feed", range(250))
+    inbox = KeyedInbox(spark, f"{tmp_path}/the inbox", RECORD_SCHEMA, ["seq_no"])
+    receive, stream = inbox.receiver(), record_stream(spark, f"{tmp_path}/feed")
+    with pytest.raises(StreamingQueryException):
+        Consumer(spark, f"{tmp_path}/job", lambda group: receive(group) if len(group) == 100 else 1 / 0).drain(stream)
+    consumer = Consumer(spark, f"{tmp_path}/job", receive, group_size=70)
+    consumer.drain(stream)
+    assert_rows(inbox.read(), rows_of(consumer.result()))
+    assert delivered(consumer) == list(range(250))
+
+
+def test_a_source_with_its_own_schema_is_mapped_by_expressions(spark, tmp_path):
+    (tmp_path / "feed").mkdir()
+    (tmp_path / "feed" / "a.json").write_text('{"meta": {"offset": 9007199254740993}, "ms": 1709632800123, "body": "e30="}')
+    columns = {"seq_no": "meta.offset", "shard_id": "'s'", "partition_key": "''"}
+    columns |= {"arrived_at": "timestamp_millis(ms)", "payload": "unbase64(body)"}
+    source = FeedSource("json", {"path": f"{tmp_path}/feed"}, columns, "meta struct<offset: long>, ms long, body string")
+    consumer = Consumer(spark, f"{tmp_path}/job", lambda group: None)
+    consumer.drain(source.stream(spark))
+    assert_rows(consumer.result(), [(9007199254740993, "s", "", at("05 10:00:00.123"), "{}")])
+
+
+def tick(seq_no: int, event_time: str, price: str | float, name: str = "X") -> tuple:
+    payload = f'{{"event_time": "2024-03-{event_time}", "name": "{name}", "price": {price}}}'
+    return seq_no, "s", "k", at("09 00:00:00"), payload
+
+
+def test_a_price_that_overflows_is_quarantined(spark, tmp_path):
+    frame([tick(1, "05 10:00:00", "1e999"), tick(2, "05 10:00:00", "1e99")], RECORD_SCHEMA).write.parquet(f"{tmp_path}/feed")
+    job = RepublishPrices(spark, f"{tmp_path}/job")
+    job.drain(record_stream(spark, f"{tmp_path}/feed"))
+    assert delivered(job) == [2]
+    assert_rows(spark.read.parquet(f"{job.folder}/quarantine").select("seq_no"), [(1,)])
+
+
+def test_late_ticks_add_and_withdraw_alerts_across_days(spark, tmp_path):
+    job = PriceJumps(spark, str(tmp_path))
+    batches = [
+        ([tick(1, "04 10:00:00", 100), tick(2, "07 10:00:00", 108), tick(3, "07 11:00:00", 108)], [2]),
+        ([tick(4, "05 10:00:00", 104)], []),
+        ([tick(5, "07 10:30:00", 200)], [3, 5]),
+        ([tick(6, "05 12:00:00", 100)], [2, 3, 5]),
+    ]
+    for batch_id, (records, alerts) in enumerate(batches):
+        job.apply(frame(records, RECORD_SCHEMA), batch_id)
+        assert delivered(job) == alerts
+
+
+def test_fifty_batches_of_one_day_write_and_keep_rows_in_line_with_their_input(spark, tmp_path, monkeypatch):
+    (tmp_path / "feed").mkdir()
+    for batch in range(50):
+        records = [tick(20 * batch + n, f"05 10:{batch // 2:02}:{batch:02}", 1 + batch, f"S{n}") for n in range(20)]
+        pq.write_table(arrow_table(records, RECORD_SCHEMA), tmp_path / "feed" / f"{batch:02}.parquet")
+    job, written, publish = PriceBars(spark, f"{tmp_path}/job"), {}, Folder.publish
+
+    def on_disk() -> dict:
+        return {file: pq.read_metadata(file).num_rows for file in (tmp_path / "job").rglob("*.parquet")}
+
+    monkeypatch.setattr(Folder, "publish", lambda *marker: (written.update(on_disk()), publish(*marker)))
+    job.drain(record_stream(spark, f"{tmp_path}/feed", files_per_batch=1))
+    assert_rows(job.result().groupBy("n_ticks", F.col("close_price") - F.col("open_price")).count(), [(2, 1.0, 500)])
+    assert sum(written.values()) < 1.5 * 1000
+    job.tables[0].expire()
+    assert sum(on_disk().values()) < 0.7 * 1000

@@ -9,10 +9,10 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from matinee.settings import BROADCAST_BYTES
+from matinee.settings import BROADCAST_BYTES, STORE_BUCKETS
 from matinee.sources import versioned
 from matinee.sources.keyed import read_store, recommendation_store
-from matinee.sources.scratch import checkpoint_dir, fits_broadcast, materialize, scratch_scope, size_of
+from matinee.sources.scratch import checkpoint_dir, fits_broadcast, materialize, release, scratch_scope, size_of
 from matinee.sources.storage import Folder
 from matinee.sources.tables import PAIR_SCHEMA
 from matinee.sources.versioned import VersionedTable, superseded_folders
@@ -135,3 +135,37 @@ def test_a_missing_store_is_an_error_but_an_empty_one_is_not(spark, tmp_path):
         read_store(spark, str(tmp_path))
     recommendation_store(spark, str(tmp_path)).upsert(pairs())
     assert_rows(read_store(spark, str(tmp_path)), [])
+
+
+def test_a_change_and_a_lookup_touch_only_their_buckets(spark, tmp_path, configure):
+    stored = [(f"user {n}", item) for n in range(100) for item in "ab"]
+    configure({STORE_BUCKETS: 10})
+    recommendation_store(spark, str(tmp_path)).sync(frame(stored, PAIR_SCHEMA))
+    configure({STORE_BUCKETS: 3})
+    store = recommendation_store(spark, str(tmp_path))
+    before, theirs = files_of(store.read()), store.near(frame([("user 0",)], "user_id string"))
+    assert (len(before), len(files_of(theirs))) == (10, 1)
+    assert_rows(theirs.where("user_id = 'user 0'"), stored[:2])
+    store.sync(frame(stored[1:], PAIR_SCHEMA))
+    assert before - files_of(store.read()) == files_of(theirs)
+    assert_rows(store.read(), stored[1:])
+
+
+def test_expiry_removes_only_unused_data_of_this_process(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, partition_by=F.col("day"))
+    (tmp_path / "data" / "of an earlier run").mkdir(parents=True)
+    table.overwrite(frame([("mon", 1), ("tue", 1)], SCHEMA))
+    for n in (2, 3):
+        table.overwrite(frame([("tue", n)], SCHEMA), ["tue"])
+    for keep_versions, n_files in [(3, 4), (2, 3), (1, 2)]:
+        table.expire(keep_versions)
+        assert len(list(tmp_path.rglob("*.parquet"))) == n_files
+    assert_rows(table.read(), [("mon", 1), ("tue", 3)])
+    assert superseded_folders(spark, table.path) == [f"{tmp_path}/data/of an earlier run"]
+
+
+def test_a_released_table_leaves_no_files(spark):
+    table = materialize(spark.range(3))
+    files = files_of(table)
+    release(table)
+    assert not any(file.parent.exists() for file in files)
