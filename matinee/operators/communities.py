@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators.joins import lookup_join
-from matinee.sources.scratch import is_empty, materialize, size_of
+from matinee.sources.scratch import is_empty, materialize, release, size_of
 
 
 def label_communities(members: DataFrame, min_gain: float = 0.01) -> DataFrame:
@@ -18,20 +20,24 @@ def label_communities(members: DataFrame, min_gain: float = 0.01) -> DataFrame:
     """
     members = materialize(members)
     n_seats = size_of(members).n_rows
-    labelled = members.withColumn("label", F.col("node"))
-    while not is_empty(moves := _best_moves(labelled, n_seats)):
-        moved = lookup_join(labelled, moves, "label", "left")
+    labelled = materialize(members.withColumn("label", F.col("node")))
+    gain = math.inf
+    while 2 * gain >= min_gain * n_seats and not is_empty(moves := _best_moves(labelled, n_seats)):
+        before, moved = labelled, lookup_join(labelled, moves, "label", "left")
         labelled = materialize(moved.select("node", "group", F.coalesce("into", "label").alias("label")))
-        if 2 * moves.agg(F.sum("gain")).first()[0] < min_gain * n_seats:
-            break
-    return materialize(labelled.select("node", "label").distinct())
+        gain = moves.agg(F.sum("gain")).first()[0]
+        release(before, moves)
+    labels = materialize(labelled.select("node", "label").distinct())
+    release(labelled)
+    return labels
 
 
 def _best_moves(labelled: DataFrame, n_seats: int) -> DataFrame:
     """(label, into, gain) for communities whose best partner is larger and stays where it is."""
     expected = F.col("own.volume") / max(n_seats, 1) * F.col("other.volume")
+    seats = _seats(labelled)
     wishes = materialize(
-        _ties(labelled)
+        _ties(seats)
         .withColumn("gain", F.col("strength") - expected)
         .where(F.col("gain") > 0)
         .groupBy("own")
@@ -40,18 +46,24 @@ def _best_moves(labelled: DataFrame, n_seats: int) -> DataFrame:
         .select("own.label", F.col("best.other.label").alias("into"), "best.gain")
     )
     leaving = wishes.select(F.col("label").alias("into"))
-    return materialize(lookup_join(wishes, leaving, "into", "left_anti"))
+    moves = materialize(lookup_join(wishes, leaving, "into", "left_anti"))
+    release(seats, wishes)
+    return moves
 
 
-def _ties(labelled: DataFrame) -> DataFrame:
-    """(own, other, strength) in both directions. Each side is a struct that sorts by volume."""
+def _seats(labelled: DataFrame) -> DataFrame:
+    """(group, community, seats), materialized. A community is a struct that sorts by volume."""
     volumes = labelled.groupBy("label").agg(F.count("*").alias("volume"))
     community = F.struct("volume", F.xxhash64("label").alias("lot"), "label")
-    seats = materialize(
+    return materialize(
         lookup_join(labelled, volumes, "label")
         .groupBy("group", community.alias("community"))
         .agg(F.count("*").alias("seats"))
     )
+
+
+def _ties(seats: DataFrame) -> DataFrame:
+    """(own, other, strength) between communities, in both directions."""
     leaders = seats.groupBy("group").agg(
         F.max(F.struct("seats", "community")).alias("leader"), F.sum("seats").alias("size")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from matinee.operators.joins import lookup_join
 from matinee.operators.ordered import first_k
-from matinee.sources.scratch import materialize
+from matinee.sources.scratch import materialize, release
 
 _NO_DISTANCE = 1e-6
 
@@ -34,9 +34,12 @@ def k_means(vectors: DataFrame, k: int, max_misplaced: float = 0.03) -> Clusteri
     vectors = materialize(vectors)
     assigned = materialize(_by_main_dimension(vectors, k))
     sizes = assigned.agg(_sizes("cluster", k)).first()[0]
+    spent = [assigned]
     while True:
         centres = materialize(_centres(vectors, assigned, sizes))
         members = materialize(_with_nearest(assigned.join(_distances(vectors, centres, sizes), "id")))
+        release(*spent)
+        spent = [centres, members]
         n_misplaced, n_off_centre, next_sizes = members.agg(
             F.count_if(F.col("nearest") != F.col("cluster")),
             F.count_if(F.col("distance") > _NO_DISTANCE),
@@ -45,6 +48,7 @@ def k_means(vectors: DataFrame, k: int, max_misplaced: float = 0.03) -> Clusteri
         vacant = [cluster for cluster, size in enumerate(sizes) if size == 0]
         if vacant and n_off_centre:
             assigned = materialize(_refill(members, vacant))
+            spent.append(assigned)
             sizes = assigned.agg(_sizes("cluster", k)).first()[0]
         elif n_misplaced > max_misplaced * sum(sizes):
             assigned, sizes = members.select("id", F.col("nearest").alias("cluster")), next_sizes

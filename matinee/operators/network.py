@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from matinee.operators.joins import fanout_join, lookup_join
 from matinee.operators.sets import large_groups, set_fingerprint
-from matinee.sources.scratch import is_empty, materialize
+from matinee.sources.scratch import is_empty, materialize, release
 
 
 class Network:
@@ -71,9 +71,12 @@ def page_rank(network: Network, iterations: int, damping: float) -> DataFrame:
     n_nodes, n_alone = nodes.agg(F.greatest(F.count("*"), F.lit(1)), F.count_if(is_alone)).first()
     base = 1 / n_nodes
     scores = nodes.where(~is_alone).withColumn("score", F.lit(base))
+    spent = []
     for _ in range(iterations):
         base = (1 - damping + damping * n_alone * base) / n_nodes
-        shares = scores.select("node", (F.col("score") / F.col("degree")).alias("value"))
+        shares = materialize(scores.select("node", (F.col("score") / F.col("degree")).alias("value")))
+        release(*spent)
+        spent = [shares]
         received = network.sum_of_neighbours(shares)
         scores = received.select("node", "degree", (base + damping * F.col("value")).alias("score"))
     return scores.unionByName(nodes.where(is_alone).withColumn("score", F.lit(base)))

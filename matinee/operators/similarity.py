@@ -5,26 +5,30 @@ Both operators take distinct rows (id, element) of strings.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.operators.joins import fanout_join, lookup_join
 from matinee.operators.ordered import top_k
 from matinee.operators.sets import large_groups
+from matinee.operators.tag_search import nearest_by_tags
 from matinee.sources.scratch import is_empty, materialize
 
-# A set with this many tags is indexed under their 63 combinations.
-_MAX_TAGS = 6
+# A set with up to this many tags is indexed under all their combinations; others are searched in blocks.
+_FEW_TAGS = 6
 _SLACK = 1e-9
 
 
 def most_similar(members: DataFrame, k: int) -> DataFrame:
     """Each set's `k` most similar others: (id, rank_no, other_id, n_shared, similarity).
 
-    Ties go to the lesser id. A set's few commonest elements are its *tags*. Among the sets that
-    share nothing but a given combination of tags with one, the smallest are the most similar, so
-    the `k + 1` smallest holders of each combination stand for all of them. Only sets that share
-    some other element are compared directly.
+    Ties go to the lesser id. A set's common elements are its *tags*, and their holders are never
+    paired up. Among the sets that share nothing but a given combination of tags with one, the
+    smallest are the most similar, so the `k + 1` smallest holders of each combination stand for all
+    of them. Sets with too many combinations are left to `nearest_by_tags`. Only sets that share some
+    other element are compared directly.
     """
     members = materialize(members)
     sizes = members.groupBy("id").agg(F.count("*").alias("size"))
@@ -33,13 +37,21 @@ def most_similar(members: DataFrame, k: int) -> DataFrame:
         postings = materialize(lookup_join(members, sizes, "id"))
         return _best(_count_shared(_pair_up(postings, postings, ["element"]), F.lit(0)), k)
 
-    sets = materialize(_with_tags(sizes, lookup_join(members, common, "element")))
-    tags_shared = F.size(F.array_intersect("tags", "other_tags"))
-    direct = _best(_count_shared(_untagged_pairs(members, sets), tags_shared), k)
-    by_tags = _tagged_pairs(sets, k).withColumn("n_shared", tags_shared)
-    # A pair found both ways has its full count in `direct`, or is beaten by k pairs there.
+    numbered = materialize(common.select("element", F.monotonically_increasing_id().alias("tag")))
+    tags = lookup_join(members, numbered, "element").select("id", "tag")
+    sets = materialize(_with_tags(sizes, tags))
+    has_few = F.size("tags") <= _FEW_TAGS
+    short_lists = sets.withColumn("tags", F.when(has_few, F.col("tags")))
+    postings = materialize(lookup_join(lookup_join(members, common, "element", "left_anti"), short_lists, "id"))
+    pairs, tags_shared = _pair_up(postings, postings, ["element"]), F.array_size(F.array_intersect("tags", "other_tags"))
+    found = [_tagged_pairs(sets.where(has_few), k).withColumn("n_shared", tags_shared)]
+    if sets.where(~has_few).isEmpty():
+        found.append(_best(_count_shared(pairs, tags_shared), k))
+    else:
+        found += [_best(_count_with_tags(pairs, tags_shared, tags), k), nearest_by_tags(sets, ~has_few, k)]
+    # A pair that also shares another element has its full count among the direct ones, or is beaten by k there.
     columns = ["id", "other_id", "both_sizes", "n_shared"]
-    candidates = direct.select(*columns).unionByName(by_tags.select(*columns))
+    candidates = reduce(DataFrame.union, [part.select(*columns) for part in found])
     return _best(candidates.groupBy(*columns[:3]).agg(F.max("n_shared").alias("n_shared")), k)
 
 
@@ -103,22 +115,25 @@ def _best(counts: DataFrame, k: int) -> DataFrame:
     return top_k(scored, ["id"], [F.desc("similarity"), "other_id"], k)
 
 
-def _with_tags(sizes: DataFrame, common_members: DataFrame) -> DataFrame:
-    tags = (
-        top_k(common_members, ["id"], [F.desc("n_members"), "element"], _MAX_TAGS)
-        .groupBy("id")
-        .agg(F.sort_array(F.collect_list("element")).alias("tags"))
-    )
-    return sizes.join(tags, "id", "left").withColumn("tags", F.coalesce("tags", F.array()))
+def _with_tags(sizes: DataFrame, tags: DataFrame) -> DataFrame:
+    listed = tags.groupBy("id").agg(F.sort_array(F.collect_list("tag")).alias("tags"))
+    return sizes.join(listed, "id", "left").withColumn("tags", F.coalesce("tags", F.array()))
 
 
-def _untagged_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """One row per two sets and shared element, unless both hold that element as a tag."""
-    is_tag = F.array_contains("tags", F.col("element"))
-    postings = materialize(lookup_join(members, sets, "id").withColumn("is_tag", is_tag))
-    partners = F.when(F.col("is_tag"), F.lit([False])).otherwise(F.lit([False, True]))
-    probes = postings.withColumn("is_tag", F.explode(partners))
-    return _pair_up(probes, postings, ["element", "is_tag"])
+def _count_with_tags(pairs: DataFrame, tags_shared: Column, tags: DataFrame) -> DataFrame:
+    """Like `_count_shared`. Where a list of tags was too long to travel, the smaller set's are looked up."""
+    pair = ["id", "other_id", "both_sizes"]
+    smaller = F.when(F.col("size") <= F.col("other_size"), F.col("id")).otherwise(F.col("other_id"))
+    counted = materialize(
+        pairs.groupBy(*pair, smaller.alias("smaller")).agg(
+            F.count("*").alias("n_shared"), F.max(tags_shared).alias("n_tags")
+        )
+    )
+    larger = F.when(F.col("smaller") == F.col("id"), F.col("other_id")).otherwise(F.col("id"))
+    asked = fanout_join(counted.where(F.isnull("n_tags")), tags.toDF("smaller", "tag"), "smaller")
+    held = lookup_join(asked.withColumn("larger", larger), tags.toDF("larger", "tag"), ["larger", "tag"], "left_semi")
+    known = counted.select(*pair, (F.col("n_shared") + F.coalesce("n_tags", F.lit(0))).alias("n_shared"))
+    return known.union(held.select(*pair, F.lit(1))).groupBy(*pair).agg(F.sum("n_shared").alias("n_shared"))
 
 
 def _tagged_pairs(sets: DataFrame, k: int) -> DataFrame:

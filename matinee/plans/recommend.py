@@ -69,8 +69,8 @@ def reasons(index: TasteIndex) -> DataFrame:
         return F.sort_array(F.collect_list(F.when(F.col("kind") == kind, F.col("feature"))))
 
     sources = index.links().groupBy("user_id", *FEATURE).agg(F.min("item_id").alias("source"))
-    return (
-        unseen(match_features(sources, index.item_features), index.views)
+    explained = (
+        match_features(sources, index.item_features)
         .groupBy(*PAIR)
         .agg(
             shared(ACTOR).alias("shared_actors"),
@@ -78,6 +78,7 @@ def reasons(index: TasteIndex) -> DataFrame:
             F.min("source").alias("because_item"),
         )
     )
+    return unseen(explained, index.views)
 
 
 def cold_movie_audience(index: TasteIndex, movies: DataFrame) -> DataFrame:

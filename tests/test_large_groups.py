@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from matinee.plans import audience, costars, neighbours, reach
 from matinee.plans.tastes import TasteIndex
+from matinee.sources.scratch import materialize
 from tests.support import assert_rows
 
 SIZE = 50_000
@@ -51,3 +54,24 @@ def test_frequent_sets_when_a_crawler_touches_every_movie(ids):
     fan = views(F.lit("fan"), ids.where(F.col("id") <= SECOND))
     actions = views(F.lit("crawler"), ids).union(views(F.col("id"), ids)).union(fan)
     assert_rows(audience.frequent_movie_sets(actions, min_users=2), [([FIRST, SECOND], 2)])
+
+
+@pytest.mark.parametrize("coverage", [1.0, 0.9])
+def test_co_watched_movies_under_twenty_crawlers(spark, coverage):
+    random = np.random.default_rng(0)
+    crawled, n_fans = random.random((SIZE, 20)) < coverage, random.integers(0, 2, SIZE)
+    movies, crawlers = np.nonzero(crawled)
+    items, users = np.append(movies, np.flatnonzero(n_fans)), np.append(crawlers, 20 + np.flatnonzero(n_fans))
+    actions = spark.createDataFrame(pa.table({"user": users, "item": items})).select(
+        F.col("user").cast("string").alias("user_id"), F.format_string("%05d", "item").alias("item_id")
+    )
+    nearest = materialize(neighbours.co_watched_movies(actions))
+    assert nearest.count() == 10 * SIZE
+
+    sizes, checked, expected = crawled.sum(axis=1) + n_fans, range(0, SIZE, 250), []
+    for movie in checked:
+        shared = (crawled & crawled[movie]).sum(axis=1)
+        similarity = np.where(np.arange(SIZE) == movie, 0, shared / (sizes + sizes[movie] - shared))
+        for rank, other in enumerate(np.argsort(-similarity, kind="stable")[:10], start=1):
+            expected.append((f"{movie:05}", rank, f"{other:05}", int(shared[other]), float(similarity[other])))
+    assert_rows(nearest.where(F.col("item_id").isin([f"{movie:05}" for movie in checked])), expected)

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from matinee.plans import costars, neighbours
-from matinee.settings import LARGE_GROUP_SIZE
+from matinee.settings import BROADCAST_BYTES, LARGE_GROUP_SIZE
 from matinee.sources.tables import MOVIE_SCHEMA
 from tests.support import assert_rows, frame, rows_of, sets_of
 
@@ -65,7 +65,9 @@ def test_degrees_of_separation():
     assert_rows(costars.separation(frame(CATALOG, MOVIE_SCHEMA)), expected)
 
 
-def test_clusters_follow_chains_of_any_length():
+@pytest.mark.parametrize("broadcast_bytes", [1500, 1 << 20])
+def test_clusters_follow_chains_of_any_length(configure, broadcast_bytes):
+    configure({BROADCAST_BYTES: broadcast_bytes})
     catalog = CATALOG + [(f"link {n}", None, [f"c{n}", f"c{n + 1}"], []) for n in range(150)]
     clusters = []
     for movie, features in features_of(catalog).items():
@@ -77,7 +79,9 @@ def test_clusters_follow_chains_of_any_length():
     assert_rows(neighbours.movie_clusters(frame(catalog, MOVIE_SCHEMA)), expected)
 
 
-def test_walk_scores_are_within_a_hundredth_of_the_exact_chances():
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_walk_scores_are_within_a_hundredth_of_the_exact_chances(configure, broadcast_bytes):
+    configure({BROADCAST_BYTES: broadcast_bytes})
     catalog = CATALOG + [(f"drama {n}", None, [f"a{n}"], ["drama"]) for n in range(80)]
     features = {movie: own for movie, own in features_of(catalog).items() if own}
     columns = sorted(set().union(*features.values()))

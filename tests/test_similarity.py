@@ -8,6 +8,7 @@ from itertools import combinations
 
 import pytest
 
+from matinee.operators import tag_search
 from matinee.operators.itemsets import frequent_itemsets
 from matinee.operators.similarity import most_similar, similar_pairs
 from matinee.settings import LARGE_GROUP_SIZE
@@ -31,9 +32,10 @@ def jaccard(a: set, b: set) -> float:
     return len(a & b) / len(a | b)
 
 
-@pytest.mark.parametrize("large_group", [1, 8, 1000])
-def test_most_similar_is_exact_however_many_elements_count_as_common(configure, large_group):
+@pytest.mark.parametrize(("large_group", "block"), [(1, 2048), (1, 7), (8, 12), (1000, 2048)])
+def test_most_similar_is_exact_however_many_elements_count_as_common(configure, monkeypatch, large_group, block):
     configure({LARGE_GROUP_SIZE: large_group})
+    monkeypatch.setattr(tag_search, "_SHAPES_PER_BLOCK", block)
     sets = random_sets(90, 60)
     expected = []
     for name, own in sets.items():
