@@ -6,13 +6,16 @@ import argparse
 import inspect
 import logging
 import pkgutil
+import signal
 from collections.abc import Callable, Sequence
 from typing import NamedTuple, get_type_hints
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from matinee.jobs.backfill import backfill_analytics
 from matinee.jobs.catalog import merge_delivery
+from matinee.jobs.erasure import erase_users, keep_facts
 from matinee.jobs.export import export_store
 from matinee.jobs.incremental_analytics import extend_analytics
 from matinee.jobs.incremental_recommend import extend_recommendations
@@ -38,11 +41,14 @@ JOBS = {
     "merge-catalog": merge_delivery,
     "analytics": build_analytics,
     "extend-analytics": extend_analytics,
+    "backfill-analytics": backfill_analytics,
     "user-actions": process_actions,
     "extend-recommendations": extend_recommendations,
     "sync-store": sync_store,
     "export-store": export_store,
     "publish-store": publish_store,
+    "keep-facts": keep_facts,
+    "erase-users": erase_users,
     "dry-run": dry_run,
     "lookup": answer_lookups,
     "show-user": show_user,
@@ -60,8 +66,13 @@ class Stream(NamedTuple):
 
 
 _FEEDS = ("prices_path", "trades_path")
+_SOURCE_HELP = (
+    "a landing folder of Parquet files, or any Spark stream source as JSON: "
+    '{"format": "json", "options": {"path": "..."}, "columns": {"payload": "Data"}}'
+)
 
 STREAMS = {
+    "ingest-feeds": Stream(ingest.SourceIngest, record_stream, _FEEDS),
     "consume": Stream(delivery.Consumer, record_stream),
     "tail": Stream(delivery.Tail, record_stream, _FEEDS),
     "drop-resends": Stream(delivery.DropResends, record_stream),
@@ -90,7 +101,7 @@ _SIDE_INPUTS = {
 }
 
 # How the text of an option becomes the value of a parameter of each type.
-_PARSERS = {str: str, int: int, int | None: int, float | None: float, Receiver: pkgutil.resolve_name}
+_PARSERS = {str: str, int: int, int | None: int, float: float, float | None: float, Receiver: pkgutil.resolve_name}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -121,7 +132,10 @@ def build_parser() -> argparse.ArgumentParser:
         command = _add_command(streams, name, stream.job)
         command.set_defaults(run=run_stream, stream=stream)
         sides = [option for option, _ in _side_inputs(stream.job).values()]
-        for option in [*stream.inputs, *sides, "output_path"]:
+        for option in stream.inputs:
+            hint = _SOURCE_HELP if stream.reader is record_stream else "a landing folder"
+            command.add_argument(f"--{option.replace('_', '-')}", required=True, help=hint)
+        for option in [*sides, "output_path"]:
             _add_option(command, option)
         if stream.job is delivery.Consumer:
             _add_option(command, "receiver", Receiver, default="matinee.cli:print_records")
@@ -148,18 +162,18 @@ def run_stream(
     receiver: Receiver | None = None,
     **paths: str,
 ) -> None:
-    """Run a streaming job until it has caught up, or for ever with --every."""
+    """Run a streaming job until it has caught up, or for ever with --every. SIGTERM ends it cleanly."""
     extras = {name: read(spark, paths[option]) for name, (option, read) in _side_inputs(stream.job).items()}
     if receiver is not None:
         extras["receiver"] = receiver
     job = stream.job(spark, output_path, **extras)
     sources = [stream.reader(spark, paths[option], files_per_batch) for option in stream.inputs]
     source = both_feeds(*sources) if stream.inputs == _FEEDS else sources[0]
-    if every is None:
-        job.drain(source)
-    else:
-        job.start(source, every)
-        spark.streams.awaitAnyTermination()
+    outer_handler = signal.signal(signal.SIGTERM, lambda *_: job.request_stop())
+    try:
+        job.run(source, every)
+    finally:
+        signal.signal(signal.SIGTERM, outer_handler)
 
 
 def run_query(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.delimited import first_field, has_more_fields, is_blank, other_fields
+from matinee.functions.delimited import first_field, has_more_fields, is_blank, other_fields, split_fields
 from matinee.functions.evaluation import once
 from matinee.functions.times import parse_unix_seconds
 
@@ -56,6 +56,11 @@ def decode_timed_actions(lines: DataFrame) -> DataFrame:
     )
 
 
+def decode_action_kinds(lines: DataFrame) -> DataFrame:
+    """The timed actions with their `kind`, the fourth field; null if a line has none."""
+    return decode_timed_actions(lines.withColumn("kind", F.get(split_fields(F.col("line")), 3)))
+
+
 def count_views(actions: DataFrame) -> DataFrame:
     """One row per user and item, with its number of actions."""
     return actions.groupBy(*PAIR).agg(F.count("*").alias("n_actions"))

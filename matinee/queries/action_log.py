@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matinee.jobs.backfill import LateMovieBackfill
 from matinee.jobs.incremental_analytics import IncrementalAnalytics
 from matinee.jobs.movie_detail import build_movie_detail
 from matinee.jobs.user_actions import archive_actions, build_analytics
@@ -21,6 +24,7 @@ from matinee.queries.inputs import (
 from matinee.queries.replay import Landing
 from matinee.sources.files import read_facts
 from matinee.sources.scratch import scratch_path
+from matinee.sources.storage import Folder
 from matinee.sources.tables import read_table
 
 
@@ -87,6 +91,31 @@ FROM facts GROUP BY run_no, user_id, actor, movie_type
 """
 
 
+def late_movie_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Park the actions that land before their movie, over two runs, and report when each was released."""
+    tables = ("action_lines", "movie_lines")
+    paths = [Landing(spark, data_dir, table).land_by_day() for table in tables]
+    backfill = LateMovieBackfill(spark, *paths, scratch_path(spark, "backfill"))
+    days = sorted({name.removeprefix("file_date=") for path in paths for name in Folder(spark, path).names()})
+    for last_day in days[len(days) // 2 :][:1] + days[-1:]:
+        backfill.run(date.fromisoformat(last_day))
+    return backfill.report()
+
+
+LATE_MOVIE_BACKFILL_SQL = f"""
+WITH {MOVIES}, {ACTIONS},
+usable AS (SELECT id, file_date AS since, len(actors) * len(movie_type) AS n FROM movies WHERE n > 0),
+released AS (
+    SELECT item_id, file_date, count(*) AS n_actions,
+           (SELECT min(greatest(since, file_date)) FROM usable WHERE id = item_id) AS released_on
+    FROM actions GROUP BY item_id, file_date
+)
+SELECT item_id, file_date, released_on, n_actions, CAST(n_actions * coalesce(sum(n), 0) AS BIGINT) AS n_facts
+FROM released LEFT JOIN usable ON id = item_id AND since <= released_on
+GROUP BY item_id, file_date, released_on, n_actions
+"""
+
+
 def action_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many action lines reach the recommender each day, and why the others do not."""
     lines = read_table(spark, data_dir, "action_lines")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matinee.jobs.viewer_sketches import ViewerSketches
 from matinee.plans import audience, estimates, tastes
+from matinee.plans.actions import decode_action_kinds
 from matinee.queries.inputs import (
     ACTIONS,
     FACTS,
@@ -125,6 +126,25 @@ GROUP BY user_id, session_no
 """
 
 
+def viewing_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each movie, how many users open it, then play it, then finish it."""
+    return audience.viewing_funnel(decode_action_kinds(read_table(spark, data_dir, "action_lines")))
+
+
+VIEWING_FUNNEL_SQL = """
+WITH steps AS (
+    SELECT DISTINCT f[1] AS user_id, f[2] AS item_id, f[3] AS time, f[4] AS kind
+    FROM (SELECT string_split(line, '_!_') AS f FROM action_lines) WHERE regexp_full_match(f[3], '[0-9]{10}')
+)
+SELECT o.item_id, count(DISTINCT o.user_id) AS n_opened, count(DISTINCT p.user_id) AS n_played,
+       count(DISTINCT f.user_id) AS n_finished, n_finished / n_opened AS finish_rate
+FROM (FROM steps WHERE kind = 'open') o
+LEFT JOIN (FROM steps WHERE kind = 'play') p ON p.user_id = o.user_id AND p.item_id = o.item_id AND p.time >= o.time
+LEFT JOIN (FROM steps WHERE kind = 'finish') f ON f.user_id = p.user_id AND f.item_id = p.item_id AND f.time >= p.time
+GROUP BY o.item_id
+"""
+
+
 def watched_next(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each movie, the five that its viewers most often turn to next, for an 'up next' shelf."""
     return audience.watched_next(read_timed_actions(spark, data_dir))

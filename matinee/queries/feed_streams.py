@@ -12,12 +12,21 @@ from matinee.plans.feeds import both_feeds
 from matinee.queries.inputs import FEEDS
 from matinee.queries.replay import Landing, replay
 from matinee.sources.scratch import scratch_path
+from matinee.sources.streams import FeedSource
 from matinee.streaming.delivery import Consumer, DropResends, ShardLoad, Tail
-from matinee.streaming.ingest import PriceIngest, RepublishPrices, TradeIngest
+from matinee.streaming.ingest import PriceIngest, RepublishPrices, SourceIngest, TradeIngest
 from matinee.streaming.prices import LatestPrice, MovingAverage, PriceBars, PriceJumps
 from matinee.streaming.trades import TradeCounts, TradePriceMatch, TraderSessions
 
 _ATTACHED_AT = datetime(2024, 3, 6, tzinfo=UTC)
+# The members that hold a record's columns in the feeds' JSON-lines files.
+_JSON_MEMBERS = {
+    "seq_no": "SequenceNumber",
+    "shard_id": "ShardId",
+    "partition_key": "PartitionKey",
+    "arrived_at": "ArrivalTime",
+    "payload": "Data",
+}
 
 
 def price_stream_consumer(spark: SparkSession, data_dir: str, receiver: Receiver | None = None) -> DataFrame:
@@ -64,6 +73,21 @@ FROM records WHERE arrived_at >= TIMESTAMP '{_ATTACHED_AT:%Y-%m-%d %H:%M:%S}'
 """
 
 
+def stream_source_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take in both feeds from JSON-lines record files, the trades only after a restart and all the prices."""
+    landings = [Landing(spark, data_dir, table) for table in ("price_records", "trade_records")]
+    sources = [FeedSource("json", {"path": landing.path}, _JSON_MEMBERS) for landing in landings]
+    folder = scratch_path(spark, "feeds")
+    for landing in landings:
+        landing.land_as_json(_JSON_MEMBERS)
+        job = SourceIngest(spark, folder)
+        job.drain(both_feeds(*[source.stream(spark) for source in sources]))
+    return job.result().select("feed", *_JSON_MEMBERS)
+
+
+STREAM_SOURCE_INGEST_SQL = f"WITH {FEEDS} SELECT feed, {', '.join(_JSON_MEMBERS)} FROM records"
+
+
 def price_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price feed decoded into a typed table, with nulls for what cannot be read."""
     return replay(spark, data_dir, PriceIngest, "price_records")

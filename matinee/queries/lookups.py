@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matinee.jobs.replies import run_all
 from matinee.plans import lookup
-from matinee.queries.inputs import ACTIONS, FACTS, REQUESTS, STORE, read_actions, read_timed_actions
+from matinee.plans.backtest import nightly_backtest
+from matinee.plans.movies import decode_movies
+from matinee.queries.inputs import ACTIONS, FACTS, MOVIES, REQUESTS, STORE, read_actions, read_timed_actions
 from matinee.queries.replay import Landing
 from matinee.sources.scratch import scratch_path
 from matinee.sources.tables import read_table, table_path
@@ -84,5 +86,32 @@ FROM (SELECT CAST(requested_at AS DATE) AS request_date, count(*) AS n_requests,
 """
 
 
+def lookup_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per request, the recommendations that a nightly rebuild would have served, and those it misses."""
+    movies = decode_movies(read_table(spark, data_dir, "movie_lines"), keep=["file_date"])
+    return nightly_backtest(read_table(spark, data_dir, "lookup_requests"), read_actions(spark, data_dir), movies)
+
+
+LOOKUP_BACKTEST_SQL = f"""
+WITH {MOVIES}, {ACTIONS}, {REQUESTS},
+dated AS (
+    SELECT user_id, item_id, feature, min(since) AS since
+    FROM (SELECT user_id, item_id, greatest(a.file_date, m.file_date) AS since,
+                 unnest(['a' || x FOR x IN actors] || ['t' || x FOR x IN movie_type]) AS feature
+          FROM actions a JOIN movies m ON item_id = id WHERE actors <> [] AND movie_type <> [])
+    GROUP BY ALL
+),
+pairs AS (
+    SELECT u.user_id, i.item_id, min(greatest(u.since, i.since)) AS since
+    FROM (SELECT user_id, feature, min(since) AS since FROM dated GROUP BY ALL) u
+    JOIN (SELECT item_id, feature, min(since) AS since FROM dated GROUP BY ALL) i USING (feature)
+    GROUP BY ALL
+)
+SELECT request_id, count(*) FILTER (since < CAST(requested_at AS DATE)) AS n_served,
+       count(*) FILTER (since = CAST(requested_at AS DATE)) AS n_missed
+FROM requests LEFT JOIN pairs USING (user_id) GROUP BY request_id
+"""
+
+
 def _requests_and_store(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "lookup_requests"), read_table(spark, data_dir, "stored_recs")

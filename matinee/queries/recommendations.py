@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matinee.jobs.erasure import erase, facts_table
 from matinee.jobs.export import export_sorted, read_export
 from matinee.jobs.incremental_recommend import IncrementalRecommender
 from matinee.jobs.movie_detail import build_movie_detail
+from matinee.jobs.publish import publish_store
 from matinee.jobs.user_actions import process_actions
 from matinee.plans import audits, estimates, reach, recommend, tastes
-from matinee.plans.actions import decode_actions, hold_out
+from matinee.plans.actions import PAIR, decode_actions, hold_out
+from matinee.plans.facts import expand_facts
 from matinee.plans.movies import ACTOR, TYPE, decode_movies
 from matinee.queries.inputs import (
     ACTIONS,
@@ -25,9 +30,10 @@ from matinee.queries.inputs import (
     read_supplied_movies,
 )
 from matinee.queries.replay import Landing
+from matinee.sources.inbox import KeyedInbox
 from matinee.sources.keyed import KeyedSet, recommendation_store
 from matinee.sources.scratch import scratch_path
-from matinee.sources.tables import read_table
+from matinee.sources.tables import PAIR_SCHEMA, read_table
 
 
 def recommend_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,6 +163,49 @@ UNION ALL SELECT *, 'delete' FROM (FROM stored_recs EXCEPT FROM pairs)
 """
 
 
+def recommend_store_publish(spark: SparkSession, data_dir: str, capacity: float = 1_000_000) -> DataFrame:
+    """What a keyed receiver gets from three runs: the old store, then its changes with a stop, then nothing."""
+    store, progress = _restored_store(spark, data_dir), scratch_path(spark, "progress")
+    inbox = KeyedInbox(spark, scratch_path(spark, "inbox"), f"{PAIR_SCHEMA}, change_type string", PAIR)
+    publish = partial(publish_store, spark, "publish", store.path, progress, capacity=capacity, group_size=2000)
+    publish(inbox.receiver(run_no=1))
+    store.sync(recommend_pairs(spark, data_dir))
+    publish(inbox.receiver(run_no=2), n_parts=2, max_parts=1)
+    publish(inbox.receiver(run_no=2), n_parts=2)
+    publish(inbox.receiver(run_no=3))
+    return inbox.received().select("run_no", *PAIR, "change_type")
+
+
+RECOMMEND_STORE_PUBLISH_SQL = f"""
+SELECT DISTINCT 1 AS run_no, user_id, item_id, 'insert' AS change_type FROM stored_recs
+UNION ALL SELECT 2, * FROM ({RECOMMEND_STORE_SYNC_SQL})
+"""
+
+
+def user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the users of the deletion list from the facts and the store, and return the pairs that go."""
+    actions, movies = read_actions(spark, data_dir), read_movies(spark, data_dir)
+    index = tastes.TasteIndex.build(actions, movies)
+    facts, store = facts_table(spark, scratch_path(spark, "facts")), _restored_store(spark, data_dir)
+    facts.overwrite(expand_facts(actions, movies))
+    store.upsert(recommend.recommended_pairs(index))
+    return erase(read_table(spark, data_dir, "user_deletions"), index, facts, store)
+
+
+USER_ERASURE_SQL = f"""
+WITH {FACTS},
+left_actions AS (FROM actions ANTI JOIN user_deletions USING (user_id)),
+{facts_sql("left_actions", prefix="left_")},
+removed AS (
+    SELECT *, 'erased' AS reason FROM (FROM pairs UNION FROM stored_recs) SEMI JOIN user_deletions USING (user_id)
+    UNION ALL
+    SELECT *, 'unsupported' FROM (FROM pairs EXCEPT FROM left_pairs) ANTI JOIN user_deletions USING (user_id)
+)
+SELECT user_id, item_id, reason, count(actor) AS n_facts
+FROM removed LEFT JOIN facts USING (user_id, item_id) GROUP BY ALL
+"""
+
+
 def stored_recs_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, the stored recommendations that point to withdrawn or watched movies."""
     store = read_table(spark, data_dir, "stored_recs")

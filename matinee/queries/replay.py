@@ -6,7 +6,7 @@ just as a backfill that is too long for one sitting would.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +45,17 @@ class Landing:
             rows.write.mode("append").parquet(self.path)
         return self.path
 
+    def land_by_day(self) -> str:
+        """Add all lines, each day's in a subfolder `file_date=YYYY-MM-DD`. Returns the folder."""
+        self._rows.write.mode("append").partitionBy("file_date").text(self.path)
+        return self.path
+
+    def land_as_json(self, members: Mapping[str, str]) -> None:
+        """Add all records as JSON lines, with each column as text under its member's name."""
+        records = self._rows.withColumn("seq_no", F.col("seq_no").cast("string")).withColumnsRenamed(members)
+        writer = records.write.mode("append").option("timeZone", "UTC")
+        writer.json(self.path, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The folder as a stream."""
         _, reader = _STREAMS[self._table]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import random
 import time
+from contextlib import suppress
 from datetime import date
 from pathlib import Path
 
@@ -12,7 +13,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from matinee.jobs import replies
+from matinee.jobs.backfill import LateMovieBackfill
 from matinee.jobs.catalog import MovieCatalog, merge_delivery
+from matinee.jobs.erasure import erase, facts_table
 from matinee.jobs.export import export_sorted, read_export
 from matinee.jobs.incremental_analytics import IncrementalAnalytics
 from matinee.jobs.incremental_recommend import IncrementalRecommender
@@ -21,10 +24,11 @@ from matinee.jobs.publish import publish_store
 from matinee.jobs.user_actions import process_actions
 from matinee.plans.actions import decode_actions
 from matinee.plans.movies import decode_movies
+from matinee.plans.tastes import TasteIndex
 from matinee.sources.files import read_facts, read_lines, read_movie_detail
 from matinee.sources.keyed import recommendation_store
 from matinee.sources.storage import Folder
-from matinee.sources.tables import PAIR_SCHEMA, REQUEST_SCHEMA
+from matinee.sources.tables import FACT_SCHEMA, PAIR_SCHEMA, REQUEST_SCHEMA
 from tests.support import Inbox, Stopped, assert_rows, at, frame, lines, movie_line, stop, write_file
 
 CATALOG = [movie_line("m1", "A", "x|y"), movie_line("m2", "A", "z"), movie_line("m3", "B", "w"), " "]
@@ -196,6 +200,61 @@ def test_publishing_keeps_to_its_write_budget(spark, tmp_path):
     store.upsert(frame([("u", str(n)) for n in range(120)], PAIR_SCHEMA))
     started = time.monotonic()
     paths = store.path, f"{tmp_path}/progress"
-    assert publish_store(spark, "publish", *paths, inbox.receiver(), rows_per_second=40, n_writers=2) == 120
+    assert publish_store(spark, "publish", *paths, inbox.receiver(), capacity=40 / 1.5, n_writers=2) == 120
     assert time.monotonic() - started >= 3
     assert max(map(len, inbox.groups())) == 25
+
+
+def test_a_publication_that_is_stopped_between_parts_repeats_none(spark, tmp_path):
+    store, inbox = recommendation_store(spark, f"{tmp_path}/store"), Inbox(tmp_path / "inbox")
+    store.upsert(frame([("u", str(n)) for n in range(90)], PAIR_SCHEMA))
+    arguments = spark, "publish", store.path, f"{tmp_path}/progress", inbox.receiver()
+    counts = [publish_store(*arguments, n_parts=3, max_parts=2) for _ in range(3)]
+    assert 0 < counts[1] < counts[0] and counts[2] == 0
+    assert sorted(int(row["item_id"]) for group in inbox.groups() for row in group) == list(range(90))
+
+
+def test_parked_actions_give_their_facts_once_whenever_a_run_is_stopped(spark, tmp_path, monkeypatch):
+    def deliver(kind: str, day: int, *texts: str) -> None:
+        write_file(tmp_path / kind / f"file_date=2024-03-0{day}" / "lines.txt", *texts)
+
+    def commit_and_stop(*marker) -> None:
+        publish(*marker)
+        stop()
+
+    deliver("log", 1, "u1_!_late", "u1_!_late", "u2_!_never")
+    deliver("catalog", 1, movie_line("late", "A", ""))
+    deliver("catalog", 2, movie_line("late", "A|B", "x"))
+    deliver("catalog", 3, movie_line("late", "C", "x"))
+    deliver("log", 3, "u3_!_late")
+    backfill = LateMovieBackfill(spark, f"{tmp_path}/log", f"{tmp_path}/catalog", f"{tmp_path}/out")
+    first, second, third = (date(2024, 3, day) for day in (1, 2, 3))
+    backfill.run(first)
+    assert_rows(backfill.report(), [("late", first, None, 2, 0), ("never", first, None, 1, 0)])
+    publish = Folder.publish
+    monkeypatch.setattr(Folder, "publish", commit_and_stop)
+    for _ in range(5):
+        with suppress(Stopped):
+            backfill.run(third)
+    released = [("late", first, second, 2, 4), ("late", third, third, 1, 3)]
+    assert_rows(backfill.report(), [*released, ("never", first, None, 1, 0)])
+    facts = [("u1", actor, "x", 2) for actor in "AABB"] + [("u3", actor, "x", 2) for actor in "ABC"]
+    assert_rows(backfill.facts(), facts)
+
+
+def test_an_erased_user_is_in_no_file_even_after_a_stop(spark, tmp_path, monkeypatch):
+    facts, store = facts_table(spark, f"{tmp_path}/facts"), recommendation_store(spark, f"{tmp_path}/store")
+    facts.overwrite(frame(FACTS, FACT_SCHEMA))
+    store.upsert(frame([*PAIRS, ("u2", "m9"), ("7", "m2")], PAIR_SCHEMA))
+    index = TasteIndex.build(decode_actions(lines(*LOG)), decode_movies(lines(*CATALOG)))
+    arguments = frame([("u2",), ("u2",), (None,), ("u1 ",)], "user_id string"), index, facts, store
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(store, "change", stop)
+        erase(*arguments)
+    erased = [("u2", "m1", "erased", 0), ("u2", "m2", "erased", 1), ("u2", "m9", "erased", 0)]
+    assert_rows(erase(*arguments), [*erased, ("u1", "m2", "unsupported", 0)])
+    assert_rows(erase(*arguments), [])
+    assert_rows(store.read(), [("u1", "m1"), ("7", "m3"), ("7", "m2")])
+    assert_rows(facts.read(), [fact for fact in FACTS if fact[0] != "u2"])
+    files = [pq.ParquetFile(file).read() for file in tmp_path.rglob("*.parquet")]
+    assert {user for file in files for user in file["user_id"].to_pylist()} == {"u1", "7"}

@@ -44,6 +44,7 @@ def test_result_is_the_same_when_nothing_is_broadcast(archive, no_broadcasts, na
         "recommend_top_ten",
         "recommend_exposure",
         "recommend_holdout_quality",
+        "lookup_backtest",
         "similar_movies",
         "co_watched_movies",
         "type_affinity",
