@@ -10,13 +10,13 @@ writes the next, one collection at a time, so only one collection's arrays are e
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+
+from matinee.sources.storage import task_files
 
 END = 0
 
@@ -32,8 +32,7 @@ def build_indexes(collections: Sequence[np.ndarray], folder: str) -> Iterator[li
     Every string ends in a marker of its own. These sort first, by string, and all appear as `END`.
     The files go into a new subfolder of `folder`, which is removed afterwards.
     """
-    # Arrow knows Hadoop's S3 schemes by another name.
-    files, parent = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", folder))
+    files, parent = task_files(folder)
     own_folder = f"{parent}/{uuid.uuid4().hex}"
 
     def write(turn: int, indexes: Iterable[list[np.ndarray]]) -> None:

@@ -61,7 +61,9 @@ class LstmCrf(NamedTuple):
         return model
 
     @classmethod
-    def random(cls, random: np.random.Generator, n_symbols: int, n_tags: int, n_features: int, n_hidden: int) -> LstmCrf:
+    def random(
+        cls, random: np.random.Generator, n_symbols: int, n_tags: int, n_features: int, n_hidden: int
+    ) -> LstmCrf:
         """An untrained network that tends to remember, and to see no span."""
         model = cls(
             random.normal(0, 0.5, (n_features, n_symbols)),

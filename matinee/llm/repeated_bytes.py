@@ -28,6 +28,7 @@ from matinee.llm.blocks import Blocks, shard_of
 from matinee.llm.collection_bwt import build_indexes
 from matinee.llm.count_min import CountMin, merged_sketch
 from matinee.sources.scratch import scratch_path
+from matinee.sources.storage import Folder
 
 _UNIQUE, _SHARED, _CROWDED = range(3)
 
@@ -55,7 +56,7 @@ def remove_repeated_bytes(docs: DataFrame, min_length: int = 200, max_pieces_per
     if not 16 <= min_length <= 10_000:
         raise ValueError(f"min_length must lie between 16 and 10000, not {min_length}")
     blocks = Blocks.of_documents(docs)
-    folder = scratch_path(docs.sparkSession, "suffixes")
+    folder = Folder(docs.sparkSession, scratch_path(docs.sparkSession, "suffixes")).uri
     job = _Job(min_length, max_pieces_per_seed, CountMin(blocks.count, ceiling=2), folder)
     verdicts = blocks.ask(job.list_seeds, _SEED, job.judge_seeds, np.uint8)
     counts = merged_sketch(blocks, job.sketch, job.crowded_window_hashes, knowing=(verdicts,))

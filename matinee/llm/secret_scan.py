@@ -61,7 +61,8 @@ def redact_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
 
     A null text stays null. If there is a column `n_chars`, it follows the texts that change.
     """
-    found = find_secrets(pack_rows(docs, F.col("text")), model).withColumn("text", redact(F.col("text"), F.col("secrets")))
+    found = find_secrets(pack_rows(docs, F.col("text")), model)
+    found = found.withColumn("text", redact(F.col("text"), F.col("secrets")))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.when(F.size("secrets") > 0, F.length("text")).otherwise(row.n_chars))

@@ -45,7 +45,8 @@ class Vocabulary:
             for batch in batches:
                 texts = batch["text"]
                 parts = [Words(Texts(texts[part]), _CLASSES).hashes() for part in slices(texts, _SLICE_BYTES)]
-                yield pa.record_batch(list(np.unique(np.concatenate(parts).view(np.int64), return_counts=True)), ["hash", "n"])
+                hashes, counts = np.unique(np.concatenate(parts).view(np.int64), return_counts=True)
+                yield pa.record_batch({"hash": hashes, "n": counts})
 
         counts = docs.select("text").mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
         common = counts.where("n > 1").orderBy(F.desc("n"), "hash").limit(max_size - SHAPES.stop).collect()
@@ -59,7 +60,8 @@ class Vocabulary:
         """A text's tokens as a string whose code points are their numbers, at a byte or two each."""
 
         def encode(texts: pa.Array) -> pa.Array:
-            return pa.array([row for part in slices(texts, _SLICE_BYTES) for row in self.encode(texts[part])], pa.string())
+            parts = (self.encode(texts[part]) for part in slices(texts, _SLICE_BYTES))
+            return pa.array([row for part in parts for row in part], pa.string())
 
         return F.arrow_udf(encode, "string")(text)
 

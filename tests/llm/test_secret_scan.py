@@ -57,11 +57,13 @@ def test_unseen_keys_are_found_and_unseen_identifiers_are_not(model):
 
 
 def test_the_ratio_is_that_of_the_two_chains(spark):
-    samples = spark.createDataFrame([("ab", False)] * 1000 + [(None, True), ("x", None)], "value string, is_random boolean")
+    rows = [("ab", False)] * 1000 + [(None, True), ("x", None)]
+    samples = spark.createDataFrame(rows, "value string, is_random boolean")
     ratio = RandomnessModel.train(samples, ordinary_smoothing=0).log_likelihood_ratio
     # Each step has the chance 1 / 67 if random, and 1000.1 / 1006.7 or 0.1 / 1006.7 if ordinary.
     expected = (2 * -4.198, -4.198 + 5.012, 0)
-    assert spark.range(1).select(*[ratio(F.lit(value)) for value in ("ab", "ac", "")]).first() == pytest.approx(expected)
+    found = spark.range(1).select(*[ratio(F.lit(value)) for value in ("ab", "ac", "")]).first()
+    assert found == pytest.approx(expected)
 
 
 def test_redaction_replaces_overlapping_spans_once_and_leaves_the_rest(model):
