@@ -62,7 +62,8 @@ def erase_users(
     with running(spark, job_name):
         actions = decode_actions(read_lines(spark, actions_path))
         index = TasteIndex.build(actions, read_movie_detail(spark, movie_detail_path))
-        erase(spark.read.parquet(deletions_path), index, facts_table(spark, facts_path), existing_store(spark, store_path))
+        deletions = spark.read.parquet(deletions_path)
+        erase(deletions, index, facts_table(spark, facts_path), existing_store(spark, store_path))
     for folder in superseded_folders(spark, facts_path) + superseded_folders(spark, store_path):
         print(folder)
 
@@ -71,7 +72,8 @@ def _removed_pairs(users: DataFrame, index: TasteIndex, stored: DataFrame) -> Da
     staying = replace(index, views=lookup_join(index.views, users, "user_id", "left_anti"))
     orphans = lookup_join(index.item_features, staying.views.select("item_id").distinct(), "item_id", "left_anti")
     unsupported = count_shared(staying.user_features(), orphans).select(*PAIR)
-    yields = index.item_features.where(F.col("kind") == ACTOR).groupBy("item_id").agg(F.sum("facts_per_action").alias("n"))
+    casts = index.item_features.where(F.col("kind") == ACTOR)
+    yields = casts.groupBy("item_id").agg(F.sum("facts_per_action").alias("n"))
     their_facts = lookup_join(lookup_join(index.views, users, "user_id", "left_semi"), yields, "item_id")
     erased = lookup_join(stored, users, "user_id", "left_semi").join(their_facts, PAIR, "left")
     n_facts = F.coalesce(F.col("n_actions") * F.col("n"), F.lit(0)).alias("n_facts")

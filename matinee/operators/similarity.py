@@ -43,7 +43,8 @@ def most_similar(members: DataFrame, k: int) -> DataFrame:
     has_few = F.size("tags") <= _FEW_TAGS
     short_lists = sets.withColumn("tags", F.when(has_few, F.col("tags")))
     postings = materialize(lookup_join(lookup_join(members, common, "element", "left_anti"), short_lists, "id"))
-    pairs, tags_shared = _pair_up(postings, postings, ["element"]), F.array_size(F.array_intersect("tags", "other_tags"))
+    pairs = _pair_up(postings, postings, ["element"])
+    tags_shared = F.array_size(F.array_intersect("tags", "other_tags"))
     found = [_tagged_pairs(sets.where(has_few), k).withColumn("n_shared", tags_shared)]
     if sets.where(~has_few).isEmpty():
         found.append(_best(_count_shared(pairs, tags_shared), k))

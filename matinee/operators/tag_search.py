@@ -47,7 +47,8 @@ def nearest_by_tags(sets: DataFrame, is_wanted: Column, k: int) -> DataFrame:
 
     members = materialize(lookup_join(tagged, shapes, ["size", "tags"]).select("shape", "id", "size"))
     firsts = shapes.select(F.col("shape").alias("other_shape"), "first_id")
-    best_shapes = top_k(lookup_join(matches, firsts, "other_shape"), ["shape"], [F.desc("similarity"), "first_id"], k + 1)
+    matches = lookup_join(matches, firsts, "other_shape")
+    best_shapes = top_k(matches, ["shape"], [F.desc("similarity"), "first_id"], k + 1)
     leaders = top_k(members, ["shape"], ["id"], k + 1).drop("rank_no").toDF("other_shape", "other_id", "other_size")
     best = top_k(lookup_join(best_shapes, leaders, "other_shape"), ["shape"], [F.desc("similarity"), "other_id"], k + 1)
     return (

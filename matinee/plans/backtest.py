@@ -24,7 +24,8 @@ def nightly_backtest(requests: DataFrame, actions: DataFrame, movies: DataFrame)
     `n_served` counts the user's recommendations from the days before the request's, and `n_missed`
     the further ones that the request's own day brings.
     """
-    asked = materialize(decode_requests(requests).select("request_id", "user_id", utc_date("requested_at").alias("day")))
+    day = utc_date("requested_at").alias("day")
+    asked = materialize(decode_requests(requests).select("request_id", "user_id", day))
     days = asked.select("user_id", "day", F.lit(0).alias("n_new"))
     gains = _daily_gains(actions, movies, asked.select("user_id").distinct())
     n_new = F.col("n_new")
@@ -49,9 +50,8 @@ def _daily_gains(actions: DataFrame, movies: DataFrame, users: DataFrame) -> Dat
         .agg(F.min("file_date").alias("listed"))
     )
     first_views = views.groupBy("item_id").agg(F.min("seen").alias("seen"))
-    offers = materialize(
-        lookup_join(features, first_views, "item_id").select("item_id", *FEATURE, F.greatest("listed", "seen").alias("offered"))
-    )
+    offered = F.greatest("listed", "seen").alias("offered")
+    offers = materialize(lookup_join(features, first_views, "item_id").select("item_id", *FEATURE, offered))
     first_day = F.min(F.greatest("seen", "offered"))
     tastes = materialize(
         fanout_join(lookup_join(views, users, "user_id", "left_semi"), offers, "item_id", cluster_by="user_id")

@@ -41,8 +41,10 @@ def test_recommendations_are_shuffled_before_they_multiply_and_not_after(archive
     assert plan.rindex("BroadcastHashJoin") < plan.index("ShuffleQueryStage")
 
 
-@pytest.mark.parametrize(("query", "n_copies"), [(action_log.actions_with_movies, 0), (recommendations.user_action_job, 1)])
-def test_the_log_is_not_copied_to_be_joined_with_a_large_catalogue(archive, no_broadcasts, monkeypatch, query, n_copies):
+@pytest.mark.parametrize(
+    ("query", "n_copies"), [(action_log.actions_with_movies, 0), (recommendations.user_action_job, 1)]
+)
+def test_the_log_is_not_copied_for_a_large_catalogue(archive, no_broadcasts, monkeypatch, query, n_copies):
     n_rows, size = [], scratch.Size
     monkeypatch.setattr(scratch, "Size", lambda *figures: n_rows.append(figures[0]) or size(*figures))
     archive.run(query).count()

@@ -212,7 +212,7 @@ def test_a_file_that_is_a_month_older_than_the_newest_is_ingested(spark, tmp_pat
         ([0, 1], ["commits", "offsets"], [0, 1, 10]),
     ],
 )
-def test_a_tail_that_is_stopped_while_it_attaches_loses_nothing(spark, tmp_path, monkeypatch, backlog, lost_logs, expected):
+def test_a_tail_stopped_while_it_attaches_loses_nothing(spark, tmp_path, monkeypatch, backlog, lost_logs, expected):
     (tmp_path / "feed").mkdir()
     for seq_no in backlog:
         land(tmp_path / "feed", [seq_no])
@@ -261,10 +261,12 @@ def test_a_failure_inside_a_batch_leaves_each_record_once_in_a_keyed_receiver(sp
 
 def test_a_source_with_its_own_schema_is_mapped_by_expressions(spark, tmp_path):
     (tmp_path / "feed").mkdir()
-    (tmp_path / "feed" / "a.json").write_text('{"meta": {"offset": 9007199254740993}, "ms": 1709632800123, "body": "e30="}')
+    message = {"meta": {"offset": 9007199254740993}, "ms": 1709632800123, "body": "e30="}
+    (tmp_path / "feed" / "a.json").write_text(json.dumps(message))
     columns = {"seq_no": "meta.offset", "shard_id": "'s'", "partition_key": "''"}
     columns |= {"arrived_at": "timestamp_millis(ms)", "payload": "unbase64(body)"}
-    source = FeedSource("json", {"path": f"{tmp_path}/feed"}, columns, "meta struct<offset: long>, ms long, body string")
+    schema = "meta struct<offset: long>, ms long, body string"
+    source = FeedSource("json", {"path": f"{tmp_path}/feed"}, columns, schema)
     consumer = Consumer(spark, f"{tmp_path}/job", lambda group: None)
     consumer.drain(source.stream(spark))
     assert_rows(consumer.result(), [(9007199254740993, "s", "", at("05 10:00:00.123"), "{}")])
@@ -276,7 +278,8 @@ def tick(seq_no: int, event_time: str, price: str | float, name: str = "X") -> t
 
 
 def test_a_price_that_overflows_is_quarantined(spark, tmp_path):
-    frame([tick(1, "05 10:00:00", "1e999"), tick(2, "05 10:00:00", "1e99")], RECORD_SCHEMA).write.parquet(f"{tmp_path}/feed")
+    records = [tick(1, "05 10:00:00", "1e999"), tick(2, "05 10:00:00", "1e99")]
+    frame(records, RECORD_SCHEMA).write.parquet(f"{tmp_path}/feed")
     job = RepublishPrices(spark, f"{tmp_path}/job")
     job.drain(record_stream(spark, f"{tmp_path}/feed"))
     assert delivered(job) == [2]
