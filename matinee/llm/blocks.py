@@ -29,7 +29,7 @@ from matinee.settings import shuffle_partitions
 
 BLOCK_BYTES = "spark.matinee.llm.blockBytes"
 
-_MESSAGE_SCHEMA = "shard int, block int, records binary"
+MESSAGE_SCHEMA = "shard int, block int, records binary"
 _BYTES_PER_ROW = 32
 _MAX_BYTE_PLANES = 32
 
@@ -83,12 +83,12 @@ class Blocks:
             packed = _pack(answers, np.cumsum([len(part) for part in parts])[:-1])
             return messages.set_column(2, "records", packed)
 
-        by_shard = self._apply(send, _MESSAGE_SCHEMA, knowing).groupBy("shard")
+        by_shard = self._apply(send, MESSAGE_SCHEMA, knowing).groupBy("shard")
         if table is None:
-            replies = by_shard.applyInArrow(lambda messages: reply(messages), _MESSAGE_SCHEMA)
+            replies = by_shard.applyInArrow(lambda messages: reply(messages), MESSAGE_SCHEMA)
         else:
             with_table = by_shard.cogroup(table.groupBy("shard"))
-            replies = with_table.applyInArrow(lambda messages, stored: reply(messages, stored), _MESSAGE_SCHEMA)
+            replies = with_table.applyInArrow(lambda messages, stored: reply(messages, stored), MESSAGE_SCHEMA)
         return Replies(replies, np.dtype(answer_type))
 
     def map(self, function: Callable[..., pa.Table], schema: str, knowing: tuple[Replies, ...]) -> DataFrame:

@@ -18,6 +18,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.llm.arrays import offsets_of, ranges, slices
-from matinee.llm.blocks import Blocks, text_bytes
+from matinee.llm.blocks import MESSAGE_SCHEMA, Blocks, from_messages, text_bytes, to_messages
 from matinee.llm.frames import text_or_empty
 from matinee.llm.vocabulary import END, SHAPES, START, Vocabulary
 from matinee.operators.joins import lookup_join
@@ -41,6 +42,8 @@ _UNITS_PER_NAT = 512
 _DEFAULT_DISCOUNTS = [0.5, 1.0, 1.5]
 _TEXT_BYTES_PER_TOKEN_BYTE = 3
 _SLICE_BYTES = 2 << 20
+_BATCHES_PER_PACKING = 100
+_WEIGHT = np.dtype([("key", "<i8"), ("weight", "<i4")])
 
 
 @dataclass(frozen=True)
@@ -118,7 +121,8 @@ class LanguageModel:
             return keys.shard(distinct, n_shards), distinct
 
         def look_up(asked: np.ndarray, stored: pa.Table) -> np.ndarray:
-            known, weights = pd.Index(stored["key"].to_numpy()), np.append(stored["weight"].to_numpy(), 0)
+            entries = from_messages(stored, _WEIGHT)
+            known, weights = pd.Index(entries["key"].copy()), np.append(entries["weight"], 0)
             total = singles[keys.suffix(asked, 1)]
             for order in range(2, keys.order + 1):
                 total += weights[known.get_indexer(keys.suffix(asked, order))]
@@ -135,8 +139,7 @@ class LanguageModel:
             scored = block.drop_columns(["tokens", "fold"]).append_column("n_tokens", [n_keys - 2])
             return scored.append_column("perplexity", pa.array(perplexity, mask=n_keys == 2))
 
-        sharded = self.weights.withColumn("shard", keys.shard(F.col("key"), n_shards).cast("int"))
-        answers = blocks.ask(list_ngrams, np.int64, look_up, np.int16, table=sharded)
+        answers = blocks.ask(list_ngrams, np.int64, look_up, np.int16, table=_sharded(self.weights, keys, n_shards))
         schema = rows.drop("tokens", "fold").schema.toDDL() + ", n_tokens long, perplexity double"
         return blocks.map(add_up, schema.lstrip(", "), knowing=(answers,))
 
@@ -154,6 +157,19 @@ def _fold() -> Column:
     return F.pmod(F.xxhash64(text_or_empty()), F.lit(2))
 
 
+def _sharded(weights: DataFrame, keys: _Keys, n_shards: int) -> DataFrame:
+    """The weights as messages to their shards, which take a third of the space of rows."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while some := list(islice(batches, _BATCHES_PER_PACKING)):
+            entries = np.rec.fromarrays([c.to_numpy() for c in pa.Table.from_batches(some).columns], dtype=_WEIGHT)
+            shards = keys.shard(entries["key"], n_shards)
+            order = np.lexsort((entries["key"], shards))
+            yield from to_messages(shards[order], entries[order]).to_batches()
+
+    return weights.mapInArrow(pack, MESSAGE_SCHEMA)
+
+
 def _count(encoded: DataFrame, keys: _Keys) -> DataFrame:
     """(key, n) for the n-grams of the highest order in rows of tokens and fold."""
 
@@ -182,7 +198,8 @@ def _discounts(counts: dict[int, DataFrame]) -> dict[int, Column]:
         found = [times - (times + 1) * ratio * ns[times] / ns[times - 1] for times in (1, 2, 3)]
         return found if min(found) > 0 else _DEFAULT_DISCOUNTS
 
-    return {order: F.lit(estimate(order, 0) + estimate(order, 1))[3 * fold + F.least(n, F.lit(3)) - 1] for order in counts}
+    place = 3 * fold + F.least(n, F.lit(3)) - 1
+    return {order: F.lit(estimate(order, 0) + estimate(order, 1))[place] for order in counts}
 
 
 def _weights(counts: dict[int, DataFrame], keys: _Keys) -> DataFrame:
@@ -191,14 +208,16 @@ def _weights(counts: dict[int, DataFrame], keys: _Keys) -> DataFrame:
     parts, temporary, lower = [], [], None
     for order, discount in sorted(_discounts(counts).items()):
         rows = counts[order].withColumns({"context": keys.context(), "discount": discount})
-        contexts = materialize(rows.groupBy("context").agg(F.sum(n).alias("total"), F.sum("discount").alias("reserved")))
-        rows = lookup_join(rows, contexts, "context").select(
+        sums = F.sum(n).alias("total"), F.sum("discount").alias("reserved")
+        contexts = materialize(rows.groupBy("context").agg(*sums))
+        rows = lookup_join(rows, contexts.select("context", total, reserved), "context").select(
             "key", ((n - F.col("discount")) / reserved).alias("odds"), (reserved / total).alias("backoff")
         )
         if lower is None:
             rows = rows.withColumn("chance", F.lit(1 / (keys.base - END)))
         else:
-            rows = lookup_join(rows.withColumn("suffix", keys.suffix(F.col("key"), order - 1)), lower, "suffix")
+            rows = rows.withColumn("suffix", keys.suffix(F.col("key"), order - 1))
+            rows = lookup_join(rows, lower.select("suffix", "chance"), "suffix")
         gain = F.log1p(F.col("odds") / F.col("chance")).alias("nats")
         parts.append(contexts.select(F.col("context").alias("key"), F.log(reserved / total).alias("nats")))
         temporary.append(contexts)
@@ -207,7 +226,8 @@ def _weights(counts: dict[int, DataFrame], keys: _Keys) -> DataFrame:
             lower = materialize(rows.select(F.col("key").alias("suffix"), chance.alias("chance"), gain))
             parts.append(lower.select("suffix", "nats"))
             temporary.append(lower)
-    nats = reduce(DataFrame.union, parts).groupBy("key").agg(F.sum("nats").alias("nats")).union(rows.select("key", gain))
-    weights = materialize(nats.select("key", F.round(F.col("nats") * _UNITS_PER_NAT).cast("int").alias("weight")))
+    nats = reduce(DataFrame.union, parts).groupBy("key").agg(F.sum("nats").alias("nats"))
+    weight = F.rint(F.col("nats") * _UNITS_PER_NAT).cast("int").alias("weight")
+    weights = materialize(nats.union(rows.select("key", gain)).select("key", weight))
     release(*temporary)
     return weights
