@@ -39,12 +39,13 @@ def catalog_join(rows: DataFrame, catalog: DataFrame, on: str, how: str = "inner
     catalog = materialize(catalog)
     if fits_broadcast(catalog) or is_empty(crowded := large_groups(catalog, [on])):
         return lookup_join(rows, catalog, on, how)
-    n_tasks = shuffle_partitions(rows.sparkSession)
-    n_ways = F.when(F.col("n_members").isNull(), 1).otherwise(n_tasks)
-    dealt = lookup_join(rows.withColumn("_way", F.xxhash64(*rows.columns, F.spark_partition_id())), crowded, on, "left")
-    copied = lookup_join(catalog, crowded, on, "left").withColumn("_way", F.explode(F.sequence(F.lit(0), n_ways - 1)))
-    sides = dealt.withColumn("_way", F.pmod("_way", n_ways).cast("int")), copied
-    return lookup_join(*[side.drop("n_members") for side in sides], [on, "_way"], how).drop("_way")
+    n_ways = _CELLS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    way = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), n_ways)
+    ways = F.explode(F.sequence(F.lit(0), F.lit(n_ways - 1)))
+    dealt, copied = (lookup_join(side, crowded, on, "left_semi") for side in (rows, catalog))
+    multiplied = _shuffle_join(dealt.withColumn("_way", way), copied.withColumn("_way", ways), [on, "_way"], "inner")
+    others = lookup_join(*[lookup_join(side, crowded, on, "left_anti") for side in (rows, catalog)], on, how)
+    return others.unionByName(multiplied.drop("_way"))
 
 
 def fanout_join(
