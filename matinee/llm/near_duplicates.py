@@ -3,12 +3,8 @@
 1. Shingles are counted over the corpus. Those of a single document are dropped, and so is every
    document that then has too few left to resemble another. That is most of them.
 2. Documents with the same set of shingles become one set, so copies cost nothing further.
-3. Each set is indexed in one *cell* of bounded size, chosen by its *home*, its least hash, so that
-   similar sets tend to share a cell. A crowded home is spread over many cells.
-4. Similar sets must share one of the rarest shingles of each (prefix filtering). That tells every
-   set which cells it has to visit, and there it is the query of a T-occurrence search.
-5. The cells of a large group of near copies would all visit each other. So its sets are first
-   searched against a few of their own, and those that this connects form a *team* that stays home.
+3. The sets are joined by T-occurrence search (see `set_join` and `divide_skip`), and the connected
+   components of their links are the groups.
 
 Words are runs of anything but ASCII white space, with A to Z in lower case. A document's set is its
 distinct runs of `shingle` words, compared by 64-bit hashes. A shorter text is one shingle; one without
@@ -18,44 +14,33 @@ words has none and links with nothing. Two rows link if their sets' Jaccard simi
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections.abc import Iterable, Iterator
 from fractions import Fraction
-from functools import reduce
-from itertools import chain, groupby, islice
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.llm import arrays
 from matinee.llm.arrays import Texts, Words, mix
 from matinee.llm.blocks import Blocks, text_bytes
 from matinee.llm.count_min import CountMin, merged_sketch
-from matinee.llm.divide_skip import InvertedIndex
 from matinee.llm.frames import row_key, rows_with_keys
+from matinee.llm.set_join import all_links, spanning_links
 from matinee.operators.components import components_of_edges
 from matinee.operators.joins import lookup_join
-from matinee.settings import shuffle_partitions
-from matinee.sources.scratch import is_empty, materialize, release, size_of
+from matinee.sources.scratch import materialize, release
 
+_CELL_SIZE = 1 << 17
 _MEMBER_SCHEMA = (
     "key struct<doc_id: long, digest: long>, n_shingles long, set_id binary, is_candidate boolean, "
     "shared array<long>"
 )
-_LINK = pa.schema([("node", pa.binary()), ("other", pa.binary()), ("similarity", pa.float64())])
-_LINKS_PER_BATCH = 10_000
-_BYTES_PER_SHINGLE = 16
-# A crowd's sample fills a quarter of a cell.
-_SAMPLES_PER_CELL = 4
-_N_LEAST_HASHES = 6
 
 
 def near_duplicate_groups(
-    docs: DataFrame, shingle: int = 5, threshold: float = 0.8, cell_size: int = 1 << 17
+    docs: DataFrame, shingle: int = 5, threshold: float = 0.8, cell_size: int = _CELL_SIZE
 ) -> DataFrame:
     """(doc_id, n_shingles, component_id, group_size) for every row.
 
@@ -78,7 +63,7 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float = 0
 
 
 def similar_pairs(
-    docs: DataFrame, shingle: int = 5, threshold: float = 0.8, cell_size: int = 1 << 17
+    docs: DataFrame, shingle: int = 5, threshold: float = 0.8, cell_size: int = _CELL_SIZE
 ) -> tuple[DataFrame, DataFrame]:
     """Every link between different sets, and which document has which set.
 
@@ -86,8 +71,8 @@ def similar_pairs(
     """
     ratio = _ratio(threshold)
     members, sets = _distinct_sets(docs, shingle, ratio)
-    links = _links(_placed(sets, _crowds(sets, cell_size), cell_size), ratio, every_link=True)
-    return links.toDF("set_id", "other_id", "similarity"), members.select("key.doc_id", "set_id")
+    links = all_links(sets, ratio, cell_size).toDF("set_id", "other_id", "similarity")
+    return links, members.select("key.doc_id", "set_id")
 
 
 def _ratio(threshold: float) -> Fraction:
@@ -96,11 +81,11 @@ def _ratio(threshold: float) -> Fraction:
     return Fraction(threshold).limit_denominator(1_000_000)
 
 
-def _grouped(docs: DataFrame, shingle: int, threshold: float, cell_size: int = 1 << 17) -> DataFrame:
+def _grouped(docs: DataFrame, shingle: int, threshold: float, cell_size: int = _CELL_SIZE) -> DataFrame:
     """(key, n_shingles, first, group_size): each row's key with that of the first row of its group."""
     ratio = _ratio(threshold)
     members, sets = _distinct_sets(docs, shingle, ratio)
-    components = components_of_edges(_spanning_links(sets, ratio, cell_size))
+    components = components_of_edges(spanning_links(sets, ratio, cell_size))
     placed = lookup_join(sets.withColumn("node", F.col("set_id")), components, "node", "left").select(
         "set_id", "least", "n_docs", F.coalesce("component", "set_id").alias("component")
     )
@@ -168,168 +153,3 @@ def _members(
     shared = arrays.lists(row_numbers[listed], pa.array(hashes[listed].view(np.int64)), n_rows, mask=~is_lister)
     columns = [keys, sizes, pa.array(set_ids, pa.binary()), is_candidate, shared]
     return pa.table(columns, ["key", "n_shingles", "set_id", "is_candidate", "shared"])
-
-
-def _spanning_links(sets: DataFrame, threshold: Fraction, cell_size: int) -> DataFrame:
-    """Rows (node, other) that connect the same sets as all the links do."""
-    crowds = _crowds(sets, cell_size)
-    if is_empty(crowds):
-        return _links(_placed(sets, crowds, cell_size), threshold, every_link=False)
-    is_sampled = F.pmod(F.hash("set_id"), F.col("n_parts") * _SAMPLES_PER_CELL) == 0
-    samples = materialize(lookup_join(sets, crowds, "home").where(is_sampled))
-    invited = materialize(_invitations(sets, crowds, samples))
-    teams = components_of_edges(_sample_links(sets.join(invited, "set_id"), samples, threshold))
-    # Those who come close but join no team stay together, so that the team has few cells to visit.
-    home = F.coalesce(F.when(F.isnotnull("team"), F.xxhash64("team")), F.array_max("crowds").home, "home")
-    teamed = lookup_join(lookup_join(sets, teams.toDF("set_id", "team"), "set_id", "left"), invited, "set_id", "left")
-    teamed = materialize(teamed.select("set_id", "n_shingles", "shared", "team", home.alias("home")))
-    placed = _placed(teamed, _crowds(teamed, cell_size), cell_size, is_connected=F.isnotnull("team"))
-    links = materialize(_links(placed, threshold, every_link=False).drop("similarity").union(teams))
-    release(samples, invited, teams, teamed)
-    return links
-
-
-def _crowds(sets: DataFrame, cell_size: int) -> DataFrame:
-    """(home, n_parts) for the homes whose sets fill more than one cell."""
-    loads = sets.groupBy("home").agg(F.ceil(F.sum(F.size("shared")) / cell_size).alias("n_parts"))
-    return materialize(loads.where("n_parts > 1"))
-
-
-def _invitations(sets: DataFrame, crowds: DataFrame, samples: DataFrame) -> DataFrame:
-    """(set_id, crowds): the crowd at a set's home, and the largest whose sample shares one of its least hashes.
-
-    The second catches the copies to which an edit has given another home.
-    """
-    crowd = F.struct("n_parts", "home").alias("crowd")
-    least_hashes = F.explode(F.slice(F.sort_array("shared"), 1, _N_LEAST_HASHES)).alias("hash")
-    hosts = samples.select(crowd, least_hashes).groupBy("hash").agg(F.max("crowd").alias("crowd"))
-    nearby = lookup_join(sets.select("set_id", least_hashes), hosts, "hash").groupBy("set_id").agg(F.max("crowd"))
-    both = lookup_join(sets, crowds, "home").select("set_id", crowd).union(nearby)
-    return both.groupBy("set_id").agg(F.collect_set("crowd").alias("crowds"))
-
-
-def _sample_links(invited: DataFrame, samples: DataFrame, threshold: Fraction) -> DataFrame:
-    """Links from sets to the samples of their `crowds`. Every part of a crowd gets a copy of its sample."""
-    copies = samples.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
-    residents = _as_entries(copies, F.xxhash64("home", "part"), F.lit(False))
-    cell = F.xxhash64("crowd.home", F.pmod(F.xxhash64("set_id"), "crowd.n_parts"))
-    guests = _as_entries(invited.withColumn("crowd", F.explode("crowds")), cell, F.lit(True))
-    return _search(residents.union(guests), threshold, every_link=False, downwards=False)
-
-
-def _placed(sets: DataFrame, crowds: DataFrame, cell_size: int, is_connected: Column | bool = False) -> DataFrame:
-    """Add each set's `district`, its number of cells `n_cells`, and the set's `cell_no` among those.
-
-    A crowd that is known to be connected is one district. Every other district is a single cell,
-    shared by many homes or by a part of a crowd.
-    """
-    n_districts = size_of(sets).n_bytes // (_BYTES_PER_SHINGLE * cell_size) + 1
-    part = F.pmod(F.xxhash64("set_id"), F.coalesce("n_parts", F.lit(1)))
-    is_team = F.isnotnull("n_parts") & is_connected
-    shared_district = (F.pmod("home", n_districts) + part) % n_districts
-    return lookup_join(sets, crowds, "home", "left").withColumns(
-        {
-            "district": F.when(is_team, F.col("home")).otherwise(shared_district),
-            "n_cells": F.when(is_team, F.col("n_parts")).otherwise(1),
-            "cell_no": F.when(is_team, part).otherwise(0),
-        }
-    )
-
-
-def _links(placed: DataFrame, threshold: Fraction, every_link: bool) -> DataFrame:
-    """Links (node, other, similarity) within each cell and between different districts.
-
-    A link is found by its larger set. As the smaller set of a link needs a larger share of its
-    shingles in common, it has a shorter prefix, and some sets need not be indexed at all.
-    """
-    size, as_smaller = F.col("n_shingles"), _prefix(2 * threshold / (1 + threshold))
-    directory = (
-        placed.withColumn("shingle", F.explode(as_smaller))
-        .groupBy("shingle", F.col("district").alias("goal"), "n_cells")
-        .agg(F.min(size).alias("smallest"), F.max(size).alias("largest"))
-    )
-    may_fit = (F.col("smallest") <= size) & (F.col("largest") * threshold.denominator >= size * threshold.numerator)
-    probes = placed.select("set_id", size, "district", F.explode(_prefix(threshold)).alias("shingle"))
-    visits = (
-        lookup_join(probes, directory, "shingle")
-        .where(may_fit & (F.col("goal") != F.col("district")))
-        .select("set_id", "goal", "n_cells")
-        .distinct()
-        .withColumn("goal_cell_no", F.explode(F.sequence(F.lit(0), F.col("n_cells") - 1)))
-    )
-    at_home = _as_entries(placed, F.xxhash64("district", "cell_no"), F.size(as_smaller) == 0)
-    guests = lookup_join(visits, placed.select("set_id", size, "shared"), "set_id")
-    away = _as_entries(guests, F.xxhash64("goal", "goal_cell_no"), F.lit(True))
-    return _search(at_home.union(away), threshold, every_link)
-
-
-def _prefix(share: Fraction) -> Column:
-    """A set's rarest shingles: any set that has this share of its shingles has one of these."""
-    needed = F.expr(f"(n_shingles * {share.numerator} + {share.denominator - 1}) div {share.denominator}")
-    return F.slice("shared", 1, F.greatest(F.size("shared") - needed + 1, F.lit(0)).cast("int"))
-
-
-def _as_entries(sets: DataFrame, cell: Column, is_guest: Column) -> DataFrame:
-    return sets.select("n_shingles", "set_id", cell.alias("cell"), is_guest.alias("is_guest"), "shared")
-
-
-def _search(entries: DataFrame, threshold: Fraction, every_link: bool, downwards: bool = True) -> DataFrame:
-    """In each cell, all links to its own sets, or just enough of them to connect the same sets.
-
-    With `downwards`, a query looks only at the sets before it, by size and then by id.
-    """
-
-    def search_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = groupby(_entries(batches), lambda entry: entry.cell)
-        links = chain.from_iterable(_search_cell(cell, threshold, every_link, downwards) for _, cell in cells)
-        while some := list(islice(links, _LINKS_PER_BATCH)):
-            yield pa.record_batch(list(zip(*some)), _LINK)
-
-    return (
-        entries.repartition(shuffle_partitions(entries.sparkSession), "cell")
-        .sortWithinPartitions("cell", "is_guest")
-        .mapInArrow(search_cells, "node binary, other binary, similarity double")
-    )
-
-
-class _Entry(NamedTuple):
-    n_shingles: int
-    set_id: bytes
-    cell: int
-    is_guest: bool
-    shared: np.ndarray
-
-
-def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[_Entry]:
-    for batch in batches:
-        shared = (listed.values.to_numpy() for listed in batch["shared"])
-        yield from map(_Entry, *[batch[name].to_pylist() for name in _Entry._fields[:-1]], shared)
-
-
-def _search_cell(entries: Iterable[_Entry], threshold: Fraction, every_link: bool, downwards: bool) -> Iterator[tuple]:
-    """Index a cell's own sets, which come first. Guests stream past, however many they are."""
-    parts = groupby(entries, lambda entry: entry.is_guest)
-    only_guests, residents = next(parts)
-    if only_guests:
-        return
-    residents = sorted(residents)
-    order = [resident[:2] for resident in residents]
-    index = InvertedIndex([resident.shared for resident in residents], [size for size, _ in order], threshold)
-    # Which sets the links so far connect. The last place is that of the guest at hand.
-    groups = np.arange(len(residents) + 1)
-
-    def next_stranger(number: int) -> int:
-        if number >= stop or groups[number] != groups[me]:
-            return number
-        strangers = np.flatnonzero(groups[number:stop] != groups[me])
-        return number + int(strangers[0]) if len(strangers) else stop
-
-    for query in chain(residents, chain.from_iterable(guests for _, guests in parts)):
-        place = bisect_left(order, query[:2])
-        stop = place if downwards else len(residents)
-        me, groups[-1] = -1 if query.is_guest else place, len(residents)
-        next_wanted = int if every_link else next_stranger
-        for number, overlap in index.search(query.shared, query.n_shingles, stop, next_wanted):
-            other = residents[number]
-            groups[groups == groups[me]] = groups[number]
-            yield query.set_id, other.set_id, overlap / (query.n_shingles + other.n_shingles - overlap)

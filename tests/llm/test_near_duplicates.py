@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from matinee.llm import near_duplicates
+from matinee.llm import set_join
 from matinee.llm.divide_skip import InvertedIndex
 from matinee.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tests.llm.support import ODD_ROWS, ascii_lower, bag, documents, edited, prose, with_clashing_columns, words_of
@@ -82,13 +82,13 @@ def test_an_empty_corpus():
 
 
 def test_the_cells_of_a_large_group_of_near_copies_do_not_visit_each_other(monkeypatch):
-    n_entries, search = [], near_duplicates._search
+    n_entries, search = [], set_join._search
 
     def counting(entries, *arguments, **options):
         n_entries.append(entries.count())
         return search(entries, *arguments, **options)
 
-    monkeypatch.setattr(near_duplicates, "_search", counting)
+    monkeypatch.setattr(set_join, "_search", counting)
     original = prose(1, 150)
     docs = documents([edited(original, n, 1) for n in range(6000)] + [original] * 3000 + [prose(2, 150)])
     groups = near_duplicate_groups(docs, cell_size=15_000)
