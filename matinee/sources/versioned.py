@@ -186,16 +186,19 @@ class VersionedTable:
 
     def _compact(self) -> None:
         """Fold small appends together. A folder larger than all newer ones together is left alone."""
-        for name, folders in self._current().folders.items():
+        before = self._current()
+        kept, due = dict(before.folders), []
+        for name, folders in before.folders.items():
             if len(folders) <= _MAX_FOLDERS:
                 continue
             sizes = [Folder(self.spark, f"{self.path}/{folder}").n_bytes() for folder in folders]
             n_kept = 0
             while n_kept < len(folders) - 2 and sizes[n_kept] > sum(sizes[n_kept + 1 :]):
                 n_kept += 1
-            before = self._current()
-            folded = self._write(self._folded(self._read(folders[n_kept:])))
-            self._publish(before, before.folders | {name: folders[:n_kept]}, folded, None)
+            kept[name] = folders[:n_kept]
+            due += folders[n_kept:]
+        if due:
+            self._publish(before, kept, self._write(self._folded(self._read(due))), None)
 
 
 class SummaryTable(VersionedTable):
