@@ -23,7 +23,7 @@ from itertools import islice
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.llm.arrays import offsets_of, ranges, slices
@@ -41,8 +41,8 @@ _UNITS_PER_NAT = 512
 # The discounts of n-grams seen once, twice and more often, where there are too few to estimate them.
 _DEFAULT_DISCOUNTS = [0.5, 1.0, 1.5]
 _TEXT_BYTES_PER_TOKEN_BYTE = 3
-_SLICE_BYTES = 2 << 20
-_BATCHES_PER_PACKING = 100
+_SLICE_BYTES = 8 << 20
+_BATCHES_PER_PACKING = 50
 _WEIGHT = np.dtype([("key", "<i8"), ("weight", "<i4")])
 
 
@@ -95,11 +95,11 @@ class LanguageModel:
             raise ValueError(f"n-grams of order {order} over {vocabulary_size} tokens cannot be stored")
         vocabulary = Vocabulary.learn(docs, vocabulary_size)
         keys = _Keys(vocabulary.size, order)
-        counts = {order: materialize(_count(docs.select(vocabulary.encoded("text"), _fold()), keys))}
+        counts = {order: _with_contexts(_count(docs, vocabulary, keys), keys)}
         for lower in range(order - 1, 0, -1):
             # A shorter n-gram counts once for each token that it has been seen to follow.
             shortened = counts[lower + 1].groupBy(keys.suffix(F.col("key"), lower).alias("key"))
-            counts[lower] = materialize(shortened.agg(F.count("*").alias("n")))
+            counts[lower] = _with_contexts(shortened.agg(F.count("*").alias("n")), keys)
         weights = _weights(counts, keys)
         release(*counts.values())
         return cls(vocabulary, order, weights)
@@ -170,64 +170,70 @@ def _sharded(weights: DataFrame, keys: _Keys, n_shards: int) -> DataFrame:
     return weights.mapInArrow(pack, MESSAGE_SCHEMA)
 
 
-def _count(encoded: DataFrame, keys: _Keys) -> DataFrame:
-    """(key, n) for the n-grams of the highest order in rows of tokens and fold."""
+def _count(docs: DataFrame, vocabulary: Vocabulary, keys: _Keys) -> DataFrame:
+    """(key, n) for the n-grams of the highest order."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokens, folds in (batch.columns for batch in batches):
-            for part in slices(tokens, _SLICE_BYTES):
-                ngrams, n_keys = keys.of_texts(tokens[part], folds[part].to_numpy())
-                events = np.delete(ngrams, offsets_of(n_keys)[:-1])
-                yield pa.record_batch(list(np.unique(events, return_counts=True)), ["key", "n"])
+        for texts, folds in (batch.columns for batch in batches):
+            for part in slices(texts, _SLICE_BYTES):
+                ngrams, n_keys = keys.of_texts(vocabulary.encode(texts[part]), folds[part].to_numpy())
+                events, counts = np.unique(np.delete(ngrams, offsets_of(n_keys)[:-1]), return_counts=True)
+                yield pa.record_batch({"key": events, "n": counts})
 
-    return encoded.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    counted = docs.select("text", _fold()).mapInArrow(count, "key long, n long")
+    return counted.groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def _with_contexts(counts: DataFrame, keys: _Keys) -> DataFrame:
+    """Add each context's `total`, and how many tokens follow it once, twice and more often; materialized.
+
+    A context has at most one row per token of the vocabulary, however common it is.
+    """
+    n, context = F.col("n"), Window.partitionBy(keys.context())
+    followers = {f"n_{times}": F.count_if(F.least(n, F.lit(3)) == times).over(context) for times in (1, 2, 3)}
+    is_first = F.col("key") == F.min("key").over(context)
+    return materialize(counts.withColumns({"total": F.sum(n).over(context), "is_first": is_first, **followers}))
 
 
 def _discounts(counts: dict[int, DataFrame]) -> dict[int, Column]:
-    """For each order, the discount of a row (key, n), from how many n-grams occur one to four times."""
+    """For each order, the three discounts of a row's fold, from how many n-grams occur one to four times."""
     n, fold = F.col("n"), F.col("key") % 2
     rare = [table.where(n <= 4).select(F.lit(order), fold, n) for order, table in counts.items()]
     tallies = reduce(DataFrame.union, rare).toDF("order", "fold", "n").groupBy("order", "fold", "n").count()
     seen = {tuple(row[:3]): row[3] for row in tallies.collect()}
 
-    def estimate(order: int, fold: int) -> list[float]:
+    def estimate(order: int, fold: int) -> Column:
         ns = [seen.get((order, fold, times), 0) for times in range(1, 5)]
         if not all(ns):
-            return _DEFAULT_DISCOUNTS
+            return F.lit(_DEFAULT_DISCOUNTS)
         ratio = ns[0] / (ns[0] + 2 * ns[1])
         found = [times - (times + 1) * ratio * ns[times] / ns[times - 1] for times in (1, 2, 3)]
-        return found if min(found) > 0 else _DEFAULT_DISCOUNTS
+        return F.lit(found if min(found) > 0 else _DEFAULT_DISCOUNTS)
 
-    place = 3 * fold + F.least(n, F.lit(3)) - 1
-    return {order: F.lit(estimate(order, 0) + estimate(order, 1))[place] for order in counts}
+    return {order: F.when(fold == 0, estimate(order, 0)).otherwise(estimate(order, 1)) for order in counts}
 
 
 def _weights(counts: dict[int, DataFrame], keys: _Keys) -> DataFrame:
     """Interpolate each order with the one below, and put gains and costs of backing off together."""
-    n, total, reserved = F.col("n"), F.col("total"), F.col("reserved")
-    parts, temporary, lower = [], [], None
-    for order, discount in sorted(_discounts(counts).items()):
-        rows = counts[order].withColumns({"context": keys.context(), "discount": discount})
-        sums = F.sum(n).alias("total"), F.sum("discount").alias("reserved")
-        contexts = materialize(rows.groupBy("context").agg(*sums))
-        rows = lookup_join(rows, contexts.select("context", total, reserved), "context").select(
-            "key", ((n - F.col("discount")) / reserved).alias("odds"), (reserved / total).alias("backoff")
-        )
-        if lower is None:
-            rows = rows.withColumn("chance", F.lit(1 / (keys.base - END)))
-        else:
+    n, odds, lower_chance = F.col("n"), F.col("odds"), F.col("chance")
+    gain = F.log1p(odds / lower_chance).alias("nats")
+    parts, lower_orders = [], []
+    for order, discounts in sorted(_discounts(counts).items()):
+        reserved = sum(discounts[times - 1] * F.col(f"n_{times}") for times in (1, 2, 3))
+        kept = n - discounts[F.least(n, F.lit(3)) - 1]
+        rows = counts[order].withColumns({"odds": kept / reserved, "backoff": reserved / F.col("total")})
+        parts.append(rows.where("is_first").select(keys.context().alias("key"), F.log("backoff").alias("nats")))
+        if lower_orders:
             rows = rows.withColumn("suffix", keys.suffix(F.col("key"), order - 1))
-            rows = lookup_join(rows, lower.select("suffix", "chance"), "suffix")
-        gain = F.log1p(F.col("odds") / F.col("chance")).alias("nats")
-        parts.append(contexts.select(F.col("context").alias("key"), F.log(reserved / total).alias("nats")))
-        temporary.append(contexts)
+            rows = lookup_join(rows, lower_orders[-1].select("suffix", "chance"), "suffix")
+        else:
+            rows = rows.withColumn("chance", F.lit(1 / (keys.base - END)))
         if order < keys.order:
-            chance = (F.col("odds") + F.col("chance")) * F.col("backoff")
-            lower = materialize(rows.select(F.col("key").alias("suffix"), chance.alias("chance"), gain))
-            parts.append(lower.select("suffix", "nats"))
-            temporary.append(lower)
+            chance = (odds + lower_chance) * F.col("backoff")
+            lower_orders.append(materialize(rows.select(F.col("key").alias("suffix"), chance.alias("chance"), gain)))
+            parts.append(lower_orders[-1].select("suffix", "nats"))
     nats = reduce(DataFrame.union, parts).groupBy("key").agg(F.sum("nats").alias("nats"))
     weight = F.rint(F.col("nats") * _UNITS_PER_NAT).cast("int").alias("weight")
     weights = materialize(nats.union(rows.select("key", gain)).select("key", weight))
-    release(*temporary)
+    release(*lower_orders)
     return weights

@@ -60,13 +60,15 @@ class Vocabulary:
         """A text's tokens as a string whose code points are their numbers, at a byte or two each."""
 
         def encode(texts: pa.Array) -> pa.Array:
-            parts = (self.encode(texts[part]) for part in slices(texts, _SLICE_BYTES))
-            return pa.array([row for part in parts for row in part], pa.string())
+            return self.encode(texts)
 
         return F.arrow_udf(encode, "string")(text)
 
-    def encode(self, texts: pa.Array) -> list[str]:
+    def encode(self, texts: pa.Array) -> pa.Array:
         """The same for a batch of texts at hand."""
+        return pa.array([row for part in slices(texts, _SLICE_BYTES) for row in self._encode(texts[part])], pa.string())
+
+    def _encode(self, texts: pa.Array) -> list[str]:
         words = Words(Texts(texts), _CLASSES)
         hashes = words.hashes()
         known = pd.Index(self.hashes).get_indexer(hashes)

@@ -57,7 +57,7 @@ def test_rare_tokens_are_known_by_their_shape():
     vocabulary = Vocabulary.learn(documents(["a b. a b. a once", None]), 100)
     a = SHAPES.stop
     shapes = [tokens.PLAIN, tokens.MARKS, tokens.CAPITALISED, tokens.CAPITALS, tokens.NUMBER]
-    encoded = vocabulary.encode(pa.array(["once?! Once ONCE 1st a a a", None, "a"]))
+    encoded = vocabulary.encode(pa.array(["once?! Once ONCE 1st a a a", None, "a"])).to_pylist()
     assert [list(map(ord, text)) for text in encoded] == [[*shapes, a, a, tokens.STUTTER], [], [a]]
     assert vocabulary.size == SHAPES.stop + 3
 
@@ -70,7 +70,7 @@ def test_sharded_scores_equal_the_textbook_model_of_the_other_fold(small_blocks,
     fold = F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(2)).alias("own_fold")
 
     def encoded(text):
-        return model.vocabulary.encode(pa.array([text], pa.string()))[0]
+        return model.vocabulary.encode(pa.array([text], pa.string()))[0].as_py()
 
     rows = trusted.select("text", fold).collect()
     textbooks = [Textbook([encoded(r.text) for r in rows if r.own_fold == n], order, 60 - END) for n in (0, 1)]
