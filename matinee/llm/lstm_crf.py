@@ -13,6 +13,7 @@ import numpy as np
 from matinee.llm.arrays import run_starts
 
 _MAX_GRADIENT_NORM = 5.0
+_CACHE_LINE = 64
 
 
 class _Trace(NamedTuple):
@@ -76,12 +77,27 @@ class LstmCrf(NamedTuple):
         return cls(*[part.astype(np.float32) for part in model])
 
     def scores(self, symbols: np.ndarray) -> np.ndarray:
-        """The scores [position, tag, window] of symbols [position, window]."""
-        return self._emit(self._run(symbols, keep=False).inputs)
+        """The scores [position, tag, window] of symbols [position, window].
+
+        Unlike training, this keeps only the current step, and so works within the processor's cache.
+        """
+        (n_steps, n_windows), n_features = symbols.shape, len(self.embedding)
+        scores = np.zeros((n_steps, len(self.transitions), n_windows), self.recurrent.dtype)
+        symbols = np.ascontiguousarray(symbols, np.intp)
+        for recurrent, output, order in zip(self.recurrent, self.output, (1, -1)):
+            gates, inputs = (_aligned_zeros((n_rows, n_windows), recurrent.dtype) for n_rows in recurrent.shape)
+            inputs[-1] = 1
+            embedded, hidden, emitting = inputs[:n_features], inputs[n_features:-1], inputs[n_features:]
+            cell = _aligned_zeros(hidden.shape, recurrent.dtype)
+            for current, score in zip(symbols[::order], scores[::order]):
+                self.embedding.take(current, axis=1, out=embedded, mode="wrap")
+                _advance(np.matmul(recurrent, inputs, out=gates).reshape(4, *cell.shape), cell, cell, hidden)
+                score += output @ emitting
+        return scores
 
     def loss_and_gradients(self, symbols: np.ndarray, tags: np.ndarray) -> tuple[float, LstmCrf]:
         """The mean negative log-likelihood of tags [position, window], and its gradients."""
-        trace = self._run(symbols, keep=True)
+        trace = self._run(symbols)
         loss, d_scores, d_transitions = _crf_loss(self._emit(trace.inputs), self.transitions, tags)
         n_features = len(self.embedding)
         d_scores = np.stack((d_scores, d_scores[::-1]), axis=1)
@@ -125,26 +141,18 @@ class LstmCrf(NamedTuple):
             current[:n] = came_from[firsts[:n] + step, current[:n]]
         return tags
 
-    def _run(self, symbols: np.ndarray, keep: bool) -> _Trace:
+    def _run(self, symbols: np.ndarray) -> _Trace:
         (n_steps, n_windows), dtype = symbols.shape, self.recurrent.dtype
         n_features, n_hidden = len(self.embedding), self.output.shape[2] - 1
         inputs = np.empty((n_steps + 1, 2, n_features + n_hidden + 1, n_windows), dtype)
         embedded = self.embedding.take(symbols, axis=1).swapaxes(0, 1)
         inputs[:-1, 0, :n_features], inputs[:-1, 1, :n_features] = embedded, embedded[::-1]
         inputs[0, :, n_features:], inputs[:, :, -1] = 0, 1
-        # Without `keep`, every step overwrites the same rows, which then stay in the cache.
-        gates = np.empty((n_steps if keep else 1, 2, 4, n_hidden, n_windows), dtype)
-        cells = np.zeros((n_steps + 1 if keep else 1, 2, n_hidden, n_windows), dtype)
-        for step in range(n_steps):
-            gate, before, cell = gates[step * keep], cells[step * keep], cells[(step + 1) * keep]
+        gates = np.empty((n_steps, 2, 4, n_hidden, n_windows), dtype)
+        cells = np.zeros((n_steps + 1, 2, n_hidden, n_windows), dtype)
+        for step, gate in enumerate(gates):
             np.matmul(self.recurrent, inputs[step], out=gate.reshape(2, -1, n_windows))
-            np.tanh(gate, out=gate)
-            # The logistic function of 2x, by way of tanh.
-            gate[:, :3] *= 0.5
-            gate[:, :3] += 0.5
-            np.multiply(before, gate[:, 1], out=cell)
-            cell += gate[:, 0] * gate[:, 3]
-            np.multiply(gate[:, 2], np.tanh(cell), out=inputs[step + 1, :, n_features:-1])
+            _advance(gate.swapaxes(0, 1), cells[step], cells[step + 1], inputs[step + 1, :, n_features:-1])
         return _Trace(inputs, gates, cells)
 
     def _emit(self, inputs: np.ndarray) -> np.ndarray:
@@ -172,6 +180,25 @@ class LstmCrf(NamedTuple):
         return flat
 
 
+def _aligned_zeros(shape: tuple[int, int], dtype: np.dtype) -> np.ndarray:
+    """Zeros that start on a cache line, where vector instructions run about a quarter faster."""
+    spare = np.zeros(shape[0] * shape[1] * dtype.itemsize + _CACHE_LINE, np.uint8)
+    return np.ndarray(shape, dtype, spare, offset=-spare.ctypes.data % _CACHE_LINE)
+
+
+def _advance(gates: np.ndarray, before: np.ndarray, cell: np.ndarray, hidden: np.ndarray) -> None:
+    """One step of an LSTM: squash the four gates in place, and fill in the next `cell` and `hidden`."""
+    np.tanh(gates, out=gates)
+    # The logistic function of 2x, by way of tanh.
+    logistic = gates[:3]
+    logistic *= 0.5
+    logistic += 0.5
+    np.multiply(before, gates[1], out=cell)
+    cell += np.multiply(gates[0], gates[3], out=hidden)
+    np.tanh(cell, out=hidden)
+    hidden *= gates[2]
+
+
 def _crf_loss(scores: np.ndarray, transitions: np.ndarray, tags: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
     """The mean loss and its gradients by scores and transitions, by the forward-backward algorithm."""
     n_steps, n_tags, n_windows = scores.shape

@@ -34,7 +34,7 @@ _SPOKEN_ADDRESS = regex.compile(r"\w\s?(?:@|[\s\[(]at[\s\])]).*\w\s?(?:\.|[\s\[(
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
 _FOUND = pa.struct([*_SPAN, ("is_learned", pa.bool_())])
 _FOUND_TYPE = "array<struct<kind: string, start: int, end: int, is_learned: boolean>>"
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 2 << 20
 _EXCERPT = 80
 
 
@@ -85,6 +85,8 @@ def is_valid(kind: str, value: str) -> bool:
         return "@" in value or bool(_SPOKEN_ADDRESS.search(value))
     if kind == "ip":
         return len(numbers) == 4 and all(int(number.lstrip("0")[:4] or 0) <= 255 for number in numbers)
+    if kind in ("card", "phone") and any(map(str.isalpha, value)):
+        return False
     if kind == "card":
         return 13 <= len(digits) <= 19 and _passes_luhn(digits)
     return kind != "phone" or 9 <= len(digits) <= 15

@@ -23,7 +23,7 @@ _PADDING = ord("\n")
 
 _TRAINING_WINDOW = 80
 _WINDOW, _OVERLAP = 256, 20
-_WINDOWS_PER_BATCH = 256
+_WINDOWS_PER_BATCH = 512
 
 
 @dataclass(frozen=True)

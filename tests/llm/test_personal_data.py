@@ -70,6 +70,19 @@ def test_the_gradients_are_those_of_the_loss():
             assert gradient[place] == pytest.approx(slope, abs=1e-4)
 
 
+def test_the_loss_is_the_likelihood_of_the_tags_among_all_paths_under_the_scores():
+    draw = np.random.default_rng(1)
+    model = LstmCrf(*[draw.normal(0, 0.5, part.shape) for part in LstmCrf.random(draw, 4, 3, 2, 3)])
+    symbols, tags = draw.integers(4, size=(5, 1)), draw.integers(3, size=(5, 1))
+    scores = model.scores(symbols)[:, :, 0]
+
+    def total(path):
+        return scores[range(5), path].sum() + model.transitions[path[:-1], path[1:]].sum()
+
+    expected = np.logaddexp.reduce([total(path) for path in product(range(3), repeat=5)]) - total(tags[:, 0])
+    assert model.loss_and_gradients(symbols, tags)[0] == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("seed", range(10))
 def test_decoding_only_contested_stretches_finds_the_best_of_all_paths(seed):
     draw = np.random.default_rng(seed)
