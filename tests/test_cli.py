@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from matinee import cli
+from matinee.jobs.erasure import facts_table
 from matinee.queries import all_queries
 from matinee.sources.tables import RECORD_SCHEMA
 from matinee.streaming.prices import LatestPrice
@@ -42,6 +43,20 @@ def test_from_raw_files_to_one_users_reply(spark, tmp_path, run):
     assert run("list-superseded", table_path=store, keep_versions=1) == ""
 
 
+def test_facts_are_backfilled_kept_and_erased(spark, tmp_path, run):
+    catalog = write_file(tmp_path / "catalog" / "file_date=2024-03-02" / "a.txt", movie_line("1", "A", "x"))
+    log = write_file(tmp_path / "log" / "file_date=2024-03-01" / "a.txt", "u_!_1", "v_!_1")
+    landings = {"actions_path": tmp_path / "log", "catalog_path": tmp_path / "catalog"}
+    run("backfill-analytics", **landings, last_day="2024-03-02", output_path=tmp_path / "out")
+    run("keep-facts", analytics_path=tmp_path / "out" / "facts", facts_path=tmp_path / "facts")
+    run("movie-detail", input_path=catalog, output_path=tmp_path / "detail")
+    paths = {"actions_path": log, "movie_detail_path": tmp_path / "detail", "store_path": tmp_path / "store"}
+    run("sync-store", **paths)
+    frame([("u",)], "user_id string").write.parquet(f"{tmp_path}/deletions")
+    assert run("erase-users", **paths, deletions_path=tmp_path / "deletions", facts_path=tmp_path / "facts") == ""
+    assert_rows(facts_table(spark, f"{tmp_path}/facts").read(), [("v", "A", "x")])
+
+
 def test_a_stream_job_catches_up_and_ends(spark, tmp_path, run):
     payload = json.dumps({"event_time": "2024-03-05 10:00:00", "name": "X", "price": 1.5})
     frame([(1, "s", "k", at("05 10:00:01"), payload)], RECORD_SCHEMA).write.parquet(f"{tmp_path}/feed")
@@ -49,6 +64,15 @@ def test_a_stream_job_catches_up_and_ends(spark, tmp_path, run):
     assert_rows(LatestPrice(spark, f"{tmp_path}/job").result(), [("X", 1.5, at("05 10:00:00"), 1)])
 
 
+def test_a_stream_job_reads_any_source_that_is_given_as_json(spark, tmp_path, run):
+    payload = json.dumps({"event_time": "2024-03-05 10:00:00", "name": "X", "price": 1.5})
+    record = {"No.": "7", "shard_id": "s", "partition_key": "", "arrived_at": "2024-03-05T10:00:01Z", "Data": payload}
+    folder = write_file(tmp_path / "feed" / "records.json", json.dumps(record))
+    source = {"format": "json", "options": {"path": folder}, "columns": {"seq_no": "No.", "payload": "Data"}}
+    run("stream", "latest-price", input_path=json.dumps(source), output_path=tmp_path / "job")
+    assert_rows(LatestPrice(spark, f"{tmp_path}/job").result(), [("X", 1.5, at("05 10:00:00"), 7)])
+
+
 def test_a_query_is_printed_or_written(spark, tmp_path, archive, run):
     assert "n_blank" in run("query", "movie_catalog_audit", data_dir=archive.path)
     run("query", "movie_catalog_audit", data_dir=archive.path, output_path=tmp_path / "audit")
