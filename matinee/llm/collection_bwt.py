@@ -1,10 +1,10 @@
 """The Burrows-Wheeler transform and common prefixes of many strings, built column by column.
 
 This is the construction of Bauer, Cox and Rosone (2013), with the common prefixes of Cox, Garofalo,
-Rosone and Sciortino (2016). Suffixes are never compared. Each round takes the next column of symbols
+Rosone and Sciortino (2016). Suffixes are never compared. Each pass takes the next column of symbols
 from the right, and so inserts one longer suffix of every string among those that are sorted already.
 
-Between rounds the partial results lie in a file. A round reads that file from front to back and
+Between passes the partial results lie in a file. A pass reads that file from front to back and
 writes the next, one collection at a time, so only one collection's arrays are ever in memory.
 """
 
@@ -68,7 +68,7 @@ def _insert_column(
     """Add the suffixes that start at `column` to an index of all shorter ones."""
     n_strings = len(strings)
     # Last-to-first mapping: with its symbol in front, the suffix in row sources[r] is the r-th
-    # after the end markers. The new suffixes come from those of the round before.
+    # after the end markers. The new suffixes come from those of the pass before.
     keys = np.sort(bwt.astype(np.int64) << 32 | np.arange(len(bwt)))
     sources = keys & 0xFFFFFFFF
     ranks = np.flatnonzero((suffix < (column + 2) * n_strings)[sources])
