@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from matinee.sources.scratch import scratch_scope
 from matinee.sources.versioned import SummaryTable, VersionedTable
 
-_POLL_SECONDS = 0.05
+_POLL_SECONDS = 0.02
 # Readers of a streaming table have so many further versions' time before its files may go.
 _KEPT_VERSIONS = 16
 
@@ -51,8 +51,8 @@ class StreamJob(ABC):
         """Start the job, and return when it has ended by itself or after `request_stop`."""
         queries = self.start(stream, every)
         try:
-            while not self._is_stopping.is_set():
-                if all([query.awaitTermination(_POLL_SECONDS) for query in queries]):
+            while not self._is_stopping.wait(_POLL_SECONDS):
+                if all([query.awaitTermination(0.001) for query in queries]):
                     break
         except StreamingQueryException as error:
             if StopRequested.__name__ not in str(error):
