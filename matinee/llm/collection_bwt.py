@@ -36,14 +36,15 @@ def build_indexes(collections: Sequence[np.ndarray], folder: str) -> Iterator[li
     own_folder = f"{parent}/{uuid.uuid4().hex}"
 
     def write(turn: int, indexes: Iterable[list[np.ndarray]]) -> None:
-        with files.open_output_stream(f"{own_folder}/{turn % 2}") as file, pa.ipc.new_stream(file, _INDEX) as out:
+        with files.open_output_stream(f"{own_folder}/{turn}") as file, pa.ipc.new_stream(file, _INDEX) as out:
             for index in indexes:
                 out.write_batch(pa.record_batch(index, _INDEX))
 
     def read(turn: int) -> Iterator[list[np.ndarray]]:
-        with files.open_input_stream(f"{own_folder}/{turn % 2}") as file:
+        with files.open_input_stream(f"{own_folder}/{turn}") as file:
             for batch in pa.ipc.open_stream(file):
                 yield [column.to_numpy() for column in batch.columns]
+        files.delete_file(f"{own_folder}/{turn}")
 
     width = collections[0].shape[1]
     files.create_dir(own_folder)

@@ -203,8 +203,10 @@ class _Job:
         """
         symbols = np.ascontiguousarray(pieces["bytes"]).view("<u8")
         first, last, n_copies = (pieces[name].astype(np.int64) for name in ("first", "last", "n_copies"))
-        places = np.flatnonzero(suffix < (self.lead // 8 + 1) * len(pieces))
+        offsets = np.arange(0, self.width + 1, 8)[:, None]
+        places = np.flatnonzero(((first <= offsets) & (offsets - 7 <= last)).ravel()[suffix])
         all_columns, all_pieces = np.divmod(suffix[places], len(pieces))
+        shared_with_previous = np.minimum.reduceat(lcp[: places[-1] + 1], np.append(0, places[:-1] + 1))
         is_repeated = np.zeros((len(pieces), self.lead + 1), bool)
         for n_before in range(8):
             n_whole, n_after = divmod(self.length - n_before, 8)
@@ -214,11 +216,14 @@ class _Job:
             keys = (
                 symbols[piece, column - 1] >> 64 - 8 * n_before,
                 arrays.low_bytes(symbols[piece, column + n_whole], n_after),
-                np.cumsum(lcp < n_whole, dtype=np.int32)[places[real]],
+                np.cumsum(shared_with_previous < n_whole)[real],
             )
-            order = np.lexsort(keys)
-            window = np.cumsum(run_starts(*[key[order] for key in keys])) - 1
-            is_repeated[piece[order], starts[order]] = np.bincount(window, n_copies[piece[order]])[window] > 1
+            n_occurrences, opens_run = n_copies[piece], run_starts(keys[-1])
+            in_company = np.flatnonzero(~(opens_run & np.roll(opens_run, -1)))
+            in_company = in_company[np.lexsort([key[in_company] for key in keys])]
+            window = np.cumsum(run_starts(*[key[in_company] for key in keys])) - 1
+            n_occurrences[in_company] = np.bincount(window, n_occurrences[in_company])[window]
+            is_repeated[piece, starts] = n_occurrences > 1
         ends = (self.lead - is_repeated[:, ::-1].argmax(axis=1) + self.length) * is_repeated.any(axis=1)
         return np.rec.fromarrays([is_repeated.argmax(axis=1), ends], dtype=_EXTENT)
 
