@@ -18,7 +18,7 @@ from matinee.operators.ordered import first_k, list_heads, top_k, with_position
 from matinee.operators.sets import large_groups, set_fingerprint
 from matinee.plans.actions import PAIR, count_audiences
 from matinee.plans.movies import FEATURE
-from matinee.plans.recommend import recommended_pairs, scored_pairs, unseen
+from matinee.plans.recommend import group_unseen, recommended_pairs, scored_unseen, unseen
 from matinee.plans.tastes import TasteIndex
 from matinee.sources.scratch import is_empty, materialize
 
@@ -55,8 +55,8 @@ def users_per_item(index: TasteIndex) -> DataFrame:
 def best_unseen(index: TasteIndex, k: int = 10) -> DataFrame:
     """Each user's `k` unseen movies with the most shared features; ties go to the lesser id."""
     shelves = _shelve(index)
-    pairs = scored_pairs(index) if shelves is None else _contenders(index, shelves, k)
-    ranked = top_k(unseen(pairs, index.views), ["user_id"], [F.desc("score"), "item_id"], k)
+    pairs = scored_unseen(index) if shelves is None else _contenders(index, shelves, k)
+    ranked = top_k(pairs, ["user_id"], [F.desc("score"), "item_id"], k)
     return ranked.select("user_id", "rank_no", "item_id", "score")
 
 
@@ -139,16 +139,13 @@ def _shelve(index: TasteIndex) -> _Shelves | None:
 
 
 def _contenders(index: TasteIndex, shelves: _Shelves, k: int) -> DataFrame:
-    """The listed pairs, and as much of each shelf as holds a user's first `k` unseen movies."""
+    """The unseen listed pairs, and as much of each shelf as holds a user's first `k` unseen movies."""
     in_order = with_position(shelves.items, ["shelf"], ["item_id"], "position")
     seen = lookup_join(index.views, shelves.items, "item_id").groupBy("user_id", "shelf").count()
     readers = shelves.users.join(seen, ["user_id", "shelf"], "left").withColumn(
         "depth", F.coalesce("count", F.lit(0)) + k
     )
     heads = list_heads(readers, in_order, ["shelf"]).withColumnRenamed("shelf_score", "score")
-    return (
-        heads.select(*PAIR, "score")
-        .unionByName(shelves.listed.select(*PAIR, "score"))
-        .groupBy(*PAIR)
-        .agg(F.max("score").alias("score"))
-    )
+    scored = heads.select(*PAIR, "score").unionByName(shelves.listed.select(*PAIR, "score"))
+    with_views = scored.unionByName(index.views.select(*PAIR), allowMissingColumns=True)
+    return group_unseen(with_views, F.max("score").alias("score"), is_seen=F.isnull("score"))

@@ -17,6 +17,8 @@ from matinee.plans.movies import ACTOR, FEATURE, TYPE, movie_features
 from matinee.plans.tastes import TasteIndex
 from matinee.sources.scratch import materialize
 
+_OWN_ID = "id"
+
 
 def match_features(user_features: DataFrame, item_features: DataFrame) -> DataFrame:
     """One row per user, item and feature that they share.
@@ -48,6 +50,28 @@ def unseen(pairs: DataFrame, views: DataFrame) -> DataFrame:
     return pairs.join(views.select(*PAIR), PAIR, "left_anti")
 
 
+def with_own_ids(index: TasteIndex) -> TasteIndex:
+    """The index in which each item also has its id as a feature, which only its own viewers share."""
+    items = index.item_features.select("item_id").distinct()
+    own = items.withColumns({"kind": F.lit(_OWN_ID), "feature": F.col("item_id")})
+    return replace(index, item_features=materialize(index.item_features.unionByName(own, allowMissingColumns=True)))
+
+
+def group_unseen(matches: DataFrame, *aggregates: Column, is_seen: Column | None = None) -> DataFrame:
+    """Aggregate the pairs of which no row `is_seen`: by default, a match on an id of `with_own_ids`.
+
+    A join with the views would shuffle the matches again, which are many times as large as any input.
+    """
+    seen = F.bool_or(F.col("kind") == _OWN_ID if is_seen is None else is_seen).alias("is_seen")
+    return matches.groupBy(*PAIR).agg(seen, *aggregates).where(~F.col("is_seen")).drop("is_seen")
+
+
+def scored_unseen(index: TasteIndex) -> DataFrame:
+    """Every recommended pair with its score, except the items on which the user has acted."""
+    index = with_own_ids(index)
+    return group_unseen(match_features(index.user_features(), index.item_features), F.count("*").alias("score"))
+
+
 def unmatched_users(index: TasteIndex) -> DataFrame:
     """(user_id, null) for each user who met a null actor or type, which can match nothing."""
     nameless = index.item_features.where(F.col("feature").isNull()).select("item_id")
@@ -68,17 +92,14 @@ def reasons(index: TasteIndex) -> DataFrame:
     def shared(kind: str) -> Column:
         return F.sort_array(F.collect_list(F.when(F.col("kind") == kind, F.col("feature"))))
 
+    index = with_own_ids(index)
     sources = index.links().groupBy("user_id", *FEATURE).agg(F.min("item_id").alias("source"))
-    explained = (
-        match_features(sources, index.item_features)
-        .groupBy(*PAIR)
-        .agg(
-            shared(ACTOR).alias("shared_actors"),
-            shared(TYPE).alias("shared_types"),
-            F.min("source").alias("because_item"),
-        )
+    return group_unseen(
+        match_features(sources, index.item_features),
+        shared(ACTOR).alias("shared_actors"),
+        shared(TYPE).alias("shared_types"),
+        F.min("source").alias("because_item"),
     )
-    return unseen(explained, index.views)
 
 
 def cold_movie_audience(index: TasteIndex, movies: DataFrame) -> DataFrame:

@@ -41,6 +41,14 @@ def test_recommendations_are_shuffled_before_they_multiply_and_not_after(archive
     assert plan.rindex("BroadcastHashJoin") < plan.index("ShuffleQueryStage")
 
 
+@pytest.mark.parametrize("query", [recommendations.recommend_unseen, recommendations.recommend_reasons])
+def test_seen_movies_fall_away_without_a_shuffle_of_the_pairs(archive, configure, query):
+    configure({"spark.sql.autoBroadcastJoinThreshold": 1})
+    plan = executed_plan(archive.run(query))
+    assert plan.count("ShuffleQueryStage") == 1
+    assert plan.rindex("BroadcastHashJoin") < plan.index("ShuffleQueryStage")
+
+
 @pytest.mark.parametrize(
     ("query", "n_copies"), [(action_log.actions_with_movies, 0), (recommendations.user_action_job, 1)]
 )
