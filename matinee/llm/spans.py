@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 SPANS_TYPE = "array<struct<kind: string, start: int, end: int>>"
 
+_CHUNK_CHARS = 1024
+
 
 def find_matches(text: Column, pattern: str) -> Column:
     """(start, end, value) of the leftmost non-overlapping matches of a pattern that is never empty.
@@ -34,16 +36,18 @@ def find_matches(text: Column, pattern: str) -> Column:
 def redact(text: Column, spans: Column) -> Column:
     """The text with each run of overlapping spans replaced by the kind of its first, as in `[EMAIL]`."""
 
-    def rebuild(ordered: Column) -> Column:
-        def assemble(reach: Column) -> Column:
-            def piece(span: Column, place: Column) -> Column:
-                resume = F.coalesce(F.get(reach, place - 1), F.lit(0))
-                gap = F.substring(text, resume + 1, span.start - resume)
-                return F.when(span.start >= resume, F.concat(gap, F.lit("["), F.upper(span.kind), F.lit("]")))
+    def assemble(ordered: Column, reach: Column, chunks: Column) -> Column:
+        def piece(span: Column, place: Column) -> Column:
+            resume = F.coalesce(F.get(reach, place - 1), F.lit(0))
+            gap = _excerpt(chunks, resume, span.start)
+            return F.when(span.start >= resume, F.concat(gap, F.lit("["), F.upper(span.kind), F.lit("]")))
 
-            return F.concat_ws("", F.transform(ordered, piece), F.substr(text, F.array_max(reach) + 1))
+        return F.concat_ws("", F.transform(ordered, piece), F.substr(text, F.array_max(reach) + 1))
 
-        return let(_running(ordered.end, F.greatest), assemble)
+    def rebuild(ordered: Column) -> Column:
+        chunks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK_CHARS}}}+"), 0)
+        both = F.struct(_running(ordered.end, F.greatest).alias("reach"), chunks.alias("chunks"))
+        return let(both, lambda bound: assemble(ordered, bound.reach, bound.chunks))
 
     by_start = F.array_sort(spans, lambda a, b: a.start - b.start)
     return F.when(F.size(spans) > 0, let(by_start, rebuild)).otherwise(text)
@@ -64,6 +68,13 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
+def _excerpt(chunks: Column, start: Column, end: Column) -> Column:
+    """A part of a text that is cut into chunks. `substring` would walk the whole text up to it, for every span."""
+    first, last = (F.floor(position / _CHUNK_CHARS).cast("int") for position in (start, end))
+    around = F.concat_ws("", F.transform(F.sequence(first, last), lambda number: F.get(chunks, number)))
+    return F.substring(around, start % _CHUNK_CHARS + 1, end - start)
+
+
 def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Running sums or maxima of integers from 0 up, by doubling: n log n steps where appending takes n²."""
 

@@ -56,6 +56,17 @@ def test_unseen_keys_are_found_and_unseen_identifiers_are_not(model):
     assert not any(row.secrets for row in rows[200:])
 
 
+@pytest.mark.parametrize("symbols", ["", "+/", "-_"])
+def test_accuracy_on_a_thousand_held_out_keys_and_identifiers(model, symbols):
+    draw, words = random.Random(f"held out {symbols}"), re.findall("[a-z]{3,}", prose(777, 2000))
+    alphabet = string.ascii_letters + string.digits + symbols
+    keys = ["".join(draw.choices(alphabet, k=draw.randint(20, 44))) for _ in range(1000)]
+    names = [gap.join(map(case, draw.sample(words, 5))) for gap, case in [("-", str.lower), ("_", str.upper)] * 500]
+    flagged = find_secrets(documents(keys + names), model).where(F.size("secrets") > 0)
+    n_keys, n_names = flagged.agg(F.count_if(F.col("doc_id") < 1000), F.count_if(F.col("doc_id") >= 1000)).first()
+    assert n_keys >= 950 and n_names <= 5
+
+
 def test_the_ratio_is_that_of_the_two_chains(spark):
     rows = [("ab", False)] * 1000 + [(None, True), ("x", None)]
     samples = spark.createDataFrame(rows, "value string, is_random boolean")
@@ -75,6 +86,15 @@ def test_redaction_replaces_overlapping_spans_once_and_leaves_the_rest(model):
     assert bag(redacted.select("text", "n_chars", "secrets")) == bag(expected)
 
 
+def test_redaction_keeps_every_gap_of_a_long_text_with_many_secrets(model):
+    draw = random.Random(2)
+    lengths = [992, 1, 991, 1024, 1023, 5000, *range(1, 200), *[3] * 50_000, 2048]
+    gaps = ["".join(draw.choices(" é日😀\r\n\u2028", k=length)) for length in lengths]
+    texts = [HEX.join(gaps), HEX, " " * 992 + HEX]
+    redacted = redact_secrets(documents(texts), model).orderBy("doc_id").collect()
+    assert [row.text == text.replace(HEX, "[HEX]") for row, text in zip(redacted, texts)] == [True] * 3
+
+
 def test_an_empty_corpus():
     nothing = documents([])
     assert find_secrets(nothing, RandomnessModel.train(labelled_strings(nothing))).collect() == []
