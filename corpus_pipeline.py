@@ -10,8 +10,15 @@ nulls, ties and repeated rows is what its operator's docstring says.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import argparse
+import json
+import uuid
+from collections.abc import Sequence
 
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from matinee.jobs.running import running
 from matinee.llm.decontamination import drop_contaminated
 from matinee.llm.markov import RandomnessModel
 from matinee.llm.mixing import mix_sources
@@ -19,7 +26,9 @@ from matinee.llm.near_duplicates import drop_near_duplicates
 from matinee.llm.perplexity_filter import drop_high_perplexity
 from matinee.llm.secret_scan import labelled_strings, redact_secrets
 from matinee.llm.tables import read_benchmark, read_documents, read_trusted_ids
+from matinee.session import create_session
 from matinee.sources.scratch import materialize, release
+from matinee.sources.storage import Folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +73,38 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         if number > 0:
             release(before)
     return docs
+
+
+def build(spark: SparkSession, sf_dir: str, output_dir: str) -> list[dict]:
+    """Like `run`, but keep each stage's result under `output_dir`, and return where it is and how large.
+
+    A finished stage leaves that record in the folder `finished`. If the application is lost, the
+    same call goes on with the first stage that has none. Every attempt writes to a folder of its
+    own, and nothing is replaced or removed, so new input needs a new `output_dir`.
+    """
+    finished, records = Folder(spark, f"{output_dir}/finished"), []
+    docs = read_documents(spark, sf_dir)
+    for name, stage in STAGES:
+        if not finished.has(name):
+            folder, seen = f"{name}-{uuid.uuid4().hex[:8]}", Observation()
+            sizes = [F.count("*").alias("n_rows"), F.expr("coalesce(sum(octet_length(text)), 0) AS text_bytes")]
+            with running(spark, name):
+                stage(spark, docs, sf_dir).observe(seen, *sizes).write.parquet(f"{output_dir}/{folder}")
+            finished.publish(name, json.dumps({"stage": name, "folder": folder, **seen.get}))
+        records.append(json.loads(finished.read_text(name)))
+        docs = spark.read.parquet(f"{output_dir}/{records[-1]['folder']}")
+    return records
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Build a training mix from the command line, and print each stage's record as a line of JSON."""
+    parser = argparse.ArgumentParser(description="From raw documents to a training mix. Resumes after a stop.")
+    parser.add_argument("--data", required=True, help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="folder for the results of the stages")
+    options = parser.parse_args(arguments)
+    for record in build(create_session("corpus-pipeline"), options.data, options.output):
+        print(json.dumps(record))
+
+
+if __name__ == "__main__":
+    main()
