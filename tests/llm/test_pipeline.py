@@ -51,6 +51,21 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, corpus):
     assert draws["books"] > 30 and abs(sum(draws.values()) - 101) <= 2
 
 
+def test_a_build_that_failed_goes_on_with_the_unfinished_stage(spark, corpus, tmp_path, monkeypatch):
+    def broken(spark, docs, sf_dir):
+        return docs.where(F.assert_true(F.col("doc_id") != 150).isNull())
+
+    cleaning, mixing = corpus_pipeline.keep_uncontaminated, corpus_pipeline.draw_training_mix
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("clean", cleaning), ("mix", broken)])
+    with pytest.raises(Exception, match="is not true"):
+        corpus_pipeline.build(spark, corpus, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("clean", broken), ("mix", mixing)])
+    cleaned, mixed = corpus_pipeline.build(spark, corpus, str(tmp_path))
+    kept = spark.read.parquet(f"{corpus}/documents.parquet").where("doc_id != 203")
+    assert (cleaned["n_rows"], cleaned["text_bytes"]) == (104, sum(len(row.text.encode()) for row in kept.collect()))
+    assert bag(spark.read.parquet(f"{tmp_path}/{mixed['folder']}")) == bag(mixing(spark, kept, corpus))
+
+
 @pytest.mark.parametrize("rows", [[], ODD_ROWS])
 def test_every_stage_takes_odd_and_empty_input(spark, corpus, rows):
     for _, stage in corpus_pipeline.STAGES:
