@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.operators.joins import fanout_join, lookup_join
@@ -142,8 +142,16 @@ def _contenders(index: TasteIndex, shelves: _Shelves, k: int) -> DataFrame:
     """The unseen listed pairs, and as much of each shelf as holds a user's first `k` unseen movies."""
     in_order = with_position(shelves.items, ["shelf"], ["item_id"], "position")
     seen = lookup_join(index.views, shelves.items, "item_id").groupBy("user_id", "shelf").count()
-    readers = shelves.users.join(seen, ["user_id", "shelf"], "left").withColumn(
-        "depth", F.coalesce("count", F.lit(0)) + k
+    firsts = materialize(shelves.items.groupBy("shelf").agg(F.min("item_id").alias("first_id")))
+    best_first = Window.partitionBy("user_id").orderBy(F.desc("shelf_score"), "first_id")
+    # The first movie of a shelf that the user has not touched beats the unlisted movies of all later shelves.
+    n_ahead = F.count_if(F.isnull("count")).over(best_first.rowsBetween(Window.unboundedPreceding, -1))
+    readers = (
+        lookup_join(shelves.users, firsts, "shelf")
+        .join(seen, ["user_id", "shelf"], "left")
+        .withColumn("n_open", k - n_ahead)
+        .where(F.col("n_open") > 0)
+        .select("user_id", "shelf", "shelf_score", (F.coalesce("count", F.lit(0)) + F.col("n_open")).alias("depth"))
     )
     heads = list_heads(readers, in_order, ["shelf"]).withColumnRenamed("shelf_score", "score")
     scored = heads.select(*PAIR, "score").unionByName(shelves.listed.select(*PAIR, "score"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -33,6 +35,30 @@ def test_recommendations_are_counted_and_ranked_when_everyone_gets_everything(id
     assert_rows(reach.best_unseen(index, k=1).groupBy("item_id").count(), [(FIRST, SIZE - 1), (SECOND, 1)])
 
 
+def test_with_many_common_types_a_user_reads_only_their_best_shelves(spark, large_groups, monkeypatch):
+    draw, k, n_readers, list_heads = random.Random(0), 4, [], reach.list_heads
+    types = [f"t{n}" for n in range(12)]
+    movies = {str(n): ([f"a{draw.randrange(200)}"], draw.sample(types, 3)) for n in range(400)}
+    views = {str(n): draw.sample(list(movies), draw.choice([1, 2, 3, 30])) for n in range(60)}
+    watched = {item: {*movies[item][0], *movies[item][1]} for seen in views.values() for item in seen}
+    expected = []
+    for user, seen in views.items():
+        met = set().union(*[watched[item] for item in seen])
+        scores = sorted((-len(met & features), item) for item, features in watched.items() if item not in seen)
+        expected += [(user, rank, item, -score) for rank, (score, item) in enumerate(scores[:k], 1)]
+
+    def counting(readers, *arguments):
+        n_readers.append(readers.count())
+        return list_heads(readers, *arguments)
+
+    monkeypatch.setattr(reach, "list_heads", counting)
+    actions = pa.Table.from_pylist([{"user_id": user, "item_id": item} for user in views for item in views[user]])
+    catalog = pa.Table.from_pylist([{"id": n, "actors": cast, "movie_type": own} for n, (cast, own) in movies.items()])
+    index = TasteIndex.build(spark.createDataFrame(actions), spark.createDataFrame(catalog))
+    assert_rows(reach.best_unseen(index, k), expected)
+    assert sum(n_readers) <= sum(k + len(seen) for seen in views.values())
+
+
 def test_similar_movies_when_all_share_a_type(dramas):
     nearest = neighbours.similar_movies(dramas, k=1)
     assert_rows(nearest.groupBy("other_id").count(), [(FIRST, SIZE - 1), (SECOND, 1)])
