@@ -1,239 +1,307 @@
 """An n-gram language model with interpolated modified Kneser-Ney smoothing (Chen and Goodman, 1998).
 
-Training is a chain of groupings and joins of count tables. The result is stored in an additive form:
-a text's log probability is the sum of a weight for each of its n-grams, of any order, that the model
-has seen. An n-gram's weight is the gain over backing off when it is the event, plus the cost of
-backing off when it is the context of the next token.
-
-The weights are a table of any size, sharded by the last two tokens (Brants et al., 2007), so one
-shard knows all n-grams that end at the same place. Only the weights of single tokens go to all shards.
+Every token and every n-gram of the training text is counted, however rare, under a 64-bit hash. The
+counts are a table of any size, sharded by that hash. Blocks of texts ask the shards for the counts
+of their n-grams, and interpolate them. Below single tokens the model backs off to their shapes,
+which is all that it knows of a token that it has never seen.
 
 A model that has seen a text thinks too well of it. So texts fall into two folds by their hash, each
 fold has counts of its own, and every text is scored by those of the other fold.
+
+Hashes take several times the space of their text and do not compress. So every step takes its input
+in passes, and the shuffle files of one pass are gone before the next begins.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import islice
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.llm.arrays import offsets_of, ranges, slices
-from matinee.llm.blocks import MESSAGE_SCHEMA, Blocks, from_messages, text_bytes, to_messages
+from matinee.llm.arrays import mix, offsets_of, ranges, run_starts, slices
+from matinee.llm.blocks import MESSAGE_SCHEMA, Blocks, from_messages, shard_of, text_bytes, to_messages
 from matinee.llm.frames import text_or_empty
-from matinee.llm.vocabulary import END, SHAPES, START, Vocabulary
-from matinee.operators.joins import lookup_join
-from matinee.sources.scratch import materialize, release
+from matinee.llm.vocabulary import END, SHAPES, START, STUTTER, encode, kinds_of
+from matinee.sources.scratch import materialize, release, size_of
 
-# A shape stands for so many equally likely tokens.
+# A shape has so many equally likely tokens besides those that were seen, and a stutter stands for as many.
 TOKENS_PER_SHAPE = 1_000_000
 
-# Weights are whole multiples of 1 / 512 nats, so that their sums do not depend on the order of adding.
-_UNITS_PER_NAT = 512
 # The discounts of n-grams seen once, twice and more often, where there are too few to estimate them.
 _DEFAULT_DISCOUNTS = [0.5, 1.0, 1.5]
-_TEXT_BYTES_PER_TOKEN_BYTE = 3
-_SLICE_BYTES = 8 << 20
-_BATCHES_PER_PACKING = 50
-_WEIGHT = np.dtype([("key", "<i8"), ("weight", "<i4")])
+_FOLDS = (0, 1)
+_SLICE_BYTES = 2 << 20
+_LEAST_PASS_BYTES = 32 << 20
+_MOST_PASSES = 8
+_ENTRIES_PER_MESSAGE = 1 << 14
+
+# An n-gram's count; as a context, its followers' total, and how many come once, twice and more often.
+# Floats cannot overflow. They are added up in double precision, where the order of adding does not matter.
+_COUNTS = ("n", "total", "n_1", "n_2", "n_3")
+_ENTRY = np.dtype([("key", "<u8"), ("length", "u1"), *[(name, "<f4") for name in _COUNTS]])
+_ANSWER = np.dtype([(name, "<f4") for name in _COUNTS])
 
 
 @dataclass(frozen=True)
-class _Keys:
-    """N-grams as integers: the tokens as digits to `base`, followed by one bit for the fold.
+class LanguageModel:
+    """The counts of both folds, for scoring any number of corpora."""
 
-    No token has the number 0, so n-grams of different orders differ. The arithmetic is the same
-    for Spark columns and numpy arrays.
-    """
+    folds: tuple[_FoldModel, ...]
 
-    base: int
-    order: int
+    @classmethod
+    def train(cls, docs: DataFrame, order: int = 3) -> LanguageModel:
+        """Count the n-grams of every `text`, repeated ones included. Without any, all tokens are alike."""
+        return cls(tuple(_FoldModel.train(docs, fold, order) for fold in _FOLDS))
 
-    def suffix(self, keys, order: int):
-        return keys % (2 * self.base**order)
+    def score(self, docs: DataFrame, *keep: Column | str) -> DataFrame:
+        """The columns `keep` of every row, with n_tokens and perplexity; materialized.
 
-    def shard(self, keys, n_shards: int):
-        return self.suffix(keys, 2) * 2654435761 % 4294967291 % n_shards
+        The end of a text is predicted too. A text without tokens has a null perplexity.
+        """
+        n_bytes = text_bytes(docs) // len(_FOLDS)
+        return _united([part for model in self.folds for part in model.score(docs, keep, n_bytes)])
 
-    def context(self) -> Column:
-        return F.expr(f"key div {2 * self.base} * 2 + key % 2")
 
-    def of_texts(self, tokens: pa.Array | pa.ChunkedArray, folds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The n-grams that end before each text, at each token and after it, and each text's number of them."""
-        padded = [chr(START) * self.order + text + chr(END) for text in tokens.to_pylist()]
-        numbers = np.frombuffer("".join(padded).encode("utf-16-le"), "<u2")
-        lengths = np.fromiter(map(len, padded), np.int64, len(padded))
-        n_keys = lengths - self.order + 1
-        starts = ranges(offsets_of(lengths)[:-1], n_keys)
-        keys = np.zeros(len(starts), np.int64)
-        for place in range(self.order):
-            keys *= self.base
-            keys += numbers[place:][starts]
-        return 2 * keys + np.repeat(folds, n_keys), n_keys
+def train_and_score(trusted: DataFrame, docs: DataFrame, *keep: Column | str, order: int = 3) -> DataFrame:
+    """`LanguageModel.train(trusted, order).score(docs, *keep)`, with only one fold's counts stored at a time."""
+    n_bytes, parts = text_bytes(docs) // len(_FOLDS), []
+    for fold in _FOLDS:
+        model = _FoldModel.train(trusted, fold, order)
+        parts += model.score(docs, keep, n_bytes)
+        release(*model.tables)
+    return _united(parts)
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """A vocabulary, and the materialized table (key, weight) of all n-grams up to `order`."""
+class _FoldModel:
+    """One fold's entries as materialized messages to their shards, and what is estimated from all of them."""
 
-    vocabulary: Vocabulary
+    fold: int
     order: int
-    weights: DataFrame
+    n_shards: int
+    tables: list[DataFrame]
+    discounts: np.ndarray
+    chance_by_kind: np.ndarray
+    empty_context: np.ndarray
 
     @classmethod
-    def train(cls, docs: DataFrame, order: int = 3, vocabulary_size: int = 4096) -> LanguageModel:
-        """Count the n-grams of every `text`, repeated ones included. Without any, all tokens are alike."""
-        if order < 2 or 2 * vocabulary_size**order >= 1 << 63:
-            raise ValueError(f"n-grams of order {order} over {vocabulary_size} tokens cannot be stored")
-        vocabulary = Vocabulary.learn(docs, vocabulary_size)
-        keys = _Keys(vocabulary.size, order)
-        counts = {order: _with_contexts(_count(docs, vocabulary, keys), keys)}
-        for lower in range(order - 1, 0, -1):
-            # A shorter n-gram counts once for each token that it has been seen to follow.
-            shortened = counts[lower + 1].groupBy(keys.suffix(F.col("key"), lower).alias("key"))
-            counts[lower] = _with_contexts(shortened.agg(F.count("*").alias("n")), keys)
-        weights = _weights(counts, keys)
-        release(*counts.values())
-        return cls(vocabulary, order, weights)
-
-    def score(self, docs: DataFrame, *keep: Column | str) -> DataFrame:
-        """The columns `keep` of every row, with n_tokens and perplexity.
-
-        The end of a text is predicted too. A text without tokens has a null perplexity.
-        """
-        keys, singles = _Keys(self.vocabulary.size, self.order), self._single_token_weights()
-        rows = docs.select(*keep, self.vocabulary.encoded("text").alias("tokens"), (1 - _fold()).alias("fold"))
-        blocks = Blocks(rows, text_bytes(docs) // _TEXT_BYTES_PER_TOKEN_BYTE)
-        n_shards = blocks.count
+    def train(cls, docs: DataFrame, fold: int, order: int) -> _FoldModel:
+        if order < 2:
+            raise ValueError(f"order must be at least 2, not {order}")
+        texts = materialize(docs.where(_fold() == fold).select("text"))
+        n_bytes = size_of(texts).n_bytes
+        n_shards = Blocks(texts, n_bytes).count
+        n_passes = min(_pass_count(n_bytes), n_shards)
+        shares = [materialize(_count(texts, order, n_shards, n, n_passes)) for n in range(n_passes)]
+        release(texts)
+        all_shares = reduce(DataFrame.union, shares)
+        tables = [materialize(_merged(all_shares.where(F.col("shard") % n_passes == n))) for n in range(n_passes)]
+        release(*shares)
+        tally, empty_context = _tally(reduce(DataFrame.union, tables), order)
+        discounts = np.array([_discounts(ns[1:5].tolist()) for ns in tally.sum(axis=2)])
+        return cls(fold, order, n_shards, tables, discounts, _chance_by_kind(tally[1, 1:].sum(axis=0)), empty_context)
+
+    def score(self, docs: DataFrame, keep: tuple[Column | str, ...], n_bytes: int) -> list[DataFrame]:
+        """The scores of the other fold's texts, which take about `n_bytes`, as one table for each pass."""
+        n_passes = _pass_count(n_bytes)
+        lot = F.pmod(_lot(), F.lit(len(_FOLDS) * n_passes))
+        parts = (docs.where(lot == len(_FOLDS) * n + 1 - self.fold) for n in range(n_passes))
+        rows = (part.select(*keep, F.col("text").alias("scored_text")) for part in parts)
+        return [materialize(self._scored(some, n_bytes // n_passes)) for some in rows]
+
+    def _scored(self, rows: DataFrame, n_bytes: int) -> DataFrame:
+        order, n_shards, discounts = self.order, self.n_shards, self.discounts
+        chance_by_kind, empty_context = self.chance_by_kind, self.empty_context
 
         def list_ngrams(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-            ordered = np.sort(keys.of_texts(block["tokens"], block["fold"].to_numpy())[0])
-            distinct = ordered[np.diff(ordered, prepend=-1) > 0]
-            distinct = distinct[np.argsort(keys.shard(distinct, n_shards), kind="stable")]
-            return keys.shard(distinct, n_shards), distinct
+            ngrams, _ = _ngrams(block["scored_text"], order)
+            keys = np.sort(np.concatenate(_suffix_keys(ngrams)))
+            distinct = keys[run_starts(keys)]
+            return shard_of(distinct, n_shards), distinct
 
         def look_up(asked: np.ndarray, stored: pa.Table) -> np.ndarray:
-            entries = from_messages(stored, _WEIGHT)
-            known, weights = pd.Index(entries["key"].copy()), np.append(entries["weight"], 0)
-            total = singles[keys.suffix(asked, 1)]
-            for order in range(2, keys.order + 1):
-                total += weights[known.get_indexer(keys.suffix(asked, order))]
-            return total.clip(-32768, 32767)
-
-        def add_up(block: pa.Table, answers: np.ndarray) -> pa.Table:
-            asked = pd.Index(list_ngrams(block)[1])
-            ngrams, n_keys = keys.of_texts(block["tokens"], block["fold"].to_numpy())
-            firsts, last_tokens = offsets_of(n_keys)[:-1], keys.suffix(ngrams, 1) // 2
-            units = np.add.reduceat(answers[asked.get_indexer(ngrams)], firsts, dtype=np.int64)
-            is_shape = (last_tokens >= SHAPES.start) & (last_tokens < SHAPES.stop)
-            spelling = np.add.reduceat(is_shape, firsts, dtype=np.int64) * math.log(TOKENS_PER_SHAPE)
-            perplexity = np.exp((spelling - units / _UNITS_PER_NAT) / (n_keys - 1))
-            scored = block.drop_columns(["tokens", "fold"]).append_column("n_tokens", [n_keys - 2])
-            return scored.append_column("perplexity", pa.array(perplexity, mask=n_keys == 2))
-
-        answers = blocks.ask(list_ngrams, np.int64, look_up, np.int16, table=_sharded(self.weights, keys, n_shards))
-        schema = rows.drop("tokens", "fold").schema.toDDL() + ", n_tokens long, perplexity double"
-        return blocks.map(add_up, schema.lstrip(", "), knowing=(answers,))
-
-    def _single_token_weights(self) -> np.ndarray:
-        """By key, with the share of the uniform distribution that the empty context backs off to."""
-        weights = np.zeros(2 * self.vocabulary.size, np.int64)
-        for key, weight in self.weights.where(F.col("key") < len(weights)).collect():
-            weights[key] = weight
-        uniform = round(-math.log(self.vocabulary.size - END) * _UNITS_PER_NAT)
-        weights.reshape(-1, 2)[END:] += weights[:2] + uniform
-        return weights
+            entries = from_messages(stored, _ENTRY)
+            counts = np.zeros(len(entries) + 1, _ANSWER)
+            counts[:-1] = entries[list(_COUNTS)]
+            return counts.take(pd.Index(entries["key"].copy()).get_indexer(asked))
+
+        def interpolate(block: pa.Table, answers: np.ndarray) -> pa.Table:
+            ngrams, n_ngrams = _ngrams(block["scored_text"], order)
+            places = np.unique(np.concatenate(_suffix_keys(ngrams)), return_inverse=True)[1]
+            chances, contexts = chance_by_kind[kinds_of(ngrams[:, -1])], empty_context
+            for length, own_places in enumerate(places.reshape(order, -1), 1):
+                events, discount = answers.take(own_places), discounts[length]
+                kept = events["n"] - discount[np.minimum(events["n"], 3).astype(np.intp)]
+                reserved = sum(discount[times] * contexts[f"n_{times}"] for times in (1, 2, 3))
+                np.divide(kept + reserved * chances, contexts["total"], out=chances, where=contexts["total"] > 0)
+                contexts = answers.take(np.roll(own_places, 1))
+            chances[ngrams[:, -1] == STUTTER] /= TOKENS_PER_SHAPE
+            firsts = offsets_of(n_ngrams)[:-1]
+            chances[firsts] = 1
+            perplexity = np.exp(-np.add.reduceat(np.log(chances), firsts) / (n_ngrams - 1))
+            scored = block.append_column("n_tokens", [n_ngrams - 2]).drop_columns("scored_text")
+            return scored.append_column("perplexity", pa.array(perplexity, mask=n_ngrams == 2))
+
+        blocks = Blocks(rows, n_bytes)
+        answers = blocks.ask(list_ngrams, np.uint64, look_up, _ANSWER, table=reduce(DataFrame.union, self.tables))
+        schema = rows.drop("scored_text").schema.toDDL() + ", n_tokens long, perplexity double"
+        return blocks.map(interpolate, schema.lstrip(", "), knowing=(answers,))
+
+
+def _lot() -> Column:
+    return F.xxhash64(text_or_empty())
 
 
 def _fold() -> Column:
-    return F.pmod(F.xxhash64(text_or_empty()), F.lit(2))
+    return F.pmod(_lot(), F.lit(len(_FOLDS)))
+
+
+def _pass_count(n_bytes: int) -> int:
+    """Every pass scans the input, so beyond a few of them the passes grow instead of their number."""
+    return min(n_bytes // _LEAST_PASS_BYTES + 1, _MOST_PASSES)
 
 
-def _sharded(weights: DataFrame, keys: _Keys, n_shards: int) -> DataFrame:
-    """The weights as messages to their shards, which take a third of the space of rows."""
+def _united(parts: list[DataFrame]) -> DataFrame:
+    whole = materialize(reduce(DataFrame.union, parts))
+    release(*parts)
+    return whole
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while some := list(islice(batches, _BATCHES_PER_PACKING)):
-            entries = np.rec.fromarrays([c.to_numpy() for c in pa.Table.from_batches(some).columns], dtype=_WEIGHT)
-            shards = keys.shard(entries["key"], n_shards)
-            order = np.lexsort((entries["key"], shards))
-            yield from to_messages(shards[order], entries[order]).to_batches()
 
-    return weights.mapInArrow(pack, MESSAGE_SCHEMA)
+def _ngrams(texts: pa.Array | pa.ChunkedArray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of tokens that end before each text, at each token and after it, and each text's number of them."""
+    numbers, n_tokens = encode(texts)
+    offsets = offsets_of(n_tokens + order + 1)
+    padded = np.full(offsets[-1], START, np.uint64)
+    padded[ranges(offsets[:-1] + order, n_tokens)] = numbers
+    padded[offsets[1:] - 1] = END
+    starts = ranges(offsets[:-1], n_tokens + 2)
+    return np.stack([padded[place:][starts] for place in range(order)]).T, n_tokens + 2
 
 
-def _count(docs: DataFrame, vocabulary: Vocabulary, keys: _Keys) -> DataFrame:
-    """(key, n) for the n-grams of the highest order."""
+def _suffix_keys(ngrams: np.ndarray) -> list[np.ndarray]:
+    """The keys of the last token of each row, of its last two, and so on. A single token is its own key."""
+    return list(accumulate(ngrams.T[::-1], lambda keys, tokens: mix(keys) + tokens))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts, folds in (batch.columns for batch in batches):
-            for part in slices(texts, _SLICE_BYTES):
-                ngrams, n_keys = keys.of_texts(vocabulary.encode(texts[part]), folds[part].to_numpy())
-                events, counts = np.unique(np.delete(ngrams, offsets_of(n_keys)[:-1]), return_counts=True)
-                yield pa.record_batch({"key": events, "n": counts})
 
-    counted = docs.select("text", _fold()).mapInArrow(count, "key long, n long")
-    return counted.groupBy("key").agg(F.sum("n").alias("n"))
+def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts the keys, and where each run of equal keys starts in it."""
+    by_key = np.argsort(keys)
+    return by_key, np.flatnonzero(run_starts(keys[by_key]))
 
 
-def _with_contexts(counts: DataFrame, keys: _Keys) -> DataFrame:
-    """Add each context's `total`, and how many tokens follow it once, twice and more often; materialized.
+def _summed(entries: np.ndarray) -> np.ndarray:
+    """One entry for each key, ascending."""
+    by_key, firsts = _groups(entries["key"].copy())
+    entries = entries.take(by_key)
+    sums = entries.take(firsts)
+    for name in _COUNTS:
+        sums[name] = np.add.reduceat(entries[name].astype(np.float64), firsts)
+    return sums
 
-    A context has at most one row per token of the vocabulary, however common it is.
+
+def _count(texts: DataFrame, order: int, n_shards: int, pass_no: int, n_passes: int) -> DataFrame:
+    """What the n-grams of one pass add to the entries, as messages to the entries' shards.
+
+    N-grams meet by their last two tokens (Brants et al., 2007). So every count of two or more tokens
+    is complete in one place, and what is left to add up are single tokens and the totals of contexts.
     """
-    n, context = F.col("n"), Window.partitionBy(keys.context())
-    followers = {f"n_{times}": F.count_if(F.least(n, F.lit(3)) == times).over(context) for times in (1, 2, 3)}
-    is_first = F.col("key") == F.min("key").over(context)
-    return materialize(counts.withColumns({"total": F.sum(n).over(context), "is_first": is_first, **followers}))
-
-
-def _discounts(counts: dict[int, DataFrame]) -> dict[int, Column]:
-    """For each order, the three discounts of a row's fold, from how many n-grams occur one to four times."""
-    n, fold = F.col("n"), F.col("key") % 2
-    rare = [table.where(n <= 4).select(F.lit(order), fold, n) for order, table in counts.items()]
-    tallies = reduce(DataFrame.union, rare).toDF("order", "fold", "n").groupBy("order", "fold", "n").count()
-    seen = {tuple(row[:3]): row[3] for row in tallies.collect()}
-
-    def estimate(order: int, fold: int) -> Column:
-        ns = [seen.get((order, fold, times), 0) for times in range(1, 5)]
-        if not all(ns):
-            return F.lit(_DEFAULT_DISCOUNTS)
-        ratio = ns[0] / (ns[0] + 2 * ns[1])
-        found = [times - (times + 1) * ratio * ns[times] / ns[times - 1] for times in (1, 2, 3)]
-        return F.lit(found if min(found) > 0 else _DEFAULT_DISCOUNTS)
-
-    return {order: F.when(fold == 0, estimate(order, 0)).otherwise(estimate(order, 1)) for order in counts}
-
-
-def _weights(counts: dict[int, DataFrame], keys: _Keys) -> DataFrame:
-    """Interpolate each order with the one below, and put gains and costs of backing off together."""
-    n, odds, lower_chance = F.col("n"), F.col("odds"), F.col("chance")
-    gain = F.log1p(odds / lower_chance).alias("nats")
-    parts, lower_orders = [], []
-    for order, discounts in sorted(_discounts(counts).items()):
-        reserved = sum(discounts[times - 1] * F.col(f"n_{times}") for times in (1, 2, 3))
-        kept = n - discounts[F.least(n, F.lit(3)) - 1]
-        rows = counts[order].withColumns({"odds": kept / reserved, "backoff": reserved / F.col("total")})
-        parts.append(rows.where("is_first").select(keys.context().alias("key"), F.log("backoff").alias("nats")))
-        if lower_orders:
-            rows = rows.withColumn("suffix", keys.suffix(F.col("key"), order - 1))
-            rows = lookup_join(rows, lower_orders[-1].select("suffix", "chance"), "suffix")
-        else:
-            rows = rows.withColumn("chance", F.lit(1 / (keys.base - END)))
-        if order < keys.order:
-            chance = (odds + lower_chance) * F.col("backoff")
-            lower_orders.append(materialize(rows.select(F.col("key").alias("suffix"), chance.alias("chance"), gain)))
-            parts.append(lower_orders[-1].select("suffix", "nats"))
-    nats = reduce(DataFrame.union, parts).groupBy("key").agg(F.sum("nats").alias("nats"))
-    weight = F.rint(F.col("nats") * _UNITS_PER_NAT).cast("int").alias("weight")
-    weights = materialize(nats.union(rows.select("key", gain)).select("key", weight))
-    release(*lower_orders)
-    return weights
+    record = np.dtype([("tokens", "<u8", (order,)), ("n", "<i8")])
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for column in (batch["text"] for batch in batches):
+            for part in slices(column, _SLICE_BYTES):
+                ngrams, _ = _ngrams(column[part], order)
+                keys = _suffix_keys(ngrams)
+                shards = shard_of(keys[1], n_shards)
+                due = np.flatnonzero((shards % n_passes == pass_no) & (keys[0] != START))
+                by_key, firsts = _groups(keys[-1][due])
+                distinct, records = due[by_key[firsts]], np.empty(len(firsts), record)
+                records["tokens"], records["n"] = ngrams[distinct], np.diff(firsts, append=len(due))
+                by_shard = np.lexsort((keys[0][distinct], shards[distinct]))
+                yield from to_messages(shards[distinct[by_shard]], records.take(by_shard)).to_batches()
+
+    def count(messages: pa.Table) -> pa.Table:
+        records = from_messages(messages, record)
+        ngrams, n, parts = records["tokens"], records["n"], []
+        for length in range(order, 0, -1):
+            keys = _suffix_keys(ngrams)[-1]
+            by_key, firsts = _groups(keys)
+            ngrams, n = ngrams[by_key[firsts]], np.add.reduceat(n[by_key], firsts)
+            parts.append(_entries(keys[by_key[firsts]], length, n=n))
+            if length > 1:
+                parts.append(_context_entries(_suffix_keys(ngrams[:, :-1])[-1], length - 1, n))
+            # A shorter n-gram counts once for each token that it has been seen to follow.
+            ngrams, n = ngrams[:, 1:], np.ones_like(n)
+        entries = _summed(np.concatenate(parts))
+        return to_messages(shard_of(entries["key"], n_shards), entries)
+
+    sent = texts.mapInArrow(send, MESSAGE_SCHEMA)
+    return sent.groupBy("shard").applyInArrow(lambda messages: count(messages), MESSAGE_SCHEMA)
+
+
+def _entries(keys: np.ndarray, length: int, **counts: np.ndarray) -> np.ndarray:
+    entries = np.zeros(len(keys), _ENTRY)
+    for name, values in {"key": keys, "length": length, **counts}.items():
+        entries[name] = values
+    return entries
+
+
+def _context_entries(keys: np.ndarray, length: int, n: np.ndarray) -> np.ndarray:
+    """What followers that were counted `n` times add to their contexts."""
+    return _entries(keys, length, total=n, n_1=n == 1, n_2=n == 2, n_3=n >= 3)
+
+
+def _merged(shares: DataFrame) -> DataFrame:
+    """The same messages with one entry for each key."""
+
+    def merge(messages: pa.Table) -> pa.Table:
+        entries = _summed(from_messages(messages, _ENTRY))
+        shard, runs = messages["shard"][0].as_py(), np.array_split(entries, len(entries) // _ENTRIES_PER_MESSAGE + 1)
+        return pa.concat_tables(to_messages(np.full(len(run), shard), run) for run in runs)
+
+    return shares.groupBy("shard").applyInArrow(lambda messages: merge(messages), MESSAGE_SCHEMA)
+
+
+def _tally(table: DataFrame, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The number of n-grams by length, count (5 for any more) and a single token's kind; and the empty context."""
+    shape = (order + 1, 6, SHAPES.stop)
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells, total = np.zeros(np.prod(shape), np.int64), 0
+        for message in (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows)):
+            entries = from_messages(message, _ENTRY)
+            is_token, n = entries["length"] == 1, entries["n"].astype(np.int64)
+            places = entries["length"], np.minimum(n, 5), kinds_of(entries["key"]) * is_token
+            cells += np.bincount(np.ravel_multi_index(places, shape), minlength=len(cells))
+            total += n[is_token].sum()
+        yield pa.record_batch({"cell": np.arange(len(cells) + 1), "n": np.append(cells, total)})
+
+    sums = np.zeros(np.prod(shape) + 1, np.int64)
+    for cell, n in table.mapInArrow(tally, "cell long, n long").groupBy("cell").sum("n").collect():
+        sums[cell] = n
+    cells = sums[:-1].reshape(shape)
+    tokens = cells[1].sum(axis=1)
+    return cells, np.array([(0, sums[-1], tokens[1], tokens[2], tokens[3:].sum())], _ANSWER)
+
+
+def _discounts(ns: list[int]) -> list[float]:
+    """The discounts of counts of 0, 1, 2 and more, from how many n-grams occur one to four times."""
+    if not all(ns):
+        return [0, *_DEFAULT_DISCOUNTS]
+    ratio = ns[0] / (ns[0] + 2 * ns[1])
+    found = [times - (times + 1) * ratio * ns[times] / ns[times - 1] for times in (1, 2, 3)]
+    return [0, *(found if min(found) > 0 else _DEFAULT_DISCOUNTS)]
+
+
+def _chance_by_kind(n_seen: np.ndarray) -> np.ndarray:
+    """The chance of a token before any count: its kind's share of the distinct tokens, split among the kind."""
+    chances = (n_seen + 1) / (n_seen[END:] + 1).sum()
+    chances[SHAPES.start :] /= n_seen[SHAPES.start :] + TOKENS_PER_SHAPE
+    return chances

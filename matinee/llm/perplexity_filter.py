@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.llm.frames import row_key, rows_with_keys
-from matinee.llm.kneser_ney import LanguageModel
+from matinee.llm.kneser_ney import LanguageModel, train_and_score
 from matinee.operators.joins import lookup_join
 from matinee.sources.scratch import materialize, release
 
@@ -34,12 +34,13 @@ def judge_by_perplexity(
     has no perplexity and is not kept. Equal texts of one language always get the same verdict.
     """
     trusted = materialize(trusted_ids.select(F.col("doc_id").cast("long"), F.lit(True).alias("is_trusted")).distinct())
-    scorer = model or LanguageModel.train(lookup_join(docs.select("doc_id", "text"), trusted, "doc_id", "left_semi"))
+    trusted_docs = lookup_join(docs.select("doc_id", "text"), trusted, "doc_id", "left_semi")
     # As a struct, a null language joins like any other.
-    scores = materialize(scorer.score(docs, row_key().alias("key"), F.struct("lang").alias("language")))
+    keep = row_key().alias("key"), F.struct("lang").alias("language")
+    scores = model.score(docs, *keep) if model else train_and_score(trusted_docs, docs, *keep)
     rows = scores.withColumn("doc_id", F.col("key.doc_id"))
     quantiles = materialize(_quantiles(lookup_join(rows, trusted, "doc_id", "left"), quantile, min_trusted))
-    release(trusted, *([] if model else [scorer.weights]))
+    release(trusted)
     threshold = tolerance * F.col("quantile")
     return lookup_join(rows, quantiles, "language", "left").select(
         "doc_id",

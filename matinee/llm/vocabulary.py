@@ -1,88 +1,48 @@
-"""Texts as sequences of small numbers, for n-gram models.
+"""Texts as sequences of 64-bit numbers, for n-gram models.
 
-A token is a run of ASCII punctuation, or a run of other characters that are not white space. The
-commonest tokens have a number each. All others are known by their shape alone, which keeps the
-model small and still tells prose from shouting, digits and line noise.
+A token is a run of ASCII punctuation, or a run of other characters that are not white space. Its
+number is its hash, so the vocabulary is open and no list of it is needed. The lowest four bits hold
+its shape, which tells prose from shouting, digits and line noise even if a model has never seen it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
 from string import ascii_uppercase, digits, punctuation
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from matinee.llm.arrays import WHITE_SPACE, Texts, Words, byte_classes, ranges, slices
+from matinee.llm.arrays import WHITE_SPACE, Texts, Words, byte_classes, ranges
 
-START, END = 1, 2
-# The shapes of tokens outside the vocabulary.
-STUTTER, MARKS, NUMBER, CAPITALS, CAPITALISED, PLAIN = SHAPES = range(3, 9)
+# These numbers stand for no one spelling, and each is its own kind.
+START, END, STUTTER = 1, 2, 3
+MARKS, NUMBER, CAPITALS, CAPITALISED, PLAIN = SHAPES = range(4, 9)
 
+_KIND_BITS = np.uint64(15)
 _CLASSES = byte_classes(WHITE_SPACE, punctuation.encode())
 _LETTER_CASES = np.frombuffer(byte_classes(digits.encode(), ascii_uppercase.encode()), np.uint8)
 _LONGEST_STUTTER = 3
-_SLICE_BYTES = 2 << 20
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """The hashes of the known tokens, commonest first. All numbers lie between 1 and `size` - 1."""
-
-    hashes: np.ndarray
-
-    @classmethod
-    def learn(cls, docs: DataFrame, max_size: int) -> Vocabulary:
-        """Count the tokens of all the texts, and keep the commonest of those that occur twice."""
-        if not SHAPES.stop < max_size <= 1 << 15:
-            raise ValueError(f"the size of a vocabulary must lie between {SHAPES.stop + 1} and 32768")
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                texts = batch["text"]
-                parts = [Words(Texts(texts[part]), _CLASSES).hashes() for part in slices(texts, _SLICE_BYTES)]
-                hashes, counts = np.unique(np.concatenate(parts).view(np.int64), return_counts=True)
-                yield pa.record_batch({"hash": hashes, "n": counts})
-
-        counts = docs.select("text").mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
-        common = counts.where("n > 1").orderBy(F.desc("n"), "hash").limit(max_size - SHAPES.stop).collect()
-        return cls(np.array([row.hash for row in common], np.int64).view(np.uint64))
-
-    @property
-    def size(self) -> int:
-        return SHAPES.stop + len(self.hashes)
-
-    def encoded(self, text: Column | str) -> Column:
-        """A text's tokens as a string whose code points are their numbers, at a byte or two each."""
-
-        def encode(texts: pa.Array) -> pa.Array:
-            return self.encode(texts)
-
-        return F.arrow_udf(encode, "string")(text)
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """The same for a batch of texts at hand."""
-        return pa.array([row for part in slices(texts, _SLICE_BYTES) for row in self._encode(texts[part])], pa.string())
-
-    def _encode(self, texts: pa.Array) -> list[str]:
-        words = Words(Texts(texts), _CLASSES)
-        hashes = words.hashes()
-        known = pd.Index(self.hashes).get_indexer(hashes)
-        opening, closing = (_LETTER_CASES[words.texts.data[at]] for at in (words.starts, words.ends - 1))
-        cases = {
-            MARKS: words.kinds == 1,
-            NUMBER: (opening == 0) | (closing == 0),
-            CAPITALS: closing == 1,
-            CAPITALISED: opening == 1,
-        }
-        numbers = np.where(known >= 0, known + SHAPES.stop, np.select(list(cases.values()), list(cases), PLAIN))
-        numbers[_stutters(hashes, ranges(0, words.counts))] = STUTTER
-        spelled = numbers.astype("<u2").tobytes().decode("utf-16-le")
-        return [spelled[first : first + n] for first, n in zip(words.firsts.tolist(), words.counts.tolist())]
+def encode(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of the tokens of all the texts in a row, and how many tokens each text has."""
+    words = Words(Texts(texts), _CLASSES)
+    hashes = words.hashes()
+    opening, closing = (_LETTER_CASES[words.texts.data[at]] for at in (words.starts, words.ends - 1))
+    cases = {
+        MARKS: words.kinds == 1,
+        NUMBER: (opening == 0) | (closing == 0),
+        CAPITALS: closing == 1,
+        CAPITALISED: opening == 1,
+    }
+    numbers = hashes & ~_KIND_BITS | np.select(list(cases.values()), list(cases), PLAIN).astype(np.uint64)
+    numbers[_stutters(hashes, ranges(0, words.counts))] = STUTTER
+    return numbers, words.counts
+
+
+def kinds_of(numbers: np.ndarray) -> np.ndarray:
+    """Each token's shape, or START, END or STUTTER."""
+    return (numbers & _KIND_BITS).astype(np.uint8)
 
 
 def _stutters(hashes: np.ndarray, places: np.ndarray) -> np.ndarray:

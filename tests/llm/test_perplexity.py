@@ -7,18 +7,21 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from matinee.llm import kneser_ney
 from matinee.llm import vocabulary as tokens
-from matinee.llm.kneser_ney import TOKENS_PER_SHAPE, LanguageModel
+from matinee.llm.kneser_ney import TOKENS_PER_SHAPE, LanguageModel, train_and_score
 from matinee.llm.perplexity_filter import drop_high_perplexity, judge_by_perplexity
-from matinee.llm.vocabulary import END, SHAPES, START, Vocabulary
+from matinee.llm.vocabulary import END, SHAPES, START, STUTTER, encode, kinds_of
 from tests.llm.support import ODD_ROWS, bag, documents, prose, with_clashing_columns, words_of
 
+FOLD = "pmod(xxhash64(coalesce(text, '')), 2) AS own_fold"
+
 
 class Textbook:
     """Interpolated modified Kneser-Ney as it is usually written, by recursion."""
 
-    def __init__(self, texts, order, n_tokens):
-        self.order, self.n_tokens, self.followers, self.discounts = order, n_tokens, defaultdict(dict), {}
+    def __init__(self, texts, order):
+        self.order, self.followers, self.discounts = order, defaultdict(dict), {}
         counts = Counter(ngram for text in texts for ngram in self.ngrams(text))
         for length in range(order, 0, -1):
             n = Counter(counts.values())
@@ -29,15 +32,19 @@ class Textbook:
             for ngram, count in counts.items():
                 self.followers[ngram[:-1]][ngram[-1]] = count
             counts = Counter(ngram[1:] for ngram in counts)
+        self.kinds = Counter(token % 16 for token in self.followers[()])
 
     def ngrams(self, text):
-        padded = chr(START) * (self.order - 1) + text + chr(END)
+        padded = (START,) * (self.order - 1) + text + (END,)
         return [padded[n : n + self.order] for n in range(len(text) + 1)]
 
+    def prior(self, kind):
+        share = (self.kinds[kind] + 1) / sum(self.kinds[other] + 1 for other in (END, STUTTER, *SHAPES))
+        return share / (self.kinds[kind] + TOKENS_PER_SHAPE) if kind in SHAPES else share
+
     def chance(self, ngram):
-        if not ngram:
-            return 1 / self.n_tokens
-        seen, lower = self.followers.get(ngram[:-1]), self.chance(ngram[1:])
+        seen = self.followers.get(ngram[:-1])
+        lower = self.chance(ngram[1:]) if ngram[1:] else self.prior(ngram[0] % 16)
         if not seen:
             return lower
         count, discounts = seen.get(ngram[-1], 0), self.discounts[len(ngram)]
@@ -45,7 +52,7 @@ class Textbook:
         return (count - discounts[min(count, 3)] + reserved * lower) / sum(seen.values())
 
     def perplexity(self, text):
-        spelling = sum(ord(token) in SHAPES for token in text) * math.log(TOKENS_PER_SHAPE)
+        spelling = text.count(STUTTER) * math.log(TOKENS_PER_SHAPE)
         return math.exp((spelling - sum(math.log(self.chance(n)) for n in self.ngrams(text))) / (len(text) + 1))
 
 
@@ -53,36 +60,54 @@ def ids(spark, numbers):
     return spark.createDataFrame([(n,) for n in numbers], "doc_id long")
 
 
-def test_rare_tokens_are_known_by_their_shape():
-    vocabulary = Vocabulary.learn(documents(["a b. a b. a once", None]), 100)
-    a = SHAPES.stop
+def encoded(text):
+    return tuple(encode(pa.array([text], pa.string()))[0].tolist())
+
+
+def test_every_token_has_its_own_number_and_a_shape():
+    numbers, counts = encode(pa.array(["once?! Once ONCE 1st a a a", None, "a"]))
+    a = tokens.PLAIN
     shapes = [tokens.PLAIN, tokens.MARKS, tokens.CAPITALISED, tokens.CAPITALS, tokens.NUMBER]
-    encoded = vocabulary.encode(pa.array(["once?! Once ONCE 1st a a a", None, "a"])).to_pylist()
-    assert [list(map(ord, text)) for text in encoded] == [[*shapes, a, a, tokens.STUTTER], [], [a]]
-    assert vocabulary.size == SHAPES.stop + 3
+    assert kinds_of(numbers).tolist() == [*shapes, a, a, STUTTER, a]
+    assert counts.tolist() == [8, 0, 1]
+    assert len(set(numbers[:6])) == 6 and numbers[5] == numbers[6] == numbers[8]
+
+
+def test_the_rarest_of_very_many_words_keep_their_counts_and_their_order():
+    # Words that are made up for the test: 40,000 common ones, and 50 that are rarer than all of those.
+    common, rare = " ".join(f"w{n}x" for n in range(40_000)), [f"r{n}x" for n in range(50)]
+    trusted = documents([f"{common} {common} {' '.join(rare)} {n}" for n in range(6)])
+    assert trusted.selectExpr(FOLD).distinct().count() == 2
+    texts = [" ".join(rare), " ".join(reversed(rare)), " ".join(f"u{n}x" for n in range(50))]
+    scores = {row.text: row.perplexity for row in LanguageModel.train(trusted).score(documents(texts), "text").collect()}
+    in_order, backwards, unseen = map(scores.get, texts)
+    assert 100 * in_order < backwards < unseen / 10
 
 
 @pytest.mark.parametrize("order", [3, 4])
 def test_sharded_scores_equal_the_textbook_model_of_the_other_fold(small_blocks, configure, order):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1} if order == 4 else {})
     trusted = documents([prose(n, 100) for n in range(60)] + [None, prose(0, 100)])
-    model = LanguageModel.train(trusted, order, vocabulary_size=60)
-    fold = F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(2)).alias("own_fold")
-
-    def encoded(text):
-        return model.vocabulary.encode(pa.array([text], pa.string()))[0].as_py()
-
+    model, fold = LanguageModel.train(trusted, order), F.expr(FOLD)
     rows = trusted.select("text", fold).collect()
-    textbooks = [Textbook([encoded(r.text) for r in rows if r.own_fold == n], order, 60 - END) for n in (0, 1)]
+    textbooks = [Textbook([encoded(r.text) for r in rows if r.own_fold == n], order) for n in (0, 1)]
     context = encoded(prose(0, 100))[: order - 1]
-    assert sum(textbooks[0].chance(context + chr(token)) for token in range(END, 60)) == pytest.approx(1)
+    stands_for = dict.fromkeys([END, STUTTER, *textbooks[0].followers[()]], 1) | dict.fromkeys(SHAPES, TOKENS_PER_SHAPE)
+    assert sum(n * textbooks[0].chance((*context, token)) for token, n in stands_for.items()) == pytest.approx(1)
     scored = model.score(documents(ODD_ROWS + [(n, prose(n, 100)) for n in range(40, 90)]), "text", fold).collect()
     assert len(scored) == len(ODD_ROWS) + 50
     for text, own_fold, n_tokens, perplexity in scored:
-        expected = pytest.approx(textbooks[1 - own_fold].perplexity(encoded(text)), rel=0.01) if n_tokens else None
+        expected = pytest.approx(textbooks[1 - own_fold].perplexity(encoded(text)), rel=1e-6) if n_tokens else None
         assert (n_tokens, perplexity) == (len(encoded(text)), expected)
 
 
+def test_scores_are_the_same_in_several_passes_and_one_fold_at_a_time(small_blocks, monkeypatch):
+    trusted, docs = documents([prose(n, 100) for n in range(40)]), documents([prose(n, 100) for n in range(20, 60)])
+    at_once = bag(LanguageModel.train(trusted).score(docs, "text"))
+    monkeypatch.setattr(kneser_ney, "_pass_count", lambda n_bytes: 2)
+    assert bag(train_and_score(trusted, docs, "text")) == at_once
+
+
 def test_each_language_keeps_unseen_prose_and_loses_junk(spark):
     def corrupted(text):
         # Junk that is made up for the test.
