@@ -13,6 +13,10 @@ from matinee.sources.scratch import materialize, release
 # Quantiles are read off a histogram of all log perplexities, with so many bars to the nat.
 _BARS_PER_NAT = 100
 _UPPER_QUARTILE = 0.75
+# Up to about a sentence, a text gets the whole tolerance.
+_SHORT_TEXT_TOKENS = 16
+# A class of lengths needs so many trusted documents for a quantile of its own.
+_LEAST_PEERS = 100
 
 
 def judge_by_perplexity(
@@ -26,9 +30,13 @@ def judge_by_perplexity(
     """(doc_id, lang, n_tokens, perplexity, threshold, kept, key) for every row (doc_id, text, lang).
 
     `trusted_ids` lists the `doc_id` of documents that are known to be good. The model is trained
-    on all of them, unless one is given. A language's threshold is `tolerance` times the `quantile`
-    of its trusted documents' perplexities. With fewer than `min_trusted` of those, the upper quartile
-    of all its documents stands in, so a language that the model does not know is not wiped out.
+    on all of them, unless one is given. A document's threshold is a margin times the `quantile` of
+    the perplexities of its language's trusted documents that are about as long or longer. The margin
+    is `tolerance` up to 16 tokens. Beyond that its logarithm shrinks with the root of the number of
+    tokens, as the noise of a mean does, so that word order counts in a long text.
+
+    With fewer than `min_trusted` trusted documents, `tolerance` times the upper quartile of all the
+    language's documents stands in, so a language that the model does not know is not wiped out.
 
     A null language is a language of its own, and a null id is never trusted. A text without tokens
     has no perplexity and is not kept. Equal texts of one language always get the same verdict.
@@ -41,7 +49,9 @@ def judge_by_perplexity(
     rows = scores.withColumn("doc_id", F.col("key.doc_id"))
     quantiles = materialize(_quantiles(lookup_join(rows, trusted, "doc_id", "left"), quantile, min_trusted))
     release(trusted)
-    threshold = tolerance * F.col("quantile")
+    noise = F.sqrt(_SHORT_TEXT_TOKENS / F.greatest("n_tokens", F.lit(_SHORT_TEXT_TOKENS)))
+    margin = F.pow(F.lit(tolerance), F.when(F.col("has_enough"), noise).otherwise(1))
+    threshold = margin * F.get("quantiles", F.least(_length_class(), F.size("quantiles") - 1))
     return lookup_join(rows, quantiles, "language", "left").select(
         "doc_id",
         "language.lang",
@@ -60,20 +70,31 @@ def drop_high_perplexity(docs: DataFrame, trusted_ids: DataFrame, **options) ->
     return rows_with_keys(docs, rejected.select(F.struct("key", "lang").alias("key")), "left_anti", with_language)
 
 
+def _length_class() -> Column:
+    """A class for each doubling of the number of tokens, from 0."""
+    return F.length(F.bin("n_tokens")) - 1
+
+
 def _quantiles(scores: DataFrame, quantile: float, min_trusted: int) -> DataFrame:
-    language = Window.partitionBy("language")
+    """(language, has_enough, quantiles): for each class of lengths, the quantile of that class and all longer ones."""
+    peers = Window.partitionBy("language", "length")
 
     def reaches(count: str, share: float) -> Column:
-        return F.sum(count).over(language.orderBy("bar")) >= share * F.sum(count).over(language)
+        return F.sum(count).over(peers.orderBy("bar")) >= share * F.sum(count).over(peers)
 
-    has_enough = F.sum("n_trusted").over(language) >= min_trusted
+    n_peers = F.sum("n_trusted").over(peers)
+    has_enough = (n_peers >= min_trusted) & ((F.col("length") == 0) | (n_peers >= _LEAST_PEERS))
     is_reached = F.when(has_enough, reaches("n_trusted", quantile)).otherwise(reaches("n_all", _UPPER_QUARTILE))
+    by_length = F.sort_array(F.collect_list(F.struct("length", "quantile")))
     return (
         scores.dropna(subset="perplexity")
-        .groupBy("language", F.ceil(F.log("perplexity") * _BARS_PER_NAT).alias("bar"))
+        .withColumn("length", F.explode(F.sequence(F.lit(0), _length_class())))
+        .groupBy("language", "length", F.ceil(F.log("perplexity") * _BARS_PER_NAT).alias("bar"))
         .agg(F.count("is_trusted").alias("n_trusted"), F.count("*").alias("n_all"))
-        .withColumn("is_reached", is_reached)
-        .where("is_reached")
-        .groupBy("language")
+        .withColumns({"is_reached": is_reached, "has_enough": has_enough})
+        .where("is_reached AND (has_enough OR length = 0)")
+        .groupBy("language", "length", "has_enough")
         .agg(F.exp(F.min("bar") / _BARS_PER_NAT).alias("quantile"))
+        .groupBy("language", "has_enough")
+        .agg(by_length["quantile"].alias("quantiles"))
     )

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter, defaultdict
 
 import pyarrow as pa
@@ -121,10 +122,25 @@ def test_each_language_keeps_unseen_prose_and_loses_junk(spark):
     assert {row.doc_id for row in judged if not row.kept} == {row[0] for row in junk}
     thresholds = {row.lang: row.threshold for row in judged}
     trusted = sorted(row.perplexity for row in judged if row.doc_id < 100)
-    assert thresholds["en"] == pytest.approx(4 * trusted[97], rel=0.011)
+    assert thresholds["en"] == pytest.approx(4 ** math.sqrt(16 / 130) * trusted[97], rel=0.011)
     assert thresholds[None] > 10 * thresholds["en"]
 
 
+def test_long_word_salad_goes_and_short_clean_texts_stay(spark):
+    def text(seed, n_words, shuffled=False):
+        # A language that is made up for the test: four times in ten, a word is followed by its successor.
+        # It never follows itself, because a stutter is not clean text.
+        draw, words = random.Random(seed), [seed % 20]
+        while len(words) < n_words:
+            words.append((words[-1] + (1 if draw.random() < 0.4 else draw.randrange(1, 20))) % 20)
+        return " ".join(f"w{word}x" for word in (draw.sample(words, n_words) if shuffled else words))
+
+    clean = [(n, text(n, 600 if n % 2 else 8)) for n in range(360)]
+    salad = [(n, text(n, 600, shuffled=True)) for n in range(400, 420)]
+    judged = judge_by_perplexity(documents(clean + salad), ids(spark, range(300))).collect()
+    assert {row.doc_id for row in judged if not row.kept} == set(range(400, 420))
+
+
 def test_odd_rows_keep_their_columns_and_only_those_without_tokens_must_go(spark):
     docs = with_clashing_columns(documents(ODD_ROWS))
     kept = drop_high_perplexity(docs, ids(spark, []), tolerance=1e12)
