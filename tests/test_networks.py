@@ -7,10 +7,11 @@ import random
 import numpy as np
 import pytest
 
+from matinee.operators.walks import walk_endings
 from matinee.plans import costars, neighbours
 from matinee.settings import BROADCAST_BYTES, LARGE_GROUP_SIZE
 from matinee.sources.tables import MOVIE_SCHEMA
-from tests.support import assert_rows, frame, rows_of, sets_of
+from tests.support import assert_rows, executed_plan, frame, rows_of, sets_of
 
 
 def random_catalog() -> list[tuple]:
@@ -97,6 +98,13 @@ def test_walk_scores_are_within_a_hundredth_of_the_exact_chances(configure, broa
     assert all(exact[pair] >= 0.01 and abs(exact[pair] - score) <= 0.01 for pair, score in scores.items())
 
 
+def test_walks_over_a_small_network_are_joins_too():
+    endings = walk_endings(frame([("a", "g"), ("b", "g")], "node string, group string"), 0.1)
+    plan = executed_plan(endings)
+    assert "BroadcastHashJoin" in plan and "MapInPandas" not in plan
+    assert [0.4 <= row.chance <= 0.5 for row in endings.collect()] == [True] * 4
+
+
 def test_communities_find_troupes_despite_guest_roles():
     rng = random.Random(8)
     troupes = [[f"{name}{number}" for number in range(8)] for name in "abcd"]
