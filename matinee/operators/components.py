@@ -5,16 +5,13 @@ Groups are never expanded into pairs, so a group of any size costs one row per m
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators.joins import lookup_join
-from matinee.sources.scratch import fits_broadcast, is_empty, materialize, release
+from matinee.sources.scratch import is_empty, materialize, release
 
 
 def connected_components(members: DataFrame) -> DataFrame:
@@ -29,12 +26,11 @@ def components_of_edges(links: DataFrame) -> DataFrame:
 
     In each pass every node joins whichever of its neighbours and itself draws the lowest lot, and
     the network of these teams replaces the old one (Boegeholz et al., 2020). It shrinks by a
-    constant factor per pass, so even a chain needs only a logarithmic number of passes. Once it
-    measures small enough to be broadcast, one task finishes it.
+    constant factor per pass, so even a chain needs only a logarithmic number of passes.
     """
     edges = _distinct_edges(links, "node", "other")
     passes = []
-    while not is_empty(edges) and not fits_broadcast(edges):
+    while not is_empty(edges):
         teams = materialize(_draw_teams(edges, seed=len(passes)))
         passes.append(teams)
         half = lookup_join(edges, teams, "node").select(
@@ -43,8 +39,7 @@ def components_of_edges(links: DataFrame) -> DataFrame:
         previous, edges = edges, _distinct_edges(lookup_join(half, teams, "node"), "team", "other")
         release(previous)
 
-    schema = edges.withColumnRenamed("other", "component").schema
-    components = edges.coalesce(1).mapInPandas(_finish, schema)
+    components = edges.withColumnRenamed("other", "component")
     for teams in reversed(passes):
         later = components.withColumnRenamed("node", "team")
         components = lookup_join(teams, later, "team", "left").select(
@@ -99,19 +94,3 @@ def _draw_teams(edges: DataFrame, seed: int) -> DataFrame:
         .groupBy("node")
         .agg(F.min("low")["team"].alias("team"))
     )
-
-
-def _finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The components of a small network: roots hook onto lesser roots until no edge joins two trees."""
-    parts = list(batches)
-    if not parts:
-        return
-    codes, nodes = pd.factorize(pd.concat(parts).to_numpy().ravel(), sort=True)
-    ends, roots = codes.reshape(-1, 2), np.arange(len(nodes))
-    while len(ends):
-        np.minimum.at(roots, ends.max(axis=1), ends.min(axis=1))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-        ends = roots[ends]
-        ends = ends[ends[:, 0] != ends[:, 1]]
-    yield pd.DataFrame({"node": nodes, "component": nodes[roots]})

@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from matinee.operators import components
 from matinee.operators.walks import walk_endings
 from matinee.plans import costars, neighbours
 from matinee.settings import BROADCAST_BYTES, LARGE_GROUP_SIZE
@@ -80,6 +81,21 @@ def test_clusters_follow_chains_of_any_length(configure, broadcast_bytes):
     assert_rows(neighbours.movie_clusters(frame(catalog, MOVIE_SCHEMA)), expected)
 
 
+def test_a_small_network_is_contracted_until_no_edge_is_left(monkeypatch):
+    n_edges, distinct_edges = [], components._distinct_edges
+
+    def counted(*arguments):
+        edges = distinct_edges(*arguments)
+        n_edges.append(edges.count())
+        return edges
+
+    monkeypatch.setattr(components, "_distinct_edges", counted)
+    links = frame([(n, n + 1) for n in range(11) if n != 5], "node long, other long")
+    found = dict(rows_of(components.components_of_edges(links)))
+    assert (n_edges[0], n_edges[-1]) == (10, 0)
+    assert found == {n: found[n // 6 * 6] for n in range(12)} and found[0] < 6 <= found[6]
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
 def test_walk_scores_are_within_a_hundredth_of_the_exact_chances(configure, broadcast_bytes):
     configure({BROADCAST_BYTES: broadcast_bytes})
