@@ -71,7 +71,7 @@ def erase_users(
 def _removed_pairs(users: DataFrame, index: TasteIndex, stored: DataFrame) -> DataFrame:
     staying = replace(index, views=lookup_join(index.views, users, "user_id", "left_anti"))
     orphans = lookup_join(index.item_features, staying.views.select("item_id").distinct(), "item_id", "left_anti")
-    unsupported = count_shared(staying.user_features(), orphans).select(*PAIR)
+    unsupported = count_shared(staying.routes(), orphans).select(*PAIR)
     casts = index.item_features.where(F.col("kind") == ACTOR)
     yields = casts.groupBy("item_id").agg(F.sum("facts_per_action").alias("n"))
     their_facts = lookup_join(lookup_join(index.views, users, "user_id", "left_semi"), yields, "item_id")
