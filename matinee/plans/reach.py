@@ -18,7 +18,15 @@ from matinee.operators.ordered import first_k, list_heads, top_k, with_position
 from matinee.operators.sets import large_groups, set_fingerprint
 from matinee.plans.actions import PAIR, count_audiences
 from matinee.plans.movies import FEATURE
-from matinee.plans.recommend import group_unseen, recommended_pairs, scored_unseen, unseen
+from matinee.plans.recommend import (
+    count_shared,
+    group_unseen,
+    recommended_pairs,
+    scored_unseen,
+    sharing_pairs,
+    unseen,
+    with_own_ids,
+)
 from matinee.plans.tastes import TasteIndex
 from matinee.sources.scratch import is_empty, materialize
 
@@ -27,14 +35,13 @@ from matinee.sources.scratch import is_empty, materialize
 class _Shelves:
     """The recommendations, split by whether a rare feature is involved.
 
-    `items` is (item_id, shelf) and `users` is (user_id, shelf, shelf_score). `listed` holds the
-    pairs that share a rare feature, with their full `score`; their `shelf_score` is null unless
-    they share a common feature too.
+    `items` is (item_id, shelf) and `users` is (user_id, shelf, shelf_score). `rare` is the index
+    without the common features.
     """
 
     items: DataFrame
     users: DataFrame
-    listed: DataFrame
+    rare: TasteIndex
 
 
 def users_per_item(index: TasteIndex) -> DataFrame:
@@ -44,7 +51,10 @@ def users_per_item(index: TasteIndex) -> DataFrame:
     if shelves is None:
         return recommended_pairs(index).groupBy("item_id").agg(n_users)
     by_shelf = lookup_join(shelves.items, shelves.users.groupBy("shelf").agg(n_users), "shelf")
-    others = shelves.listed.where(F.col("shelf_score").isNull()).groupBy("item_id").agg(n_users)
+    offers = lookup_join(shelves.rare.item_features, shelves.items, "item_id", "left")
+    listed = sharing_pairs(shelves.rare.routes(), offers, ["shelf"])
+    on_other_shelves = lookup_join(listed.dropna(subset="shelf"), shelves.users, ["user_id", "shelf"], "left_anti")
+    others = listed.where(F.isnull("shelf")).unionByName(on_other_shelves).groupBy("item_id").agg(n_users)
     return (
         others.unionByName(by_shelf.drop("shelf"))
         .groupBy("item_id")
@@ -118,8 +128,8 @@ def _shelve(index: TasteIndex) -> _Shelves | None:
     common = large_groups(index.item_features, FEATURE)
     if is_empty(common):
         return None
-    user_features = materialize(index.user_features())
-    on_shelves = lookup_join(index.item_features, common, FEATURE, "left_semi")
+    on_shelves = materialize(lookup_join(index.item_features, common, FEATURE, "left_semi"))
+    user_features = materialize(replace(index, item_features=on_shelves).user_features())
     items = materialize(on_shelves.groupBy("item_id").agg(set_fingerprint(*FEATURE).alias("shelf")))
     labels = lookup_join(on_shelves, items, "item_id").select("shelf", *FEATURE).distinct()
     users = materialize(
@@ -128,18 +138,24 @@ def _shelve(index: TasteIndex) -> _Shelves | None:
         .agg(F.count("*").alias("shelf_score"))
     )
     rare = lookup_join(index.item_features, common, FEATURE, "left_anti")
-    rare_pairs = (
-        fanout_join(user_features, lookup_join(rare, items, "item_id", "left"), FEATURE, cluster_by="user_id")
-        .groupBy(*PAIR, "shelf")
-        .agg(F.count("*").alias("rare_score"))
-    )
-    score = F.col("rare_score") + F.coalesce("shelf_score", F.lit(0))
-    listed = lookup_join(rare_pairs, users, ["user_id", "shelf"], "left")
-    return _Shelves(items, users, listed.select(*PAIR, score.alias("score"), "shelf_score"))
+    return _Shelves(items, users, replace(index, item_features=rare))
+
+
+def _best_listed(shelves: _Shelves, k: int) -> DataFrame:
+    """Of the unseen pairs that share a rare feature, each user's best `k` per shelf, with their full score.
+
+    A shelf adds the same to all of its movies, so they can be ranked before that is looked up.
+    """
+    rare = with_own_ids(shelves.rare)
+    offers = lookup_join(rare.item_features, shelves.items, "item_id", "left")
+    listed = count_shared(rare.routes(), offers, ["shelf"], only_unseen=True)
+    best = top_k(listed, ["user_id", "shelf"], [F.desc("score"), "item_id"], k)
+    score = F.col("score") + F.coalesce("shelf_score", F.lit(0))
+    return lookup_join(best, shelves.users, ["user_id", "shelf"], "left").select(*PAIR, score.alias("score"))
 
 
 def _contenders(index: TasteIndex, shelves: _Shelves, k: int) -> DataFrame:
-    """The unseen listed pairs, and as much of each shelf as holds a user's first `k` unseen movies."""
+    """The best listed pairs, and as much of each shelf as holds a user's first `k` unseen movies."""
     in_order = with_position(shelves.items, ["shelf"], ["item_id"], "position")
     seen = lookup_join(index.views, shelves.items, "item_id").groupBy("user_id", "shelf").count()
     firsts = materialize(shelves.items.groupBy("shelf").agg(F.min("item_id").alias("first_id")))
@@ -154,6 +170,6 @@ def _contenders(index: TasteIndex, shelves: _Shelves, k: int) -> DataFrame:
         .select("user_id", "shelf", "shelf_score", (F.coalesce("count", F.lit(0)) + F.col("n_open")).alias("depth"))
     )
     heads = list_heads(readers, in_order, ["shelf"]).withColumnRenamed("shelf_score", "score")
-    scored = heads.select(*PAIR, "score").unionByName(shelves.listed.select(*PAIR, "score"))
+    scored = heads.select(*PAIR, "score").unionByName(_best_listed(shelves, k))
     with_views = scored.unionByName(index.views.select(*PAIR), allowMissingColumns=True)
     return group_unseen(with_views, F.max("score").alias("score"), is_seen=F.isnull("score"))

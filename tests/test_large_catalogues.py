@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matinee.operators.joins import LANE, packed_join
-from matinee.plans import recommend
+from matinee.plans import reach, recommend
 from matinee.plans.tastes import TasteIndex
 from matinee.settings import BROADCAST_BYTES, LARGE_GROUP_SIZE
 from matinee.sources import scratch
@@ -66,3 +66,12 @@ def test_reasons_name_a_feature_once_however_many_movies_lead_to_it(index, store
         expected.append((user, item, sorted(shared & {*ACTORS}), sorted(shared & {*TYPES}), because))
     assert_rows(recommend.reasons(index), expected)
     assert not lists_users_actors(stored)
+
+
+def test_the_best_unseen_movies_count_every_actor_of_a_long_cast(index, stored):
+    expected = []
+    for user in SEEN:
+        scores = sorted((-len(shared), item) for (other, item), shared in UNSEEN.items() if other == user)
+        expected += [(user, rank, item, -score) for rank, (score, item) in enumerate(scores[:3], 1)]
+    assert_rows(reach.best_unseen(index, 3), expected)
+    assert not lists_users_actors(stored)
