@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from matinee.operators.joins import LANE, packed_join
 from matinee.plans import reach, recommend
 from matinee.plans.tastes import TasteIndex
+from matinee.queries import all_queries
 from matinee.settings import BROADCAST_BYTES, LARGE_GROUP_SIZE
 from matinee.sources import scratch
 from matinee.sources.tables import MOVIE_SCHEMA, PAIR_SCHEMA
-from tests.support import assert_rows, executed_plan, frame, rows_of, sets_of
+from tests.support import assert_rows, definition_of, executed_plan, frame, rows_of, sets_of
 
 DRAW = random.Random(3)
 ACTORS, TYPES = [f"a{n}" for n in range(200)], [f"t{n}" for n in range(8)]
@@ -75,3 +76,15 @@ def test_the_best_unseen_movies_count_every_actor_of_a_long_cast(index, stored):
         expected += [(user, rank, item, -score) for rank, (score, item) in enumerate(scores[:3], 1)]
     assert_rows(reach.best_unseen(index, 3), expected)
     assert not lists_users_actors(stored)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "recommend_unseen",
+    ],
+)
+def test_features_are_matched_on_the_catalogue_and_not_for_each_user(archive, stored, name):
+    query = all_queries()[name]
+    archive.assert_defined_by(archive.run(query), definition_of(query))
+    assert not [table for table in stored if {"user_id", "feature"} <= set(table.columns)]
