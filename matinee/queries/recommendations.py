@@ -103,7 +103,7 @@ def recommend_with_json_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     movies = read_movies(spark, data_dir).unionByName(read_supplied_movies(spark, data_dir))
     index = tastes.TasteIndex.build(read_actions(spark, data_dir), movies)
     store = recommendation_store(spark, scratch_path(spark, "store"))
-    store.upsert(recommend.recommended_pairs(index))
+    store.upsert(recommend.recommended_pairs(index), are_distinct=True)
     return store.read().unionByName(recommend.unmatched_users(index))
 
 
@@ -188,7 +188,7 @@ def user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     index = tastes.TasteIndex.build(actions, movies)
     facts, store = facts_table(spark, scratch_path(spark, "facts")), _restored_store(spark, data_dir)
     facts.overwrite(expand_facts(actions, movies))
-    store.upsert(recommend.recommended_pairs(index))
+    store.upsert(recommend.recommended_pairs(index), are_distinct=True)
     return erase(read_table(spark, data_dir, "user_deletions"), index, facts, store)
 
 

@@ -32,9 +32,12 @@ class KeyedSet(VersionedTable):
         """The stored rows of only those buckets into which the given rows fall."""
         return self.read(self.partitions_of(rows) if self.version else [])
 
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Write only the rows that are new, and return them. For a small batch, `missing` reads less."""
-        return self.append(self._as_keys(rows).join(self.read(), self.schema.names, "left_anti"))
+    def upsert(self, rows: DataFrame, are_distinct: bool = False) -> DataFrame:
+        """Write only the rows that are new, and return them. For a small batch, `missing` reads less.
+
+        A caller who knows that the rows `are_distinct` saves a shuffle of them all.
+        """
+        return self.append(self._as_keys(rows, are_distinct).join(self.read(), self.schema.names, "left_anti"))
 
     def missing(self, rows: DataFrame) -> DataFrame:
         """The distinct rows of a batch that the table lacks, materialized."""
@@ -70,8 +73,9 @@ class KeyedSet(VersionedTable):
         # Sorted files compress better, and a search for one key skips nearly all of their pages.
         return rows.sortWithinPartitions(*rows.columns)
 
-    def _as_keys(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.schema.names).dropna().distinct()
+    def _as_keys(self, rows: DataFrame, are_distinct: bool = False) -> DataFrame:
+        keys = rows.select(*self.schema.names).dropna()
+        return keys if are_distinct else keys.distinct()
 
 
 def recommendation_store(spark: SparkSession, path: str) -> KeyedSet:
