@@ -12,7 +12,7 @@ from matinee.operators.joins import catalog_join, lookup_join
 from matinee.operators.ordered import first_k, top_k
 from matinee.plans.actions import count_views, decode_actions, decode_timed_actions
 from matinee.plans.facts import CELL, FACT_COLUMNS, count_facts, fact_lists, movie_cells, unroll_facts
-from matinee.sources.files import write_json_lines
+from matinee.sources.files import write_fact_lines
 from matinee.sources.keyed import KeyedSet
 from matinee.sources.scratch import materialize
 from matinee.sources.tables import FACT_SCHEMA
@@ -36,7 +36,7 @@ class ActionAnalytics(TableJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         actions = screen_actions(batch, f"{self.folder}/quarantine/batch_id={batch_id}")
         facts = unroll_facts(catalog_join(actions, self._lists, "item_id"))
-        write_json_lines(facts.select(*FACT_COLUMNS), f"{self.folder}/facts/batch_id={batch_id}")
+        write_fact_lines(facts.select(*FACT_COLUMNS), f"{self.folder}/facts/batch_id={batch_id}")
         by_user = materialize(count_facts(count_views(actions), self._cells, CELL))
         newcomers = self._counted.missing(by_user)
         gains = by_user.select(*CELL, "n_facts", F.lit(0).alias("n_users")).unionByName(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gzip
+import json
 import random
 
 import pytest
@@ -14,7 +16,8 @@ from matinee.queries import all_queries
 from matinee.settings import BROADCAST_BYTES, LARGE_GROUP_SIZE
 from matinee.sources import scratch
 from matinee.sources.tables import MOVIE_SCHEMA, PAIR_SCHEMA
-from tests.support import assert_rows, definition_of, executed_plan, frame, rows_of, sets_of
+from matinee.streaming.actions import ActionAnalytics
+from tests.support import assert_rows, definition_of, executed_plan, frame, lines, rows_of, sets_of
 
 DRAW = random.Random(3)
 ACTORS, TYPES = [f"a{n}" for n in range(200)], [f"t{n}" for n in range(8)]
@@ -78,6 +81,13 @@ def test_the_best_unseen_movies_count_every_actor_of_a_long_cast(index, stored):
     assert not lists_users_actors(stored)
 
 
+def test_streamed_facts_are_compressed(spark, tmp_path):
+    job = ActionAnalytics(spark, str(tmp_path), frame([("m", None, ["A"], ["x"])], MOVIE_SCHEMA))
+    job.apply(lines("u_!_m"), 0)
+    written = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.glob("facts/*/part-*"))
+    assert json.loads(written) == {"user_id": "u", "actor": "A", "movie_type": "x"}
+
+
 @pytest.mark.parametrize(
     "name",
     [
