@@ -93,6 +93,7 @@ def test_streamed_facts_are_compressed(spark, tmp_path):
     [
         "recommend_unseen",
         "recommend_with_json_movies",
+        "recommend_pairs",
     ],
 )
 def test_features_are_matched_on_the_catalogue_and_not_for_each_user(archive, stored, name):
