@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import gzip
 import json
+import math
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from matinee.learning import ranking
 from matinee.operators.joins import LANE, packed_join
 from matinee.plans import reach, recommend
 from matinee.plans.tastes import TasteIndex
@@ -88,6 +90,18 @@ def test_streamed_facts_are_compressed(spark, tmp_path):
     assert json.loads(written) == {"user_id": "u", "actor": "A", "movie_type": "x"}
 
 
+def test_candidates_have_the_signals_of_their_definition(index, stored):
+    expected = []
+    for (user, item), shared in UNSEEN.items():
+        own = {feature: sum(feature in FEATURES[seen] for seen in SEEN[user]) for feature in shared}
+        coverage = sum(n / sum(feature in others for others in FEATURES.values()) for feature, n in own.items())
+        audience = sum(item in items for items in SEEN.values())
+        amounts = len(shared & {*ACTORS}), len(shared & {*TYPES}), sum(own.values()), coverage, audience
+        expected.append((user, item, *map(math.log1p, amounts)))
+    assert_rows(ranking.describe_candidates(index, ranking.training_users(index, 10**6)), expected)
+    assert not lists_users_actors(stored)
+
+
 @pytest.mark.parametrize(
     "name",
     [
