@@ -12,7 +12,7 @@ from matinee.operators.joins import catalog_join, lookup_join
 from matinee.plans.actions import decode_actions
 from matinee.plans.facts import FACT_COLUMNS, fact_lists, unroll_facts
 from matinee.plans.movies import decode_movies
-from matinee.sources.files import write_json_lines
+from matinee.sources.files import write_fact_lines
 from matinee.sources.scratch import materialize
 from matinee.sources.storage import Folder
 from matinee.sources.tables import FACT_SCHEMA, PAIR_SCHEMA
@@ -67,7 +67,7 @@ class LateMovieBackfill:
 
         is_usable = F.col("usable_from") <= F.col("released_on")
         facts = unroll_facts(catalog_join(released, lines, "item_id").where(is_usable))
-        write_json_lines(facts.select(*FACT_COLUMNS), f"{self._facts.path}/run_no={number}")
+        write_fact_lines(facts.select(*FACT_COLUMNS), f"{self._facts.path}/run_no={number}")
         counted = released.groupBy("item_id", "file_date", "released_on").agg(F.count("*").alias("n_actions"))
         n_facts = F.sum(F.col("n_actions") * F.size("actors") * F.size("movie_type")).alias("n_facts")
         releases = lookup_join(lines, counted, "item_id").where(is_usable).groupBy(*counted.columns).agg(n_facts)

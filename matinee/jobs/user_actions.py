@@ -10,7 +10,7 @@ from matinee.plans.facts import FACT_COLUMNS, expand_facts
 from matinee.plans.reach import preview
 from matinee.plans.recommend import recommended_pairs
 from matinee.plans.tastes import TasteIndex
-from matinee.sources.files import read_lines, read_movie_detail, replacing, write_json_lines, write_lines
+from matinee.sources.files import read_lines, read_movie_detail, replacing, write_fact_lines, write_lines
 from matinee.sources.keyed import recommendation_store
 from matinee.sources.scratch import materialize
 
@@ -23,8 +23,8 @@ def screen_actions(lines: DataFrame, quarantine_path: str) -> DataFrame:
 
 
 def write_facts(actions: DataFrame, movies: DataFrame, path: str) -> None:
-    """Replace the folder by the actions' (user_id, actor, movie_type) facts, as JSON lines."""
-    write_json_lines(expand_facts(actions, movies).select(*FACT_COLUMNS), path)
+    """Replace the folder by the actions' (user_id, actor, movie_type) facts, as gzipped JSON lines."""
+    write_fact_lines(expand_facts(actions, movies).select(*FACT_COLUMNS), path)
 
 
 def archive_actions(lines: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:

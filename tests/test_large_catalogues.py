@@ -10,6 +10,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from matinee.jobs.user_actions import write_facts
 from matinee.learning import ranking
 from matinee.operators.joins import LANE, packed_join
 from matinee.plans import reach, recommend
@@ -102,6 +103,12 @@ def test_candidates_have_the_signals_of_their_definition(index, stored):
     assert not lists_users_actors(stored)
 
 
+def test_the_action_job_compresses_its_facts(tmp_path):
+    write_facts(frame([("u", "m")], PAIR_SCHEMA), frame([("m", None, ["A"], ["x"])], MOVIE_SCHEMA), str(tmp_path))
+    written = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.glob("part-*"))
+    assert json.loads(written) == {"user_id": "u", "actor": "A", "movie_type": "x"}
+
+
 @pytest.mark.parametrize(
     "name",
     [
