@@ -93,8 +93,10 @@ def preview(index: TasteIndex, k: int = 10) -> DataFrame:
     # Every user with a fact has a pair, so the first k pairs belong to the first k such users.
     usable = index.usable_views()
     first_users = usable.select("user_id").distinct().orderBy("user_id").limit(k)
-    theirs = usable.join(F.broadcast(first_users), "user_id", "left_semi")
-    return first_k(recommended_pairs(replace(index, views=theirs)), PAIR, k).select(
+    views = materialize(usable.join(F.broadcast(first_users), "user_id", "left_semi"))
+    items = materialize(views.select("item_id").distinct())
+    theirs = TasteIndex(views, lookup_join(index.item_features, items, "item_id", "left_semi"))
+    return first_k(sharing_pairs(theirs.routes(), index.item_features), PAIR, k).select(
         F.col("rank_no").alias("row_no"), *PAIR, count_pairs(index).scalar().alias("total_pairs")
     )
 

@@ -115,6 +115,7 @@ def test_the_action_job_compresses_its_facts(tmp_path):
         "recommend_unseen",
         "recommend_with_json_movies",
         "recommend_pairs",
+        "recommend_report",
     ],
 )
 def test_features_are_matched_on_the_catalogue_and_not_for_each_user(archive, stored, name):
