@@ -73,7 +73,7 @@ def process_actions(
         movies = read_movie_detail(spark, movie_detail_path)
         write_facts(actions, movies, analytics_path)
         pairs = recommended_pairs(TasteIndex.build(actions, movies))
-        recommendation_store(spark, store_path).upsert(pairs)
+        recommendation_store(spark, store_path).upsert(pairs, are_distinct=True)
 
 
 def sync_store(

@@ -116,6 +116,7 @@ def test_the_action_job_compresses_its_facts(tmp_path):
         "recommend_with_json_movies",
         "recommend_pairs",
         "recommend_report",
+        "user_action_job",
     ],
 )
 def test_features_are_matched_on_the_catalogue_and_not_for_each_user(archive, stored, name):
