@@ -118,6 +118,7 @@ def test_the_action_job_compresses_its_facts(tmp_path):
         "recommend_report",
         "user_action_job",
         "recommend_sorted_export",
+        "recommend_count",
     ],
 )
 def test_features_are_matched_on_the_catalogue_and_not_for_each_user(archive, stored, name):
