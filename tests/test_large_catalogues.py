@@ -120,6 +120,7 @@ def test_the_action_job_compresses_its_facts(tmp_path):
         "recommend_sorted_export",
         "recommend_count",
         "recommend_exposure",
+        "recommend_without_common_features",
     ],
 )
 def test_features_are_matched_on_the_catalogue_and_not_for_each_user(archive, stored, name):
