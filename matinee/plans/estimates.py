@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matinee.operators.joins import lookup_join
+from matinee.operators.joins import fanout_join, lookup_join
 from matinee.plans.movies import FEATURE, is_complete, movie_features
 from matinee.plans.recommend import match_features
 from matinee.plans.tastes import TasteIndex
+from matinee.sources.scratch import project
 
 # 2 ** 13 registers: a standard error of 1.2%, and at most 8 KB. Small sets stay small and exact.
 _REGISTER_BITS = 13
@@ -25,10 +26,12 @@ def feature_audience(actions: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def recommendation_counts(index: TasteIndex) -> DataFrame:
-    """Recommended movies per user. Features' sketches are merged; no pair is formed."""
+    """Recommended movies per user. Features' sketches are merged by route, then by user; no pair is formed."""
+    routes = index.routes()
     reach = index.item_features.groupBy(*FEATURE).agg(_sketch("item_id"))
+    merged = match_features(routes.features, reach).groupBy("route").agg(F.hll_union_agg("sketch").alias("sketch"))
     return (
-        match_features(index.user_features(), reach)
+        fanout_join(project(routes.users, "user_id", "route"), merged, "route", cluster_by="user_id")
         .groupBy("user_id")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_items"))
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from matinee.jobs.user_actions import write_facts
 from matinee.learning import ranking
 from matinee.operators.joins import LANE, packed_join
-from matinee.plans import reach, recommend
+from matinee.plans import estimates, reach, recommend
 from matinee.plans.tastes import TasteIndex
 from matinee.queries import all_queries
 from matinee.settings import BROADCAST_BYTES, LARGE_GROUP_SIZE
@@ -109,6 +109,11 @@ def test_the_action_job_compresses_its_facts(tmp_path):
     assert json.loads(written) == {"user_id": "u", "actor": "A", "movie_type": "x"}
 
 
+def test_sketches_are_merged_by_movie_before_they_meet_the_users(index, stored):
+    assert_rows(estimates.recommendation_counts(index), [(user, len(items)) for user, items in sets_of(SHARED).items()])
+    assert not lists_users_actors(stored)
+
+
 @pytest.mark.parametrize(
     "name",
     [
