@@ -70,7 +70,9 @@ def erase_users(
 
 def _removed_pairs(users: DataFrame, index: TasteIndex, stored: DataFrame) -> DataFrame:
     staying = replace(index, views=lookup_join(index.views, users, "user_id", "left_anti"))
-    orphans = lookup_join(index.item_features, staying.views.select("item_id").distinct(), "item_id", "left_anti")
+    still_watched = staying.views.select("item_id").distinct()
+    orphans = materialize(lookup_join(index.item_features, still_watched, "item_id", "left_anti"))
+    with_orphans = lookup_join(stored, materialize(orphans.select("item_id").distinct()), "item_id", "left_semi")
     unsupported = count_shared(staying.routes(), orphans).select(*PAIR)
     casts = index.item_features.where(F.col("kind") == ACTOR)
     yields = casts.groupBy("item_id").agg(F.sum("facts_per_action").alias("n"))
@@ -78,5 +80,5 @@ def _removed_pairs(users: DataFrame, index: TasteIndex, stored: DataFrame) -> Da
     erased = lookup_join(stored, users, "user_id", "left_semi").join(their_facts, PAIR, "left")
     n_facts = F.coalesce(F.col("n_actions") * F.col("n"), F.lit(0)).alias("n_facts")
     return erased.select(*PAIR, F.lit("erased").alias("reason"), n_facts).union(
-        stored.join(unsupported, PAIR, "left_semi").select(*PAIR, F.lit("unsupported"), F.lit(0))
+        with_orphans.join(unsupported, PAIR, "left_semi").select(*PAIR, F.lit("unsupported"), F.lit(0))
     )

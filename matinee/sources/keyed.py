@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.operators.joins import absent_from
+from matinee.operators.joins import absent_from, lookup_join
 from matinee.settings import store_buckets
-from matinee.sources.scratch import is_empty, materialize
+from matinee.sources.scratch import fits_broadcast, is_empty, materialize
 from matinee.sources.tables import PAIR_SCHEMA
 from matinee.sources.versioned import VersionedTable
 
@@ -56,7 +56,7 @@ class KeyedSet(VersionedTable):
         """Add new rows and remove others, in one step. Only buckets that lose a row are rewritten."""
         keys, shrinking = self.schema.names, self.partitions_of(deletes)
         if shrinking:
-            staying = self.read(shrinking).join(deletes, keys, "left_anti")
+            staying = self._without(self.read(shrinking), deletes)
             self.overwrite(staying.unionByName(inserts.select(*keys)), shrinking)
         else:
             self.append(inserts)
@@ -65,6 +65,14 @@ class KeyedSet(VersionedTable):
         """The inserts and deletes that lead from one version to another. Shared folders are not read."""
         return _differences(*self.rewritten_between(older, newer))
 
+    def _without(self, rows: DataFrame, deletes: DataFrame) -> DataFrame:
+        """The rows that stay. If few values of `bucket_by` lose a row, only theirs are shuffled to find out."""
+        losing = materialize(deletes.select(self._bucket_by).distinct())
+        if not fits_broadcast(losing):
+            return rows.join(deletes, self.schema.names, "left_anti")
+        at_risk, safe = (lookup_join(rows, losing, self._bucket_by, how) for how in ("left_semi", "left_anti"))
+        return safe.unionByName(at_risk.join(deletes, self.schema.names, "left_anti"))
+
     def _partition(self) -> Column | None:
         n_buckets = self._current().n_buckets
         return None if n_buckets is None else F.pmod(F.xxhash64(self._bucket_by), n_buckets).cast("string")

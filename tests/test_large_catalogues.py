@@ -125,6 +125,7 @@ def test_sketches_are_merged_by_movie_before_they_meet_the_users(index, stored):
         "recommend_sorted_export",
         "recommend_count",
         "recommend_exposure",
+        "user_erasure",
         "recommend_without_common_features",
     ],
 )
