@@ -43,8 +43,11 @@ class Network:
         return materialize(counted.select("node", F.coalesce("degree", F.lit(0)).alias("degree")))
 
     def sum_of_neighbours(self, values: DataFrame) -> DataFrame:
-        """(node, degree, value) for each node with neighbours, given all nodes' (node, value)."""
-        values = materialize(values)
+        """(node, degree, value) for each node with neighbours, given all nodes' (node, value).
+
+        The values are never broadcast: an iteration would pass them all through the driver each time.
+        """
+        values = materialize(values).hint("merge")
         sent = lookup_join(self._edges, values, "node")
         received = sent.select(F.col("other_node").alias("node"), F.lit(1).alias("degree"), "value")
         if self._crowds is not None:

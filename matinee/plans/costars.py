@@ -47,8 +47,11 @@ def costar_pairs(actions: DataFrame, movies: DataFrame) -> DataFrame:
 
 def influence(movies: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """(actor, n_costars, score): PageRank in the co-star network."""
-    ranks = page_rank(Network(_casts(movies)), iterations, damping)
-    return ranks.toDF("actor", "n_costars", "score")
+    casts = _casts(movies).withColumnRenamed("node", "actor")
+    # Every iteration shuffles the edges, and numbers take far less space than names.
+    actors = materialize(casts.select("actor").distinct().withColumn("node", F.monotonically_increasing_id()))
+    ranks = page_rank(Network(lookup_join(casts, actors, "actor").drop("actor")), iterations, damping)
+    return lookup_join(ranks, actors, "node").select("actor", F.col("degree").alias("n_costars"), "score")
 
 
 def separation(movies: DataFrame) -> DataFrame:

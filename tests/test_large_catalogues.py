@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from matinee.jobs.user_actions import write_facts
 from matinee.learning import ranking
 from matinee.operators.joins import LANE, packed_join
+from matinee.operators.network import Network, page_rank
 from matinee.plans import estimates, reach, recommend
 from matinee.plans.tastes import TasteIndex
 from matinee.queries import all_queries
@@ -109,6 +110,13 @@ def test_the_action_job_compresses_its_facts(tmp_path):
     assert json.loads(written) == {"user_id": "u", "actor": "A", "movie_type": "x"}
 
 
+def test_page_rank_broadcasts_no_scores():
+    network = Network(frame([("a", 1), ("b", 1), ("b", 2), ("c", 2)], "node string, group int"))
+    ranks = page_rank(network, iterations=1, damping=1.0)
+    assert_rows(ranks, [("a", 1, 1 / 6), ("b", 2, 2 / 3), ("c", 1, 1 / 6)])
+    assert "Broadcast" not in executed_plan(ranks)
+
+
 def test_sketches_are_merged_by_movie_before_they_meet_the_users(index, stored):
     assert_rows(estimates.recommendation_counts(index), [(user, len(items)) for user, items in sets_of(SHARED).items()])
     assert not lists_users_actors(stored)
