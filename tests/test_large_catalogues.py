@@ -135,6 +135,7 @@ def test_sketches_are_merged_by_movie_before_they_meet_the_users(index, stored):
         "recommend_exposure",
         "user_erasure",
         "recommend_without_common_features",
+        "recommend_store_publish",
     ],
 )
 def test_features_are_matched_on_the_catalogue_and_not_for_each_user(archive, stored, name):
