@@ -9,7 +9,8 @@ A model that has seen a text thinks too well of it. So texts fall into two folds
 fold has counts of its own, and every text is scored by those of the other fold.
 
 Hashes take several times the space of their text and do not compress. So every step takes its input
-in passes, and the shuffle files of one pass are gone before the next begins.
+in passes, and the shuffle files of one pass are gone before the next begins. The counts are stored by
+shard and read where they lie, so further passes do not shuffle them again.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from itertools import accumulate
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +32,8 @@ from matinee.llm.arrays import mix, offsets_of, ranges, run_starts, slices
 from matinee.llm.blocks import MESSAGE_SCHEMA, Blocks, from_messages, shard_of, text_bytes, to_messages
 from matinee.llm.frames import text_or_empty
 from matinee.llm.vocabulary import END, SHAPES, START, STUTTER, encode, kinds_of
-from matinee.sources.scratch import materialize, release, size_of
+from matinee.sources.scratch import materialize, partition_folders, release, size_of
+from matinee.sources.storage import task_files
 
 # A shape has so many equally likely tokens besides those that were seen, and a stutter stands for as many.
 TOKENS_PER_SHAPE = 1_000_000
@@ -102,7 +106,8 @@ class _FoldModel:
         shares = [materialize(_count(texts, order, n_shards, n, n_passes)) for n in range(n_passes)]
         release(texts)
         all_shares = reduce(DataFrame.union, shares)
-        tables = [materialize(_merged(all_shares.where(F.col("shard") % n_passes == n))) for n in range(n_passes)]
+        by_pass = (all_shares.where(F.col("shard") % n_passes == n) for n in range(n_passes))
+        tables = [materialize(_merged(some), partition_by="shard") for some in by_pass]
         release(*shares)
         tally, empty_context = _tally(reduce(DataFrame.union, tables), order)
         discounts = np.array([_discounts(ns[1:5].tolist()) for ns in tally.sum(axis=2)])
@@ -119,6 +124,7 @@ class _FoldModel:
     def _scored(self, rows: DataFrame, n_bytes: int) -> DataFrame:
         order, n_shards, discounts = self.order, self.n_shards, self.discounts
         chance_by_kind, empty_context = self.chance_by_kind, self.empty_context
+        folders = {int(shard): uri for table in self.tables for shard, uri in partition_folders(table).items()}
 
         def list_ngrams(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
             ngrams, _ = _ngrams(block["scored_text"], order)
@@ -126,8 +132,8 @@ class _FoldModel:
             distinct = keys[run_starts(keys)]
             return shard_of(distinct, n_shards), distinct
 
-        def look_up(asked: np.ndarray, stored: pa.Table) -> np.ndarray:
-            entries = from_messages(stored, _ENTRY)
+        def look_up(asked: np.ndarray) -> np.ndarray:
+            entries = _stored_entries(folders.get(int(shard_of(asked[:1], n_shards)[0])))
             counts = np.zeros(len(entries) + 1, _ANSWER)
             counts[:-1] = entries[list(_COUNTS)]
             return counts.take(pd.Index(entries["key"].copy()).get_indexer(asked))
@@ -150,7 +156,7 @@ class _FoldModel:
             return scored.append_column("perplexity", pa.array(perplexity, mask=n_ngrams == 2))
 
         blocks = Blocks(rows, n_bytes)
-        answers = blocks.ask(list_ngrams, np.uint64, look_up, _ANSWER, table=reduce(DataFrame.union, self.tables))
+        answers = blocks.ask(list_ngrams, np.uint64, look_up, _ANSWER)
         schema = rows.drop("scored_text").schema.toDDL() + ", n_tokens long, perplexity double"
         return blocks.map(interpolate, schema.lstrip(", "), knowing=(answers,))
 
@@ -269,6 +275,18 @@ def _merged(shares: DataFrame) -> DataFrame:
     return shares.groupBy("shard").applyInArrow(lambda messages: merge(messages), MESSAGE_SCHEMA)
 
 
+def _stored_entries(folder: str | None) -> np.ndarray:
+    """In a task, the entries in a shard's folder. A shard without entries has no folder."""
+    parts = [np.empty(0, _ENTRY)]
+    if folder is not None:
+        files, path = task_files(folder)
+        for file in files.get_file_info(FileSelector(path)):
+            if file.base_name.startswith("part-"):
+                with files.open_input_file(file.path) as source:
+                    parts.append(from_messages(pq.ParquetFile(source).read(["records"], use_threads=False), _ENTRY))
+    return np.concatenate(parts)
+
+
 def _tally(table: DataFrame, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The number of n-grams by length, count (5 for any more) and a single token's kind; and the empty context."""
     shape = (order + 1, 6, SHAPES.stop)

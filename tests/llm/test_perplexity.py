@@ -14,6 +14,7 @@ from matinee.llm.kneser_ney import TOKENS_PER_SHAPE, LanguageModel, train_and_sc
 from matinee.llm.perplexity_filter import drop_high_perplexity, judge_by_perplexity
 from matinee.llm.vocabulary import END, SHAPES, START, STUTTER, encode, kinds_of
 from tests.llm.support import ODD_ROWS, bag, documents, prose, with_clashing_columns, words_of
+from tests.support import executed_plan
 
 FOLD = "pmod(xxhash64(coalesce(text, '')), 2) AS own_fold"
 
@@ -109,6 +110,13 @@ def test_scores_are_the_same_in_several_passes_and_one_fold_at_a_time(small_bloc
     assert bag(train_and_score(trusted, docs, "text")) == at_once
 
 
+def test_scoring_does_not_shuffle_the_counts(spark):
+    model = kneser_ney._FoldModel.train(documents([prose(n, 50) for n in range(20)]), fold=0, order=3)
+    scored = model._scored(documents([prose(30, 50)]).select(F.col("text").alias("scored_text")), 1000)
+    assert "FileScan" not in executed_plan(scored)
+    assert scored.first().perplexity < TOKENS_PER_SHAPE
+
+
 def test_each_language_keeps_unseen_prose_and_loses_junk(spark):
     def corrupted(text):
         # Junk that is made up for the test.
