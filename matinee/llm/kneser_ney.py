@@ -45,6 +45,9 @@ _SLICE_BYTES = 2 << 20
 _LEAST_PASS_BYTES = 32 << 20
 _MOST_PASSES = 8
 _ENTRIES_PER_MESSAGE = 1 << 14
+# A run of unseen tokens is an insertion up to this length and this share of its text.
+_LONGEST_INSERTION = 16
+_INSERTION_SHARE = 0.1
 
 # An n-gram's count; as a context, its followers' total, and how many come once, twice and more often.
 # Floats cannot overflow. They are added up in double precision, where the order of adding does not matter.
@@ -64,23 +67,27 @@ class LanguageModel:
         """Count the n-grams of every `text`, repeated ones included. Without any, all tokens are alike."""
         return cls(tuple(_FoldModel.train(docs, fold, order) for fold in _FOLDS))
 
-    def score(self, docs: DataFrame, *keep: Column | str) -> DataFrame:
+    def score(self, docs: DataFrame, *keep: Column | str, lenient: bool = False) -> DataFrame:
         """The columns `keep` of every row, with n_tokens and perplexity; materialized.
 
         The end of a text is predicted too. A text without tokens has a null perplexity.
+        `lenient` adds `lenient_perplexity`, in which one short run of unseen tokens, such as an
+        address or a key, counts as a single token.
         """
         n_bytes = text_bytes(docs) // len(_FOLDS)
-        return _united([part for model in self.folds for part in model.score(docs, keep, n_bytes)])
+        return _united([part for model in self.folds for part in model.score(docs, keep, n_bytes)], lenient)
 
 
-def train_and_score(trusted: DataFrame, docs: DataFrame, *keep: Column | str, order: int = 3) -> DataFrame:
+def train_and_score(
+    trusted: DataFrame, docs: DataFrame, *keep: Column | str, order: int = 3, lenient: bool = False
+) -> DataFrame:
     """`LanguageModel.train(trusted, order).score(docs, *keep)`, with only one fold's counts stored at a time."""
     n_bytes, parts = text_bytes(docs) // len(_FOLDS), []
     for fold in _FOLDS:
         model = _FoldModel.train(trusted, fold, order)
         parts += model.score(docs, keep, n_bytes)
         release(*model.tables)
-    return _united(parts)
+    return _united(parts, lenient)
 
 
 @dataclass(frozen=True)
@@ -151,13 +158,15 @@ class _FoldModel:
             chances[ngrams[:, -1] == STUTTER] /= TOKENS_PER_SHAPE
             firsts = offsets_of(n_ngrams)[:-1]
             chances[firsts] = 1
-            perplexity = np.exp(-np.add.reduceat(np.log(chances), firsts) / (n_ngrams - 1))
+            is_unseen = (answers["n"][places[: len(ngrams)]] == 0) & (kinds_of(ngrams[:, -1]) >= SHAPES.start)
             scored = block.append_column("n_tokens", [n_ngrams - 2]).drop_columns("scored_text")
-            return scored.append_column("perplexity", pa.array(perplexity, mask=n_ngrams == 2))
+            for name, values in _perplexities(-np.log(chances), is_unseen, n_ngrams).items():
+                scored = scored.append_column(name, pa.array(values, mask=n_ngrams == 2))
+            return scored
 
         blocks = Blocks(rows, n_bytes)
         answers = blocks.ask(list_ngrams, np.uint64, look_up, _ANSWER)
-        schema = rows.drop("scored_text").schema.toDDL() + ", n_tokens long, perplexity double"
+        schema = rows.drop("scored_text").schema.toDDL() + ", n_tokens long, perplexity double, lenient_perplexity double"
         return blocks.map(interpolate, schema.lstrip(", "), knowing=(answers,))
 
 
@@ -174,12 +183,28 @@ def _pass_count(n_bytes: int) -> int:
     return min(n_bytes // _LEAST_PASS_BYTES + 1, _MOST_PASSES)
 
 
-def _united(parts: list[DataFrame]) -> DataFrame:
-    whole = materialize(reduce(DataFrame.union, parts))
+def _united(parts: list[DataFrame], lenient: bool) -> DataFrame:
+    scores = reduce(DataFrame.union, parts)
+    whole = materialize(scores if lenient else scores.drop("lenient_perplexity"))
     release(*parts)
     return whole
 
 
+def _perplexities(surprises: np.ndarray, is_unseen: np.ndarray, n_ngrams: np.ndarray) -> dict[str, np.ndarray]:
+    """Each text's perplexity, and the least that it has with one insertion cut down to its first token."""
+    firsts = offsets_of(n_ngrams)[:-1]
+    totals = np.add.reduceat(surprises, firsts)
+    plain = np.exp(totals / (n_ngrams - 1))
+    further = np.flatnonzero(is_unseen & np.roll(is_unseen, 1))
+    runs = np.flatnonzero(np.diff(further, prepend=-2) > 1)
+    n_cut, texts = np.diff(runs, append=len(further)), np.searchsorted(firsts, further[runs], "right") - 1
+    is_insertion = n_cut + 1 <= np.minimum(_LONGEST_INSERTION, _INSERTION_SHARE * (n_ngrams[texts] - 2))
+    rest = np.exp((totals[texts] - np.add.reduceat(surprises[further], runs)) / (n_ngrams[texts] - 1 - n_cut))
+    lenient = plain.copy()
+    np.minimum.at(lenient, texts[is_insertion], rest[is_insertion])
+    return {"perplexity": plain, "lenient_perplexity": lenient}
+
+
 def _ngrams(texts: pa.Array | pa.ChunkedArray, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The rows of tokens that end before each text, at each token and after it, and each text's number of them."""
     numbers, n_tokens = encode(texts)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,7 +35,8 @@ def judge_by_perplexity(
     on all of them, unless one is given. A document's threshold is a margin times the `quantile` of
     the perplexities of its language's trusted documents that are about as long or longer. The margin
     is `tolerance` up to 16 tokens. Beyond that its logarithm shrinks with the root of the number of
-    tokens, as the noise of a mean does, so that word order counts in a long text.
+    tokens, as the noise of a mean does, so that word order counts in a long text. A text that exceeds
+    its threshold only by one short run of unseen tokens, such as an address or a key, is kept too.
 
     With fewer than `min_trusted` trusted documents, `tolerance` times the upper quartile of all the
     language's documents stands in, so a language that the model does not know is not wiped out.
@@ -45,7 +48,8 @@ def judge_by_perplexity(
     trusted_docs = lookup_join(docs.select("doc_id", "text"), trusted, "doc_id", "left_semi")
     # As a struct, a null language joins like any other.
     keep = row_key().alias("key"), F.struct("lang").alias("language")
-    scores = model.score(docs, *keep) if model else train_and_score(trusted_docs, docs, *keep)
+    score = model.score if model else partial(train_and_score, trusted_docs)
+    scores = score(docs, *keep, lenient=True)
     rows = scores.withColumn("doc_id", F.col("key.doc_id"))
     quantiles = materialize(_quantiles(lookup_join(rows, trusted, "doc_id", "left"), quantile, min_trusted))
     release(trusted)
@@ -58,7 +62,7 @@ def judge_by_perplexity(
         "n_tokens",
         "perplexity",
         threshold.alias("threshold"),
-        F.coalesce(F.col("perplexity") <= threshold, F.lit(False)).alias("kept"),
+        F.coalesce(F.col("lenient_perplexity") <= threshold, F.lit(False)).alias("kept"),
         "key",
     )
 

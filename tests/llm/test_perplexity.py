@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -117,6 +118,15 @@ def test_scoring_does_not_shuffle_the_counts(spark):
     assert scored.first().perplexity < TOKENS_PER_SHAPE
 
 
+def test_a_short_run_of_unseen_tokens_counts_as_one_and_a_long_one_in_full():
+    # Three texts of 40 tokens, each with its start and its end: runs of none, 4 and 5 unseen tokens.
+    is_unseen = np.concatenate([(np.arange(42) >= 5) & (np.arange(42) < 5 + n) for n in (0, 4, 5)])
+    surprises = np.where(is_unseen, 20.0, 0.0)
+    found = kneser_ney._perplexities(surprises, is_unseen, np.full(3, 42))
+    assert np.log(found["perplexity"]) == pytest.approx([0, 80 / 41, 100 / 41])
+    assert np.log(found["lenient_perplexity"]) == pytest.approx([0, 20 / 38, 100 / 41])
+
+
 def test_each_language_keeps_unseen_prose_and_loses_junk(spark):
     def corrupted(text):
         # Junk that is made up for the test.
