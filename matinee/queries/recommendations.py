@@ -224,7 +224,7 @@ GROUP BY s.user_id
 
 def recommend_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recommendations on which their user has not acted yet."""
-    return recommend.scored_unseen(read_index(spark, data_dir)).drop("score")
+    return recommend.scored_unseen(read_index(spark, data_dir), with_score=False)
 
 
 RECOMMEND_UNSEEN_SQL = f"WITH {FACTS} FROM pairs EXCEPT FROM views"
