@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
 from matinee import settings
+from matinee.operators.walks import walk_endings
 from matinee.plans import recommend
 from matinee.plans.tastes import TasteIndex
 from matinee.sources import scratch
 from matinee.sources.tables import MOVIE_SCHEMA, PAIR_SCHEMA
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, rows_of
 
 # Neighbours share actors, and every other movie is a drama.
 MOVIES = {f"m{n}": ([f"a{n // 2}", f"b{n // 3}"], ["drama" if n % 2 else f"t{n}"]) for n in range(24)}
@@ -45,3 +47,16 @@ def lists_pairs_of_movies(stored: dict) -> bool:
 def test_unseen_movies_are_found_without_their_scores(index, stored):
     assert_rows(recommend.scored_unseen(index, with_score=False), pairs_of(VIEWS) - set(VIEWS))
     assert not lists_pairs_of_movies(stored)
+
+
+def test_walks_fetch_distant_links_and_store_no_amounts_on_their_way(stored):
+    size, tolerance = 40, 0.0005
+    has = np.eye(size, size + 1) + np.eye(size, size + 1, 1)
+    step = (has / 2) @ (has / has.sum(axis=0)).T
+    exact, found = step / 2 @ np.linalg.inv(np.eye(size) - step / 2), np.zeros((size, size))
+    chain = frame(np.argwhere(has).tolist(), "node int, group int")
+    for node, target, chance in rows_of(walk_endings(chain, tolerance)):
+        found[node, target] += chance
+    assert (found <= exact + 1e-12).all() and (found >= exact - tolerance).all()
+    at_groups = [table for table in stored if {"group_no", "chance"} <= set(table.columns)]
+    assert all(table.dropna(subset=["group_no", "chance"]).isEmpty() for table in at_groups)
