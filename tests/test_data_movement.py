@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from matinee import settings
 from matinee.operators.walks import walk_endings
@@ -60,3 +61,10 @@ def test_walks_fetch_distant_links_and_store_no_amounts_on_their_way(stored):
     assert (found <= exact + 1e-12).all() and (found >= exact - tolerance).all()
     at_groups = [table for table in stored if {"group_no", "chance"} <= set(table.columns)]
     assert all(table.dropna(subset=["group_no", "chance"]).isEmpty() for table in at_groups)
+
+
+def test_pairs_come_from_lists_of_ids_and_a_crawler_is_spread(index, stored):
+    rows = rows_of(recommend.recommended_pairs(index).withColumn("task", F.spark_partition_id()))
+    assert sorted(row[:2] for row in rows) == sorted(pairs_of(VIEWS))
+    assert len({task for user, _, task in rows if user == "crawler"}) > 2
+    assert not lists_pairs_of_movies(stored)
