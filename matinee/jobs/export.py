@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from matinee.jobs.running import check_replaceable, running
 from matinee.plans.actions import PAIR
-from matinee.settings import shuffle_partitions
+from matinee.settings import tasks_for
 from matinee.sources.files import replacing
 from matinee.sources.keyed import read_store
-from matinee.sources.scratch import materialize
+from matinee.sources.scratch import materialize, size_of
 from matinee.sources.tables import PAIR_SCHEMA
 
 # Spark numbers its files with five digits; beyond that, name order is not number order.
@@ -20,11 +20,13 @@ _MAX_FILES = 100_000
 def export_sorted(pairs: DataFrame, path: str) -> None:
     """Write Parquet files that, read in name order, hold the pairs by user and then item.
 
-    Ranges are cut on both columns, so one user's pairs may span many files.
+    Ranges are cut on both columns, so one user's pairs may span many files. More pairs get more
+    files, so that each can be sorted in memory.
     """
-    n_files = min(shuffle_partitions(pairs.sparkSession), _MAX_FILES)
     # Finding the ranges takes a pass of its own, which would otherwise compute the pairs twice.
-    ranges = materialize(pairs.select(*PAIR)).repartitionByRange(n_files, *PAIR)
+    pairs = materialize(pairs.select(*PAIR))
+    n_files = min(tasks_for(pairs.sparkSession, size_of(pairs).n_bytes), _MAX_FILES)
+    ranges = pairs.repartitionByRange(n_files, *PAIR)
     replacing(ranges.sortWithinPartitions(*PAIR), path).parquet(path)
 
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from matinee import settings
+from matinee.jobs.export import export_sorted
 from matinee.operators.walks import walk_endings
 from matinee.plans import recommend
 from matinee.plans.tastes import TasteIndex
@@ -68,3 +70,12 @@ def test_pairs_come_from_lists_of_ids_and_a_crawler_is_spread(index, stored):
     assert sorted(row[:2] for row in rows) == sorted(pairs_of(VIEWS))
     assert len({task for user, _, task in rows if user == "crawler"}) > 2
     assert not lists_pairs_of_movies(stored)
+
+
+def test_a_larger_export_is_sorted_in_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(settings, "_TASK_BYTES", 2000)
+    pairs = [(str(n % 70), str(n)) for n in range(1000)]
+    export_sorted(frame(pairs, PAIR_SCHEMA), str(tmp_path))
+    files = [pq.read_table(file).to_pylist() for file in sorted(tmp_path.glob("*.parquet"))]
+    assert [tuple(row.values()) for file in files for row in file] == sorted(pairs)
+    assert len(files) > 2 * settings.shuffle_partitions(spark)
