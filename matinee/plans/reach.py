@@ -51,10 +51,14 @@ def users_per_item(index: TasteIndex) -> DataFrame:
     if shelves is None:
         return recommended_pairs(index).groupBy("item_id").agg(n_users)
     by_shelf = lookup_join(shelves.items, shelves.users.groupBy("shelf").agg(n_users), "shelf")
-    offers = lookup_join(shelves.rare.item_features, shelves.items, "item_id", "left")
-    listed = sharing_pairs(shelves.rare.routes(), offers, ["shelf"])
-    on_other_shelves = lookup_join(listed.dropna(subset="shelf"), shelves.users, ["user_id", "shelf"], "left_anti")
-    others = listed.where(F.isnull("shelf")).unionByName(on_other_shelves).groupBy("item_id").agg(n_users)
+    routes = shelves.rare.routes()
+    shelved, loose = (
+        sharing_pairs(routes, lookup_join(shelves.rare.item_features, shelves.items, "item_id", how))
+        for how in ("left_semi", "left_anti")
+    )
+    listed = lookup_join(shelved, shelves.items, "item_id")
+    on_other_shelves = lookup_join(listed, shelves.users, ["user_id", "shelf"], "left_anti")
+    others = loose.unionByName(on_other_shelves.drop("shelf")).groupBy("item_id").agg(n_users)
     return (
         others.unionByName(by_shelf.drop("shelf"))
         .groupBy("item_id")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from matinee import settings
 from matinee.jobs.export import export_sorted
 from matinee.operators.walks import walk_endings
-from matinee.plans import recommend
+from matinee.plans import reach, recommend
 from matinee.plans.tastes import TasteIndex
 from matinee.sources import scratch
 from matinee.sources.tables import MOVIE_SCHEMA, PAIR_SCHEMA
@@ -79,3 +79,8 @@ def test_a_larger_export_is_sorted_in_more_tasks(spark, tmp_path, monkeypatch):
     files = [pq.read_table(file).to_pylist() for file in sorted(tmp_path.glob("*.parquet"))]
     assert [tuple(row.values()) for file in files for row in file] == sorted(pairs)
     assert len(files) > 2 * settings.shuffle_partitions(spark)
+
+
+def test_pairs_on_and_off_the_shelves_are_counted_from_lists_of_ids(index, stored):
+    assert_rows(reach.count_pairs(index), [(len(pairs_of(VIEWS)),)])
+    assert not lists_pairs_of_movies(stored)
