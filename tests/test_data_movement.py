@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -84,3 +86,9 @@ def test_a_larger_export_is_sorted_in_more_tasks(spark, tmp_path, monkeypatch):
 def test_pairs_on_and_off_the_shelves_are_counted_from_lists_of_ids(index, stored):
     assert_rows(reach.count_pairs(index), [(len(pairs_of(VIEWS)),)])
     assert not lists_pairs_of_movies(stored)
+
+
+def test_exposure_is_counted_from_lists_of_ids(index, stored):
+    offered, new = (Counter(item for _, item in pairs) for pairs in (pairs_of(VIEWS), pairs_of(VIEWS) - set(VIEWS)))
+    assert_rows(reach.exposure(index, catalogue()), [(item, offered[item], new[item]) for item in MOVIES])
+    assert not lists_pairs_of_movies(stored)
