@@ -92,3 +92,9 @@ def test_exposure_is_counted_from_lists_of_ids(index, stored):
     offered, new = (Counter(item for _, item in pairs) for pairs in (pairs_of(VIEWS), pairs_of(VIEWS) - set(VIEWS)))
     assert_rows(reach.exposure(index, catalogue()), [(item, offered[item], new[item]) for item in MOVIES])
     assert not lists_pairs_of_movies(stored)
+
+
+def test_pairs_without_common_features_come_from_lists_of_ids(index, stored):
+    rare = recommend.without_common_features(index, max_items=3)
+    assert_rows(recommend.recommended_pairs(rare), pairs_of(VIEWS, ignored=frozenset(["drama"])))
+    assert not lists_pairs_of_movies(stored)
