@@ -12,9 +12,11 @@ from matinee.jobs.running import running
 from matinee.operators.delivery import Receiver, deliver
 from matinee.plans.actions import PAIR
 from matinee.sources.keyed import KeyedSet, existing_store
-from matinee.sources.scratch import materialize
 from matinee.sources.storage import Folder
 
+# Spark numbers the rows of each task from a multiple of this.
+_IDS_PER_TASK = 1 << 33
+
 
 def publish_store(
     spark: SparkSession,
@@ -33,8 +35,8 @@ def publish_store(
 
     The receiver gets rows (user_id, item_id, change_type), in groups of at most `group_size`.
     `n_writers` tasks, by default one per core, share a write budget of `factor` times the
-    service's `capacity` in rows per second. They are dealt pairs, not users, so a user with very
-    many pairs holds up no writer.
+    service's `capacity` in rows per second. They are dealt runs of pairs, not users, so a user with
+    very many pairs holds up no writer.
 
     Progress is recorded after each of `n_parts` parts, and `max_parts` stops the run after so many.
     A stopped run goes on with its first unfinished part before it sends any newer change, and to
@@ -46,11 +48,18 @@ def publish_store(
     n_changes = 0
     with running(spark, job_name):
         for changes, markers, name in islice(_unsent_parts(store, progress_path, n_parts), max_parts):
-            n_changes += deliver(changes.repartition(n_writers, *PAIR), receiver, group_size, rate).count()
+            n_changes += deliver(_dealt(changes, n_writers, group_size), receiver, group_size, rate).count()
             markers.publish(name, job_name)
     return n_changes
 
 
+def _dealt(changes: DataFrame, n_writers: int, run_length: int) -> DataFrame:
+    """Deal out runs of neighbouring rows, which compress well. They lie in files, so a retry deals the same way."""
+    run = F.floor(F.monotonically_increasing_id() % _IDS_PER_TASK / run_length)
+    writer = F.pmod(run + F.spark_partition_id(), n_writers).cast("int")
+    return changes.withColumn("writer", writer).repartitionById(n_writers, "writer").drop("writer")
+
+
 def _unsent_parts(store: KeyedSet, progress_path: str, n_parts: int) -> Iterator[tuple[DataFrame, Folder, str]]:
     """Each part's changes, with the marker that must be published before the next part is asked for."""
     begun, parts, sent = (Folder(store.spark, f"{progress_path}/{name}") for name in ("begun", "parts", "sent"))
@@ -58,7 +67,6 @@ def _unsent_parts(store: KeyedSet, progress_path: str, n_parts: int) -> Iterator
         begun.publish(str(newest), "")
     for version in sorted(set(begun.names()) - set(sent.names()), key=int):
         changes = store.changes_between(_last_version(sent), int(version))
-        changes = materialize(changes) if n_parts > 1 else changes
         for part in range(1, n_parts + 1):
             markers, name = (sent, version) if part == n_parts else (parts, f"{version}-{part}-of-{n_parts}")
             if not markers.has(name):

@@ -166,7 +166,7 @@ UNION ALL SELECT *, 'delete' FROM (FROM stored_recs EXCEPT FROM pairs)
 def recommend_store_publish(spark: SparkSession, data_dir: str, capacity: float = 1_000_000) -> DataFrame:
     """What a keyed receiver gets from three runs: the old store, then its changes with a stop, then nothing."""
     store, progress = _restored_store(spark, data_dir), scratch_path(spark, "progress")
-    inbox = KeyedInbox(spark, scratch_path(spark, "inbox"), f"{PAIR_SCHEMA}, change_type string", PAIR)
+    inbox = KeyedInbox(spark, scratch_path(spark, "inbox"), f"{PAIR_SCHEMA}, change_type string", PAIR, "user_id")
     publish = partial(publish_store, spark, "publish", store.path, progress, capacity=capacity, group_size=2000)
     publish(inbox.receiver(run_no=1))
     store.sync(recommend_pairs(spark, data_dir))

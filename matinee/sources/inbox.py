@@ -12,17 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.operators.delivery import Receiver
+from matinee.operators.sets import STRAND, in_strands
 from matinee.sources.storage import Folder, task_files
 
 
 class KeyedInbox:
-    """Keeps the groups that it is handed, and shows each key once per run of the sender."""
+    """Keeps the groups that it is handed, and shows each key once per run of the sender.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+    `owner` may name a key whose rows arrive side by side. They are then cheaper to read back.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], owner: str | None = None):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = schema
         self._keys = list(keys)
+        self._owner = owner
         self._folder.create()
 
     def receiver(self, run_no: int = 0) -> Receiver:
@@ -43,7 +48,10 @@ class KeyedInbox:
     def received(self) -> DataFrame:
         """One row per `run_no` and key that has arrived."""
         rows = self._spark.read.schema(f"{self._schema}, run_no int").parquet(self._folder.path)
-        return rows.dropDuplicates(["run_no", *self._keys])
+        keys = ["run_no", *self._keys]
+        if self._owner is None:
+            return rows.dropDuplicates(keys)
+        return in_strands(rows, self._owner, keys).dropDuplicates([*keys, STRAND]).drop(STRAND)
 
     def read(self) -> DataFrame:
         """The latest row of each key."""

@@ -6,14 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.operators.joins import absent_from, lookup_join
+from matinee.operators.sets import STRAND, in_strands
 from matinee.settings import store_buckets
-from matinee.sources.scratch import fits_broadcast, is_empty, materialize
+from matinee.sources.scratch import fits_broadcast, is_empty, is_materialized, materialize, size_of
 from matinee.sources.tables import PAIR_SCHEMA
 from matinee.sources.versioned import VersionedTable
 
 INSERT = "insert"
 DELETE = "delete"
 
+_MIN_ROWS_PER_FILE = 50_000
+
 
 class KeyedSet(VersionedTable):
     """A table that holds no row twice and no row with a null.
@@ -48,22 +51,37 @@ class KeyedSet(VersionedTable):
 
     def sync(self, rows: DataFrame) -> DataFrame:
         """Make the table hold exactly the rows, in one step. Returns the inserts and deletes."""
-        changes = materialize(_differences(self.read(), self._as_keys(rows)))
-        self.change(*[changes.where(F.col("change_type") == kind) for kind in (INSERT, DELETE)])
+        changes = materialize(self._compared(self.read(), rows))
+        inserts, deletes = (changes.where(F.col("change_type") == kind) for kind in (INSERT, DELETE))
+        self.change(materialize(inserts), deletes)
         return changes
 
     def change(self, inserts: DataFrame, deletes: DataFrame) -> None:
         """Add new rows and remove others, in one step. Only buckets that lose a row are rewritten."""
-        keys, shrinking = self.schema.names, self.partitions_of(deletes)
-        if shrinking:
-            staying = self._without(self.read(shrinking), deletes)
-            self.overwrite(staying.unionByName(inserts.select(*keys)), shrinking)
+        if shrinking := self.partitions_of(deletes):
+            self.overwrite(self._without(self.read(shrinking), deletes), shrinking, adding=inserts)
         else:
             self.append(inserts)
 
     def changes_between(self, older: int, newer: int) -> DataFrame:
-        """The inserts and deletes that lead from one version to another. Shared folders are not read."""
-        return _differences(*self.rewritten_between(older, newer))
+        """The inserts and deletes that lead from one version to another, as a plain scan of files.
+
+        Shared folders are not read, and rows that are known to be new are neither compared nor copied.
+        """
+        old, new, added = self.rewritten_between(older, newer)
+        return materialize(_differences(old, new)).unionByName(added.withColumn("change_type", F.lit(INSERT)))
+
+    def _compared(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        """The changes that lead from the stored rows to the given ones, which may repeat, in one shuffle."""
+        keys, is_new = self.schema.names, F.col("is_new")
+        both = rows.select(*keys, F.lit(True).alias("is_new")).dropna().union(stored.select(*keys, F.lit(False)))
+        return (
+            in_strands(both, self._bucket_by, keys)
+            .groupBy(*keys, STRAND)
+            .agg(F.bool_or(is_new).alias("is_new"), F.bool_or(~is_new).alias("is_old"))
+            .where(is_new != F.col("is_old"))
+            .select(*keys, F.when(is_new, INSERT).otherwise(DELETE).alias("change_type"))
+        )
 
     def _without(self, rows: DataFrame, deletes: DataFrame) -> DataFrame:
         """The rows that stay. If few values of `bucket_by` lose a row, only theirs are shuffled to find out."""
@@ -77,6 +95,12 @@ class KeyedSet(VersionedTable):
         n_buckets = self._current().n_buckets
         return None if n_buckets is None else F.pmod(F.xxhash64(self._bucket_by), n_buckets).cast("string")
 
+    def _is_bulk(self, rows: DataFrame) -> bool:
+        if not is_materialized(rows):
+            return False
+        n_full_tasks = size_of(rows).n_rows // (_MIN_ROWS_PER_FILE * (self._current().n_buckets or 1))
+        return n_full_tasks > 0 and n_full_tasks >= rows.rdd.getNumPartitions()
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
         # Sorted files compress better, and a search for one key skips nearly all of their pages.
         return rows.sortWithinPartitions(*rows.columns)

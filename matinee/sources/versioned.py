@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -29,12 +29,16 @@ _own_folders: dict[str, dict[str, TemporaryFolder]] = {}
 
 
 class Version(NamedTuple):
-    """One state of a table: the data folders of each partition, oldest first."""
+    """One state of a table: the data folders of each partition, oldest first.
+
+    `added` names folders that are known to hold only rows which the state before lacked.
+    """
 
     number: int
     batch_id: int | None
     folders: dict[str, list[str]]
     n_buckets: int | None = None
+    added: Sequence[str] = ()
 
     def folders_of(self, partitions: Collection[str] | None = None) -> set[str]:
         """The folders of the given partitions, or of all."""
@@ -77,10 +81,12 @@ class VersionedTable:
         """The current rows, of the given partitions or of all. Later changes do not affect them."""
         return self._read(self._current().folders_of(partitions))
 
-    def rewritten_between(self, older: int, newer: int) -> tuple[DataFrame, DataFrame]:
-        """The rows in the folders that only the older version has, and in those of only the newer."""
-        before, after = self._load(older).folders_of(), self._load(newer).folders_of()
-        return self._read(before - after), self._read(after - before)
+    def rewritten_between(self, older: int, newer: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The rows in the folders of only the older version, of only the newer, and apart from those the `added`."""
+        last = self._load(newer)
+        before, after = self._load(older).folders_of(), last.folders_of()
+        added = set(last.added if newer == older + 1 else ()) if before - after else after - before
+        return self._read(before - after), self._read(after - before - added), self._read(added)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions into which the rows fall."""
@@ -100,14 +106,21 @@ class VersionedTable:
         return self._read(written.values())
 
     def overwrite(
-        self, rows: DataFrame, partitions: Collection[str] | None = None, batch_id: int | None = None
+        self,
+        rows: DataFrame,
+        partitions: Collection[str] | None = None,
+        batch_id: int | None = None,
+        adding: DataFrame | None = None,
     ) -> None:
-        """Put the rows in the place of the given partitions, or of the whole table."""
+        """Put the rows in the place of the given partitions, or of the whole table.
+
+        `adding` has further rows, all new to the table. They get folders of their own in the same step.
+        """
         before = self._current()
         if not _has_batch(before, batch_id):
             replaced = before.folders if partitions is None else partitions
             kept = {name: folders for name, folders in before.folders.items() if name not in replaced}
-            self._publish(before, kept, self._write(rows), batch_id)
+            self._publish(before, kept, self._write(rows), batch_id, None if adding is None else self._write(adding))
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None
@@ -152,14 +165,17 @@ class VersionedTable:
         target = TemporaryFolder(self.spark, f"{self.path}/data")
         name = target.path.rpartition("/")[2]
         _own_folders.setdefault(self.path, {})[name] = target
+        is_bulk = self._is_bulk(rows)
         rows = rows.select(*self.schema.names).to(self.schema)
         if self._partition() is None:
             written = Observation()
             counted = self._arranged(rows).observe(written, F.count("*").alias("n_rows"))
             counted.write.mode("append").parquet(target.path)
             return {_WHOLE_TABLE: f"data/{name}"} if written.get["n_rows"] else {}
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        by_partition = rows.select(self._partition().alias("part"), "*").hint("rebalance", "part")
+        by_partition = rows.select(self._partition().alias("part"), "*")
+        if not is_bulk:
+            # Rebalancing gives a small partition one file and splits a large one over many tasks.
+            by_partition = by_partition.hint("rebalance", "part")
         self._arranged(by_partition).write.mode("append").partitionBy("part").parquet(target.path)
         return {unquote(part.removeprefix("part=")): f"data/{name}/{part}" for part in target.names()}
 
@@ -167,6 +183,10 @@ class VersionedTable:
         """The name of a row's partition; None if the table has no partitions."""
         return None if self._partition_by is None else self._partition_by.cast("string")
 
+    def _is_bulk(self, rows: DataFrame) -> bool:
+        """Whether each task has enough of the rows to write a file to every partition, without a shuffle."""
+        return False
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """The rows in the order in which each task should write them."""
         return rows
@@ -176,11 +196,18 @@ class VersionedTable:
         return rows
 
     def _publish(
-        self, before: Version, kept: dict[str, list[str]], written: dict[str, str], batch_id: int | None
+        self,
+        before: Version,
+        kept: dict[str, list[str]],
+        written: dict[str, str],
+        batch_id: int | None,
+        added: dict[str, str] | None = None,
     ) -> None:
-        folders = kept | {name: [*kept.get(name, []), folder] for name, folder in written.items()}
+        folders, added = dict(kept), added or {}
+        for name, folder in [*written.items(), *added.items()]:
+            folders[name] = [*folders.get(name, []), folder]
         batch_id = before.batch_id if batch_id is None else batch_id
-        after = before._replace(number=before.number + 1, batch_id=batch_id, folders=folders)
+        after = before._replace(number=before.number + 1, batch_id=batch_id, folders=folders, added=[*added.values()])
         self._versions.publish(_file_name(after.number), json.dumps(after._asdict(), indent=1))
         self._latest = after
 

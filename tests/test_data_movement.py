@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from matinee import settings
 from matinee.jobs.export import export_sorted
+from matinee.jobs.publish import publish_store
 from matinee.operators.walks import walk_endings
 from matinee.plans import reach, recommend
 from matinee.plans.tastes import TasteIndex
-from matinee.sources import scratch
+from matinee.sources import keyed, scratch
 from matinee.sources.tables import MOVIE_SCHEMA, PAIR_SCHEMA
-from tests.support import assert_rows, frame, rows_of
+from tests.support import Inbox, assert_rows, frame, rows_of
 
 # Neighbours share actors, and every other movie is a drama.
 MOVIES = {f"m{n}": ([f"a{n // 2}", f"b{n // 3}"], ["drama" if n % 2 else f"t{n}"]) for n in range(24)}
@@ -98,3 +99,33 @@ def test_pairs_without_common_features_come_from_lists_of_ids(index, stored):
     rare = recommend.without_common_features(index, max_items=3)
     assert_rows(recommend.recommended_pairs(rare), pairs_of(VIEWS, ignored=frozenset(["drama"])))
     assert not lists_pairs_of_movies(stored)
+
+
+def test_new_pairs_are_published_from_where_they_lie(spark, tmp_path, stored):
+    store, inbox = keyed.recommendation_store(spark, f"{tmp_path}/store"), Inbox(tmp_path / "inbox")
+    arguments = spark, "publish", store.path, f"{tmp_path}/progress"
+    store.upsert(frame([("u", "kept"), ("u", "gone")], PAIR_SCHEMA))
+    publish_store(*arguments, lambda group: None, n_writers=1)
+    new = [("u", str(n)) for n in range(100)]
+    store.sync(frame([("u", "kept"), ("u", None), *new, *new], PAIR_SCHEMA))
+    stored.clear()
+    publish_store(*arguments, inbox.receiver(), n_writers=2, n_parts=2)
+    sent = [tuple(row.values()) for group in inbox.groups() for row in group]
+    assert sorted(sent) == sorted([("u", "gone", "delete"), *[(*pair, "insert") for pair in new]])
+    assert sum(table.size.n_rows for table in stored.values()) == 1
+
+
+def test_a_pair_that_goes_and_comes_back_is_no_change(spark, tmp_path):
+    store = keyed.recommendation_store(spark, str(tmp_path))
+    for items in ("ab", "bc", "abd"):
+        store.sync(frame([("u", item) for item in items], PAIR_SCHEMA))
+    assert_rows(store.changes_between(1, 3), [("u", "d", "insert")])
+
+
+def test_a_bulk_of_rows_reaches_its_buckets_without_a_shuffle(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "_MIN_ROWS_PER_FILE", 10)
+    store, pairs = keyed.recommendation_store(spark, str(tmp_path)), [(str(n), "m") for n in range(400)]
+    store.append(scratch.materialize(frame(pairs, PAIR_SCHEMA).repartition(2)))
+    assert_rows(store.read(), pairs)
+    bucket = store.near(frame([("7",)], "user_id string"))
+    assert ("7", "m") in rows_of(bucket) and len(bucket.inputFiles()) == 2
