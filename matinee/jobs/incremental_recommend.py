@@ -5,30 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.jobs.running import running
-from matinee.operators.joins import fanout_join, lookup_join
+from matinee.operators.joins import lookup_join
 from matinee.plans.actions import decode_actions
 from matinee.plans.movies import FEATURE, is_complete, movie_features
+from matinee.plans.recommend import sharing_pairs
+from matinee.plans.tastes import TasteIndex
 from matinee.sources.files import read_lines, read_movie_detail
 from matinee.sources.keyed import KeyedSet, recommendation_store
 from matinee.sources.scratch import is_empty, materialize
 from matinee.sources.tables import PAIR_SCHEMA
 
 _ITEM_FEATURES = "item_id string, kind string, feature string"
-_USER_FEATURES = "user_id string, kind string, feature string"
 
 
 class IncrementalRecommender:
     """The store, and the sets from which it follows.
 
-    A pair joins a user's feature to a watched movie's feature, so a pair can be new only if one
-    of the two is. More input never removes a pair, so every table only grows.
+    A pair leads from a view over a feature of its movie to a watched movie with that feature, so it
+    can be new only if one of the three is. More input never removes a pair, so every table only grows.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.store = recommendation_store(spark, f"{path}/store")
         self._views = KeyedSet(spark, f"{path}/views", PAIR_SCHEMA, bucket_by="item_id")
         self._catalog = KeyedSet(spark, f"{path}/catalog_features", _ITEM_FEATURES, bucket_by="item_id")
-        self._tastes = KeyedSet(spark, f"{path}/user_features", _USER_FEATURES, bucket_by="feature")
         self._offers = KeyedSet(spark, f"{path}/watched_features", _ITEM_FEATURES, bucket_by="feature")
 
     def add(self, actions: DataFrame, movies: DataFrame) -> DataFrame:
@@ -39,23 +39,28 @@ class IncrementalRecommender:
         """
         new_views = self._views.missing(actions)
         new_features = self._catalog.missing(movie_features(movies.where(is_complete())))
-        links = materialize(_join_gains(self._views, new_views, self._catalog, new_features, ["item_id"]))
-        new_tastes, new_offers = self._tastes.missing(links), self._offers.missing(links)
-        new_pairs = self._store_new(_join_gains(self._tastes, new_tastes, self._offers, new_offers, FEATURE))
-        for table, rows in [
-            (self._tastes, new_tastes),
-            (self._offers, new_offers),
-            (self._views, new_views),
-            (self._catalog, new_features),
-        ]:
+        # An earlier view of a movie that gains a feature is followed again, like a new one.
+        views = _with_stored(new_views, self._views, new_features, ["item_id"])
+        features = _with_stored(new_features, self._catalog, new_views, ["item_id"])
+        features = materialize(lookup_join(features, materialize(views.select("item_id").distinct()), "item_id"))
+        new_offers = self._offers.missing(features)
+        new_pairs = self._store_new(TasteIndex(views, features), new_offers)
+        for table, rows in [(self._offers, new_offers), (self._views, new_views), (self._catalog, new_features)]:
             if not is_empty(rows):
                 table.append(rows)
         return new_pairs
 
-    def _store_new(self, pairs: DataFrame) -> DataFrame:
+    def _store_new(self, changed: TasteIndex, new_offers: DataFrame) -> DataFrame:
+        """Match the changed views with all offers, and the earlier views with the new offers."""
+        offers = _with_stored(new_offers, self._offers, changed.item_features, FEATURE)
+        pairs = sharing_pairs(changed.routes(), offers)
         if self.store.version == 0:
-            return self.store.upsert(pairs)
-        return self.store.append(self.store.missing(pairs))
+            return self.store.extend(pairs, are_distinct=True)
+        if not is_empty(new_offers):
+            features = materialize(_stored_for(self._offers, new_offers, FEATURE))
+            earlier = TasteIndex(materialize(_stored_for(self._views, features, ["item_id"])), features)
+            pairs = pairs.unionByName(sharing_pairs(earlier.routes(), new_offers))
+        return self.store.extend(pairs)
 
 
 def extend_recommendations(
@@ -68,19 +73,13 @@ def extend_recommendations(
         IncrementalRecommender(spark, output_path).add(actions, movies)
 
 
-def _join_gains(
-    users: KeyedSet, new_users: DataFrame, items: KeyedSet, new_items: DataFrame, keys: list[str]
-) -> DataFrame:
-    """What the join of a user table with an item table gains when both get new rows.
+def _stored_for(table: KeyedSet, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """The stored rows with the keys of `wanted`. The table is bucketed by a key, so only their buckets are scanned."""
+    return lookup_join(table.near(wanted), materialize(wanted.select(*keys).distinct()), keys, "left_semi")
 
-    Both are bucketed by the join's key, so only the buckets of the other side's new rows are scanned.
-    """
-
-    def stored_for(table: KeyedSet, new: DataFrame) -> DataFrame:
-        return lookup_join(table.near(new), new.select(*keys).distinct(), keys, "left_semi")
 
-    partners = stored_for(items, new_users).unionByName(new_items) if items.version else new_items
-    gains = fanout_join(new_users, partners, keys, cluster_by="user_id")
-    if users.version == 0 or is_empty(new_items):
-        return gains
-    return gains.unionByName(fanout_join(stored_for(users, new_items), new_items, keys, cluster_by="user_id"))
+def _with_stored(new: DataFrame, table: KeyedSet, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """A table's new rows and its rows `_stored_for` the wanted keys, materialized."""
+    if table.version == 0 or is_empty(wanted):
+        return new
+    return materialize(new.unionByName(_stored_for(table, wanted, keys)))

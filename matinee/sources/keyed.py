@@ -42,6 +42,17 @@ class KeyedSet(VersionedTable):
         """
         return self.append(self._as_keys(rows, are_distinct).join(self.read(), self.schema.names, "left_anti"))
 
+    def extend(self, rows: DataFrame, are_distinct: bool = False) -> DataFrame:
+        """`upsert` for a batch of any size. Only its buckets are read, and a small one filters them first."""
+        keys = self.schema.names
+        rows = materialize(rows.select(*keys).dropna())
+        if are_distinct and self.version == 0:
+            return self.append(rows)
+        stored = self.near(rows)
+        if fits_broadcast(rows):
+            stored = lookup_join(stored, rows, keys, "left_semi")
+        return self.append(materialize(self._compared(stored, rows).where(F.col("change_type") == INSERT)))
+
     def missing(self, rows: DataFrame) -> DataFrame:
         """The distinct rows of a batch that the table lacks, materialized."""
         rows = materialize(self._as_keys(rows))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from matinee import settings
 from matinee.jobs.export import export_sorted
+from matinee.jobs.incremental_recommend import IncrementalRecommender
 from matinee.jobs.publish import publish_store
 from matinee.operators.walks import walk_endings
 from matinee.plans import reach, recommend
@@ -129,3 +130,11 @@ def test_a_bulk_of_rows_reaches_its_buckets_without_a_shuffle(spark, tmp_path, m
     assert_rows(store.read(), pairs)
     bucket = store.near(frame([("7",)], "user_id string"))
     assert ("7", "m") in rows_of(bucket) and len(bucket.inputFiles()) == 2
+
+
+def test_batches_add_their_pairs_without_a_row_per_user_and_feature(spark, tmp_path, stored, large_groups):
+    recommender, first = IncrementalRecommender(spark, str(tmp_path)), VIEWS[:12]
+    assert_rows(recommender.add(frame(first, PAIR_SCHEMA), catalogue()), pairs_of(first))
+    gains = recommender.add(frame(VIEWS[10:], PAIR_SCHEMA), catalogue().limit(0))
+    assert_rows(gains, pairs_of(VIEWS) - pairs_of(first))
+    assert not [table for table in stored if {"user_id", "feature"} <= set(table.columns)]
