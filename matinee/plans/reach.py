@@ -15,21 +15,24 @@ from pyspark.sql import functions as F
 
 from matinee.operators.joins import fanout_join, lookup_join
 from matinee.operators.ordered import first_k, list_heads, top_k, with_position
-from matinee.operators.sets import large_groups, set_fingerprint
+from matinee.operators.sets import set_fingerprint
 from matinee.plans.actions import PAIR, count_audiences
 from matinee.plans.movies import FEATURE
 from matinee.plans.recommend import (
     count_shared,
     group_unseen,
-    recommended_pairs,
     scored_unseen,
     sharing_pairs,
     unseen,
     with_own_ids,
 )
 from matinee.plans.tastes import TasteIndex
+from matinee.settings import shuffle_partitions
 from matinee.sources.scratch import is_empty, materialize
 
+# So many low bits of `monotonically_increasing_id` count the rows of a partition.
+_ROW_BITS = 33
+
 
 @dataclass(frozen=True)
 class _Shelves:
@@ -49,7 +52,7 @@ def users_per_item(index: TasteIndex) -> DataFrame:
     shelves = _shelve(index)
     n_users = F.count("*").alias("n_recommended")
     if shelves is None:
-        return recommended_pairs(index).groupBy("item_id").agg(n_users)
+        return _users_by_code(index)
     by_shelf = lookup_join(shelves.items, shelves.users.groupBy("shelf").agg(n_users), "shelf")
     routes = shelves.rare.routes()
     shelved, loose = (
@@ -129,9 +132,21 @@ def holdout_quality(index: TasteIndex, later_actions: DataFrame) -> DataFrame:
     )
 
 
+def _users_by_code(index: TasteIndex) -> DataFrame:
+    """`users_per_item` from all the pairs. They are only counted, so short codes stand in for the offered ids."""
+    n_parts = shuffle_partitions(index.views.sparkSession)
+    number = F.monotonically_increasing_id() % (1 << _ROW_BITS) * n_parts + F.spark_partition_id()
+    items = index.item_features.select("item_id").distinct().coalesce(n_parts)
+    codes = materialize(items.withColumn("code", F.conv(number.cast("string"), 10, 36)))
+    offers = lookup_join(index.item_features, codes, "item_id").select(F.col("code").alias("item_id"), *FEATURE)
+    pairs = sharing_pairs(index.routes(), offers, index.common_features)
+    counts = pairs.groupBy(F.col("item_id").alias("code")).agg(F.count("*").alias("n_recommended"))
+    return lookup_join(counts, codes, "code").select("item_id", "n_recommended")
+
+
 def _shelve(index: TasteIndex) -> _Shelves | None:
     """Split the recommendations by shelf; None if no feature is common."""
-    common = large_groups(index.item_features, FEATURE)
+    common = index.common_features
     if is_empty(common):
         return None
     on_shelves = materialize(lookup_join(index.item_features, common, FEATURE, "left_semi"))

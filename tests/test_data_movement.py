@@ -96,6 +96,35 @@ def test_exposure_is_counted_from_lists_of_ids(index, stored):
     assert not lists_pairs_of_movies(stored)
 
 
+def test_exposure_is_counted_from_lists_that_are_shorter_than_one_id(stored):
+    ids = {item: item.ljust(200, "x") for item in MOVIES}
+    movies = frame([(ids[item], None, *lists) for item, lists in MOVIES.items()], MOVIE_SCHEMA)
+    index = TasteIndex.build(frame([(user, ids[item]) for user, item in VIEWS], PAIR_SCHEMA), movies)
+    offered, new = (Counter(item for _, item in pairs) for pairs in (pairs_of(VIEWS), pairs_of(VIEWS) - set(VIEWS)))
+    assert_rows(reach.exposure(index, movies), [(ids[item], offered[item], new[item]) for item in MOVIES])
+    sizes = [scratch.size_of(table) for table in stored if "_pack" in table.columns]
+    assert 0 < sum(size.n_bytes for size in sizes) < 400 * sum(size.n_rows for size in sizes)
+
+
+def test_the_viewers_of_a_hit_do_not_carry_its_list_through_the_shuffle(stored, configure):
+    configure({settings.BROADCAST_BYTES: 200, settings.LARGE_GROUP_SIZE: 10})
+    views = VIEWS + [(f"fan{n}", "m2") for n in range(50)]
+    index = TasteIndex.build(frame(views, PAIR_SCHEMA), catalogue())
+    assert_rows(recommend.recommended_pairs(index), pairs_of(views))
+    [carriers] = [rows_of(table.select("user_id", "_is_heavy")) for table in stored if "_is_heavy" in table.columns]
+    assert ("crawler", True) in carriers and any(not is_heavy for _, is_heavy in carriers)
+    assert not [user for user, is_heavy in carriers if user.startswith("fan") and not is_heavy]
+
+
+@pytest.mark.parametrize("n_bytes", [0, 1 << 20])
+def test_ids_come_out_of_joined_lists_as_they_went_in(configure, large_groups, n_bytes):
+    configure({settings.BROADCAST_BYTES: n_bytes})
+    items = ["", "|", "a|b", "%", "%0", "%1", "%01", "%|1", "\\", "é🎞"]
+    movies = frame([(item, None, [f"a{n // 2}"], ["x"]) for n, item in enumerate(items)], MOVIE_SCHEMA)
+    index = TasteIndex.build(frame([("fan", ""), *[("crawler", item) for item in items]], PAIR_SCHEMA), movies)
+    assert_rows(recommend.recommended_pairs(index), [(user, item) for user in ("fan", "crawler") for item in items])
+
+
 def test_pairs_without_common_features_come_from_lists_of_ids(index, stored):
     rare = recommend.without_common_features(index, max_items=3)
     assert_rows(recommend.recommended_pairs(rare), pairs_of(VIEWS, ignored=frozenset(["drama"])))
