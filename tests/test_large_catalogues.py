@@ -142,3 +142,18 @@ def test_features_are_matched_on_the_catalogue_and_not_for_each_user(archive, st
     query = all_queries()[name]
     archive.assert_defined_by(archive.run(query), definition_of(query))
     assert not [table for table in stored if {"user_id", "feature"} <= set(table.columns)]
+
+
+def test_the_index_is_not_shuffled_to_lose_a_few_common_features(index, configure, monkeypatch):
+    configure({BROADCAST_BYTES: 1000, "spark.sql.autoBroadcastJoinThreshold": 0})
+    plans = []
+
+    def recorded(rows):
+        plans.append(executed_plan(rows))
+        return scratch.materialize(rows)
+
+    monkeypatch.setattr(recommend, "materialize", recorded)
+    holders = sets_of((feature, item) for item, features in FEATURES.items() for feature in features)
+    expected = [pair for pair, shared in SHARED.items() if any(len(holders[feature]) <= 8 for feature in shared)]
+    assert_rows(recommend.recommended_pairs(recommend.without_common_features(index, max_items=8)), expected)
+    assert plans and not any("SortMergeJoin" in plan for plan in plans)
