@@ -50,6 +50,31 @@ def run_starts(*keys: np.ndarray) -> np.ndarray:
     return is_first
 
 
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts 64-bit hashes, and the sorted hashes.
+
+    Sorting values is several times faster than `argsort`, so each hash carries its position in its
+    lowest bits. That leaves only a few out of place, which a merge sort mends in about one pass.
+    """
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged = hashes & ~low
+    tagged |= np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    tagged &= low
+    order = tagged.view(np.int64)
+    nearly = hashes.take(order)
+    if (nearly[1:] >= nearly[:-1]).all():
+        return order, nearly
+    mended = np.argsort(nearly, kind="stable")
+    return order.take(mended), nearly.take(mended)
+
+
+def concat_records(parts: list[np.ndarray]) -> np.ndarray:
+    """`np.concatenate` for arrays of one record type, which it would copy field by field."""
+    dtype = parts[0].dtype
+    return np.concatenate([part.view(f"V{dtype.itemsize}") for part in parts]).view(dtype)
+
+
 def merge_intervals(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The union of intervals [start, end) as maximal intervals, in order."""
     order = np.argsort(starts)

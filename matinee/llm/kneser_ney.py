@@ -15,21 +15,29 @@ shard and read where they lie, so further passes do not shuffle them again.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import accumulate
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.llm.arrays import mix, offsets_of, ranges, run_starts, slices
-from matinee.llm.blocks import MESSAGE_SCHEMA, Blocks, from_messages, shard_of, text_bytes, to_messages
+from matinee.llm.arrays import concat_records, mix, offsets_of, ranges, run_starts, slices, sort_hashes
+from matinee.llm.blocks import (
+    MESSAGE_SCHEMA,
+    Blocks,
+    byte_planes,
+    from_messages,
+    from_planes,
+    shard_of,
+    text_bytes,
+    to_messages,
+)
 from matinee.llm.frames import text_or_empty
 from matinee.llm.vocabulary import END, SHAPES, START, STUTTER, encode, kinds_of
 from matinee.sources.scratch import materialize, partition_folders, release, size_of
@@ -140,25 +148,24 @@ class _FoldModel:
             return shard_of(distinct, n_shards), distinct
 
         def look_up(asked: np.ndarray) -> np.ndarray:
-            entries = _stored_entries(folders.get(int(shard_of(asked[:1], n_shards)[0])))
-            counts = np.zeros(len(entries) + 1, _ANSWER)
-            counts[:-1] = entries[list(_COUNTS)]
-            return counts.take(pd.Index(entries["key"].copy()).get_indexer(asked))
+            return _counts_of(asked, _stored_runs(folders.get(int(shard_of(asked[:1], n_shards)[0]))))
 
         def interpolate(block: pa.Table, answers: np.ndarray) -> pa.Table:
             ngrams, n_ngrams = _ngrams(block["scored_text"], order)
-            places = np.unique(np.concatenate(_suffix_keys(ngrams)), return_inverse=True)[1]
-            chances, contexts = chance_by_kind[kinds_of(ngrams[:, -1])], empty_context
+            places, kinds = _ranks(np.concatenate(_suffix_keys(ngrams))), kinds_of(ngrams[:, -1])
+            chances, contexts = chance_by_kind[kinds], empty_context
             for length, own_places in enumerate(places.reshape(order, -1), 1):
-                events, discount = answers.take(own_places), discounts[length]
-                kept = events["n"] - discount[np.minimum(events["n"], 3).astype(np.intp)]
+                # The first row only starts a text. The context of any other is the shorter n-gram before it.
+                events, discount, later = answers.take(own_places), discounts[length], chances[1:]
+                n = events["n"][1:]
+                kept = n - discount[np.minimum(n, 3).astype(np.intp)]
                 reserved = sum(discount[times] * contexts[f"n_{times}"] for times in (1, 2, 3))
-                np.divide(kept + reserved * chances, contexts["total"], out=chances, where=contexts["total"] > 0)
-                contexts = answers.take(np.roll(own_places, 1))
+                np.divide(kept + reserved * later, contexts["total"], out=later, where=contexts["total"] > 0)
+                contexts = events[:-1]
             chances[ngrams[:, -1] == STUTTER] /= TOKENS_PER_SHAPE
             firsts = offsets_of(n_ngrams)[:-1]
             chances[firsts] = 1
-            is_unseen = (answers["n"][places[: len(ngrams)]] == 0) & (kinds_of(ngrams[:, -1]) >= SHAPES.start)
+            is_unseen = (answers["n"][places[: len(ngrams)]] == 0) & (kinds >= SHAPES.start)
             scored = block.append_column("n_tokens", [n_ngrams - 2]).drop_columns("scored_text")
             for name, values in _perplexities(-np.log(chances), is_unseen, n_ngrams).items():
                 scored = scored.append_column(name, pa.array(values, mask=n_ngrams == 2))
@@ -223,17 +230,27 @@ def _suffix_keys(ngrams: np.ndarray) -> list[np.ndarray]:
 
 def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The order that sorts the keys, and where each run of equal keys starts in it."""
-    by_key = np.argsort(keys)
-    return by_key, np.flatnonzero(run_starts(keys[by_key]))
+    by_key, ascending = sort_hashes(keys)
+    return by_key, np.flatnonzero(run_starts(ascending))
+
+
+def _ranks(keys: np.ndarray) -> np.ndarray:
+    """The place of each key among the distinct ones, ascending."""
+    by_key, ascending = sort_hashes(keys)
+    ranks = np.empty(len(keys), np.intp)
+    ranks[by_key] = np.cumsum(run_starts(ascending)) - 1
+    return ranks
 
 
 def _summed(entries: np.ndarray) -> np.ndarray:
     """One entry for each key, ascending."""
     by_key, firsts = _groups(entries["key"].copy())
-    entries = entries.take(by_key)
-    sums = entries.take(firsts)
+    sums, sizes = entries.take(by_key[firsts]), np.diff(firsts, append=len(entries))
+    # Most keys come once, and have nothing to add up.
+    repeated = np.flatnonzero(sizes > 1)
+    terms, starts = entries.take(by_key[ranges(firsts[repeated], sizes[repeated])]), offsets_of(sizes[repeated])[:-1]
     for name in _COUNTS:
-        sums[name] = np.add.reduceat(entries[name].astype(np.float64), firsts)
+        sums[name][repeated] = np.add.reduceat(terms[name].astype(np.float64), starts)
     return sums
 
 
@@ -270,7 +287,7 @@ def _count(texts: DataFrame, order: int, n_shards: int, pass_no: int, n_passes:
                 parts.append(_context_entries(_suffix_keys(ngrams[:, :-1])[-1], length - 1, n))
             # A shorter n-gram counts once for each token that it has been seen to follow.
             ngrams, n = ngrams[:, 1:], np.ones_like(n)
-        entries = _summed(np.concatenate(parts))
+        entries = _summed(concat_records(parts))
         return to_messages(shard_of(entries["key"], n_shards), entries)
 
     sent = texts.mapInArrow(send, MESSAGE_SCHEMA)
@@ -300,16 +317,32 @@ def _merged(shares: DataFrame) -> DataFrame:
     return shares.groupBy("shard").applyInArrow(lambda messages: merge(messages), MESSAGE_SCHEMA)
 
 
-def _stored_entries(folder: str | None) -> np.ndarray:
-    """In a task, the entries in a shard's folder. A shard without entries has no folder."""
-    parts = [np.empty(0, _ENTRY)]
+def _stored_runs(folder: str | None) -> Iterator[np.ndarray]:
+    """In a task, the `byte_planes` of each run of entries in a shard's folder. A shard without any has no folder."""
     if folder is not None:
         files, path = task_files(folder)
         for file in files.get_file_info(FileSelector(path)):
             if file.base_name.startswith("part-"):
                 with files.open_input_file(file.path) as source:
-                    parts.append(from_messages(pq.ParquetFile(source).read(["records"], use_threads=False), _ENTRY))
-    return np.concatenate(parts)
+                    messages = pq.ParquetFile(source).read(["records"], use_threads=False)
+                yield from byte_planes(messages["records"], _ENTRY)
+
+
+def _counts_of(asked: np.ndarray, runs: Iterable[np.ndarray]) -> np.ndarray:
+    """The counts of the asked keys in runs of ascending entries, and zeros for a key that is in none.
+
+    Every pass reads all runs but wants few of their entries, so only those are put together.
+    """
+    by_key, ascending = sort_hashes(asked)
+    answers = np.zeros(len(asked), f"V{_ANSWER.itemsize}")
+    for planes in runs:
+        keys = from_planes(planes[: _ENTRY["key"].itemsize], _ENTRY["key"])
+        within = slice(ascending.searchsorted(keys[0]), ascending.searchsorted(keys[-1], "right"))
+        places = keys.searchsorted(ascending[within])
+        found = np.flatnonzero(keys[places] == ascending[within])
+        counts = planes[-_ANSWER.itemsize :].take(places[found], axis=1)
+        answers[by_key[within][found]] = from_planes(counts, answers.dtype)
+    return answers.view(_ANSWER)
 
 
 def _tally(table: DataFrame, order: int) -> tuple[np.ndarray, np.ndarray]:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from matinee.llm import kneser_ney
 from matinee.llm import vocabulary as tokens
+from matinee.llm.blocks import byte_planes, from_planes, to_messages
 from matinee.llm.kneser_ney import TOKENS_PER_SHAPE, LanguageModel, train_and_score
 from matinee.llm.perplexity_filter import drop_high_perplexity, judge_by_perplexity
 from matinee.llm.vocabulary import END, SHAPES, START, STUTTER, encode, kinds_of
@@ -118,6 +119,31 @@ def test_scoring_does_not_shuffle_the_counts(spark):
     assert scored.first().perplexity < TOKENS_PER_SHAPE
 
 
+def test_a_lookup_puts_together_only_the_counts_that_are_asked_for(monkeypatch):
+    keys = np.arange(10, 3010, dtype=np.uint64) << 52
+    entries = kneser_ney._entries(keys, 2, n=np.arange(1, 3001), n_3=7)
+    runs = list(byte_planes(to_messages(np.arange(3000) // 1000, entries)["records"], entries.dtype))
+    n_built = Counter()
+
+    def counted(planes, dtype):
+        n_built[planes.shape[0]] += planes.shape[1]
+        return from_planes(planes, dtype)
+
+    monkeypatch.setattr(kneser_ney, "from_planes", counted)
+    asked = np.array([keys[2999], 0, keys[1000], keys[999], keys[5] + 1, keys[0], 2**64 - 1, keys[1000]], np.uint64)
+    answers = kneser_ney._counts_of(asked, reversed(runs))
+    assert answers.tolist() == [(n, 0, 0, 0, 7 if n else 0) for n in (3000, 0, 1001, 1000, 0, 1, 0, 1001)]
+    assert n_built == {keys.itemsize: 3000, answers.itemsize: 5}
+    assert not kneser_ney._counts_of(asked, [])["n"].any()
+
+
+@pytest.mark.parametrize("size", [0, 1, 4096, 5000])
+def test_keys_that_differ_only_in_their_lowest_bits_are_ranked_apart(size):
+    high, low = np.random.default_rng(size).integers(0, 64, (2, size), np.uint64)
+    keys = high << 58 | low
+    assert kneser_ney._ranks(keys).tolist() == np.unique(keys, return_inverse=True)[1].tolist()
+
+
 def test_a_short_run_of_unseen_tokens_counts_as_one_and_a_long_one_in_full():
     # Three texts of 40 tokens, each with its start and its end: runs of none, 4 and 5 unseen tokens.
     is_unseen = np.concatenate([(np.arange(42) >= 5) & (np.arange(42) < 5 + n) for n in (0, 4, 5)])
