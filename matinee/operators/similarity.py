recommend_from_co_watching: count each pair of movies once

Symptom: The query read about fifteen rows per action line, and its CPU time grew faster than the log.
Evidence: On 2.4 million lines, 8.4 million counted pairs were stored, read twice and grouped again; every pair was counted in both orders, the views were made distinct twice, and the postings were copied only to rename their columns.
Fix: Shuffled pairs are counted in one order and ranked before they are stored, and only those that need a tag lookup are grouped again. Views, postings and neighbours are each written once and used where they lie.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1688 -> 1232 s, shuffle 14.20 -> 8.85 GB, spill 0.00 -> 0.00 GB, read 5.88 -> 1.72 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 671 -> 503 MB; at 6 GB of input CPU 9678 -> 5418 s, shuffle 88.26 -> 58.83 GB, spill 21.25 -> 0.00 GB, read 33.39 -> 10.00 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 898 -> 898 MB; with hot keys, at 1 GB of input CPU 1688 -> 1206 s, shuffle 14.20 -> 8.85 GB, spill 0.00 -> 0.00 GB, read 5.88 -> 1.72 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 671 -> 503 MB.

@@ -5,6 +5,7 @@ Both operators take distinct rows (id, element) of strings.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,7 +15,7 @@ from matinee.operators.joins import fanout_join, lookup_join
 from matinee.operators.ordered import top_k
 from matinee.operators.sets import large_groups
 from matinee.operators.tag_search import nearest_by_tags
-from matinee.sources.scratch import is_empty, materialize
+from matinee.sources.scratch import fits_broadcast, is_empty, materialize, project
 
 # A set with up to this many tags is indexed under all their combinations; others are searched in blocks.
 _FEW_TAGS = 6
@@ -31,25 +32,23 @@ def most_similar(members: DataFrame, k: int) -> DataFrame:
     other element are compared directly.
     """
     members = materialize(members)
-    sizes = members.groupBy("id").agg(F.count("*").alias("size"))
     common = large_groups(members, ["element"])
     if is_empty(common):
-        postings = materialize(lookup_join(members, sizes, "id"))
-        return _best(_count_shared(_pair_up(postings, postings, ["element"]), F.lit(0)), k)
+        sizes = members.groupBy("id").agg(F.count("*").alias("size"))
+        return _best(_count_direct(materialize(lookup_join(members, sizes, "id")), F.lit(0)), k)
 
     numbered = materialize(common.select("element", F.monotonically_increasing_id().alias("tag")))
-    tags = lookup_join(members, numbered, "element").select("id", "tag")
-    sets = materialize(_with_tags(sizes, tags))
+    sets = materialize(_with_tags(members, numbered))
     has_few = F.size("tags") <= _FEW_TAGS
     short_lists = sets.withColumn("tags", F.when(has_few, F.col("tags")))
     postings = materialize(lookup_join(lookup_join(members, common, "element", "left_anti"), short_lists, "id"))
-    pairs = _pair_up(postings, postings, ["element"])
-    tags_shared = F.array_size(F.array_intersect("tags", "other_tags"))
+    one_has_none = (F.array_size("tags") == 0) | (F.array_size("other_tags") == 0)
+    tags_shared = F.when(one_has_none, 0).otherwise(F.array_size(F.array_intersect("tags", "other_tags")))
     found = [_tagged_pairs(sets.where(has_few), k).withColumn("n_shared", tags_shared)]
     if sets.where(~has_few).isEmpty():
-        found.append(_best(_count_shared(pairs, tags_shared), k))
+        found.append(_best(_count_direct(postings, tags_shared), k))
     else:
-        found += [_best(_count_with_tags(pairs, tags_shared, tags), k), nearest_by_tags(sets, ~has_few, k)]
+        found += [_count_with_tags(postings, tags_shared, sets, k), nearest_by_tags(sets, ~has_few, k)]
     # A pair that also shares another element has its full count among the direct ones, or is beaten by k there.
     columns = ["id", "other_id", "both_sizes", "n_shared"]
     candidates = reduce(DataFrame.union, [part.select(*columns) for part in found])
@@ -97,44 +96,85 @@ def _jaccard() -> Column:
 
 def _pair_up(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
     """Rows of different sets that agree in `on`; the right side's columns start with `other_`."""
-    others = right.withColumnsRenamed({c: f"other_{c}" for c in right.columns if c not in on})
+    # Both sides are renamed alike, so a table that meets itself is read and shuffled once.
+    pairs = fanout_join(_prefixed(left, "own_", on), _prefixed(right, "other_", on), on, cluster_by="own_id")
     return (
-        fanout_join(left, others, on, cluster_by="id")
+        pairs.toDF(*[c.removeprefix("own_") for c in pairs.columns])
         .where(F.col("id") != F.col("other_id"))
         .withColumn("both_sizes", F.col("size") + F.col("other_size"))
     )
 
 
-def _count_shared(pairs: DataFrame, extra: Column) -> DataFrame:
-    return pairs.groupBy("id", "other_id", "both_sizes").agg(
+def _prefixed(table: DataFrame, prefix: str, unchanged: list[str]) -> DataFrame:
+    return project(table, *[c if c in unchanged else F.col(c).alias(prefix + c) for c in table.columns])
+
+
+def _count_shared(pairs: DataFrame, extra: Column, *keep: Column) -> DataFrame:
+    return pairs.groupBy("id", "other_id", "both_sizes", *keep).agg(
         (F.count("*") + F.max(extra)).alias("n_shared")
     )
 
 
-def _best(counts: DataFrame, k: int) -> DataFrame:
+def _count_direct(postings: DataFrame, extra: Column, *keep: Column) -> DataFrame:
+    """`_count_shared` for all sets that meet in the postings, in both orders.
+
+    Broadcast postings give pairs that are counted where they arise. Other pairs must be shuffled
+    for that, so only one order of each travels.
+    """
+    pairs = _pair_up(postings, postings, ["element"])
+    if fits_broadcast(postings):
+        return _count_shared(pairs, extra, *keep)
+    return _in_both_orders(_count_shared(pairs.where(F.col("id") < F.col("other_id")), extra, *keep))
+
+
+def _in_both_orders(pairs: DataFrame) -> DataFrame:
+    ids = F.stack(F.lit(2), "id", "other_id", "other_id", "id").alias("id", "other_id")
+    return pairs.select(ids, *pairs.drop("id", "other_id").columns)
+
+
+def _best(counts: DataFrame, k: int, keys: Sequence[str] = ("id",)) -> DataFrame:
     scored = counts.withColumn("similarity", _jaccard())
-    return top_k(scored, ["id"], [F.desc("similarity"), "other_id"], k)
+    return top_k(scored, keys, [F.desc("similarity"), "other_id"], k)
 
 
-def _with_tags(sizes: DataFrame, tags: DataFrame) -> DataFrame:
-    listed = tags.groupBy("id").agg(F.sort_array(F.collect_list("tag")).alias("tags"))
-    return sizes.join(listed, "id", "left").withColumn("tags", F.coalesce("tags", F.array()))
+def _with_tags(members: DataFrame, numbered: DataFrame) -> DataFrame:
+    """(id, size, tags) of every set, from one pass over the members."""
+    return (
+        lookup_join(members.where(F.isnotnull("id")), numbered, "element", "left")
+        .groupBy("id", "tag")
+        .count()
+        .groupBy("id")
+        .agg(F.sum("count").alias("size"), F.sort_array(F.collect_list("tag")).alias("tags"))
+    )
+
 
+def _count_with_tags(postings: DataFrame, tags_shared: Column, sets: DataFrame, k: int) -> DataFrame:
+    """At least each set's `k` best of `_count_direct`, where some lists of tags were too long to travel.
 
-def _count_with_tags(pairs: DataFrame, tags_shared: Column, tags: DataFrame) -> DataFrame:
-    """Like `_count_shared`. Where a list of tags was too long to travel, the smaller set's are looked up."""
-    pair = ["id", "other_id", "both_sizes"]
+    A pair that lacks such a list is *open*: the smaller set's tags are looked up for it, in one of its
+    two orders. All other counts are final, so only the best of them are stored.
+    """
+    pair, is_open = ["id", "other_id", "both_sizes"], F.isnotnull("smaller")
     smaller = F.when(F.col("size") <= F.col("other_size"), F.col("id")).otherwise(F.col("other_id"))
     counted = materialize(
-        pairs.groupBy(*pair, smaller.alias("smaller")).agg(
-            F.count("*").alias("n_shared"), F.max(tags_shared).alias("n_tags")
-        )
+        _count_direct(postings, F.zeroifnull(tags_shared), F.when(tags_shared.isNull(), smaller).alias("smaller"))
+        .where(~is_open | (F.col("id") < F.col("other_id")))
+        # An open pair is ranked by itself, and so always stays.
+        .withColumn("open_with", F.when(is_open, F.col("other_id")))
+        .transform(_best, k, ["id", "open_with"])
+        .select(*pair, "smaller", "n_shared")
     )
+    tags = sets.select("id", F.explode("tags").alias("tag"))
     larger = F.when(F.col("smaller") == F.col("id"), F.col("other_id")).otherwise(F.col("id"))
-    asked = fanout_join(counted.where(F.isnull("n_tags")), tags.toDF("smaller", "tag"), "smaller")
-    held = lookup_join(asked.withColumn("larger", larger), tags.toDF("larger", "tag"), ["larger", "tag"], "left_semi")
-    known = counted.select(*pair, (F.col("n_shared") + F.coalesce("n_tags", F.lit(0))).alias("n_shared"))
-    return known.union(held.select(*pair, F.lit(1))).groupBy(*pair).agg(F.sum("n_shared").alias("n_shared"))
+    asked = fanout_join(counted.where(is_open), tags.toDF("smaller", "tag"), "smaller").withColumn("larger", larger)
+    held = tags.toDF("larger", "tag").withColumn("is_held", F.lit(True))
+    completed = (
+        lookup_join(asked, held, ["larger", "tag"], "left")
+        .groupBy(*pair)
+        .agg((F.max("n_shared") + F.count("is_held")).alias("n_shared"))
+    )
+    final = counted.where(~is_open).select(*pair, "n_shared")
+    return final.union(_best(_in_both_orders(completed), k).select(*final.columns))
 
 
 def _tagged_pairs(sets: DataFrame, k: int) -> DataFrame:
