@@ -9,6 +9,7 @@ from matinee.operators.joins import catalog_join, fanout_join, lookup_join
 from matinee.operators.ordered import top_k
 from matinee.plans.actions import PAIR, count_audiences, count_views
 from matinee.plans.movies import is_complete
+from matinee.settings import shuffle_partitions
 from matinee.sources.scratch import materialize
 
 CELL = ["actor", "movie_type"]
@@ -63,6 +64,14 @@ def count_facts(views: DataFrame, cells: DataFrame, keys: list[str]) -> DataFram
     )
 
 
+def count_movie_facts(views: DataFrame, lists: DataFrame) -> DataFrame:
+    """(actor, movie_type, n_facts) for every combination in the `fact_lists` of a watched movie, over all its users."""
+    # The counts are so small that Spark would leave one task to unroll the whole catalogue.
+    counts = count_audiences(views).select("item_id", "n_actions").repartition(shuffle_partitions(views.sparkSession))
+    with_actor = catalog_join(counts, lists, "item_id").withColumn("actor", F.explode("actors"))
+    return with_actor.select("actor", F.explode("movie_type").alias("movie_type"), F.col("n_actions").alias("n_facts"))
+
+
 def actor_type_cube(actions: DataFrame, movies: DataFrame) -> DataFrame:
     """Facts, users and items by actor and type, by each alone, and in total.
 

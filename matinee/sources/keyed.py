@@ -53,12 +53,16 @@ class KeyedSet(VersionedTable):
             stored = lookup_join(stored, rows, keys, "left_semi")
         return self.append(materialize(self._compared(stored, rows).where(F.col("change_type") == INSERT)))
 
-    def missing(self, rows: DataFrame) -> DataFrame:
-        """The distinct rows of a batch that the table lacks, materialized."""
-        rows = materialize(self._as_keys(rows))
+    def missing(self, rows: DataFrame, are_distinct: bool = False, owners: DataFrame | None = None) -> DataFrame:
+        """The distinct rows of a batch that the table lacks, materialized.
+
+        `owners` may be a smaller table with all of the batch's values of `bucket_by`. It is then
+        scanned in the batch's place to find the buckets to read.
+        """
+        rows = materialize(self._as_keys(rows, are_distinct))
         if self.version == 0 or is_empty(rows):
             return rows
-        return materialize(absent_from(rows, self.near(rows), self.schema.names))
+        return materialize(absent_from(rows, self.near(rows if owners is None else owners), self.schema.names))
 
     def sync(self, rows: DataFrame) -> DataFrame:
         """Make the table hold exactly the rows, in one step. Returns the inserts and deletes."""

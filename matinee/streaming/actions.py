@@ -11,7 +11,15 @@ from matinee.jobs.user_actions import screen_actions
 from matinee.operators.joins import catalog_join, lookup_join
 from matinee.operators.ordered import first_k, top_k
 from matinee.plans.actions import count_views, decode_actions, decode_timed_actions
-from matinee.plans.facts import CELL, FACT_COLUMNS, count_facts, fact_lists, movie_cells, unroll_facts
+from matinee.plans.facts import (
+    CELL,
+    FACT_COLUMNS,
+    count_facts,
+    count_movie_facts,
+    fact_lists,
+    movie_cells,
+    unroll_facts,
+)
 from matinee.sources.files import write_fact_lines
 from matinee.sources.keyed import KeyedSet
 from matinee.sources.scratch import materialize
@@ -27,7 +35,8 @@ class ActionAnalytics(TableJob):
 
     def __init__(self, spark: SparkSession, folder: str, movies: DataFrame):
         super().__init__(spark, folder)
-        self._lists, self._cells = materialize(fact_lists(movies)), materialize(movie_cells(movies))
+        self._lists = materialize(fact_lists(movies))
+        self._cells = materialize(movie_cells(self._lists.withColumnRenamed("item_id", "id")))
         self._counted = KeyedSet(spark, f"{folder}/counted_users", FACT_SCHEMA, bucket_by="user_id")
         self.tables.append(self._counted)
         schema = "actor string, movie_type string, n_facts bigint, n_users bigint"
@@ -37,9 +46,11 @@ class ActionAnalytics(TableJob):
         actions = screen_actions(batch, f"{self.folder}/quarantine/batch_id={batch_id}")
         facts = unroll_facts(catalog_join(actions, self._lists, "item_id"))
         write_fact_lines(facts.select(*FACT_COLUMNS), f"{self.folder}/facts/batch_id={batch_id}")
-        by_user = materialize(count_facts(count_views(actions), self._cells, CELL))
-        newcomers = self._counted.missing(by_user)
-        gains = by_user.select(*CELL, "n_facts", F.lit(0).alias("n_users")).unionByName(
+        views = materialize(count_views(actions))
+        newcomers = self._counted.missing(count_facts(views, self._cells, CELL), are_distinct=True, owners=views)
+        # The number of facts does not depend on who acted, so it is taken per movie, not per user.
+        by_movie = count_movie_facts(views, self._lists)
+        gains = by_movie.select(*CELL, "n_facts", F.lit(0).alias("n_users")).unionByName(
             newcomers.select(*CELL, F.lit(0).alias("n_facts"), F.lit(1).alias("n_users"))
         )
         # Totals come first: once the users are stored, a replay would not find them to be new.

@@ -11,8 +11,9 @@ from matinee.operators import similarity
 from matinee.plans import neighbours
 from matinee.settings import BROADCAST_BYTES, LARGE_GROUP_SIZE
 from matinee.sources import scratch
-from matinee.sources.tables import PAIR_SCHEMA
-from tests.support import assert_rows, frame, rows_of, sets_of
+from matinee.sources.tables import MOVIE_SCHEMA, PAIR_SCHEMA
+from matinee.streaming.actions import ActionAnalytics
+from tests.support import assert_rows, frame, lines, rows_of, sets_of
 
 DRAW = random.Random(5)
 ITEMS = ["", *[f"m{n}" for n in range(59)]]
@@ -79,3 +80,34 @@ def test_pairs_that_must_be_shuffled_are_counted_in_one_order(configure, monkeyp
     nearest = neighbours.co_watched_movies(frame([("u", "a"), ("u", "b"), ("v", "b")], PAIR_SCHEMA))
     assert_rows(nearest, [("a", 1, "b", 1, 0.5), ("b", 1, "a", 1, 0.5)])
     assert counted == [("a", "b")]
+
+
+@pytest.mark.parametrize("n_bytes", [0, 1 << 20])
+def test_streamed_totals_with_repeated_null_and_empty_values(spark, tmp_path, configure, n_bytes):
+    configure({BROADCAST_BYTES: n_bytes, LARGE_GROUP_SIZE: 1})
+    movies = [
+        ("m", None, ["A", "A"], ["x"]),
+        ("m", None, ["A", None], ["x"]),
+        ("", None, ["A"], ["x", ""]),
+        ("no cast", None, [], ["x"]),
+        ("no types", None, ["A"], None),
+        (None, None, ["A"], ["x"]),
+        ("unwatched", None, ["B"], ["y"]),
+    ]
+    batches = [
+        lines("u_!_m", "u_!_m", "u_!_no cast", "one field", "", None),
+        lines(),
+        lines("u_!_", "_!_m", "v_!_no types", "v_!_unknown"),
+    ]
+    job = ActionAnalytics(spark, str(tmp_path), frame(movies, MOVIE_SCHEMA))
+    for batch_id, batch in enumerate(batches):
+        job.apply(batch, batch_id)
+    # A null actor has facts, but is no key under which users could be counted.
+    assert_rows(job.result(), [("A", "x", 10, 2), ("A", "", 1, 1), (None, "x", 3, 0)])
+
+
+def test_a_batch_stores_its_rows_per_user_actor_and_type_once(spark, tmp_path, stored):
+    job = ActionAnalytics(spark, str(tmp_path), frame([("m", None, ["A", "B", "C"], ["x"])], MOVIE_SCHEMA))
+    job.apply(lines(*[f"u{n % 7}_!_m" for n in range(10)]), 0)
+    assert_rows(job.result(), [(actor, "x", 10, 7) for actor in "ABC"])
+    assert rows_written(stored).count(7 * 3) == 1
