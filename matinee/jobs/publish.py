@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache, partial
 from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.jobs.running import running
@@ -66,11 +67,26 @@ def _unsent_parts(store: KeyedSet, progress_path: str, n_parts: int) -> Iterator
     if (newest := store.version) > _last_version(begun):
         begun.publish(str(newest), "")
     for version in sorted(set(begun.names()) - set(sent.names()), key=int):
-        changes = store.changes_between(_last_version(sent), int(version))
-        for part in range(1, n_parts + 1):
-            markers, name = (sent, version) if part == n_parts else (parts, f"{version}-{part}-of-{n_parts}")
+        span = _last_version(sent), int(version)
+        changes_in = cache(partial(store.changes_between, *span))
+        for part, (buckets, is_in_part) in enumerate(_parts(store.partitions_changed(*span), n_parts), start=1):
+            markers, name = (sent, version) if part == n_parts else (parts, f"{version}-{part}-of-{n_parts}-by-bucket")
             if not markers.has(name):
-                yield changes.where(F.pmod(F.xxhash64(*PAIR), n_parts) == part - 1), markers, name
+                yield changes_in(buckets).where(is_in_part), markers, name
+
+
+def _parts(buckets: list[str], n_parts: int) -> Iterator[tuple[tuple[str, ...], Column]]:
+    """Each part's buckets, and which of their pairs it takes.
+
+    Parts take whole buckets, so that none reads or compares the rows of another. Only if there are
+    more parts than buckets do several share one.
+    """
+    n_groups = max(min(len(buckets), n_parts), 1)
+    for group in range(n_groups):
+        n_shares = len(range(group, n_parts, n_groups))
+        for share in range(n_shares):
+            is_in_part = F.lit(True) if n_shares == 1 else F.pmod(F.xxhash64(*PAIR), n_shares) == share
+            yield tuple(buckets[group::n_groups]), is_in_part
 
 
 def _last_version(markers: Folder) -> int:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.operators.joins import absent_from, lookup_join
 from matinee.operators.sets import STRAND, in_strands
 from matinee.settings import store_buckets
-from matinee.sources.scratch import fits_broadcast, is_empty, is_materialized, materialize, size_of
+from matinee.sources.scratch import fits_broadcast, is_empty, is_materialized, materialize, size_of, subset
 from matinee.sources.tables import PAIR_SCHEMA
 from matinee.sources.versioned import VersionedTable
 
@@ -66,25 +68,30 @@ class KeyedSet(VersionedTable):
 
     def sync(self, rows: DataFrame) -> DataFrame:
         """Make the table hold exactly the rows, in one step. Returns the inserts and deletes."""
-        changes = materialize(self._compared(self.read(), rows))
-        inserts, deletes = (changes.where(F.col("change_type") == kind) for kind in (INSERT, DELETE))
-        self.change(materialize(inserts), deletes)
+        is_insert, is_delete = (F.col("change_type") == kind for kind in (INSERT, DELETE))
+        seen = Observation()
+        changes = materialize(self._compared(self.read(), rows).observe(seen, F.count_if(is_insert).alias("n_inserts")))
+        self.change(subset(changes, is_insert, seen.get["n_inserts"]), changes.where(is_delete))
         return changes
 
     def change(self, inserts: DataFrame, deletes: DataFrame) -> None:
         """Add new rows and remove others, in one step. Only buckets that lose a row are rewritten."""
-        if shrinking := self.partitions_of(deletes):
-            self.overwrite(self._without(self.read(shrinking), deletes), shrinking, adding=inserts)
-        else:
+        losing = materialize(deletes.select(self._bucket_by).distinct())
+        if is_empty(losing):
             self.append(inserts)
+        else:
+            shrinking = self.partitions_of(losing)
+            self.overwrite(self._without(self.read(shrinking), deletes, losing), shrinking, adding=inserts)
 
-    def changes_between(self, older: int, newer: int) -> DataFrame:
+    def changes_between(self, older: int, newer: int, buckets: Collection[str] | None = None) -> DataFrame:
         """The inserts and deletes that lead from one version to another, as a plain scan of files.
 
-        Shared folders are not read, and rows that are known to be new are neither compared nor copied.
+        They are those of the given `buckets`, or of all. Shared folders are not read, and rows that
+        are known to be new are neither compared nor copied.
         """
-        old, new, added = self.rewritten_between(older, newer)
-        return materialize(_differences(old, new)).unionByName(added.withColumn("change_type", F.lit(INSERT)))
+        old, new, added = self.rewritten_between(older, newer, buckets)
+        inserts = added.withColumn("change_type", F.lit(INSERT))
+        return materialize(_differences(old, new)).unionByName(inserts) if old.inputFiles() else inserts
 
     def _compared(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
         """The changes that lead from the stored rows to the given ones, which may repeat, in one shuffle."""
@@ -98,9 +105,8 @@ class KeyedSet(VersionedTable):
             .select(*keys, F.when(is_new, INSERT).otherwise(DELETE).alias("change_type"))
         )
 
-    def _without(self, rows: DataFrame, deletes: DataFrame) -> DataFrame:
-        """The rows that stay. If few values of `bucket_by` lose a row, only theirs are shuffled to find out."""
-        losing = materialize(deletes.select(self._bucket_by).distinct())
+    def _without(self, rows: DataFrame, deletes: DataFrame, losing: DataFrame) -> DataFrame:
+        """The rows that stay. If few values of `bucket_by` are `losing` a row, only theirs are shuffled to find out."""
         if not fits_broadcast(losing):
             return rows.join(deletes, self.schema.names, "left_anti")
         at_risk, safe = (lookup_join(rows, losing, self._bucket_by, how) for how in ("left_semi", "left_anti"))

@@ -81,11 +81,18 @@ class VersionedTable:
         """The current rows, of the given partitions or of all. Later changes do not affect them."""
         return self._read(self._current().folders_of(partitions))
 
-    def rewritten_between(self, older: int, newer: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    def partitions_changed(self, older: int, newer: int) -> list[str]:
+        """The sorted names of the partitions whose folders differ between two versions."""
+        before, after = self._load(older).folders, self._load(newer).folders
+        return sorted(name for name in before.keys() | after.keys() if before.get(name) != after.get(name))
+
+    def rewritten_between(
+        self, older: int, newer: int, partitions: Collection[str] | None = None
+    ) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The rows in the folders of only the older version, of only the newer, and apart from those the `added`."""
         last = self._load(newer)
-        before, after = self._load(older).folders_of(), last.folders_of()
-        added = set(last.added if newer == older + 1 else ()) if before - after else after - before
+        before, after = self._load(older).folders_of(partitions), last.folders_of(partitions)
+        added = after & set(last.added if newer == older + 1 else ()) if before - after else after - before
         return self._read(before - after), self._read(after - before - added), self._read(added)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:

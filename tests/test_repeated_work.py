@@ -7,13 +7,15 @@ from collections import Counter
 
 import pytest
 
+from matinee.jobs import publish
 from matinee.operators import similarity
 from matinee.plans import neighbours
 from matinee.settings import BROADCAST_BYTES, LARGE_GROUP_SIZE
-from matinee.sources import scratch
+from matinee.sources import keyed, scratch
+from matinee.sources.storage import Folder
 from matinee.sources.tables import MOVIE_SCHEMA, PAIR_SCHEMA
 from matinee.streaming.actions import ActionAnalytics
-from tests.support import assert_rows, frame, lines, rows_of, sets_of
+from tests.support import Inbox, assert_rows, frame, lines, rows_of, sets_of
 
 DRAW = random.Random(5)
 ITEMS = ["", *[f"m{n}" for n in range(59)]]
@@ -111,3 +113,61 @@ def test_a_batch_stores_its_rows_per_user_actor_and_type_once(spark, tmp_path, s
     job.apply(lines(*[f"u{n % 7}_!_m" for n in range(10)]), 0)
     assert_rows(job.result(), [(actor, "x", 10, 7) for actor in "ABC"])
     assert rows_written(stored).count(7 * 3) == 1
+
+
+def sent_to(inbox: Inbox) -> list[tuple]:
+    return sorted(tuple(row.values()) for group in inbox.groups() for row in group)
+
+
+def changes_of(old: list[tuple], new: list[tuple]) -> list[tuple]:
+    old, new = ({pair for pair in pairs if None not in pair} for pairs in (old, new))
+    return sorted([(*pair, "insert") for pair in new - old] + [(*pair, "delete") for pair in old - new])
+
+
+def test_a_sync_writes_a_bulk_of_inserts_without_a_copy_or_a_shuffle(spark, tmp_path, configure, monkeypatch, stored):
+    configure({"spark.sql.shuffle.partitions": 2})
+    monkeypatch.setattr(keyed, "_MIN_ROWS_PER_FILE", 10)
+    store, pairs = keyed.recommendation_store(spark, str(tmp_path)), [(str(n), "m") for n in range(400)]
+    store.sync(frame(pairs, PAIR_SCHEMA))
+    assert_rows(store.read(), pairs)
+    assert len(store.read().inputFiles()) == 2 * len(store.partitions)
+    assert sum(rows_written(stored)) == len(pairs)
+
+
+def test_a_restarted_publication_reads_no_file_of_a_finished_part(spark, tmp_path, monkeypatch):
+    store, inbox = keyed.recommendation_store(spark, f"{tmp_path}/store"), Inbox(tmp_path / "inbox")
+    arguments = spark, "publish", store.path, f"{tmp_path}/progress"
+    old, new = ([(f"u{n}", item) for n in range(40) for item in items] for items in ("ab", "bc"))
+    store.upsert(frame(old, PAIR_SCHEMA))
+    publish.publish_store(*arguments, lambda group: None, n_writers=1)
+    store.sync(frame(new, PAIR_SCHEMA))
+    read, folders = keyed.KeyedSet._read, Counter()
+    monkeypatch.setattr(keyed.KeyedSet, "_read", lambda table, names: folders.update(names) or read(table, names))
+    for _ in range(2):
+        assert publish.publish_store(*arguments, inbox.receiver(), n_writers=1, n_parts=2, max_parts=1) > 0
+    assert sent_to(inbox) == changes_of(old, new)
+    assert set(folders.values()) == {1}
+
+
+@pytest.mark.parametrize(
+    ("new", "n_parts"),
+    [([], 2), (FANS[5:25] * 2 + ODD_VIEWS + [("", "")], 2), (FANS[5:25] * 2 + ODD_VIEWS, 5)],
+    ids=["emptied", "fewer parts than buckets", "more parts than buckets"],
+)
+def test_each_change_is_sent_once_with_repeated_null_and_empty_ids(spark, tmp_path, new, n_parts):
+    store, inbox = keyed.recommendation_store(spark, f"{tmp_path}/store"), Inbox(tmp_path / "inbox")
+    arguments, old = (spark, "publish", store.path, f"{tmp_path}/progress"), FANS[:15] + [("leaver", ""), (None, "")]
+    store.upsert(frame(old, PAIR_SCHEMA))
+    publish.publish_store(*arguments, lambda group: None, n_writers=1)
+    store.sync(frame(new, PAIR_SCHEMA))
+    for max_parts in (1, None, None):
+        publish.publish_store(*arguments, inbox.receiver(), n_writers=1, n_parts=n_parts, max_parts=max_parts)
+    assert sent_to(inbox) == changes_of(old, new)
+
+
+def test_a_part_that_was_cut_by_pair_does_not_count_for_one_cut_by_bucket(spark, tmp_path):
+    store, inbox = keyed.recommendation_store(spark, f"{tmp_path}/store"), Inbox(tmp_path / "inbox")
+    store.upsert(frame(FANS, PAIR_SCHEMA))
+    Folder(spark, f"{tmp_path}/progress/parts").publish("1-1-of-2", "publish")
+    publish.publish_store(spark, "publish", store.path, f"{tmp_path}/progress", inbox.receiver(), n_parts=2)
+    assert sent_to(inbox) == changes_of([], FANS)
